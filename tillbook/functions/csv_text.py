@@ -1,41 +1,83 @@
-"""Splitting a CSV line and reading its fields strictly.
+"""Reading a CSV line strictly.
 
-Spark's CSV reader is too forgiving for money: it reads "12,50" as 1250 and rounds 1.999 to 2.00.
-These expressions accept a number only if it can be stored exactly as written.
+Spark's CSV parser is too forgiving for money: it reads "12,50" as 1250 and rounds 1.999 to 2.00. A
+line is therefore matched against a pattern first, which accepts a number only if it is plain (an
+optional minus, digits and decimals after a point) and can be stored exactly as written.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, FractionalType, IntegralType
+from pyspark.sql.types import (
+    ByteType,
+    DataType,
+    DecimalType,
+    FractionalType,
+    IntegerType,
+    LongType,
+    ShortType,
+    StringType,
+    StructType,
+)
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD_AFTER_COMMA = rf',((?:"{_QUOTED_TEXT}"?)?[^,]*+)'
-_QUOTED_FIELD = rf'\A"({_QUOTED_TEXT})"?'
+_ANY_FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+[^,]*+'
+_INTEGER_BITS = {ByteType(): 8, ShortType(): 16, IntegerType(): 32, LongType(): 64}
+_STANDARD_CSV = {"escape": '"', "lineSep": "\n"}
 
 
 def split_fields(line: Column) -> Column:
     """The line's comma-separated fields, quotes still on. Quotes protect commas."""
-    quote_aware = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1)
+    quote_aware = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_ANY_FIELD})"), 1)
     return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
 
 
 def field_text(field: Column) -> Column:
     """A field without its quotes, a doubled quote standing for one. Empty means null."""
-    unquoted = F.replace(F.regexp_replace(field, _QUOTED_FIELD, "$1"), F.lit('""'), F.lit('"'))
+    inside = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"?', "$1")
+    unquoted = F.replace(inside, F.lit('""'), F.lit('"'))
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
 
 
-def typed_value(text: Column, data_type: DataType) -> Column:
-    """`text` as `data_type`, or null if it does not fit.
-
-    A number must be plain: an optional minus, digits, and no more decimals than the type keeps.
-    """
-    if isinstance(data_type, IntegralType):
-        decimals = ""
-    elif isinstance(data_type, DecimalType):
-        decimals = rf"(\.\d{{1,{data_type.scale}}})?" if data_type.scale else ""
-    elif isinstance(data_type, FractionalType):
-        decimals = r"(\.\d+)?"
-    else:
-        return text.try_cast(data_type)
-    return F.when(text.rlike(rf"\A-?\d+{decimals}\z"), text.try_cast(data_type))
+def is_plain_number(text: Column, data_type: DataType) -> Column:
+    """True if `text` is a plain number that `data_type` can hold."""
+    return text.rlike(rf"\A{_plain_number(data_type)}\z")
+
+
+def line_fits(line: Column, schema: StructType) -> Column:
+    """True if the line has a field for each column of `schema`, and every number in it is plain."""
+
+    def field(data_type: DataType) -> str:
+        if isinstance(data_type, StringType):
+            return _ANY_FIELD
+        number = _plain_number(data_type)
+        return rf'(?>(?:{number}|"{number}?"|)(?=,|\z))'
+
+    return line.rlike(r"\A" + ",".join(field(f.dataType) for f in schema) + r"\z")
+
+
+def parse_line(line: Column, schema: StructType) -> Column:
+    """The values of a line that `line_fits`, as a struct. Text stays as written; empty is null."""
+    return F.from_csv(line, schema.toDDL(), _STANDARD_CSV) if schema.fields else F.struct()
+
+
+def _plain_number(data_type: DataType) -> str:
+    if data_type in _INTEGER_BITS:
+        bound = 2 ** (_INTEGER_BITS[data_type] - 1)
+        return rf"(?:-?0*{_digits_up_to(bound - 1)}|-0*{bound})"
+    if isinstance(data_type, DecimalType):
+        decimals = rf"(?:\.\d{{1,{data_type.scale}}})?" if data_type.scale else ""
+        return rf"(?:-?(?=\d)0*+\d{{0,{data_type.precision - data_type.scale}}}{decimals})"
+    if isinstance(data_type, FractionalType):
+        return r"(?:-?\d++(?:\.\d++)?)"
+    raise ValueError(f"CSV columns are loaded as numbers or text, not as {data_type.simpleString()}")
+
+
+def _digits_up_to(limit: int) -> str:
+    """A pattern for 0 to `limit`: fewer digits, or a lower digit after a shared start, or itself."""
+    digits = str(limit)
+    lower = (
+        rf"{digits[:place]}[0-{int(digit) - 1}]\d{{{len(digits) - place - 1}}}"
+        for place, digit in enumerate(digits)
+        if digit != "0"
+    )
+    return "(?:" + "|".join([rf"\d{{1,{len(digits) - 1}}}", *lower, digits]) + ")"

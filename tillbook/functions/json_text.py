@@ -12,6 +12,7 @@ from pyspark.sql.types import (
     DataType,
     DecimalType,
     IntegralType,
+    LongType,
     NumericType,
     StringType,
     StructField,
@@ -55,12 +56,29 @@ def typed_value(field: Column, data_type: DataType) -> Column:
 
 def fits(field: Column, data_type: DataType) -> Column:
     """True if a variant field is absent, null, or of the right JSON type and loses nothing."""
-    kind = F.schema_of_variant(field)
-    value = typed_value(field, data_type)
+    kind = F.coalesce(F.schema_of_variant(field), F.lit("VOID"))
+    certain = kind.isin("VOID", *_kinds_within(data_type))
+    if not isinstance(data_type, NumericType):
+        return certain
+    # Inside a lambda, the rare case adds nothing to Spark's generated code, which would otherwise
+    # grow too long for the JVM to compile.
+    return certain | F.exists(F.array(field), lambda number: _converts_exactly(number, data_type))
+
+
+def _kinds_within(data_type: DataType) -> list[str]:
+    """The variant types all of whose values fit `data_type`."""
+    if isinstance(data_type, DecimalType):
+        whole_digits = range(data_type.precision - data_type.scale + 1)
+        return [f"DECIMAL({w + s},{s})" for s in range(data_type.scale + 1) for w in whole_digits]
     if isinstance(data_type, NumericType):
-        exact = kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
-        if isinstance(data_type, (IntegralType, DecimalType)):
-            exact &= value == typed_value(field, _WIDE_DECIMAL)
-    else:
-        exact = kind == ("BOOLEAN" if isinstance(data_type, BooleanType) else "STRING")
-    return field.isNull() | F.is_variant_null(field) | (exact.eqNullSafe(True) & value.isNotNull())
+        return ["BIGINT"] if isinstance(data_type, LongType) else []
+    return ["BOOLEAN" if isinstance(data_type, BooleanType) else "STRING"]
+
+
+def _converts_exactly(field: Column, data_type: NumericType) -> Column:
+    """True for a number, such as 2.0 for an integer column, that `data_type` holds unchanged."""
+    kind, value = F.schema_of_variant(field), typed_value(field, data_type)
+    exact = (kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")) & value.isNotNull()
+    if isinstance(data_type, (IntegralType, DecimalType)):
+        exact &= value.eqNullSafe(typed_value(field, _WIDE_DECIMAL))
+    return exact

@@ -58,6 +58,13 @@ def forecast_counts(counts: DataFrame, first_day: date, last_day: date, days_ahe
     )
 
 
+def expected_per_day(store_forecasts: DataFrame) -> DataFrame:
+    """The whole chain's `expected_count` per sale date, in the form that the count check takes."""
+    # Summed as decimals, so that the order of the stores cannot tip the rounding.
+    chain = F.round(F.sum(F.col("expected_count").cast("decimal(28,9)"))).cast("long")
+    return store_forecasts.groupBy("sale_date").agg(chain.alias("expected_count"))
+
+
 def _expected_by_weekday(by_day: dict[date, int], first_day: date, last_day: date) -> list[float]:
     """The chain's expected count for each weekday, Monday first."""
     if not by_day:

@@ -136,7 +136,7 @@ def redelivered_files(files: DataFrame) -> DataFrame:
     Files are compared by size and SHA-256 digest, so their content is never shuffled.
     """
     digests = checkpointed(
-        files.where(F.col("file_text") != "").select(
+        files.where(F.octet_length("file_text") > 0).select(
             "file_key",
             "last_modified",
             F.octet_length("file_text").cast("long").alias("size_bytes"),

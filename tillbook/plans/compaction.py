@@ -12,21 +12,24 @@ TARGET_FILE_BYTES = 256 * 2**20
 
 
 def compact(
-    table: Table, target_file_bytes: int = TARGET_FILE_BYTES, grain: Grain = Grain.MONTH
+    table: Table,
+    target_file_bytes: int = TARGET_FILE_BYTES,
+    grain: Grain = Grain.MONTH,
+    into: Table | None = None,
 ) -> int:
     """Rewrite `table` by sale date with exactly the same rows, and return how many there are.
 
     Adaptive execution splits and joins the shuffle's partitions towards `target_file_bytes`. It
     measures shuffled bytes, so Parquet files come out somewhat smaller. The old files stay in use
     until all new ones are written. The result is laid out for loads by date; a table that still
-    grows by whole loads should be compacted into a copy instead.
+    grows by whole loads should be compacted `into` another one instead.
     """
     sizing = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_file_bytes),
     }
     with temporary_settings(table.spark, sizing):
-        return store_by_date(table, table.read_for_update(), grain)
+        return store_by_date(into or table, table.read(), grain)
 
 
 def partition_inventory(table: Table) -> DataFrame:

@@ -4,9 +4,11 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date, datetime
 
+from tillbook.functions.dates import optional_date
 from tillbook.operators.summaries import DEFAULT_SUMMARIES
 from tillbook.plans.gold import gold_tables, publish_gold, write_gold
 from tillbook.plans.ingest import FileFormat, LoadType, ingest
+from tillbook.plans.merge import backfill
 from tillbook.plans.runs import DataRejected, RunReport, Stage, new_run_id, run_stages
 from tillbook.plans.silver import transform
 from tillbook.plans.validation import SUCCESS, validate
@@ -19,7 +21,9 @@ from tillbook.sources.tables import Warehouse
 BRONZE_TABLE = "sales_bronze"
 SILVER_TABLE = "sales_silver"
 UNREADABLE_INPUT_TABLE = "unreadable_input"
+ACCEPTED_SALES_TABLE = "accepted_sales"
 INVALID_SALES_TABLE = "invalid_sales"
+LOAD_PROGRESS_TABLE = "load_progress"
 CHANGE_LOG_TABLE = "silver_changes"
 QUALITY_LOG_TABLE = "data_quality_metrics"
 RUN_LOG_TABLE = "run_log"
@@ -54,6 +58,7 @@ class SalesEtl:
         return run_stages(chosen, self.warehouse.table(RUN_LOG_TABLE), self.run_id, attempts)
 
     def stages(self) -> dict[str, Stage]:
+        """Each stage by name, in the order in which they run."""
         return {
             "ingestion": self._ingest,
             "transformation": self._transform,
@@ -75,9 +80,12 @@ class SalesEtl:
         return asdict(report)
 
     def _transform(self) -> dict:
-        day = self.target_date if self.load_type == LoadType.INCREMENTAL else None
         bronze, silver = self.warehouse.table(BRONZE_TABLE), self.warehouse.table(SILVER_TABLE)
-        return asdict(transform(bronze, silver, day, self.grain))
+        if self.load_type == LoadType.INCREMENTAL and silver.exists():
+            # A backfill also takes a sale that was corrected to this day off its old one.
+            day = optional_date(self.target_date)
+            return asdict(backfill(bronze, silver, day, day))
+        return asdict(transform(bronze, silver, grain=self.grain))
 
     def _validate(self) -> dict:
         silver = self.warehouse.table(SILVER_TABLE)

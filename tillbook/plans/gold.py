@@ -15,8 +15,9 @@ from tillbook.quality.checks import ERROR, FAIL
 from tillbook.quality.policy import QualityPolicy
 from tillbook.quality.suite import run_checks
 from tillbook.sources.partitioning import Grain, without_partitions
+from tillbook.sources.staging import stage
 from tillbook.sources.storage import StoragePath, work_folder
-from tillbook.sources.tables import Table, Warehouse, stage
+from tillbook.sources.tables import Table, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -103,7 +104,7 @@ def _refresh(
 ) -> int:
     stored = table.read()
     keys = stored.columns[: stored.columns.index("total_revenue")]
-    touched, count = stage(with_calendar(changes).select(*keys).distinct(), work)
+    touched, count, _ = stage(with_calendar(changes).select(*keys).distinct(), work)
 
     grain = Grain.of(sales)
     if grain and summary in _SHARED_DATE_PREFIX:

@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import optional_date, utc_instant
 from tillbook.operators.cleansing import on_date
+from tillbook.operators.duplicates import redelivered_files
+from tillbook.operators.joins import join_lookup
 from tillbook.session import checkpointed, report_frame
 from tillbook.sources.csv_files import HeadedCsv, read_csv, schema_from_profile
 from tillbook.sources.json_files import read_json_documents, read_json_lines
 from tillbook.sources.landing import LandingFiles
 from tillbook.sources.partitioning import LOAD_ID, Grain, replace_date, store_by_date, store_load
 from tillbook.sources.records import ORIGIN_COLUMNS, Records
+from tillbook.sources.staging import stage
 from tillbook.sources.storage import work_folder
-from tillbook.sources.tables import Table, stage
+from tillbook.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
@@ -33,12 +36,20 @@ class FileFormat(StrEnum):
     JSON_DOCUMENT = "json_document"
 
     def select(self, source: LandingFiles | str) -> LandingFiles:
-        """The files of `source` to load: unless it names endings, those with this format's."""
-        files = LandingFiles(source) if isinstance(source, str) else source
+        """The files of `source` to load: unless it names endings, those with this format's.
+
+        A plain path stands for a whole folder or, if it has that ending itself, for a single file.
+        """
         usual = ".csv" if self in (FileFormat.CSV, FileFormat.HEADED_CSV) else ".json"
-        return replace(files, endings=files.endings or (usual,))
+        if isinstance(source, LandingFiles):
+            return replace(source, endings=source.endings or (usual,))
+        if source.endswith(usual):
+            folder, _, name = source.rpartition("/")
+            return LandingFiles(folder or ".", prefix=name, endings=(name,))
+        return LandingFiles(source, endings=(usual,))
 
     def read(self, spark: SparkSession, files: LandingFiles) -> Records:
+        """The sale records in `files`, and the input that could not be read."""
         match self:
             case FileFormat.CSV:
                 return read_csv(spark, files)
@@ -90,11 +101,13 @@ def ingest(
     target_date: date | str | None = None,
     as_of: datetime | None = None,
     grain: Grain = Grain.MONTH,
+    skip_redelivered: bool = False,
 ) -> LoadReport:
     """Load the files of `source`. Running a load again leaves both tables as they were.
 
     A full load replaces the rows and columns of both tables. An incremental load replaces only the
-    bronze rows of `target_date`.
+    bronze rows of `target_date`. With `skip_redelivered`, a file that repeats an earlier one byte
+    for byte adds no rows.
     """
     file_format, day = FileFormat(file_format), optional_date(target_date)
     incremental = LoadType(load_type) is LoadType.INCREMENTAL
@@ -102,7 +115,8 @@ def ingest(
         raise ValueError("An incremental load needs a target date")
 
     load = _Load(bronze.spark, file_format.select(source))
-    good, rejected = file_format.read(bronze.spark, load.files)
+    records = file_format.read(bronze.spark, load.files)
+    good, rejected = _without_redelivered(records, load.files) if skip_redelivered else records
     if incremental:
         ingested = load_date(bronze, stamp(good, as_of), day, grain)
         return load.report(ingested, store_load(dead_letters, rejected, day.isoformat()))
@@ -118,7 +132,7 @@ def load_date(
     A delivery without that date changes nothing, so a wrong or empty one cannot wipe out a day.
     """
     with work_folder(bronze.spark, "load") as work:
-        rows, count = stage(on_date(delivery, target_date), work / "rows")
+        rows, count, _ = stage(on_date(delivery, target_date), work / "rows")
         if count:
             replace_date(bronze, rows, target_date, grain)
     return count
@@ -178,6 +192,15 @@ def ingest_inferring_schema(
     return profile
 
 
+def _without_redelivered(records: Records, files: LandingFiles) -> Records:
+    repeats = redelivered_files(files.contents(records.good.sparkSession))
+    keys = checkpointed(repeats.select("file_key"))
+    count = keys.count()
+    return Records(
+        *(join_lookup(rows, keys, ["file_key"], "left_anti", lookup_rows=count) for rows in records)
+    )
+
+
 def _replace_dead_letters(dead_letters: Table, rejected: DataFrame) -> int:
     return dead_letters.replace(rejected.withColumn(LOAD_ID, F.lit(LoadType.FULL.value)), LOAD_ID)
 

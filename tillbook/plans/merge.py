@@ -12,17 +12,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import broadcast_if_small, fits_broadcast, join_on_keys
-from tillbook.plans.silver import KEY, cleansed_sales, precedence, silver_sales
+from tillbook.plans.silver import KEY, cleansed_sales, precedence, silver_sales, write_silver
 from tillbook.schema import BUSINESS_COLUMNS
-from tillbook.sources.partitioning import (
-    Grain,
-    partitions_between,
-    read_for_update,
-    store_by_date,
-    without_partitions,
-)
+from tillbook.sources.partitioning import Grain, partitions_between, read_by_date, without_partitions
+from tillbook.sources.staging import Staged, stage
 from tillbook.sources.storage import StoragePath, work_folder
-from tillbook.sources.tables import Table, stage
+from tillbook.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
@@ -49,13 +44,13 @@ def merge_delivery(
     exist yet it is created with the given `grain`.
     """
     if not silver.exists():
-        return MergeReport(store_by_date(silver, silver_sales(delivery), grain), 0, ())
+        return MergeReport(write_silver(delivery, silver, grain), 0, ())
 
-    stored, grain = read_for_update(silver)
+    stored, grain = read_by_date(silver)
     with work_folder(silver.spark, "merge") as work:
-        arrivals, count = stage(silver_sales(delivery), work / "arrivals")
-        rivals = _rows_of_same_transactions(stored, grain, arrivals, count)
-        contest = _signed(rivals, -1).unionByName(_signed(arrivals, 1))
+        arrivals = stage(silver_sales(delivery), work / "arrivals")
+        rivals = _rows_of_same_transactions(stored, grain, arrivals, work)
+        contest = _signed(rivals, -1).unionByName(_signed(arrivals.rows, 1))
         # On a full tie the stored row ranks first, so that an exact repeat changes nothing.
         ranking = Window.partitionBy(KEY).orderBy(*map(F.desc, precedence(stored)), CHANGE)
         ranked = contest.withColumn("_wins", F.row_number().over(ranking) == 1)
@@ -82,15 +77,15 @@ def backfill(
     # The latest date wins, so earlier rows can neither land in the range nor keep a row out of it.
     relevant = partitions_between(rows, first).where(F.col("sale_date") >= first.isoformat())
 
-    stored, grain = read_for_update(silver)
+    stored, grain = read_by_date(silver)
     with work_folder(silver.spark, "backfill") as work:
-        fresh, count = stage(silver_sales(relevant).where(in_range), work / "fresh")
+        fresh = stage(silver_sales(relevant).where(in_range), work / "fresh")
         inside = without_partitions(partitions_between(stored, first, last).where(in_range))
         outside = stored.where(~in_range | F.col("sale_date").isNull())
-        stale = inside.unionByName(_rows_of_same_transactions(outside, grain, fresh, count))
+        stale = inside.unionByName(_rows_of_same_transactions(outside, grain, fresh, work))
         changes = (
             _signed(stale, -1)
-            .unionByName(_signed(fresh, 1))
+            .unionByName(_signed(fresh.rows, 1))
             .groupBy(*stale.columns)
             .agg(F.sum(CHANGE).cast("int").alias(CHANGE))
             .where(F.col(CHANGE) != 0)
@@ -140,44 +135,55 @@ def _signed(rows: DataFrame, sign: int) -> DataFrame:
 
 
 def _rows_of_same_transactions(
-    stored: DataFrame, grain: Grain, arrivals: DataFrame, arrival_count: int
+    stored: DataFrame, grain: Grain, arrivals: Staged, work: StoragePath
 ) -> DataFrame:
     """The stored rows whose transaction occurs in `arrivals`.
 
     A transaction can lie in any partition, so all are searched, but by the key column alone. Whole
-    rows are then read only from the partitions with a hit. Neither side repeats a key, so the joins
-    have no hot spots.
+    rows are then fetched only for the hits, which are few even in a large delivery. Neither side
+    repeats a key, so the joins have no hot spots.
     """
-    keys = broadcast_if_small(arrivals.select(KEY), arrival_count)
-    matching = join_on_keys(stored, keys, [KEY], "left_semi", null_matches=True)
-    hits = [label for (label,) in matching.select(grain.column).distinct().collect()]
-    return without_partitions(matching.where(F.col(grain.column).isin(hits)))
+    arriving = broadcast_if_small(arrivals.rows.select(KEY), arrivals.row_count)
+    hits = stage(
+        join_on_keys(stored.select(KEY, grain.column), arriving, [KEY], "left_semi", null_matches=True),
+        work / "hits",
+        partitions=F.collect_set(grain.column),
+    )
+    searched = stored.where(F.col(grain.column).isin(list(hits.measures["partitions"])))
+    wanted = broadcast_if_small(hits.rows.select(KEY), hits.row_count)
+    return without_partitions(join_on_keys(searched, wanted, [KEY], "left_semi", null_matches=True))
 
 
 def _apply_changes(
     silver: Table, changes: DataFrame, change_log: Table | None, work: StoragePath
 ) -> MergeReport:
-    stored, grain = read_for_update(silver)
-    changes, count = stage(changes, work / "changes")
-    if not count:
-        return MergeReport(0, 0, ())
-
+    stored, grain = read_by_date(silver)
     gained = F.col(CHANGE) > 0
-    partitions, added = changes.agg(
-        F.sort_array(F.collect_set(grain.partition(changes))), F.count_if(gained)
-    ).first()
+    changes, count, measures = stage(
+        changes,
+        work / "changes",
+        added=F.count_if(gained),
+        partitions=F.collect_set(grain.partition(changes)),
+    )
+    added, partitions = measures["added"], sorted(measures["partitions"])
+    report = MergeReport(added, count - added, tuple(partitions))
+    if not count:
+        return report
     if change_log is not None:
         # Logged ahead of the rewrite: a change logged twice only costs gold a recount, while one
         # applied but never logged would leave gold wrong.
         change_log.append(changes)
 
     identity = [KEY, "sale_date"]
-    lost = broadcast_if_small(changes.where(~gained).select(*identity), count - added)
+    lost = broadcast_if_small(changes.where(~gained).select(*identity), report.rows_removed)
     affected = stored.where(F.col(grain.column).isin(partitions))
     kept = join_on_keys(affected, lost, identity, "left_anti", null_matches=True)
-    content = without_partitions(kept).unionByName(changes.where(gained).drop(CHANGE))
-    silver.rewrite_partitions(grain.arrange(content), grain.column, partitions)
-
-    report = MergeReport(added, count - added, tuple(partitions))
+    new = changes.where(gained).drop(CHANGE)
+    if fits_broadcast(report.rows_removed):
+        # The rows that stay are already clustered by date, and go from file to file unshuffled.
+        content = kept.unionByName(grain.arrange(new))
+    else:
+        content = grain.arrange(without_partitions(kept).unionByName(new))
+    silver.replace_partitions(content, grain.column, partitions)
     logger.info("Changed %s: %s", silver.name, report)
     return report

@@ -37,6 +37,8 @@ class DataRejected(Exception):
 
 @dataclass(frozen=True)
 class StageResult:
+    """How a stage's latest attempt ended, and what it measured."""
+
     status: str
     attempt: int = 0
     duration_seconds: float = 0.0
@@ -46,10 +48,18 @@ class StageResult:
 
 @dataclass(frozen=True)
 class RunReport:
+    """The outcome of a run: SUCCESS only if every stage succeeded."""
+
     run_id: str
     status: str
     stages: Mapping[str, StageResult]
 
+    def raise_if_failed(self) -> None:
+        """For callers that cannot go on without the run's tables."""
+        for name, result in self.stages.items():
+            if result.status == FAILED:
+                raise RuntimeError(f"Run {self.run_id} failed in {name}: {result.error}")
+
 
 def new_run_id() -> str:
     """A unique id that sorts by the time the run began."""

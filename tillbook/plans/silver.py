@@ -18,7 +18,6 @@ from tillbook.sources.partitioning import (
     Grain,
     partitions_between,
     replace_date,
-    store_by_date,
     without_partitions,
 )
 from tillbook.sources.tables import Table
@@ -69,7 +68,13 @@ def cleansed_sales(bronze: DataFrame) -> DataFrame:
 
 def silver_sales(bronze: DataFrame) -> DataFrame:
     """All of silver. The result depends on neither the order of rows nor on exact repeats."""
-    return with_revenue(one_per_transaction(cleansed_sales(bronze), LEADING_PRECEDENCE))
+    return with_revenue(_latest_sales(bronze))
+
+
+def write_silver(bronze: DataFrame, silver: Table, grain: Grain = Grain.DAY) -> int:
+    """Replace `silver` with `silver_sales`, partitioned by sale date. Returns the rows written."""
+    # The revenue columns are added last, so that they need not be shuffled.
+    return silver.replace(with_revenue(grain.arrange(_latest_sales(bronze))), grain.column)
 
 
 def silver_columns(bronze: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -113,7 +118,7 @@ def transform(
     rows = bronze.read() if isinstance(bronze, Table) else bronze
     day = optional_date(target_date)
     if day is None:
-        deduped = store_by_date(silver, silver_sales(rows), grain)
+        deduped = write_silver(rows, silver, grain)
     else:
         rows = on_date(partitions_between(rows, day, day), day)
         replace_date(silver, silver_sales(rows), day, grain)
@@ -124,3 +129,7 @@ def transform(
     report = TransformReport(total, cleansed, deduped, cleansed - deduped)
     logger.info("Wrote %s: %s", silver.name, report)
     return report
+
+
+def _latest_sales(bronze: DataFrame) -> DataFrame:
+    return one_per_transaction(cleansed_sales(bronze), LEADING_PRECEDENCE)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import duplicates
 from tillbook.plans import ingest
-from tillbook.plans.etl import BRONZE_TABLE, UNREADABLE_INPUT_TABLE
+from tillbook.plans.etl import BRONZE_TABLE, LOAD_PROGRESS_TABLE, UNREADABLE_INPUT_TABLE
 from tillbook.plans.ingest import FileFormat, LoadReport
 from tillbook.queries import shared_sql as sql
 from tillbook.schema import SALES_COLUMNS
@@ -34,12 +34,14 @@ def _load_tables(warehouse: Warehouse) -> tuple[Table, Table]:
 
 
 def _full_load(
-    spark: SparkSession, data_dir: str, prefix: str, file_format: FileFormat
+    spark: SparkSession, data_dir: str, prefix: str, file_format: FileFormat, **options
 ) -> tuple[DataFrame, DataFrame, LoadReport]:
     """Bronze, the dead letters and the report after a full load."""
     bronze, dead_letters = _load_tables(Warehouse.scratch(spark))
     files = restored_landing(spark, data_dir, prefix)
-    report = ingest.ingest(files, bronze, dead_letters, file_format=file_format, as_of=LOAD_CLOCK)
+    report = ingest.ingest(
+        files, bronze, dead_letters, file_format=file_format, as_of=LOAD_CLOCK, **options
+    )
     return bronze.read(), dead_letters.read(), report
 
 
@@ -167,7 +169,7 @@ def ingest_modified_since(spark: SparkSession, data_dir: str) -> DataFrame:
     files = restored_landing(spark, data_dir, "raw/")
     files = replace(files, modified_after=datetime(2024, 1, 8, tzinfo=UTC))
     for _ in range(2):
-        ingest.ingest_new_files(files, bronze, dead_letters, warehouse.table("load_progress"))
+        ingest.ingest_new_files(files, bronze, dead_letters, warehouse.table(LOAD_PROGRESS_TABLE))
     return bronze.read().select(*SALES_COLUMNS, "file_key", "last_modified")
 
 
@@ -219,3 +221,15 @@ REDELIVERED_FILES_SQL = """
                AS original_key,
            strlen(file_text) AS size_bytes
     FROM landing_files WHERE file_text <> '' QUALIFY file_key <> original_key"""
+
+
+def ingest_skip_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze after a full CSV load that leaves out the files sent again under a new name."""
+    bronze, _, _ = _full_load(spark, data_dir, "raw/", FileFormat.CSV, skip_redelivered=True)
+    return bronze.select(*SALES_COLUMNS, "file_key")
+
+
+INGEST_SKIP_REDELIVERED_SQL = f"""
+    SELECT {sql.SALE}, file_key FROM {sql.TILL_SALES} WHERE file_key IN (
+        SELECT first(file_key ORDER BY last_modified, file_key) FROM landing_files
+        WHERE file_key LIKE 'raw/%.csv' GROUP BY file_text)"""

@@ -1,5 +1,6 @@
 """Building the stored silver and gold tables, and keeping them right as deliveries arrive."""
 
+from dataclasses import replace
 from datetime import UTC, date, datetime
 from functools import reduce
 
@@ -14,12 +15,7 @@ from tillbook.queries.ingestion import LOAD_CLOCK, restored_landing
 from tillbook.schema import BUSINESS_COLUMNS, KEY_COLUMNS, SALES_COLUMNS
 from tillbook.session import report_frame
 from tillbook.sources.datasets import read_dataset
-from tillbook.sources.partitioning import (
-    Grain,
-    store_by_date,
-    store_by_load_day,
-    without_partitions,
-)
+from tillbook.sources.partitioning import Grain, store_by_load_day, without_partitions
 from tillbook.sources.tables import Table, Warehouse
 
 SILVER_CORE = (*SALES_COLUMNS, "ingestion_timestamp", *REVENUE_COLUMNS)
@@ -27,7 +23,7 @@ SILVER_CORE = (*SALES_COLUMNS, "ingestion_timestamp", *REVENUE_COLUMNS)
 
 def _stored_silver(warehouse: Warehouse, bronze: DataFrame) -> Table:
     table = warehouse.table(etl.SILVER_TABLE)
-    store_by_date(table, silver.silver_sales(bronze), Grain.MONTH)
+    silver.write_silver(bronze, table, Grain.MONTH)
     return table
 
 
@@ -107,7 +103,7 @@ def quarantine_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     rejected = warehouse.table(etl.INVALID_SALES_TABLE)
     bronze = read_dataset(spark, data_dir, "bronze_sales")
-    dead_letters.quarantine(bronze, warehouse.table("accepted_sales"), rejected)
+    dead_letters.quarantine(bronze, warehouse.table(etl.ACCEPTED_SALES_TABLE), rejected)
     return rejected.read()
 
 
@@ -305,3 +301,35 @@ ETL_END_TO_END_SQL = f"""
            (SELECT {_FAILED_COLUMNS} FROM checked) AS failed_columns,
            CASE WHEN deduped_records = 0 THEN 'FAILED' ELSE 'SUCCESS' END AS status
     FROM counts"""
+
+
+def etl_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily gold after a full run early on 2024-01-15 and the next night's run for that one date.
+
+    The first run sees the files landed until then. The second reloads the date from all files and
+    moves the sales that were corrected to it.
+    """
+    warehouse = Warehouse.scratch(spark)
+    files = restored_landing(spark, data_dir, "raw/")
+    landed_early = replace(files, modified_until=datetime(2024, 1, 15, tzinfo=UTC))
+    settings = {"as_of": LOAD_CLOCK, "policy": None, "summaries": ["daily"], "grain": Grain.MONTH}
+    nightly = {"load_type": "incremental", "target_date": "2024-01-15"}
+    for job in (
+        etl.SalesEtl(warehouse, landed_early, **settings),
+        etl.SalesEtl(warehouse, files, **nightly, **settings),
+    ):
+        job.run(["ingestion", "transformation", "publication"]).raise_if_failed()
+    return gold.gold_tables(warehouse, ["daily"])["daily"].read()
+
+
+_LANDED_EARLY = "last_modified <= TIMESTAMPTZ '2024-01-15 00:00:00+00'"
+ETL_DAILY_RUN_SQL = f"""
+    WITH tills AS (FROM {sql.TILL_SALES}),
+    first_load AS (FROM tills WHERE {_LANDED_EARLY}),
+    second_load AS (FROM tills WHERE {_LANDED_EARLY} OR sale_date = '2024-01-15'),
+    reloaded AS (FROM {sql.silver("second_load", from_files=True)} WHERE sale_date = '2024-01-15'),
+    sales AS (
+        FROM reloaded UNION ALL FROM {sql.silver("first_load", from_files=True)} earlier
+        WHERE sale_date IS DISTINCT FROM '2024-01-15' AND NOT EXISTS (
+            FROM reloaded r WHERE r.transaction_id IS NOT DISTINCT FROM earlier.transaction_id))
+    {sql.daily_totals("sales")}"""

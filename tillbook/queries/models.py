@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.models import anomalies, forecast, pricing, segments
 from tillbook.plans.silver import is_valid, silver_columns
+from tillbook.quality import monitoring
 from tillbook.quality.policy import SALES_RULES
 from tillbook.schema import SALES_COLUMNS
 from tillbook.session import checkpointed
@@ -14,15 +15,27 @@ from tillbook.sources.datasets import read_dataset
 from tillbook.sources.tables import Warehouse
 
 
+def _stored_forecast(counts: DataFrame) -> DataFrame:
+    expected = Warehouse.scratch(counts.sparkSession).table("expected_counts")
+    expected.replace(forecast.forecast_counts(counts, date(2023, 1, 1), date(2024, 1, 1), 14))
+    return expected.read()
+
+
 def forecast_expected_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's forecast and actual number of records for the two weeks after 2024-01-01."""
-    counts = checkpointed(forecast.daily_store_counts(read_dataset(spark, data_dir, "bronze_sales")))
-    expected = Warehouse.scratch(spark).table("expected_counts")
-    expected.replace(forecast.forecast_counts(counts, date(2023, 1, 1), date(2024, 1, 1), 14))
-    compared = expected.read().join(counts, ["store_id", "sale_date"], "left")
+    bronze = read_dataset(spark, data_dir, "bronze_sales")
+    counts = checkpointed(forecast.daily_store_counts(bronze))
+    compared = _stored_forecast(counts).join(counts, ["store_id", "sale_date"], "left")
     return compared.fillna({"actual_count": 0}).select(*counts.columns, "expected_count")
 
 
+def check_forecast_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The count check of those two weeks, with the forecast in place of the senders' slips."""
+    bronze = read_dataset(spark, data_dir, "bronze_sales")
+    expected = forecast.expected_per_day(_stored_forecast(forecast.daily_store_counts(bronze)))
+    return monitoring.check_daily_counts(bronze, expected).dropna(subset="expected_count")
+
+
 def impute_amount_learned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amount that the price model predicts for each sale of the new delivery."""
     delivery = read_dataset(spark, data_dir, "incoming_sales")

@@ -257,6 +257,11 @@ def validate_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _NULLS_PER_KEY_COLUMN = ", ".join(f"count(one) - count({name}) AS {name}" for name in KEY_COLUMNS)
+_NULL_FINDINGS = """
+    CASE WHEN records_checked > 0 THEN n END AS null_count,
+    (round_even(10000 * null_count / records_checked, 0) / 10000)::DECIMAL(5,4) AS null_percentage,
+    CASE WHEN records_checked = 0 THEN 'SKIPPED' WHEN 20 * n > records_checked THEN 'FAIL'
+         ELSE 'PASS' END AS status"""
 VALIDATE_SILVER_SQL = f"""
     WITH sales AS (SELECT *, 1 AS one FROM {sql.silver()}),
     runs AS (
@@ -268,12 +273,7 @@ VALIDATE_SILVER_SQL = f"""
         FROM runs LEFT JOIN sales ON sale_date = target_date OR NOT has_rows
         GROUP BY target_date, fail_on_critical),
     profile AS (
-        SELECT target_date, fail_on_critical, column_name, records_checked,
-               CASE WHEN records_checked > 0 THEN n END AS null_count,
-               (round_even(10000 * null_count / records_checked, 0) / 10000)::DECIMAL(5,4)
-                   AS null_percentage,
-               CASE WHEN records_checked = 0 THEN 'SKIPPED' WHEN 20 * n > records_checked THEN 'FAIL'
-                    ELSE 'PASS' END AS status
+        SELECT target_date, fail_on_critical, column_name, records_checked, {_NULL_FINDINGS}
         FROM counts UNPIVOT (n FOR column_name IN ({sql.KEY_COLUMNS})))
     SELECT *, CASE WHEN fail_on_critical AND bool_or(status = 'FAIL')
                         OVER (PARTITION BY target_date, fail_on_critical) THEN 'FAILED'
@@ -281,6 +281,25 @@ VALIDATE_SILVER_SQL = f"""
     FROM profile"""
 
 
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strict null validation of a delivery's key columns, before anything of it is merged."""
+    delivery = read_dataset(spark, data_dir, "incoming_sales")
+    return validation.null_profile(delivery, fail_on_critical=True)
+
+
+NULL_PROFILE_SQL = f"""
+    WITH counts AS (
+        SELECT count(*) AS records_checked, {_NULLS_PER_KEY_COLUMN}
+        FROM (SELECT *, 1 AS one FROM incoming_sales)),
+    profile AS (
+        SELECT column_name, records_checked, {_NULL_FINDINGS},
+               CASE WHEN records_checked = 0 THEN 'no rows to check' END AS reason
+        FROM counts UNPIVOT (n FOR column_name IN ({sql.KEY_COLUMNS})))
+    SELECT *, CASE WHEN bool_or(status = 'FAIL') OVER () THEN 'FAILED'
+                   WHEN status = 'SKIPPED' THEN 'WARNING' ELSE 'SUCCESS' END AS run_status
+    FROM profile"""
+
+
 def quality_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of load days on which a key column kept failing the null check."""
     return monitoring.null_failure_streaks(read_dataset(spark, data_dir, "bronze_sales"))

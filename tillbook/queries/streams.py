@@ -8,8 +8,8 @@ from tillbook.plans.gold import gold_tables
 from tillbook.plans.silver import KEY, LEADING_PRECEDENCE
 from tillbook.queries import shared_sql as sql
 from tillbook.queries.layers import SILVER_CORE
-from tillbook.schema import SALES_COLUMNS
-from tillbook.session import scratch_path
+from tillbook.schema import SALES_COLUMNS, SALES_SCHEMA
+from tillbook.session import listing_settings, report_frame, scratch_path, temporary_settings
 from tillbook.sources.archive import restore_files
 from tillbook.sources.datasets import read_dataset
 from tillbook.sources.landing import LandingFiles
@@ -28,10 +28,13 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     control = StreamControl(scratch_path(spark, "progress"))
 
     archive = read_dataset(spark, data_dir, "landing_files")
-    for wave in reversed(waves_by_time(archive, "last_modified", waves=2)):
-        restore_files(wave, files.root)
+    with temporary_settings(spark, listing_settings(spark)):
+        for wave in reversed(waves_by_time(archive, "last_modified", waves=2)):
+            restore_files(wave, files.root)
+            bronze.ingest_files(files, *tables, control).awaitTermination()
         bronze.ingest_files(files, *tables, control).awaitTermination()
-    bronze.ingest_files(files, *tables, control).awaitTermination()
+    if not tables[0].exists():
+        return report_frame(spark, [], f"{SALES_SCHEMA.toDDL()}, file_key string")
     return tables[0].read().select(*SALES_COLUMNS, "file_key")
 
 
@@ -103,7 +106,8 @@ STREAM_QUALITY_WINDOWS_SQL = f"""
 def stream_route_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new delivery as a stream, each row with the table that it was routed to."""
     warehouse = Warehouse.scratch(spark)
-    accepted, rejected = warehouse.table("accepted_sales"), warehouse.table(etl.INVALID_SALES_TABLE)
+    accepted = warehouse.table(etl.ACCEPTED_SALES_TABLE)
+    rejected = warehouse.table(etl.INVALID_SALES_TABLE)
     products = read_dataset(spark, data_dir, "product_dim")
     replay_loads(
         read_dataset(spark, data_dir, "incoming_sales"),

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
@@ -24,7 +25,15 @@ def build_session(
     builder = SparkSession.builder.appName("tillbook")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    for key, value in listing_settings(spark).items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
+
+
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """List files with a task per shuffle partition; by default each path gets a task of its own."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark))}
 
 
 def shared_folder(spark: SparkSession) -> str:

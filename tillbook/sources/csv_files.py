@@ -4,19 +4,28 @@ A file's first line that is not blank is its header. Lines end in LF or CRLF, no
 text stays as written, and large files are split across tasks as usual.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from tillbook.functions.columns import any_of
-from tillbook.functions.csv_text import field_text, split_fields, typed_value
+from tillbook.functions.csv_text import (
+    field_text,
+    is_plain_number,
+    line_fits,
+    parse_line,
+    split_fields,
+)
 from tillbook.operators.joins import join_lookup
 from tillbook.schema import SALES_SCHEMA
 from tillbook.session import checkpointed
 from tillbook.sources.landing import LandingFiles, Reader
-from tillbook.sources.records import Records, evaluated_once, sort_out, without_carriage_return
+from tillbook.sources.records import (
+    ORIGIN_COLUMNS,
+    Records,
+    dead_letters,
+    evaluated_once,
+    without_carriage_return,
+)
 
 # The types that inference chooses from, narrowest first. Text is what remains.
 INFERRED_TYPES = {"bigint": LongType(), "double": DoubleType()}
@@ -26,6 +35,8 @@ MAX_INFERRED_COLUMNS = 10_000
 
 # With a separator and a quote that no line can contain, the CSV source yields whole lines.
 _WHOLE_LINES = {"lineSep": "\n", "sep": "\n\n", "quote": "\n", "escape": "\n"}
+# The parser's default buffers take longer to allocate than a small file takes to read.
+_SMALL_BUFFERS = {"inputBufferSize": 8192, "maxColumns": 2}
 
 
 def read_csv(spark: SparkSession, files: LandingFiles, schema: StructType = SALES_SCHEMA) -> Records:
@@ -38,14 +49,15 @@ def read_lines(
 ) -> DataFrame:
     """The `raw_line` and origin of every line that is not blank, as a batch or a stream."""
     reader = reader.format("csv").schema("raw_line string")
-    lines = files.scan(spark, reader.options(header=skip_header, **_WHOLE_LINES))
+    lines = files.scan(spark, reader.options(header=skip_header, **_WHOLE_LINES, **_SMALL_BUFFERS))
     return lines.withColumn("raw_line", without_carriage_return(F.col("raw_line")))
 
 
 def parse_lines(lines: DataFrame, schema: StructType = SALES_SCHEMA) -> Records:
     """Take fields by position. A line is rejected for its "field_count" or for a "bad_number"."""
-    positions = {name: F.lit(index) for index, name in enumerate(schema.fieldNames())}
-    return _typed_records(_split_lines(lines), schema, positions, F.lit(len(schema)))
+    line = F.col("raw_line")
+    complete = F.size(split_fields(line)) == len(schema)
+    return _records(lines, line, schema, line_fits(line, schema), complete)
 
 
 class HeadedCsv:
@@ -65,34 +77,37 @@ class HeadedCsv:
             split_fields(F.col("header")), lambda name: F.coalesce(field_text(name), F.lit(""))
         )
         self._headers = checkpointed(headers.select("file_key", names.alias("names")))
-        body = read_lines(spark, files, spark.read)
-        self._lines = _split_lines(join_lookup(body, self._headers, ["file_key"]))
+        sizes = F.count("*"), F.coalesce(F.max(F.size("names")), F.lit(0))
+        self._file_count, self._widest = self._headers.agg(*sizes).first()
+        self._body = read_lines(spark, files, spark.read)
 
     def read(self, schema: StructType = SALES_SCHEMA) -> Records:
         """Take the columns of `schema` by name. One that a file lacks is null; others are ignored.
 
         A field whose metadata has a "header" entry is looked up under that name.
         """
-        positions = {
-            f.name: F.array_position("names", f.metadata.get("header", f.name)).cast("int") - 1
-            for f in schema
-        }
-        return _typed_records(self._lines, schema, positions, F.size("names"))
+        names = F.lit([f.metadata.get("header", f.name) for f in schema]).cast("array<string>")
+        lines = self._lines_with("positions", _positions_of(names), len(schema))
+        picked = F.transform("positions", lambda position: F.get("fields", position))
+        lines = evaluated_once(lines, "reordered", F.array_join(picked, ",", null_replacement=""))
+        line, complete = F.col("reordered"), F.col("complete")
+        return _records(lines, line, schema, complete & line_fits(line, schema), complete)
 
     def profile(self) -> DataFrame:
         """Per header name: the narrowest type that fits all values, and how many lines have one."""
-        whole_lines = self._lines.where(F.size("fields") == F.size("names"))
+        names = F.array_distinct("names")
+        placed = F.arrays_zip(names.alias("column_name"), _positions_of(names).alias("position"))
+        whole_lines = self._lines_with("placed", placed, self._widest).where("complete")
         name, text = F.col("column_name"), F.col("text")
-        position = F.array_position("names", name).cast("int") - 1
-        cells = whole_lines.withColumn("column_name", F.explode(F.array_distinct("names"))).select(
-            name, field_text(F.get("fields", position)).alias("text")
+        cells = whole_lines.select("fields", F.inline("placed")).select(
+            name, field_text(F.get("fields", "position")).alias("text")
         )
         declared = self._headers.select(F.explode("names").alias("column_name"))
 
         filled = F.count(text)
         narrowest = F.coalesce(
             *(
-                F.when((filled > 0) & (F.count(typed_value(text, data_type)) == filled), label)
+                F.when((filled > 0) & F.bool_and(is_plain_number(text, data_type)), label)
                 for label, data_type in INFERRED_TYPES.items()
             ),
             F.lit("string"),
@@ -105,6 +120,16 @@ class HeadedCsv:
             .withColumn("null_count", line_count - F.col("filled_count"))
         )
 
+    def _lines_with(self, name: str, per_header: Column, length: int) -> DataFrame:
+        """Each line's `fields`, whether they are `complete`, and an array derived from its header.
+
+        `length` bounds that array, which decides with the number of files if it can be broadcast.
+        """
+        layouts = self._headers.select("file_key", F.size("names").alias("width"), per_header.alias(name))
+        lines = join_lookup(self._body, layouts, ["file_key"], lookup_rows=self._file_count * length)
+        lines = evaluated_once(lines, "fields", split_fields(F.col("raw_line")))
+        return lines.withColumn("complete", F.size("fields") == F.col("width"))
+
 
 def schema_from_profile(profile: DataFrame, reserved: tuple[str, ...] = ()) -> StructType:
     """The schema that a `HeadedCsv.profile` describes, with its columns in name order.
@@ -126,17 +151,16 @@ def schema_from_profile(profile: DataFrame, reserved: tuple[str, ...] = ()) -> S
     return StructType(fields)
 
 
-def _split_lines(lines: DataFrame) -> DataFrame:
-    return evaluated_once(lines, "fields", split_fields(F.col("raw_line")))
+def _positions_of(wanted: Column) -> Column:
+    """Where each wanted name first stands among a header's `names`, from 0; -1 if it is absent."""
+    return F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
 
 
-def _typed_records(
-    lines: DataFrame, schema: StructType, positions: Mapping[str, Column], field_count: Column
+def _records(
+    lines: DataFrame, line: Column, schema: StructType, readable: Column, complete: Column
 ) -> Records:
-    texts = [field_text(F.get("fields", positions[f.name])) for f in schema]
-    values = [typed_value(text, f.dataType) for text, f in zip(texts, schema)]
-    unfit = any_of(text.isNotNull() & value.isNull() for text, value in zip(texts, values))
-    reason = F.when(F.size("fields") != field_count, "field_count").when(unfit, "bad_number")
-    # Only lines that passed the checks reach these casts.
-    named = [text.try_cast(f.dataType).alias(f.name) for text, f in zip(texts, schema)]
-    return sort_out(lines, named, reason)
+    parsed = lines.where(readable).select(parse_line(line, schema).alias("values"), *ORIGIN_COLUMNS)
+    reason = F.when(complete, "bad_number").otherwise("field_count")
+    return Records(
+        parsed.select("values.*", *ORIGIN_COLUMNS), dead_letters(lines.where(~readable), reason)
+    )

@@ -16,8 +16,8 @@ from tillbook.sources.landing import LandingFiles, Reader
 from tillbook.sources.records import (
     ORIGIN_COLUMNS,
     Records,
+    dead_letters,
     evaluated_once,
-    sort_out,
     without_carriage_return,
 )
 
@@ -39,9 +39,9 @@ def read_lines(spark: SparkSession, files: LandingFiles, reader: Reader) -> Data
 def parse_lines(lines: DataFrame, schema: StructType = SALES_SCHEMA) -> Records:
     """Parse each line as one whole JSON object."""
     parsed = evaluated_once(lines, "parsed", parse_whole(F.col("raw_line"), untyped_record(schema)))
-    record = whole_value(F.col("parsed"))
-    reason = F.when(record.isNull(), "bad_json").when(~_all_fit(record, schema), "bad_value")
-    return sort_out(parsed, _typed_values(record, schema), reason)
+    well_formed = whole_value(F.col("parsed")).isNotNull()
+    good, rejected = _sort_out(parsed, well_formed, _all_fit(F.col("parsed.value"), schema))
+    return Records(_typed(good, "parsed.value", schema), rejected)
 
 
 def read_json_documents(
@@ -57,16 +57,22 @@ def read_json_documents(
     shape = ArrayType(untyped_record(schema))
     parsed = evaluated_once(documents, "parsed", parse_whole(F.col("value"), shape))
     records = whole_value(F.col("parsed"))
-    reason = F.when(records.isNull() | F.exists(records, F.isnull), "bad_json").when(
-        ~F.forall(records, lambda record: _all_fit(record, schema)), "bad_value"
-    )
-    good, rejected = sort_out(parsed, [F.explode(records).alias("record")], reason)
-    return Records(good.select(*_typed_values(F.col("record"), schema), *ORIGIN_COLUMNS), rejected)
+    well_formed = records.isNotNull() & ~F.exists(records, F.isnull)
+    fitting = F.forall(records, lambda record: _all_fit(record, schema))
+    good, rejected = _sort_out(parsed, well_formed, fitting)
+    return Records(_typed(good.withColumn("record", F.explode(records)), "record", schema), rejected)
+
+
+def _sort_out(parsed: DataFrame, well_formed: Column, fitting: Column) -> tuple[DataFrame, DataFrame]:
+    readable = well_formed & fitting
+    reason = F.when(well_formed, "bad_value").otherwise("bad_json")
+    return parsed.where(readable), dead_letters(parsed.where(~readable), reason)
 
 
 def _all_fit(record: Column, schema: StructType) -> Column:
     return all_of(fits(record[f.name], f.dataType) for f in schema)
 
 
-def _typed_values(record: Column, schema: StructType) -> list[Column]:
-    return [typed_value(record[f.name], f.dataType).alias(f.name) for f in schema]
+def _typed(rows: DataFrame, record: str, schema: StructType) -> DataFrame:
+    values = (typed_value(F.col(record)[f.name], f.dataType).alias(f.name) for f in schema)
+    return rows.select(*values, *ORIGIN_COLUMNS)

@@ -1,5 +1,6 @@
 """Choosing and listing the files in a landing folder."""
 
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
@@ -55,7 +56,8 @@ class LandingFiles:
             entries = entries.repartition(spark.sparkContext.defaultParallelism, "file_key")
         entries = entries.mapInArrow(_folder_opener(root, recursive=True), entries.schema)
         modified = F.timestamp_seconds("modified").alias("last_modified")
-        return entries.select("file_key", "size_bytes", modified).where(self._qualifies())
+        files = entries.select("file_key", "size_bytes", modified).where(self._in_range())
+        return files.where(any_of(F.col("file_key").endswith(end) for end in self.endings or [""]))
 
     def scan(self, spark: SparkSession, reader: Reader) -> DataFrame:
         """Load the files with a batch or stream `reader`, adding `file_key` and `last_modified`.
@@ -67,7 +69,8 @@ class LandingFiles:
         folder = root / self._subfolder
         reader = reader.option("recursiveFileLookup", True)
         if self.endings:
-            reader = reader.option("pathGlobFilter", "*{" + ",".join(self.endings) + "}")
+            literal = (re.sub(r"([\\*?\[\]{},])", r"\\\1", ending) for ending in self.endings)
+            reader = reader.option("pathGlobFilter", "*{" + ",".join(literal) + "}")
         if isinstance(reader, DataStreamReader):
             # As a pattern, the folder may also come into being after the stream has started.
             rows = reader.load(str(folder / "*"))
@@ -81,7 +84,12 @@ class LandingFiles:
             "*",
             F.substr(path, F.lit(len(root.qualified()) + 2)).alias("file_key"),
             F.timestamp_seconds(seconds).alias("last_modified"),
-        ).where(self._qualifies())
+        ).where(self._in_range())
+
+    def contents(self, spark: SparkSession) -> DataFrame:
+        """`file_key`, `last_modified` and, as `file_text`, the bytes of each file that has any."""
+        files = self.scan(spark, spark.read.format("binaryFile"))
+        return files.select("file_key", "last_modified", F.col("content").alias("file_text"))
 
     @property
     def _subfolder(self) -> str:
@@ -93,11 +101,11 @@ class LandingFiles:
             raise FileNotFoundError(f"The landing folder {self.root} does not exist")
         return root
 
-    def _qualifies(self) -> Column:
-        key, modified = F.col("file_key"), F.col("last_modified")
-        conditions = [key.startswith(self.prefix)]
-        if self.endings:
-            conditions.append(any_of(key.endswith(ending) for ending in self.endings))
+    def _in_range(self) -> Column:
+        """The conditions on key and time that a file under the prefix's folder has yet to meet."""
+        conditions, modified = [], F.col("last_modified")
+        if self.prefix.rpartition("/")[2]:
+            conditions.append(F.col("file_key").startswith(self.prefix))
         if self.modified_after:
             conditions.append(modified > utc_instant(self.modified_after))
         if self.modified_from:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.columns import is_true
 from tillbook.functions.dates import as_day, utc_day
 from tillbook.operators.cleansing import falls_on
+from tillbook.session import shuffle_partitions
 from tillbook.sources.tables import Table
 
 # The partition of rows whose sale date is missing or unreadable.
@@ -17,6 +18,9 @@ UNDATED = "unknown"
 # The partition column of tables that grow by whole loads, each of which can be repeated.
 LOAD_ID = "load_id"
 
+# With fewer shuffle partitions than this, dates collide in some tasks while others stay idle.
+_MIN_SHUFFLE_SHARES = 256
+
 
 class Grain(Enum):
     """A partition column and how much of the ISO date it holds."""
@@ -48,7 +52,9 @@ class Grain(Enum):
         Rebalancing packs small partitions into shared tasks and splits large ones over many, so
         files come out evenly sized even if one day holds much of the table.
         """
-        return sales.withColumn(self.column, self.partition(sales)).hint("rebalance", self.column)
+        shares = max(shuffle_partitions(sales.sparkSession), _MIN_SHUFFLE_SHARES)
+        labelled = sales.withColumn(self.column, self.partition(sales))
+        return labelled.hint("rebalance", shares, self.column)
 
 
 def without_partitions(stored: DataFrame) -> DataFrame:
@@ -69,9 +75,9 @@ def store_by_date(table: Table, sales: DataFrame, grain: Grain = Grain.DAY) -> i
     return table.replace(grain.arrange(without_partitions(sales)), grain.column)
 
 
-def read_for_update(table: Table) -> tuple[DataFrame, Grain]:
-    """A table that is about to be changed by date, and its grain."""
-    stored = table.read_for_update()
+def read_by_date(table: Table) -> tuple[DataFrame, Grain]:
+    """The rows and the grain of a table that must be partitioned by sale date."""
+    stored = table.read()
     grain = Grain.of(stored)
     if grain is None:
         raise ValueError(f"Table {table.name} is not partitioned by sale day or month")
@@ -86,15 +92,15 @@ def replace_date(table: Table, sales: DataFrame, day: date, grain: Grain = Grain
     if not table.exists():
         store_by_date(table, sales, grain)
         return
-    stored, grain = read_for_update(table)
+    stored, grain = read_by_date(table)
     other_days = partitions_between(stored, day, day).where(~is_true(falls_on(stored, day)))
     content = without_partitions(other_days).unionByName(without_partitions(sales))
-    table.rewrite_partitions(grain.arrange(content), grain.column, [grain.label(day)])
+    table.replace_partitions(grain.arrange(content), grain.column, [grain.label(day)])
 
 
 def store_load(table: Table, rows: DataFrame, load_id: str) -> int:
     """Append `rows` as one load. Storing the same load again replaces it instead of doubling it."""
-    return table.overwrite_partitions(rows.withColumn(LOAD_ID, F.lit(load_id)), LOAD_ID)
+    return table.replace_partitions(rows.withColumn(LOAD_ID, F.lit(load_id)), LOAD_ID, [load_id])
 
 
 def store_by_load_day(table: Table, sales: DataFrame) -> int:

@@ -15,12 +15,11 @@ class Records(NamedTuple):
     rejected: DataFrame
 
 
-def sort_out(parsed: DataFrame, values: list[Column], reason: Column) -> Records:
-    """Send each line to `good` as `values` if it has no `reason`, and to `rejected` if it has."""
-    good = parsed.where(reason.isNull()).select(*values, *ORIGIN_COLUMNS)
-    rejected = parsed.where(reason.isNotNull()).select("file_key", "raw_line", reason.alias("reason"))
+def dead_letters(unreadable: DataFrame, reason: Column) -> DataFrame:
+    """The `file_key`, `raw_line` and `reason` of input that could not be read."""
+    letters = unreadable.select("file_key", "raw_line", reason.alias("reason"))
     # Without rebalancing, every input task would write its few dead letters to a file of its own.
-    return Records(good, rejected.hint("rebalance"))
+    return letters.hint("rebalance")
 
 
 def without_carriage_return(line: Column) -> Column:

@@ -1,28 +1,29 @@
-"""Parquet tables in the session catalog, written so that a stopped job can simply be run again.
+"""External Parquet tables in the session catalog, written so that a stopped job can be run again.
 
-A table is an ordinary external table over a Hive-style folder. Replacing it writes a new folder
-beside the old one and only then repoints the catalog. Changing part of it uses Spark's dynamic
-partition overwrite. Each table is meant to have one writer at a time.
+A write never overwrites files. It goes to a new numbered folder, and only when that is complete is
+the catalog pointed at it: the whole table, or just the partitions that were written. New rows may
+therefore derive from the old ones, and half-written output is never read. Each table is meant to
+have one writer at a time.
 """
 
 import json
 import re
+import uuid
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.functions.columns import column, quoted
+from tillbook.functions.columns import quoted
 from tillbook.session import scratch_path
+from tillbook.sources.staging import write_parquet
 from tillbook.sources.storage import OwnFolder, StoragePath
 
 DEFAULT_DATABASE = "retail"
 
-# Written into a table folder after its data, so that its presence marks the folder as complete.
-_DEFINITION = "_table.json"
-# Names a staged rewrite for as long as that is not fully in place.
-_PENDING = "_pending.json"
+# Saved in a folder after its data, so that its presence marks the folder as complete.
+_ENTRY_FILE = "_table.json"
 
 
 class MissingTableError(ValueError):
@@ -52,192 +53,202 @@ class Warehouse:
         return Table(database, table, StoragePath(self.spark, self.root) / database / table)
 
 
+@dataclass(frozen=True)
+class _CatalogEntry:
+    """What the catalog should say about a table. Sessions without a metastore restore it from here.
+
+    `partitions` maps each partition value to its folder. Folders are relative to the table's own.
+    """
+
+    folder: str
+    columns: str
+    partition_by: str | None
+    partitions: dict[str, str]
+
+    def data_folders(self) -> set[str]:
+        return set(self.partitions.values()) if self.partition_by else {self.folder}
+
+
 class Table:
     """One named table. Partitioned tables have a single text partition column without nulls."""
 
-    def __init__(self, database: str, table: str, folder: StoragePath):
-        self.spark = folder.spark
+    def __init__(self, database: str, table: str, home: StoragePath):
+        self.spark = home.spark
         self.name = f"{database}.{table}"
         self._database = quoted(database)
         self._identifier = f"{quoted(database)}.{quoted(table)}"
-        self._folder = folder
-        self._own_versions: list[OwnFolder] = []
+        self._home = home
+        self._written_here: dict[str, OwnFolder] = {}
 
     def exists(self) -> bool:
-        """Whether the table can be read. One that the catalog has forgotten is registered again."""
-        if self.spark.catalog.tableExists(self._identifier):
-            return True
-        version = self._newest_complete_version()
-        if version:
-            self._register(version)
-        return version is not None
+        """Whether the table can be read, be it one of the warehouse's or any other in the catalog."""
+        return self._current_entry() is not None or self._in_catalog()
 
     def read(self) -> DataFrame:
+        """The table's rows. Raises `MissingTableError` if it has not been written."""
         if not self.exists():
             raise MissingTableError(f"Table {self.name} does not exist; run the job that writes it")
         return self.spark.table(self._identifier)
 
-    def read_for_update(self) -> DataFrame:
-        """Read the table in order to change it, first finishing a rewrite that was cut short."""
-        if self.exists() and (pending := _load(self._live_version() / _PENDING)):
-            self._apply_rewrite(pending)
-        return self.read()
-
-    def replace(
-        self, rows: DataFrame, partition_by: str | None = None, rows_per_file: int = 0
+    def replace(self, rows: DataFrame, partition_by: str | None = None) -> int:
+        """Replace the table's rows and columns, and return the number of rows written."""
+        self._refuse_managed_table()
+        earlier = self._saved_entry()
+        folder, partitions, count = self._write_new_folder(rows, partition_by)
+        entry = _CatalogEntry(folder, rows.schema.toNullable().toDDL(), partition_by, partitions)
+        self._save(entry)
+        self._register(entry)
+        self._tidy_up(entry, earlier)
+        return count
+
+    def replace_partitions(
+        self, rows: DataFrame, partition_by: str, partitions: Collection[str] = ()
     ) -> int:
-        """Replace the table's rows and columns, and return the number of rows written.
+        """Replace the partitions that occur in `rows`, and leave any other of `partitions` empty.
 
-        The old table stays readable until the new one is complete, so `rows` may derive from it.
+        The rest of the table is not touched. A missing table is created.
         """
-        self._refuse_managed_table()
-        number = max(map(int, self._version_names()), default=0) + 1
-        version = OwnFolder(self._folder / f"{number:08d}")
-        counted, observation = _counted(rows)
-        writer = counted.write.option("maxRecordsPerFile", rows_per_file)
-        try:
-            writer.parquet(str(version.location), mode="append", partitionBy=partition_by)
-        except Exception:
-            version.remove()
-            raise
-        definition = {"columns": rows.schema.toNullable().toDDL(), "partition_by": partition_by}
-        (version.location / _DEFINITION).write_note(json.dumps(definition))
-        self._register(version.location)
-
-        # A long-running writer keeps one earlier version for readers that are still on it.
-        self._own_versions.append(version)
-        if len(self._own_versions) > 2:
-            self._own_versions.pop(0).remove()
-        return observation.get["rows"]
+        earlier = self._current_entry()
+        if earlier is None:
+            self._refuse_foreign_table()
+            return self.replace(rows, partition_by)
+        if earlier.partition_by != partition_by:
+            raise ValueError(f"Table {self.name} is not partitioned by {partition_by}")
+
+        folder, written, count = self._write_new_folder(self._conformed(rows), partition_by)
+        changed = {*partitions, *written}
+        kept = {value: place for value, place in earlier.partitions.items() if value not in changed}
+        entry = _CatalogEntry(folder, earlier.columns, partition_by, kept | written)
+        self._save(entry)
+        self._repoint_partitions(entry, dropped=earlier.partitions.keys() & changed, added=written)
+        self._tidy_up(entry, earlier)
+        return count
 
     def append(self, rows: DataFrame) -> int:
-        """Add rows to an unpartitioned table, creating it if need be."""
-        return self._insert(rows, overwrite=False) if self.exists() else self.replace(rows)
-
-    def overwrite_partitions(self, rows: DataFrame, partition_by: str) -> int:
-        """Replace the partitions that occur in `rows`, creating the table if need be.
+        """Add rows to an unpartitioned table such as a log, creating it if need be."""
+        entry = self._current_entry()
+        if entry is None:
+            self._refuse_foreign_table()
+            return self.replace(rows)
+        if entry.partition_by:
+            raise ValueError(f"Table {self.name} is partitioned; replace a partition instead")
+        count = write_parquet(self._conformed(rows), self._home / entry.folder)["rows"]
+        self.spark.catalog.refreshTable(self._identifier)
+        return count
 
-        `rows` must come from elsewhere, so that running the job again can repeat the write.
-        """
-        if not self.exists():
-            return self.replace(rows, partition_by)
-        self._require_partitioning(partition_by)
-        self.read_for_update()
-        return self._insert(rows, overwrite=True)
+    def superseded_folders(self) -> list[str]:
+        """The folders whose files the table no longer uses, for a retention policy to expire."""
+        entry = self._saved_entry()
+        if entry is None:
+            return []
+        stored = []
+        for folder in filter(lambda name: name < entry.folder, self._folder_names()):
+            parts = [name for name in (self._home / folder).child_names() if "=" in name]
+            stored += [f"{folder}/{name}" for name in parts] or [folder]
+        return [str(self._home / folder) for folder in sorted({*stored} - entry.data_folders())]
+
+    def _write_new_folder(
+        self, rows: DataFrame, partition_by: str | None
+    ) -> tuple[str, dict[str, str], int]:
+        """The folder's name, the folder of each partition value in it, and its number of rows."""
+        number = max((int(name[:8]) for name in self._folder_names()), default=0) + 1
+        # Tasks of a failed write may still be running, so its name is never used again.
+        name = f"{number:08d}-{uuid.uuid4().hex[:8]}"
+        folder = OwnFolder(self._home / name)
+        try:
+            count = write_parquet(rows, folder.location, partition_by)["rows"]
+        except Exception:
+            folder.remove()
+            raise
+        self._written_here[name] = folder
+        parts = (child for child in folder.location.child_names() if "=" in child)
+        values = {unquote(part.partition("=")[2]): f"{name}/{part}" for part in parts}
+        return name, values, count
 
-    def rewrite_partitions(
-        self, rows: DataFrame, partition_by: str, partitions: Collection[str]
-    ) -> None:
-        """Make `partitions` hold exactly `rows`, which may derive from `read_for_update`.
+    def _tidy_up(self, entry: _CatalogEntry, earlier: _CatalogEntry | None) -> None:
+        """Remove what this object wrote and has since replaced twice, as a stream keeps doing.
 
-        Spark swaps partitions in one at a time, so a stop in between would lose the only copy of
-        their rows. The new content is therefore staged first, and the next writer can finish.
+        The version before the newest is left for readers that are still on it.
         """
-        self._require_partitioning(partition_by)
-        version = self._live_version()
-        name = scratch_path(self.spark, "_staged").rpartition("/")[2]
-        staged = OwnFolder(self._folder / name)
-        rows.write.parquet(str(staged.location / "rows"), partitionBy=partition_by)
-        filled = (staged.location / "rows").child_names()
-        pending = {
-            "staged": f"{name}/rows",
-            "partition_by": partition_by,
-            "emptied": [value for value in partitions if f"{partition_by}={value}" not in filled],
-        }
-        (version / _PENDING).write_note(json.dumps(pending))
-        self._apply_rewrite(pending)
-        staged.remove()
-
-    def clear_partition(self, partition_by: str, value: str) -> None:
-        """Leave a partition without rows, which a dynamic overwrite cannot do."""
-        columns = ", ".join(quoted(name) for name in self.read().columns if name != partition_by)
-        table, partition = self._identifier, f"PARTITION ({quoted(partition_by)} = {_text(value)})"
-        self.spark.sql(f"INSERT OVERWRITE {table} {partition} SELECT {columns} FROM {table} LIMIT 0")
-        self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {partition}")
+        in_use = entry.data_folders() | (earlier.data_folders() if earlier else set())
+        occupied = {entry.folder} | {place.partition("/")[0] for place in in_use}
+        for name in self._written_here.keys() - occupied:
+            self._written_here.pop(name).remove()
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        stored = self.spark.table(self._identifier).schema
+        if set(rows.columns) != set(stored.names):
+            raise ValueError(f"Table {self.name} has the columns {stored.names}, not {rows.columns}")
+        return rows.to(stored)
+
+    def _folder_names(self) -> list[str]:
+        return [name for name in self._home.child_names() if re.fullmatch(r"\d{8}-\w+", name)]
+
+    def _save(self, entry: _CatalogEntry) -> None:
+        (self._home / entry.folder / _ENTRY_FILE).write_note(json.dumps(asdict(entry)))
+
+    def _saved_entry(self) -> _CatalogEntry | None:
+        """The entry of the newest complete write. One that was cut off does not count."""
+        for folder in reversed(self._folder_names()):
+            try:
+                return _CatalogEntry(**json.loads((self._home / folder / _ENTRY_FILE).read_note()))
+            except json.JSONDecodeError:
+                continue
+        return None
 
-    def superseded_folders(self) -> list[str]:
-        """Folders of earlier versions, left for a retention policy to expire."""
-        live = str(self._newest_complete_version() or "")
-        folders = (str(self._folder / name) for name in self._version_names())
-        return [folder for folder in folders if folder < live]
-
-    def _apply_rewrite(self, pending: dict) -> None:
-        staged = str(self._folder / pending["staged"])
-        self._insert(self.spark.read.schema(self.read().schema).parquet(staged), overwrite=True)
-        for value in pending["emptied"]:
-            self.clear_partition(pending["partition_by"], value)
-        (self._live_version() / _PENDING).write_note("")
-
-    def _insert(self, rows: DataFrame, overwrite: bool) -> int:
-        columns = self.read().columns
-        if set(rows.columns) != set(columns):
-            raise ValueError(f"Table {self.name} has the columns {columns}, not {rows.columns}")
-        counted, observation = _counted(rows.select(*map(column, columns)))
-        counted.write.insertInto(self._identifier, overwrite)
-        # A streaming batch writes through a session of its own, which refreshes only its own cache.
-        self.spark.catalog.refreshTable(self._identifier)
-        return observation.get["rows"]
-
-    def _register(self, version: StoragePath) -> None:
-        definition = _load(version / _DEFINITION)
-        partition_by = definition["partition_by"]
-        partitioning = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
-        home = _text(self._folder.qualified().rpartition("/")[0])
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION {home}")
+    def _current_entry(self) -> _CatalogEntry | None:
+        """The saved entry, registered again if the catalog has forgotten it or fallen behind."""
+        entry = self._saved_entry()
+        if entry is not None:
+            listed = self._in_catalog() and self.spark.catalog.getTable(self._identifier)
+            if not listed or listed.description != self._description(entry):
+                self._refuse_managed_table()
+                self._register(entry)
+        return entry
+
+    def _register(self, entry: _CatalogEntry) -> None:
+        home = self._home.qualified()
+        layout = f"PARTITIONED BY ({quoted(entry.partition_by)})" if entry.partition_by else ""
+        self.spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION {_text(home.rpartition('/')[0])}"
+        )
         self.spark.sql(f"DROP TABLE IF EXISTS {self._identifier}")
         self.spark.sql(
-            f"CREATE TABLE {self._identifier} ({definition['columns']}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} "
-            f"LOCATION {_text(version.qualified())}"
+            f"CREATE TABLE {self._identifier} ({entry.columns}) USING parquet {layout} "
+            f"LOCATION {_text(f'{home}/{entry.folder}')}"
         )
-        if partition_by:
-            self.spark.catalog.recoverPartitions(self._identifier)
+        self._repoint_partitions(entry, dropped=(), added=entry.partitions)
 
-    def _refuse_managed_table(self) -> None:
-        """Taking a managed table's name would make the catalog delete that table's files."""
-        catalog = self.spark.catalog
-        if catalog.tableExists(self._identifier):
-            if catalog.getTable(self._identifier).tableType != "EXTERNAL":
-                raise ValueError(f"{self.name} is not an external table; choose another name")
-
-    def _require_partitioning(self, partition_by: str) -> None:
-        stored = _load(self._live_version() / _DEFINITION)["partition_by"]
-        if stored != partition_by:
-            raise ValueError(f"Table {self.name} is partitioned by {stored}, not {partition_by}")
-
-    def _live_version(self) -> StoragePath:
-        version = self._newest_complete_version()
-        if version is None:
-            raise ValueError(f"Table {self.name} is not stored under {self._folder}")
-        return version
-
-    def _newest_complete_version(self) -> StoragePath | None:
-        versions = (self._folder / name for name in reversed(self._version_names()))
-        return next((version for version in versions if _load(version / _DEFINITION)), None)
-
-    def _version_names(self) -> list[str]:
-        return [name for name in self._folder.child_names() if name.isdigit()]
+    def _repoint_partitions(
+        self, entry: _CatalogEntry, dropped: Collection[str], added: Collection[str]
+    ) -> None:
+        home, alter = self._home.qualified(), f"ALTER TABLE {self._identifier}"
 
+        def spec(value: str) -> str:
+            return f"PARTITION ({quoted(entry.partition_by)} = {_text(value)})"
 
-def stage(rows: DataFrame, location: StoragePath) -> tuple[DataFrame, int]:
-    """Write an intermediate result; return it as read back, with its number of rows."""
-    counted, observation = _counted(rows)
-    counted.write.parquet(str(location))
-    return location.spark.read.schema(rows.schema).parquet(str(location)), observation.get["rows"]
+        if dropped:
+            self.spark.sql(f"{alter} DROP IF EXISTS {', '.join(map(spec, dropped))}")
+        if added:
+            places = (f"{spec(v)} LOCATION {_text(f'{home}/{entry.partitions[v]}')}" for v in added)
+            self.spark.sql(f"{alter} ADD {' '.join(places)}")
+        # Set last, so that a catalog which was left half updated is recognised.
+        self.spark.sql(f"{alter} SET TBLPROPERTIES ('comment' = {_text(self._description(entry))})")
 
+    def _description(self, entry: _CatalogEntry) -> str:
+        return f"Last written to {self._home / entry.folder}"
 
-def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
-    """Count rows in the writing stage itself, where Spark counts a retried task only once."""
-    observation = Observation()
-    return rows.observe(observation, F.count("*").alias("rows")), observation
+    def _in_catalog(self) -> bool:
+        return self.spark.catalog.tableExists(self._identifier)
 
+    def _refuse_managed_table(self) -> None:
+        """Taking a managed table's name would make the catalog delete that table's files."""
+        if self._in_catalog() and self.spark.catalog.getTable(self._identifier).tableType != "EXTERNAL":
+            raise ValueError(f"{self.name} is not an external table; choose another name")
 
-def _load(note: StoragePath) -> dict | None:
-    """A JSON note, or None if it is missing, cleared or was cut off while being written."""
-    try:
-        return json.loads(note.read_note())
-    except json.JSONDecodeError:
-        return None
+    def _refuse_foreign_table(self) -> None:
+        if self._in_catalog():
+            raise ValueError(f"Table {self.name} is not stored under {self._home}")
 
 
 def _text(value: str) -> str:

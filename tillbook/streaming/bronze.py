@@ -3,8 +3,9 @@
 Each batch is stored as one load, so a batch that is replayed after a stop replaces itself.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -54,10 +55,19 @@ def drop_resends(
     """Append each distinct record the first time it is seen. A correction differs, and so passes.
 
     A resend may come at any time, so there is no watermark: the state has one entry per distinct
-    record, spread over the shuffle partitions. Copies within a batch collapse before the shuffle.
+    record, kept on disk and spread over the shuffle partitions.
     """
+
+    # A stream's `dropDuplicates` shuffles every row, so all copies of a record that is resent over
+    # and over would reach one task. Neighbouring copies are therefore collapsed where they are read.
+    def collapse_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grouped = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from grouped.aggregate([]).to_batches()
+
+    records = sales.select(*columns)
     return control.start(
-        sales.select(*columns).dropDuplicates(),
+        records.mapInArrow(collapse_copies, records.schema).dropDuplicates(),
         lambda batch, load_id: store_load(output, batch, load_id),
         large_state=True,
     )
