@@ -36,12 +36,18 @@ def assert_same_rows(actual, expected) -> None:
 
 
 def rows_of(rows) -> list[tuple]:
-    """The sorted rows of a DataFrame, an Arrow table or a list."""
+    """The sorted rows of a DataFrame, an Arrow table, or a list of tuples or mappings."""
     if isinstance(rows, DataFrame):
         rows = rows.collect()
     elif isinstance(rows, pa.Table):
         rows = zip(*(column.to_pylist() for column in rows.columns))
-    return sorted(map(tuple, rows), key=lambda row: [sort_key(value) for value in row])
+    tuples = (tuple(row.values() if isinstance(row, dict) else row) for row in rows)
+    return sorted(tuples, key=lambda row: [sort_key(value) for value in row])
+
+
+def values_of(rows: DataFrame, name: str) -> list:
+    """The sorted values of one column."""
+    return sorted((row[name] for row in rows.collect()), key=sort_key)
 
 
 def sort_key(value) -> tuple:

@@ -2,11 +2,25 @@ import os
 import time
 from pathlib import Path
 
+import hypothesis
 import pytest
 
-from tillbook.session import build_session
+from tillbook.operators import joins
+from tillbook.session import build_session, temporary_settings
 from tillbook.sources.tables import Warehouse
 
+# Every example starts Spark jobs, so there are few of them and each holds many rows.
+hypothesis.settings.register_profile(
+    "spark",
+    max_examples=8,
+    deadline=None,
+    derandomize=True,
+    database=None,
+    phases=[hypothesis.Phase.generate],
+    suppress_health_check=list(hypothesis.HealthCheck),
+)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +31,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
     session = build_session("local[*]", settings)
@@ -33,3 +48,26 @@ def data_root() -> Path:
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.scratch(spark)
+
+
+@pytest.fixture
+def shuffled_joins(spark, monkeypatch):
+    """Treat small tables like huge ones: nothing is broadcast, and a few rows make a key hot."""
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+@pytest.fixture(params=["broadcast", "shuffle"])
+def either_join(request):
+    """Run a test with lookups that are broadcast, and again with lookups too large for that."""
+    if request.param == "shuffle":
+        request.getfixturevalue("shuffled_joins")
+
+
+@pytest.fixture
+def fixed_partitions(spark):
+    """Keep Spark from merging small shuffle partitions, so that their sizes can be compared."""
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield

@@ -8,6 +8,7 @@ type, and is accepted only if that type and value fit the column exactly.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DataType,
     DecimalType,
@@ -20,6 +21,8 @@ from pyspark.sql.types import (
     VariantType,
 )
 
+from tillbook.functions.columns import is_true
+
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -34,19 +37,25 @@ def untyped_record(schema: StructType) -> StructType:
 
 
 def parse_whole(text: Column, shape: DataType) -> Column:
-    """Parse `text` as one JSON value of the given shape; read the outcome with `whole_value`.
+    """Parse `text` as one JSON value of the given shape; see `is_whole` and `value_of`.
 
-    The text is put inside an envelope with a closing marker, which the parser reaches only if
-    nothing is cut off and nothing trails the value.
+    The text becomes the only element of an array that is followed by a closing marker, which the
+    parser does not reach if the value is cut off or has something trailing it.
     """
-    envelope = F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}'))
-    fields = [("value", shape), ("closed", BooleanType()), ("damage", StringType())]
+    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    fields = [("values", ArrayType(shape)), ("closed", BooleanType()), ("damage", StringType())]
     return F.from_json(envelope, StructType([StructField(*f) for f in fields]), _STANDARD_JSON)
 
 
-def whole_value(parsed: Column) -> Column:
-    """The value that `parse_whole` found, or null if the text was not exactly one such value."""
-    return F.when(parsed["closed"] & parsed["damage"].isNull(), parsed["value"])
+def is_whole(parsed: Column) -> Column:
+    """True if the text given to `parse_whole` was exactly one value of the wanted shape."""
+    intact = parsed["closed"] & parsed["damage"].isNull() & (F.size(parsed["values"]) == 1)
+    return is_true(intact) & value_of(parsed).isNotNull()
+
+
+def value_of(parsed: Column) -> Column:
+    """The value that `parse_whole` found, to be trusted only where it `is_whole`."""
+    return F.get(parsed["values"], 0)
 
 
 def typed_value(field: Column, data_type: DataType) -> Column:

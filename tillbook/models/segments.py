@@ -42,7 +42,8 @@ def segment_customers(activity: DataFrame, segments: int = 5, seed: int = 0) ->
     vectors = assembler.transform(logged)
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True)
     scaled = scaler.fit(vectors).transform(vectors)
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005).fit(scaled)
+    # Unlike the block solver, the row solver copes with fewer distinct customers than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005, solver="row").fit(scaled)
 
     values = [centre[-1] for centre in model.clusterCenters()]
     by_value = sorted(range(len(values)), key=values.__getitem__)

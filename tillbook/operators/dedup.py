@@ -27,17 +27,16 @@ def deduplicate(
 ) -> DataFrame:
     """One whole row per key: the latest or the earliest by `order_by`, null being earliest.
 
-    Ties are settled by the remaining columns in table order, so the survivor does not depend on
-    row order. Ordering columns that `rows` lacks are skipped; with none left, any row survives.
+    Ordering columns that `rows` lacks are skipped. Ties are settled by the remaining columns in
+    table order, so unlike with `dropDuplicates` a task that is run again keeps the same rows.
     """
     if keep not in ("latest", "earliest"):
         raise ValueError(f"keep must be 'latest' or 'earliest', not {keep!r}")
     named = [order_by] if isinstance(order_by, str) else order_by or []
     leading = [name for name in named if name in rows.columns]
-    if not leading:
-        return rows.dropDuplicates(list(keys))
-
     rest = [name for name in rows.columns if name not in leading and name not in keys]
+    if not leading and not rest:
+        return rows.distinct()
     precedence = [_sortable(rows, name) for name in (*leading, *rest)]
     return first_per_key(rows, keys, [c.desc() if keep == "latest" else c.asc() for c in precedence])
 
@@ -45,7 +44,7 @@ def deduplicate(
 def one_per_transaction(
     rows: DataFrame, order_by: str | Sequence[str] | None = None, key: str = "transaction_id"
 ) -> DataFrame:
-    """The latest row of each transaction, or any one of its rows without `order_by`."""
+    """The latest row of each transaction, or an arbitrary one without `order_by`."""
     return deduplicate(rows, [key], order_by)
 
 

@@ -2,7 +2,7 @@
 
 import tomllib
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, fields, replace
 from decimal import Decimal
 from pathlib import Path
 
@@ -64,16 +64,24 @@ class QualityPolicy:
             raise ValueError(f"Unknown checks {unknown}; choose from {sorted(_CHECK_NAMES)}")
 
         checks: list[Check] = [
-            replace(standard, **settings.get(standard.name, {}))
+            _adjusted(standard, settings.get(standard.name, {}))
             for standard in (ENOUGH_RECORDS, KEYS_FILLED, RECENT_SALES)
             if settings.get(standard.name) is not False
         ]
         if BusinessRules.name not in settings:
             checks.append(SALES_RULES)
         elif rules := settings[BusinessRules.name]:
-            checks.append(BusinessRules({name: ValueRule(**rule) for name, rule in rules.items()}))
+            parsed = {name: _adjusted(ValueRule(), rule) for name, rule in rules.items()}
+            checks.append(BusinessRules(parsed))
         for dimension in settings.get(KnownKeys.name) or ():
             if warehouse is None:
                 raise ValueError(f"{KnownKeys.name} needs a warehouse to find its tables in")
             checks.append(KnownKeys(warehouse.table(dimension["table"]).read(), dimension["keys"]))
         return cls(tuple(checks), critical)
+
+
+def _adjusted[Limits](standard: Limits, settings: Mapping) -> Limits:
+    known = [field.name for field in fields(standard)]
+    if unknown := sorted({*settings} - {*known}):
+        raise ValueError(f"Unknown settings {unknown}; choose from {known}")
+    return replace(standard, **settings)

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tillbook.functions.columns import all_of
-from tillbook.functions.json_text import fits, parse_whole, typed_value, untyped_record, whole_value
+from tillbook.functions.json_text import (
+    fits,
+    is_whole,
+    parse_whole,
+    typed_value,
+    untyped_record,
+    value_of,
+)
 from tillbook.schema import SALES_SCHEMA
 from tillbook.sources.landing import LandingFiles, Reader
 from tillbook.sources.records import (
@@ -39,9 +46,9 @@ def read_lines(spark: SparkSession, files: LandingFiles, reader: Reader) -> Data
 def parse_lines(lines: DataFrame, schema: StructType = SALES_SCHEMA) -> Records:
     """Parse each line as one whole JSON object."""
     parsed = evaluated_once(lines, "parsed", parse_whole(F.col("raw_line"), untyped_record(schema)))
-    well_formed = whole_value(F.col("parsed")).isNotNull()
-    good, rejected = _sort_out(parsed, well_formed, _all_fit(F.col("parsed.value"), schema))
-    return Records(_typed(good, "parsed.value", schema), rejected)
+    record = value_of(F.col("parsed"))
+    good, rejected = _sort_out(parsed, is_whole(F.col("parsed")), _all_fit(record, schema))
+    return Records(_typed(good, record, schema), rejected)
 
 
 def read_json_documents(
@@ -56,11 +63,12 @@ def read_json_documents(
     documents = documents.withColumn("raw_line", F.lit(None).cast("string"))
     shape = ArrayType(untyped_record(schema))
     parsed = evaluated_once(documents, "parsed", parse_whole(F.col("value"), shape))
-    records = whole_value(F.col("parsed"))
-    well_formed = records.isNotNull() & ~F.exists(records, F.isnull)
+    records = value_of(F.col("parsed"))
+    well_formed = is_whole(F.col("parsed")) & ~F.exists(records, F.isnull)
     fitting = F.forall(records, lambda record: _all_fit(record, schema))
     good, rejected = _sort_out(parsed, well_formed, fitting)
-    return Records(_typed(good.withColumn("record", F.explode(records)), "record", schema), rejected)
+    elements = good.withColumn("record", F.explode(records))
+    return Records(_typed(elements, F.col("record"), schema), rejected)
 
 
 def _sort_out(parsed: DataFrame, well_formed: Column, fitting: Column) -> tuple[DataFrame, DataFrame]:
@@ -73,6 +81,6 @@ def _all_fit(record: Column, schema: StructType) -> Column:
     return all_of(fits(record[f.name], f.dataType) for f in schema)
 
 
-def _typed(rows: DataFrame, record: str, schema: StructType) -> DataFrame:
-    values = (typed_value(F.col(record)[f.name], f.dataType).alias(f.name) for f in schema)
+def _typed(rows: DataFrame, record: Column, schema: StructType) -> DataFrame:
+    values = (typed_value(record[f.name], f.dataType).alias(f.name) for f in schema)
     return rows.select(*values, *ORIGIN_COLUMNS)
