@@ -7,6 +7,7 @@ from tests.comparison import assert_same_rows, sort_key
 from tests.inspection import largest_task_share
 from tests.samples import NAN, frame
 from tillbook.operators.ordered_fill import fill_backward, fill_forward
+from tillbook.session import temporary_settings
 
 SCHEMA = "shop string, hour int, ticket int, rate double"
 
@@ -71,3 +72,10 @@ def test_no_task_gets_a_whole_group(spark, fixed_partitions, position):
         F.lit("only").alias("shop"), F.expr(position).alias("at"), F.expr("nullif(id % 3, 0) AS x")
     )
     assert largest_task_share(fill_forward(rows, ["x"], ["at"], ["shop"])) < 1 / 3
+
+
+def test_a_fill_can_be_planned_for_a_large_cluster(spark):
+    rows = spark.range(1000).selectExpr("id", "if(id % 100 = 0, id, NULL) AS x")
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        filled = fill_forward(rows, ["x"], ["id"]).collect()
+    assert_same_rows(filled, [(n, n - n % 100) for n in range(1000)])

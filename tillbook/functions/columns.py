@@ -56,3 +56,12 @@ def is_true(condition: Column) -> Column:
 def names_where(conditions: dict[str, Column]) -> Column:
     """The names whose condition holds, joined with commas in the order given."""
     return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))
+
+
+def evaluated_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
+    """Add a column whose expression must not be copied into the steps that use it.
+
+    Catalyst inlines a plain projection into the filters and join keys above it, but leaves a
+    generator alone.
+    """
+    return rows.withColumn(name, F.explode(F.array(costly)))

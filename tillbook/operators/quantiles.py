@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import any_of, column, is_missing
 from tillbook.operators.joins import join_on_keys
-from tillbook.operators.slicing import SLICE, slice_in_order
+from tillbook.operators.slicing import SLICE
 from tillbook.session import checkpointed
 
 
@@ -28,12 +28,13 @@ def exact_quantiles(
     that hold a wanted position are sorted.
     """
     groups = [column(name) for name in by]
-    histogram = checkpointed(
+    sliced = checkpointed(
         rows.where(~is_missing(rows, value))
         .groupBy(*groups, column(value))
         .agg(F.count("*").alias("_rows"))
+        .repartitionByRange(*groups, column(value))
+        .withColumn(SLICE, F.spark_partition_id())
     )
-    sliced = slice_in_order(histogram, [*by, value]).rows
 
     # These windows see one row per slice of a group.
     whole_group = Window.partitionBy(*groups)

@@ -11,17 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import column
-from tillbook.session import shuffle_partitions
+from tillbook.functions.columns import column, evaluated_once
+from tillbook.session import checkpointed, shuffle_partitions
 
 SLICE = "_slice"
 
-_CUTS_PER_TASK = 4
+_SLICES_PER_TASK = 4
 _SAMPLES_PER_CUT = 25
-_EXACT_JSON = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
 
 
 @dataclass(frozen=True)
@@ -46,7 +42,8 @@ def slice_in_order(rows: DataFrame, order_by: Sequence[str]) -> Sliced:
     A sample only places the cuts, a few per shuffle partition; every row is kept.
     """
     key = F.struct(*(column(name).alias(f"k{index}") for index, name in enumerate(order_by)))
-    cuts, cut_count = _choose_cuts(rows.select(key.alias("key")))
+    cut_count = shuffle_partitions(rows.sparkSession) * _SLICES_PER_TASK - 1
+    cuts = _choose_cuts(rows.select(key.alias("key")), cut_count)
 
     # Binary search for the number of cuts below each row's key.
     below = F.col(SLICE)
@@ -57,16 +54,14 @@ def slice_in_order(rows: DataFrame, order_by: Sequence[str]) -> Sliced:
         rows = rows.withColumn(SLICE, F.when(passed, further).otherwise(below))
 
     on_cut = F.get(cuts, below).eqNullSafe(F.col("_key")).cast("int")
-    return Sliced(rows.withColumn(SLICE, below * 2 + on_cut).drop("_key"), last=cut_count * 2)
+    return Sliced(evaluated_once(rows, SLICE, below * 2 + on_cut).drop("_key"), last=cut_count * 2)
 
 
-def _choose_cuts(keys: DataFrame) -> tuple[Column, int]:
-    """Evenly spaced keys as a constant array, so that every scan and retry sees the same cuts."""
-    sample_size = shuffle_partitions(keys.sparkSession) * _CUTS_PER_TASK * _SAMPLES_PER_CUT
+def _choose_cuts(keys: DataFrame, most: int) -> Column:
+    """An array of up to `most` evenly spaced keys, saved so that every scan sees the same ones."""
+    sample_size = (most + 1) * _SAMPLES_PER_CUT
     sample = keys.sample(min(1.0, sample_size / max(keys.count(), 1)), seed=0)
     spaced = F.filter(
         F.sort_array(F.collect_list("key")), lambda _, index: (index + 1) % _SAMPLES_PER_CUT == 0
     )
-    chosen = sample.agg(F.array_distinct(spaced).alias("cuts"))
-    encoded, count = chosen.select(F.to_json("cuts", _EXACT_JSON), F.size("cuts")).first()
-    return F.from_json(F.lit(encoded), chosen.schema["cuts"].dataType, _EXACT_JSON), count
+    return checkpointed(sample.agg(F.slice(spaced, 1, most).alias("cuts"))).scalar()

@@ -158,11 +158,10 @@ def _apply_changes(
     silver: Table, changes: DataFrame, change_log: Table | None, work: StoragePath
 ) -> MergeReport:
     stored, grain = read_by_date(silver)
-    gained = F.col(CHANGE) > 0
     changes, count, measures = stage(
         changes,
         work / "changes",
-        added=F.count_if(gained),
+        added=F.count_if(F.col(CHANGE) > 0),
         partitions=F.collect_set(grain.partition(changes)),
     )
     added, partitions = measures["added"], sorted(measures["partitions"])
@@ -174,16 +173,24 @@ def _apply_changes(
         # applied but never logged would leave gold wrong.
         change_log.append(changes)
 
-    identity = [KEY, "sale_date"]
-    lost = broadcast_if_small(changes.where(~gained).select(*identity), report.rows_removed)
     affected = stored.where(F.col(grain.column).isin(partitions))
-    kept = join_on_keys(affected, lost, identity, "left_anti", null_matches=True)
-    new = changes.where(gained).drop(CHANGE)
-    if fits_broadcast(report.rows_removed):
-        # The rows that stay are already clustered by date, and go from file to file unshuffled.
-        content = kept.unionByName(grain.arrange(new))
-    else:
-        content = grain.arrange(without_partitions(kept).unionByName(new))
+    content = _with_changes(affected, changes, grain, report.rows_removed)
     silver.replace_partitions(content, grain.column, partitions)
     logger.info("Changed %s: %s", silver.name, report)
     return report
+
+
+def _with_changes(stored: DataFrame, changes: DataFrame, grain: Grain, removed: int) -> DataFrame:
+    """The stored rows less those they lose and with those they gain, clustered by partition."""
+    gained, identity = F.col(CHANGE) > 0, [KEY, "sale_date"]
+    if fits_broadcast(removed):
+        # The rows that stay are already clustered, and go from file to file without a shuffle.
+        lost = F.broadcast(changes.where(~gained).select(*identity))
+        kept = join_on_keys(stored, lost, identity, "left_anti", null_matches=True)
+        return kept.unionByName(grain.arrange(changes.where(gained).drop(CHANGE)))
+
+    # A single shuffle brings each row to its changes and cuts the partitions into even files.
+    labelled = changes.withColumn(grain.column, grain.partition(changes))
+    placed = _signed(stored, 0).unionByName(labelled).repartitionByRange(grain.column, KEY)
+    is_lost = F.min(CHANGE).over(Window.partitionBy(grain.column, *identity)) < 0
+    return placed.withColumn("_stays", gained | ~is_lost).where("_stays").drop("_stays", CHANGE)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from tillbook.functions.columns import evaluated_once
 from tillbook.functions.csv_text import (
     field_text,
     is_plain_number,
@@ -19,13 +20,7 @@ from tillbook.operators.joins import join_lookup
 from tillbook.schema import SALES_SCHEMA
 from tillbook.session import checkpointed
 from tillbook.sources.landing import LandingFiles, Reader
-from tillbook.sources.records import (
-    ORIGIN_COLUMNS,
-    Records,
-    dead_letters,
-    evaluated_once,
-    without_carriage_return,
-)
+from tillbook.sources.records import ORIGIN_COLUMNS, Records, dead_letters, without_carriage_return
 
 # The types that inference chooses from, narrowest first. Text is what remains.
 INFERRED_TYPES = {"bigint": LongType(), "double": DoubleType()}

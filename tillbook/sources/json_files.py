@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tillbook.functions.columns import all_of
+from tillbook.functions.columns import all_of, evaluated_once
 from tillbook.functions.json_text import (
     fits,
     is_whole,
@@ -20,13 +20,7 @@ from tillbook.functions.json_text import (
 )
 from tillbook.schema import SALES_SCHEMA
 from tillbook.sources.landing import LandingFiles, Reader
-from tillbook.sources.records import (
-    ORIGIN_COLUMNS,
-    Records,
-    dead_letters,
-    evaluated_once,
-    without_carriage_return,
-)
+from tillbook.sources.records import ORIGIN_COLUMNS, Records, dead_letters, without_carriage_return
 
 
 def read_json_lines(

@@ -25,11 +25,3 @@ def dead_letters(unreadable: DataFrame, reason: Column) -> DataFrame:
 def without_carriage_return(line: Column) -> Column:
     """A line that was split at LF, without the CR of a CRLF ending."""
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-
-
-def evaluated_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Add a column that later steps refer to many times.
-
-    Catalyst would copy a plain projection into every filter above it; it leaves a generator alone.
-    """
-    return rows.withColumn(name, F.explode(F.array(costly)))

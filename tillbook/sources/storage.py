@@ -66,7 +66,7 @@ class StoragePath:
         file_system.setTimes(path, epoch_seconds * 1000, -1)
 
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 

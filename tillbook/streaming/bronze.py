@@ -17,7 +17,7 @@ from tillbook.sources import csv_files, json_files
 from tillbook.sources.landing import LandingFiles
 from tillbook.sources.partitioning import store_load
 from tillbook.sources.tables import Table
-from tillbook.streaming.control import StreamControl
+from tillbook.streaming.control import LARGE_STATE, StreamControl
 
 # By default Spark ignores a new file that is dated a week before the newest one it has seen.
 _ANY_AGE = "365000d"
@@ -69,7 +69,7 @@ def drop_resends(
     return control.start(
         records.mapInArrow(collapse_copies, records.schema).dropDuplicates(),
         lambda batch, load_id: store_load(output, batch, load_id),
-        large_state=True,
+        settings=LARGE_STATE,
     )
 
 

@@ -1,6 +1,6 @@
 """How the streaming jobs are started."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.session import temporary_settings
 
-_ROCKSDB_STATE = {
+# For state that grows with the data: keep it on disk instead of on the executors' heaps.
+LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -17,6 +18,9 @@ _ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# For a few counters: every state partition saves a file per batch, so there should be few of them.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
+
 
 @dataclass(frozen=True)
 class StreamControl:
@@ -34,11 +38,11 @@ class StreamControl:
         stream: DataFrame,
         store_batch: Callable[[DataFrame, str], object],
         output_mode: str = "append",
-        large_state: bool = False,
+        settings: Mapping[str, str] | None = None,
     ) -> StreamingQuery:
         """Hand each batch to `store_batch` with a load id, which is the same if it is replayed.
 
-        `large_state` keeps the stream's state on disk instead of on the executors' heaps.
+        `settings` apply to this stream alone.
         """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = (
@@ -48,5 +52,5 @@ class StreamControl:
             .foreachBatch(lambda batch, number: store_batch(batch, f"batch-{number:010d}"))
         )
         # A stream copies the session's settings as it starts.
-        with temporary_settings(stream.sparkSession, _ROCKSDB_STATE if large_state else {}):
+        with temporary_settings(stream.sparkSession, settings or {}):
             return writer.start()

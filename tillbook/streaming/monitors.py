@@ -16,7 +16,7 @@ from tillbook.plans.upsert import upsert
 from tillbook.quality.checks import FAIL, PASS, WARNING, BusinessRules, NullRate
 from tillbook.quality.policy import KEYS_FILLED, SALES_RULES
 from tillbook.sources.tables import Table
-from tillbook.streaming.control import StreamControl
+from tillbook.streaming.control import SMALL_STATE, StreamControl
 
 
 def monitor_hourly_quality(
@@ -35,7 +35,7 @@ def monitor_hourly_quality(
         rules.metric.alias("rule_violations"),
         status.alias("status"),
     )
-    return control.start(hours, lambda batch, _: upsert(metrics, batch, ["window_start"]), "update")
+    return _keep_current(hours, ["window_start"], metrics, control)
 
 
 def track_feed_activity(
@@ -61,8 +61,7 @@ def track_feed_activity(
             F.count("*").alias("record_count"),
         )
     )
-    keys = ["store_id", "slot_start"]
-    return control.start(slots, lambda batch, _: upsert(activity, batch, keys), "update")
+    return _keep_current(slots, ["store_id", "slot_start"], activity, control)
 
 
 def feed_runs(activity: DataFrame, max_gap: timedelta = timedelta(hours=24)) -> DataFrame:
@@ -85,5 +84,12 @@ def feed_runs(activity: DataFrame, max_gap: timedelta = timedelta(hours=24)) ->
     )
 
 
+def _keep_current(
+    totals: DataFrame, keys: list[str], table: Table, control: StreamControl
+) -> StreamingQuery:
+    """After each batch, store the running totals that it changed."""
+    return control.start(totals, lambda batch, _: upsert(table, batch, keys), "update", SMALL_STATE)
+
+
 def _micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
