@@ -2,6 +2,7 @@ import json
 
 import pytest
 
+from tests.comparison import values_of
 from tests.samples import csv_file, csv_line, land
 from tillbook.cli import main
 
@@ -35,6 +36,7 @@ def test_a_whole_run_reports_its_stages(tillbook, source):
 
 
 def test_the_jobs_chain_through_their_tables(tillbook, source, tmp_path):
+    assert tillbook(f"ingest --source={source} --modified-from=2024-01-16")["files_processed"] == 0
     assert tillbook(f"ingest --source={source}")["records_ingested"] == 101
     assert tillbook("transform --target-date=")["deduped_records"] == 100
     assert len(tillbook("validate --target-date=2024-01-15 --fail-on-critical")["columns"]) == 5
@@ -63,3 +65,25 @@ def test_unfit_data_gives_exit_status_one(tillbook, source, tmp_path):
 
 def test_a_missing_table_is_reported(tillbook):
     assert "sales_silver does not exist" in tillbook("validate", status=1)["error"]
+
+
+def test_landed_files_stream_through_to_gold_and_to_a_monitor(tillbook, warehouse, source, tmp_path):
+    command = f"stream --source={source} --checkpoint={tmp_path}/gold --summaries daily"
+    tillbook(command)
+    land(tmp_path / "landing", {"raw/b.csv": csv_file(csv_line(0, "2024-01-16"))})
+    tillbook(command)
+    assert values_of(warehouse.table("sales_gold_daily").read(), "transaction_count") == [1, 99]
+
+    tillbook(f"monitor --source={source} --checkpoint={tmp_path}/monitor --table=hours")
+    assert values_of(warehouse.table("hours").read(), "record_count") == [102]
+
+
+def test_an_inferred_load_reports_its_columns(tillbook, source):
+    columns = tillbook(f"ingest-inferred --source={source}")["columns"]
+    types = {found["column_name"]: found["inferred_type"] for found in columns}
+    assert (types["quantity"], types["sale_amount"]) == ("bigint", "double")
+
+
+def test_any_ready_made_query_can_be_stored(tillbook, data_root):
+    report = tillbook(f"query --name=check_rules --data-dir={data_root}/sf0.001 --table=violations")
+    assert report["rows"] == 3

@@ -3,8 +3,8 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows, values_of
 from tests.inspection import files_by_partition, stopped_at
 from tests.samples import bronze_frame, messy_sales
-from tillbook.plans.compaction import compact, partition_inventory
-from tillbook.sources.partitioning import store_by_load_day, without_partitions
+from tillbook.plans.compaction import compact, compact_loads, partition_inventory
+from tillbook.sources.partitioning import store_by_load_day, store_load, without_partitions
 
 
 def test_compaction_keeps_every_row_and_a_stop_keeps_the_old_files(spark, warehouse):
@@ -23,9 +23,19 @@ def test_compaction_keeps_every_row_and_a_stop_keeps_the_old_files(spark, wareho
 
 
 def test_a_month_above_the_target_size_is_split(spark, warehouse):
-    bronze, copy = warehouse.table("bronze"), warehouse.table("copy")
+    bronze = warehouse.table("bronze")
     one_month = spark.range(100_000, numPartitions=16).withColumn("sale_date", F.lit("2024-01-15"))
     bronze.replace(one_month)
-    assert compact(bronze, target_file_bytes=200_000, into=copy) == 100_000
-    assert 1 < len(files_by_partition(copy)["2024-01"]) < 16
-    assert bronze.read().columns == one_month.columns
+    assert compact(bronze, target_file_bytes=200_000) == 100_000
+    assert 1 < len(files_by_partition(bronze)["2024-01"]) < 16
+
+
+def test_the_newest_load_can_still_be_repeated_after_the_others_are_folded(spark, warehouse):
+    loads, bronze = [messy_sales(seed, count=20) for seed in range(4)], warehouse.table("bronze")
+    for number, rows in enumerate(loads):
+        store_load(bronze, bronze_frame(spark, *rows), f"batch-{number}")
+
+    assert compact_loads(bronze) == sum(map(len, loads[:3]))
+    store_load(bronze, bronze_frame(spark, *loads[3]), "batch-3")
+    assert sorted(files_by_partition(bronze)) == ["batch-2", "batch-3"]
+    assert_same_rows(without_partitions(bronze.read()), sum(loads, []))

@@ -89,7 +89,8 @@ def test_predicted_amounts_beat_the_overall_median_on_the_delivery(spark, data_d
     found = models.impute_amount_learned(spark, data_dir).toPandas()
     assert np.isfinite(found.predicted_amount).all() and (found.predicted_amount > 0).all()
     statement = """
-        SELECT median(sale_amount)::DOUBLE FROM bronze_sales ANTI JOIN incoming_sales USING (transaction_id)
+        SELECT median(sale_amount)::DOUBLE
+        FROM bronze_sales ANTI JOIN incoming_sales USING (transaction_id)
         WHERE quantity > 0 AND sale_amount BETWEEN 0.01 AND 100000"""
     ((overall,),) = rows_of(run_sql(data_dir, statement))
     amount = found.sale_amount.astype(float)

@@ -1,5 +1,6 @@
 """Every ready-made query against the SQL that states its result."""
 
+import inspect
 import json
 from decimal import Decimal
 
@@ -8,17 +9,16 @@ import pytest
 
 from tests.comparison import assert_matches_sql, rows_of
 from tests.samples import CSV_HEADER, bronze_frame, day, frame, messy_sales, moment
-from tillbook.queries import cleansing, duplicates, imputation, ingestion, layers, quality
+from tillbook.queries import duplicates, ingestion, layers
 from tillbook.queries import shared_sql as sql
-from tillbook.queries import streams, summaries
+from tillbook.queries.catalogue import all_queries
 from tillbook.schema import SALES_COLUMNS
 from tillbook.sources.datasets import DATASET_SCHEMAS, read_dataset
 
 QUERIES_WITH_SQL = [
-    pytest.param(getattr(module, name[:-4].lower()), statement, id=name[:-4].lower())
-    for module in (cleansing, duplicates, imputation, ingestion, layers, quality, streams, summaries)
-    for name, statement in vars(module).items()
-    if name.endswith("_SQL")
+    pytest.param(query, statement, id=name)
+    for name, query in all_queries().items()
+    if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 ]
 
 

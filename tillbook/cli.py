@@ -7,12 +7,13 @@ scheduler can chain the commands.
 import json
 import logging
 import time
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.dates import optional_date
 from tillbook.operators.imputation import fill_missing
@@ -23,12 +24,15 @@ from tillbook.plans.validation import FAILED, SUCCESS
 from tillbook.quality import suite
 from tillbook.quality.checks import FAIL
 from tillbook.quality.policy import QualityPolicy
+from tillbook.queries.catalogue import all_queries
 from tillbook.session import build_session, checkpointed
 from tillbook.sources.landing import LandingFiles
 from tillbook.sources.partitioning import Grain, without_partitions
 from tillbook.sources.tables import DEFAULT_DATABASE, Warehouse
-from tillbook.streaming.bronze import ingest_files
+from tillbook.streaming.bronze import ingest_files, landed_sales
 from tillbook.streaming.control import StreamControl
+from tillbook.streaming.monitors import monitor_hourly_quality
+from tillbook.streaming.silver import maintain_gold
 
 logger = logging.getLogger(__name__)
 
@@ -49,6 +53,8 @@ _OPTIONS = {
     "target-date": {"type": optional_date, "help": "the sale date to work on, as YYYY-MM-DD"},
     "skip-redelivered": {"action": "store_true", "help": "leave out files that repeat another"},
     "modified-after": {"type": datetime.fromisoformat, "help": "where the first run starts"},
+    "modified-from": {"type": datetime.fromisoformat, "help": "leave out files older than this"},
+    "modified-until": {"type": datetime.fromisoformat, "help": "leave out files newer than this"},
     "checkpoint": {"required": True, "help": "the shared folder for the stream's progress"},
     "interval": {"help": "keep running and look for new files this often, such as '1 minute'"},
     "as-of": {"type": datetime.fromisoformat, "help": "the run's clock; the default is now"},
@@ -56,7 +62,7 @@ _OPTIONS = {
     "bronze-table": {"default": etl.BRONZE_TABLE},
     "silver-table": {"default": etl.SILVER_TABLE},
     "delivery-table": {"required": True, "help": "the raw rows to merge"},
-    "grain": {"choices": ["day", "month"], "default": "day", "help": "silver's partitions"},
+    "grain": {"choices": ["day", "month"], "default": "day", "help": "the partitions' span"},
     "first-date": {"type": date.fromisoformat, "required": True},
     "last-date": {"type": date.fromisoformat, "required": True},
     "fail-on-critical": {"action": "store_true", "help": "fail if key columns are too often null"},
@@ -66,6 +72,8 @@ _OPTIONS = {
     "run-id": {"help": "the id of an earlier run to resume or repeat; the default is a new one"},
     "attempts": {"type": int, "default": 3, "help": "how often to try a stage that breaks"},
     "fill": {"type": _assignment, "nargs": "+", "required": True, "metavar": "COLUMN=VALUE"},
+    "name": {"choices": all_queries(), "required": True, "metavar": "QUERY"},
+    "data-dir": {"required": True, "help": "the folder that holds the Parquet extracts"},
     "file-mb": {"type": int, "default": compaction.TARGET_FILE_BYTES // 2**20},
 }
 
@@ -92,8 +100,7 @@ def _ingest(warehouse: Warehouse, args: Namespace) -> dict:
     """Load landed files into bronze, replacing all of it or one sale date."""
     report = ingest.ingest(
         _source(args),
-        warehouse.table(args.bronze_table),
-        warehouse.table(etl.UNREADABLE_INPUT_TABLE),
+        *etl.load_tables(warehouse, args.bronze_table),
         file_format=args.format,
         load_type=args.load_type,
         target_date=args.target_date,
@@ -103,12 +110,18 @@ def _ingest(warehouse: Warehouse, args: Namespace) -> dict:
     return asdict(report)
 
 
+def _ingest_inferred(warehouse: Warehouse, args: Namespace) -> dict:
+    """Replace bronze from CSV files whose columns and types are not known in advance."""
+    tables = etl.load_tables(warehouse, args.bronze_table)
+    profile = ingest.ingest_inferring_schema(_source(args), *tables, args.as_of)
+    return {"columns": _report_rows(profile)}
+
+
 def _ingest_new(warehouse: Warehouse, args: Namespace) -> dict:
     """Append the files that were modified since the last such run to bronze."""
     report = ingest.ingest_new_files(
-        LandingFiles(args.source, args.prefix, modified_after=args.modified_after),
-        warehouse.table(args.bronze_table),
-        warehouse.table(etl.UNREADABLE_INPUT_TABLE),
+        _source(args),
+        *etl.load_tables(warehouse, args.bronze_table),
         warehouse.table(f"{args.bronze_table}_{etl.LOAD_PROGRESS_TABLE}"),
         file_format=args.format,
     )
@@ -118,14 +131,31 @@ def _ingest_new(warehouse: Warehouse, args: Namespace) -> dict:
 def _watch(warehouse: Warehouse, args: Namespace) -> dict:
     """Stream each new file into bronze exactly once, whatever its modification time."""
     stream = ingest_files(
-        LandingFiles(args.source, args.prefix),
-        warehouse.table(args.bronze_table),
-        warehouse.table(etl.UNREADABLE_INPUT_TABLE),
+        _source(args),
+        *etl.load_tables(warehouse, args.bronze_table),
         StreamControl(args.checkpoint, args.interval),
         args.format,
     )
-    stream.awaitTermination()
-    return {"stream_id": stream.id}
+    return _run_to_end(stream)
+
+
+def _stream(warehouse: Warehouse, args: Namespace) -> dict:
+    """Keep silver and gold current as files land."""
+    stream = maintain_gold(
+        landed_sales(warehouse.spark, _source(args), args.format),
+        warehouse.table(args.silver_table),
+        gold.gold_tables(warehouse, args.summaries),
+        warehouse.table(etl.CHANGE_LOG_TABLE),
+        StreamControl(args.checkpoint, args.interval),
+    )
+    return _run_to_end(stream)
+
+
+def _monitor(warehouse: Warehouse, args: Namespace) -> dict:
+    """Keep a table of null rates and rule violations per hour as files land."""
+    sales = landed_sales(warehouse.spark, _source(args), args.format)
+    control = StreamControl(args.checkpoint, args.interval)
+    return _run_to_end(monitor_hourly_quality(sales, warehouse.table(args.table), control))
 
 
 def _transform(warehouse: Warehouse, args: Namespace) -> dict:
@@ -208,10 +238,11 @@ def _refresh(warehouse: Warehouse, args: Namespace) -> dict:
 
 
 def _compact(warehouse: Warehouse, args: Namespace) -> dict:
-    """Rewrite a sales table into few large files."""
-    table = warehouse.table(args.table)
-    grain = Grain.of(table.read()) or Grain.MONTH
-    return {"rows": compaction.compact(table, args.file_mb * 2**20, grain)}
+    """Rewrite a sales table into few large files, keeping it by date or by load as it is."""
+    table, file_bytes = warehouse.table(args.table), args.file_mb * 2**20
+    if grain := Grain.of(table.read()):
+        return {"rows": compaction.compact(table, file_bytes, grain)}
+    return {"rows": compaction.compact_loads(table, file_bytes)}
 
 
 def _superseded(warehouse: Warehouse, args: Namespace) -> dict:
@@ -219,19 +250,29 @@ def _superseded(warehouse: Warehouse, args: Namespace) -> dict:
     return {"folders": warehouse.table(args.table).superseded_folders()}
 
 
+def _query(warehouse: Warehouse, args: Namespace) -> dict:
+    """Store the result of a ready-made query over a folder of extracts as a table."""
+    result = all_queries()[args.name](warehouse.spark, args.data_dir)
+    return {"rows": warehouse.table(args.table).replace(result)}
+
+
 # Each command's function and the options that it takes.
 _COMMANDS: dict[str, tuple[Command, str]] = {
     "run": (
         _run,
-        "source prefix format load-type target-date as-of fail-on-critical policy summaries grain "
-        "stages run-id attempts",
+        "source prefix format modified-from modified-until load-type target-date as-of "
+        "fail-on-critical policy summaries grain stages run-id attempts",
     ),
     "ingest": (
         _ingest,
-        "source prefix format load-type target-date as-of skip-redelivered bronze-table",
+        "source prefix format modified-from modified-until load-type target-date as-of "
+        "skip-redelivered bronze-table",
     ),
-    "ingest-new": (_ingest_new, "source prefix format modified-after bronze-table"),
+    "ingest-inferred": (_ingest_inferred, "source prefix as-of bronze-table"),
+    "ingest-new": (_ingest_new, "source prefix format modified-after modified-until bronze-table"),
     "watch": (_watch, "source prefix format checkpoint interval bronze-table"),
+    "stream": (_stream, "source prefix format checkpoint interval silver-table summaries"),
+    "monitor": (_monitor, "source prefix format checkpoint interval table"),
     "transform": (_transform, "bronze-table silver-table target-date grain"),
     "merge": (_merge, "delivery-table silver-table"),
     "backfill": (_backfill, "bronze-table silver-table first-date last-date"),
@@ -243,6 +284,7 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "refresh": (_refresh, "silver-table"),
     "compact": (_compact, "table file-mb"),
     "superseded": (_superseded, "table"),
+    "query": (_query, "name data-dir table"),
 }
 
 
@@ -274,17 +316,28 @@ def _parser() -> ArgumentParser:
         sub.add_argument("--database", default=DEFAULT_DATABASE, help="for names that give none")
         for option in options.split():
             sub.add_argument(f"--{option}", **_OPTIONS[option])
+
+    summaries = (f"{name}\n    {q.__doc__.splitlines()[0]}" for name, q in all_queries().items())
+    commands.choices["query"].epilog = "\n".join(summaries)
+    commands.choices["query"].formatter_class = RawDescriptionHelpFormatter
     return parser
 
 
-def _source(args: Namespace) -> LandingFiles | str:
-    return LandingFiles(args.source, args.prefix) if args.prefix else args.source
+def _source(args: Namespace) -> LandingFiles:
+    files = ingest.FileFormat(vars(args).get("format", "csv")).select(args.source)
+    narrowing = ("prefix", "modified_after", "modified_from", "modified_until")
+    return replace(files, **{name: vars(args)[name] for name in narrowing if vars(args).get(name)})
 
 
 def _policy(warehouse: Warehouse, args: Namespace) -> QualityPolicy:
     return QualityPolicy.from_file(args.policy, warehouse) if args.policy else QualityPolicy()
 
 
+def _run_to_end(stream: StreamingQuery) -> dict:
+    stream.awaitTermination()
+    return {"stream_id": stream.id}
+
+
 def _report_rows(report: DataFrame) -> list[dict]:
     """A report with one row per check or column."""
     return [row.asDict() for row in report.collect()]

@@ -1,35 +1,42 @@
 """Rewriting a table of many small load files into a few large files per sale month or day."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import total
 from tillbook.session import temporary_settings
-from tillbook.sources.partitioning import Grain, store_by_date
+from tillbook.sources.partitioning import LOAD_ID, Grain, store_by_date
 from tillbook.sources.tables import Table
 
 TARGET_FILE_BYTES = 256 * 2**20
 
 
 def compact(
-    table: Table,
-    target_file_bytes: int = TARGET_FILE_BYTES,
-    grain: Grain = Grain.MONTH,
-    into: Table | None = None,
+    table: Table, target_file_bytes: int = TARGET_FILE_BYTES, grain: Grain = Grain.MONTH
 ) -> int:
     """Rewrite `table` by sale date with exactly the same rows, and return how many there are.
 
-    Adaptive execution splits and joins the shuffle's partitions towards `target_file_bytes`. It
-    measures shuffled bytes, so Parquet files come out somewhat smaller. The old files stay in use
-    until all new ones are written. The result is laid out for loads by date; a table that still
-    grows by whole loads should be compacted `into` another one instead.
+    The old files stay in use until all new ones are written. The result is laid out for loads by
+    date; a table that still grows by whole loads takes `compact_loads` instead.
     """
-    sizing = {
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_file_bytes),
-    }
-    with temporary_settings(table.spark, sizing):
-        return store_by_date(into or table, table.read(), grain)
+    with _files_of_size(table, target_file_bytes):
+        return store_by_date(table, table.read(), grain)
+
+
+def compact_loads(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> int:
+    """Fold a table's earlier loads into a single one, and return how many rows were rewritten.
+
+    The newest load stays apart, since it is the one that a restarted job may store again.
+    """
+    earlier = table.partition_values(LOAD_ID)[:-1]
+    if not earlier:
+        return 0
+    rows = table.read().where(F.col(LOAD_ID) <= earlier[-1])
+    folded = Grain.MONTH.arrange(rows.withColumn(LOAD_ID, F.lit(earlier[-1])))
+    with _files_of_size(table, target_file_bytes):
+        return table.replace_partitions(folded.drop(Grain.MONTH.column), LOAD_ID, earlier)
 
 
 def partition_inventory(table: Table) -> DataFrame:
@@ -44,3 +51,15 @@ def partition_inventory(table: Table) -> DataFrame:
     )
     files = stored.groupBy(period).agg(F.count_distinct("_metadata.file_path").alias("file_count"))
     return contents.join(files, period)
+
+
+def _files_of_size(table: Table, target_bytes: int) -> AbstractContextManager:
+    """Have adaptive execution split and join the partitions of a shuffle towards a size.
+
+    It measures shuffled bytes, so Parquet files come out somewhat smaller.
+    """
+    sizing = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+    }
+    return temporary_settings(table.spark, sizing)

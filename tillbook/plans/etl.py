@@ -16,11 +16,10 @@ from tillbook.quality.checks import FAIL, PASS
 from tillbook.quality.policy import QualityPolicy
 from tillbook.sources.landing import LandingFiles
 from tillbook.sources.partitioning import Grain
-from tillbook.sources.tables import Warehouse
+from tillbook.sources.tables import Table, Warehouse
 
 BRONZE_TABLE = "sales_bronze"
 SILVER_TABLE = "sales_silver"
-UNREADABLE_INPUT_TABLE = "unreadable_input"
 ACCEPTED_SALES_TABLE = "accepted_sales"
 INVALID_SALES_TABLE = "invalid_sales"
 LOAD_PROGRESS_TABLE = "load_progress"
@@ -31,6 +30,11 @@ RUN_LOG_TABLE = "run_log"
 ALL_STAGES = ("ingestion", "transformation", "validation", "publication")
 
 
+def load_tables(warehouse: Warehouse, bronze: str = BRONZE_TABLE) -> tuple[Table, Table]:
+    """A bronze table, and the table beside it for the input that its loads could not read."""
+    return warehouse.table(bronze), warehouse.table(f"{bronze}_unreadable")
+
+
 @dataclass(frozen=True)
 class SalesEtl:
     """One run. Calling `run` again, here or in another process with the same `run_id`, resumes it.
@@ -69,8 +73,7 @@ class SalesEtl:
     def _ingest(self) -> dict:
         report = ingest(
             self.source,
-            self.warehouse.table(BRONZE_TABLE),
-            self.warehouse.table(UNREADABLE_INPUT_TABLE),
+            *load_tables(self.warehouse),
             file_format=self.file_format,
             load_type=self.load_type,
             target_date=self.target_date,

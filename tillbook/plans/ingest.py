@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import optional_date, utc_instant
 from tillbook.operators.cleansing import on_date
 from tillbook.operators.duplicates import redelivered_files
-from tillbook.operators.joins import join_lookup
+from tillbook.operators.joins import join_lookup, join_on_keys
 from tillbook.session import checkpointed, report_frame
 from tillbook.sources.csv_files import HeadedCsv, read_csv, schema_from_profile
 from tillbook.sources.json_files import read_json_documents, read_json_lines
@@ -26,6 +26,8 @@ from tillbook.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
+_EPOCH = datetime.fromtimestamp(0, UTC)
+
 
 class FileFormat(StrEnum):
     """The kinds of landed file."""
@@ -119,7 +121,7 @@ def ingest(
     good, rejected = _without_redelivered(records, load.files) if skip_redelivered else records
     if incremental:
         ingested = load_date(bronze, stamp(good, as_of), day, grain)
-        return load.report(ingested, store_load(dead_letters, rejected, day.isoformat()))
+        return load.report(ingested, _add_dead_letters(dead_letters, rejected, day.isoformat()))
     ingested = store_by_date(bronze, stamp(good, as_of), grain)
     return load.report(ingested, _replace_dead_letters(dead_letters, rejected))
 
@@ -164,10 +166,9 @@ def ingest_new_files(
     if load.newest is None and bronze.exists():
         return load.report(0, 0)
     # Files that land after the listing are left for the next run.
-    listed = replace(files, modified_until=load.newest or datetime.fromtimestamp(0, UTC))
+    listed = replace(files, modified_until=load.newest or _EPOCH)
     good, rejected = file_format.read(spark, listed)
-    since = files.modified_after
-    load_id = f"after-{utc_instant(since):%Y%m%dT%H%M%S}" if since else "first"
+    load_id = f"after-{utc_instant(files.modified_after or _EPOCH):%Y%m%dT%H%M%S}"
     ingested = store_load(bronze, stamp(good, as_of), load_id)
     set_aside = store_load(dead_letters, rejected, load_id)
     if load.newest:
@@ -201,6 +202,15 @@ def _without_redelivered(records: Records, files: LandingFiles) -> Records:
     )
 
 
+def _add_dead_letters(dead_letters: Table, rejected: DataFrame, load_id: str) -> int:
+    """Loads of different dates may read the same file, whose broken lines are kept only once."""
+    if dead_letters.exists():
+        known = dead_letters.read().where(F.col(LOAD_ID) != load_id)
+        same_line = ["file_key", "raw_line"]
+        rejected = join_on_keys(rejected, known, same_line, "left_anti", null_matches=True)
+    return store_load(dead_letters, rejected, load_id)
+
+
 def _replace_dead_letters(dead_letters: Table, rejected: DataFrame) -> int:
     return dead_letters.replace(rejected.withColumn(LOAD_ID, F.lit(LoadType.FULL.value)), LOAD_ID)
 

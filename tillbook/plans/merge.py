@@ -144,10 +144,9 @@ def _rows_of_same_transactions(
     repeats a key, so the joins have no hot spots.
     """
     arriving = broadcast_if_small(arrivals.rows.select(KEY), arrivals.row_count)
+    matching = join_on_keys(stored, arriving, [KEY], "left_semi", null_matches=True)
     hits = stage(
-        join_on_keys(stored.select(KEY, grain.column), arriving, [KEY], "left_semi", null_matches=True),
-        work / "hits",
-        partitions=F.collect_set(grain.column),
+        matching.select(KEY, grain.column), work / "hits", partitions=F.collect_set(grain.column)
     )
     searched = stored.where(F.col(grain.column).isin(list(hits.measures["partitions"])))
     wanted = broadcast_if_small(hits.rows.select(KEY), hits.row_count)

@@ -79,6 +79,7 @@ def run_stages(
     """
     if attempts < 1:
         raise ValueError("A stage needs at least one attempt")
+    logger.info("Starting run %s", run_id)
     results = dict.fromkeys(stages, StageResult(NOT_RUN))
     results |= {n: last for n, last in _last_attempts(run_log, run_id).items() if n in stages}
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import duplicates
 from tillbook.plans import ingest
-from tillbook.plans.etl import BRONZE_TABLE, LOAD_PROGRESS_TABLE, UNREADABLE_INPUT_TABLE
+from tillbook.plans.etl import BRONZE_TABLE, LOAD_PROGRESS_TABLE, load_tables
 from tillbook.plans.ingest import FileFormat, LoadReport
 from tillbook.queries import shared_sql as sql
 from tillbook.schema import SALES_COLUMNS
@@ -17,7 +17,7 @@ from tillbook.sources.csv_files import read_csv
 from tillbook.sources.datasets import read_dataset
 from tillbook.sources.landing import LandingFiles
 from tillbook.sources.partitioning import Grain, store_by_date, without_partitions
-from tillbook.sources.tables import Table, Warehouse
+from tillbook.sources.tables import Warehouse
 
 LOAD_CLOCK = datetime(2024, 1, 16, tzinfo=UTC)
 
@@ -29,15 +29,11 @@ def restored_landing(spark: SparkSession, data_dir: str, prefix: str) -> Landing
     return LandingFiles(root, prefix)
 
 
-def _load_tables(warehouse: Warehouse) -> tuple[Table, Table]:
-    return warehouse.table(BRONZE_TABLE), warehouse.table(UNREADABLE_INPUT_TABLE)
-
-
 def _full_load(
     spark: SparkSession, data_dir: str, prefix: str, file_format: FileFormat, **options
 ) -> tuple[DataFrame, DataFrame, LoadReport]:
     """Bronze, the dead letters and the report after a full load."""
-    bronze, dead_letters = _load_tables(Warehouse.scratch(spark))
+    bronze, dead_letters = load_tables(Warehouse.scratch(spark))
     files = restored_landing(spark, data_dir, prefix)
     report = ingest.ingest(
         files, bronze, dead_letters, file_format=file_format, as_of=LOAD_CLOCK, **options
@@ -143,7 +139,7 @@ INGEST_MIXED_HEADERS_SQL = f"""
 
 def ingest_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and types that a load without a schema finds in the franchises' CSV files."""
-    bronze, dead_letters = _load_tables(Warehouse.scratch(spark))
+    bronze, dead_letters = load_tables(Warehouse.scratch(spark))
     files = restored_landing(spark, data_dir, "franchise/")
     return ingest.ingest_inferring_schema(files, bronze, dead_letters, LOAD_CLOCK)
 
@@ -165,7 +161,7 @@ INGEST_INFERRED_SCHEMA_SQL = f"""
 def ingest_modified_since(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after two runs that load only new files, the first starting from 2024-01-08."""
     warehouse = Warehouse.scratch(spark)
-    bronze, dead_letters = _load_tables(warehouse)
+    bronze, dead_letters = load_tables(warehouse)
     files = restored_landing(spark, data_dir, "raw/")
     files = replace(files, modified_after=datetime(2024, 1, 8, tzinfo=UTC))
     for _ in range(2):

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import utc_day
+from tillbook.functions.dates import utc_day, utc_midnight
 from tillbook.operators.orphans import flag_orphans
 from tillbook.plans import audit, silver, validation
 from tillbook.plans.upsert import upsert
@@ -220,11 +220,11 @@ QUALITY_SUITE_TALLY_SQL = f"""
 def quality_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A metrics table filled from all earlier daily loads, to which the latest is then added."""
     bronze = read_dataset(spark, data_dir, "bronze_sales")
-    load_day = utc_day(F.col("ingestion_timestamp"))
-    latest = F.lit(bronze.agg(F.max(load_day)).first()[0])
+    loaded = F.col("ingestion_timestamp")
+    last_day = utc_midnight(F.lit(bronze.agg(utc_day(F.max(loaded))).first()[0]))
 
     metrics = Warehouse.scratch(spark).table("data_quality_metrics")
-    for loads in (bronze.where(load_day < latest), bronze.where(load_day == latest)):
+    for loads in (bronze.where(loaded < last_day), bronze.where(loaded >= last_day)):
         upsert(metrics, monitoring.check_daily_loads(loads), ["run_date"])
     return metrics.read().select("run_date", "check_name", "metric", "status")
 

@@ -22,8 +22,7 @@ from tillbook.streaming.replay import replay_loads, waves_by_time
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after the newer till files landed, then the older ones, and then nothing more."""
-    warehouse = Warehouse.scratch(spark)
-    tables = warehouse.table(etl.BRONZE_TABLE), warehouse.table(etl.UNREADABLE_INPUT_TABLE)
+    loaded, dead_letters = etl.load_tables(Warehouse.scratch(spark))
     files = LandingFiles(scratch_path(spark, "landing"), "raw/")
     control = StreamControl(scratch_path(spark, "progress"))
 
@@ -31,11 +30,11 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     with temporary_settings(spark, listing_settings(spark)):
         for wave in reversed(waves_by_time(archive, "last_modified", waves=2)):
             restore_files(wave, files.root)
-            bronze.ingest_files(files, *tables, control).awaitTermination()
-        bronze.ingest_files(files, *tables, control).awaitTermination()
-    if not tables[0].exists():
+            bronze.ingest_files(files, loaded, dead_letters, control).awaitTermination()
+        bronze.ingest_files(files, loaded, dead_letters, control).awaitTermination()
+    if not loaded.exists():
         return report_frame(spark, [], f"{SALES_SCHEMA.toDDL()}, file_key string")
-    return tables[0].read().select(*SALES_COLUMNS, "file_key")
+    return loaded.read().select(*SALES_COLUMNS, "file_key")
 
 
 STREAM_INGEST_FILES_SQL = f"SELECT {sql.SALE}, file_key FROM {sql.TILL_SALES}"

@@ -120,7 +120,8 @@ class HeadedCsv:
 
         `length` bounds that array, which decides with the number of files if it can be broadcast.
         """
-        layouts = self._headers.select("file_key", F.size("names").alias("width"), per_header.alias(name))
+        width = F.size("names").alias("width")
+        layouts = self._headers.select("file_key", width, per_header.alias(name))
         lines = join_lookup(self._body, layouts, ["file_key"], lookup_rows=self._file_count * length)
         lines = evaluated_once(lines, "fields", split_fields(F.col("raw_line")))
         return lines.withColumn("complete", F.size("fields") == F.col("width"))

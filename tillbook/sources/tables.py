@@ -136,6 +136,13 @@ class Table:
         self.spark.catalog.refreshTable(self._identifier)
         return count
 
+    def partition_values(self, partition_by: str) -> list[str]:
+        """The values of the table's partition column in ascending order, without reading rows."""
+        entry = self._saved_entry()
+        if entry is None or entry.partition_by != partition_by:
+            raise ValueError(f"Table {self.name} is not partitioned by {partition_by}")
+        return sorted(entry.partitions)
+
     def superseded_folders(self) -> list[str]:
         """The folders whose files the table no longer uses, for a retention policy to expire."""
         entry = self._saved_entry()

@@ -3,10 +3,10 @@
 Each batch is stored as one load, so a batch that is replayed after a stop replaces itself.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.operators.orphans import flag_orphans
@@ -16,33 +16,39 @@ from tillbook.schema import SALES_COLUMNS
 from tillbook.sources import csv_files, json_files
 from tillbook.sources.landing import LandingFiles
 from tillbook.sources.partitioning import store_load
+from tillbook.sources.records import Records
 from tillbook.sources.tables import Table
 from tillbook.streaming.control import LARGE_STATE, StreamControl
 
 # By default Spark ignores a new file that is dated a week before the newest one it has seen.
 _ANY_AGE = "365000d"
 
+# A larger backlog is worked off in several batches.
+FILES_PER_BATCH = 100_000
+
 _LINE_FORMATS = {FileFormat.CSV: csv_files, FileFormat.JSON: json_files}
 
 
+def landed_sales(
+    spark: SparkSession, source: LandingFiles | str, file_format: FileFormat | str = FileFormat.CSV
+) -> DataFrame:
+    """The readable records of each new file as a stamped stream, for any of the streaming jobs."""
+    lines, parse = _line_stream(spark, source, FileFormat(file_format))
+    return stamp(parse(lines).good)
+
+
 def ingest_files(
     source: LandingFiles | str,
     bronze: Table,
     dead_letters: Table,
     control: StreamControl,
     file_format: FileFormat | str = FileFormat.CSV,
-    files_per_batch: int = 100_000,
 ) -> StreamingQuery:
     """Watch a landing folder and append each new CSV or JSON-lines file to bronze exactly once."""
-    file_format = FileFormat(file_format)
-    if file_format not in _LINE_FORMATS:
-        raise ValueError(f"{file_format} files cannot be read as a stream")
-    module = _LINE_FORMATS[file_format]
-    reader = bronze.spark.readStream.options(maxFileAge=_ANY_AGE, maxFilesPerTrigger=files_per_batch)
-    lines = module.read_lines(bronze.spark, file_format.select(source), reader)
+    lines, parse = _line_stream(bronze.spark, source, FileFormat(file_format))
 
     def store(batch: DataFrame, load_id: str) -> None:
-        good, rejected = module.parse_lines(batch)
+        good, rejected = parse(batch)
         store_load(bronze, stamp(good), load_id)
         store_load(dead_letters, rejected, load_id)
 
@@ -91,3 +97,14 @@ def route_dead_letters(
         store_load(dead_letters, invalid, load_id)
 
     return control.start(sales, route)
+
+
+def _line_stream(
+    spark: SparkSession, source: LandingFiles | str, file_format: FileFormat
+) -> tuple[DataFrame, Callable[[DataFrame], Records]]:
+    """The lines of each new file, and the function that parses them."""
+    if file_format not in _LINE_FORMATS:
+        raise ValueError(f"{file_format} files cannot be read as a stream")
+    module = _LINE_FORMATS[file_format]
+    reader = spark.readStream.options(maxFileAge=_ANY_AGE, maxFilesPerTrigger=FILES_PER_BATCH)
+    return module.read_lines(spark, file_format.select(source), reader), module.parse_lines
