@@ -36,7 +36,6 @@ def test_a_whole_run_reports_its_stages(tillbook, source):
 
 
 def test_the_jobs_chain_through_their_tables(tillbook, source, tmp_path):
-    assert tillbook(f"ingest --source={source} --modified-from=2024-01-16")["files_processed"] == 0
     assert tillbook(f"ingest --source={source}")["records_ingested"] == 101
     assert tillbook("transform --target-date=")["deduped_records"] == 100
     assert len(tillbook("validate --target-date=2024-01-15 --fail-on-critical")["columns"]) == 5
@@ -54,6 +53,10 @@ def test_the_jobs_chain_through_their_tables(tillbook, source, tmp_path):
     assert len(tillbook("superseded --table=sales_bronze")["folders"]) == 1
 
 
+def test_a_load_can_be_narrowed_to_recent_files(tillbook, source):
+    assert tillbook(f"ingest --source={source} --modified-from=2024-01-16")["files_processed"] == 0
+
+
 def test_unfit_data_gives_exit_status_one(tillbook, source, tmp_path):
     tillbook(f"watch --source={source} --checkpoint={tmp_path}/progress")
     assert tillbook(f"check --table=sales_bronze {AS_OF}")["passed"] == 4

@@ -1,5 +1,6 @@
 from tests.comparison import assert_same_rows
 from tests.samples import bronze_frame, day, frame, moment, sale
+from tillbook.plans.upsert import upsert
 from tillbook.quality import monitoring
 from tillbook.quality.checks import RecordCount
 
@@ -50,6 +51,14 @@ def test_each_load_day_is_judged_as_of_its_own_end(spark):
     ]
 
 
+def test_storing_a_run_again_replaces_its_results_and_keeps_the_others(spark, warehouse):
+    metrics, earlier = warehouse.table("metrics"), sale(ingestion_timestamp="2024-01-14")
+    for loads in ([earlier, sale(1)], [sale(1), sale(2)]):
+        upsert(metrics, monitoring.check_daily_loads(bronze_frame(spark, *loads)), ["run_date"])
+    counts = metrics.read().where("check_name = 'record_count'").select("run_date", "metric")
+    assert_same_rows(counts, [(day("2024-01-14"), 1.0), (day("2024-01-15"), 2.0)])
+
+
 def test_a_passing_or_missing_day_ends_a_streak(spark):
     loads = [(1, None), (2, None), (2, 10), (3, 10), (4, None), (6, None)]
     rows = [sale(customer_id=buyer, ingestion_timestamp=f"2024-01-0{n}") for n, buyer in loads]

@@ -2,6 +2,7 @@
 
 import inspect
 import json
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
 import pyarrow.parquet as parquet
@@ -15,11 +16,11 @@ from tillbook.queries.catalogue import all_queries
 from tillbook.schema import SALES_COLUMNS
 from tillbook.sources.datasets import DATASET_SCHEMAS, read_dataset
 
-QUERIES_WITH_SQL = [
-    pytest.param(query, statement, id=name)
+SQL = {
+    name: statement
     for name, query in all_queries().items()
     if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
-]
+}
 
 
 def messy_files():
@@ -58,16 +59,30 @@ def messy_dir(spark, tmp_path_factory):
     return folder
 
 
-@pytest.fixture(params=["extracts", "messy"])
+@pytest.fixture(scope="module", params=["extracts", "messy"])
 def data_dir(request, data_root):
     if request.param == "messy":
         return str(request.getfixturevalue("messy_dir"))
     return str(data_root / "sf0.001")
 
 
-@pytest.mark.parametrize("query, statement", QUERIES_WITH_SQL)
-def test_query_matches_its_sql(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), data_dir, statement)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The selected comparisons, run side by side since so small a query keeps just one core busy."""
+
+    def compare(name):
+        assert_matches_sql(all_queries()[name](spark.newSession(), data_dir), data_dir, SQL[name])
+
+    selected = (test for test in request.session.items if "comparisons" in test.fixturenames)
+    names = dict.fromkeys(test.callspec.params["name"] for test in selected)
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 def test_any_row_of_a_transaction_is_a_whole_row(spark, data_dir):

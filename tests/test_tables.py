@@ -1,6 +1,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, values_of
@@ -63,6 +64,17 @@ def test_a_write_whose_tasks_fail_leaves_the_old_table(spark, table, write):
     assert values_of(table.read(), "n") == [1, 2, 3]
 
 
+def test_tasks_that_are_run_again_neither_double_rows_nor_counts(spark, table):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError(OUTAGE)
+
+    rows = spark.range(1000, numPartitions=4).selectExpr("id AS n", "string(id % 3) AS part")
+    assert table.replace(rows.mapInArrow(lose_first_attempt, SCHEMA), "part") == 1000
+    assert values_of(table.read(), "n") == list(range(1000))
+
+
 def test_a_write_counts_only_once_it_is_marked_complete(spark, warehouse, table):
     rows = frame(spark, SCHEMA, (10, "a"), (20, "b"))
     with stopped_at(StoragePath, "write_note"):

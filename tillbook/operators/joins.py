@@ -52,6 +52,7 @@ def join_salted(
     """The shuffle join of `join_lookup`, for callers that have already counted rows per key.
 
     Rows of a hot key are dealt to several tasks, each of which gets a copy of the lookup row.
+    `key_counts` must cover every frequent key of `rows`, whether or not the lookup has it.
     """
     most_salts = shuffle_partitions(rows.sparkSession)
     count = column(count_column)

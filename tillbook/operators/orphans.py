@@ -6,29 +6,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import column
-from tillbook.operators.joins import join_lookup, join_on_keys
-
-
-def orphan_rows(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of `facts` without a match."""
-    members = _members(dimension, keys)
-    return join_lookup(facts, members, keys, "left_anti", lookup_rows=dimension.count())
+from tillbook.operators.joins import fits_broadcast, join_lookup, join_on_keys
+from tillbook.session import checkpointed
 
 
 def flag_orphans(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], flag: str
 ) -> DataFrame:
-    """All rows of `facts`, with `flag` true for those without a match."""
-    members = _members(dimension, keys).withColumn("_known", F.lit(True))
-    joined = join_lookup(facts, members, keys, lookup_rows=dimension.count())
-    return joined.withColumn(flag, F.col("_known").isNull()).drop("_known")
+    """All rows of `facts`, with `flag` true for those without a match.
+
+    A small dimension is broadcast. Against a large one only the facts' distinct keys are joined;
+    the unknown ones among them are far fewer, so the rows themselves can mostly stay where they are.
+    """
+    if fits_broadcast(dimension.count()):
+        members = F.broadcast(_members(dimension, keys).withColumn("_known", F.lit(True)))
+        joined = join_on_keys(facts, members, keys, "left")
+        return joined.withColumn(flag, F.col("_known").isNull()).drop("_known")
+
+    unknown = checkpointed(_unknown_keys(facts, dimension, keys))
+    joined = join_lookup(facts, unknown, keys, null_matches=True)
+    return joined.withColumn(flag, F.col("_rows").isNotNull()).drop("_rows")
+
+
+def orphan_rows(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of `facts` without a match."""
+    return flag_orphans(facts, dimension, keys, "_orphan").where("_orphan").drop("_orphan")
 
 
 def count_orphans(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row with `orphaned_count`. Rows are counted per key first, so only keys are joined."""
+    unknown = _unknown_keys(facts, dimension, keys)
+    return unknown.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("orphaned_count"))
+
+
+def _unknown_keys(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
     per_key = facts.groupBy(*map(column, keys)).agg(F.count("*").alias("_rows"))
-    unmatched = join_on_keys(per_key, _members(dimension, keys), keys, "left_anti")
-    return unmatched.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("orphaned_count"))
+    return join_on_keys(per_key, _members(dimension, keys), keys, "left_anti")
 
 
 def _members(dimension: DataFrame, keys: Sequence[str]) -> DataFrame:

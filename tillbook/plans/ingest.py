@@ -185,7 +185,7 @@ def ingest_inferring_schema(
     Returns the profile of the columns that were found.
     """
     files = HeadedCsv(bronze.spark, FileFormat.HEADED_CSV.select(source))
-    profile = checkpointed(files.profile())
+    profile = files.profile()
     schema = schema_from_profile(profile, reserved=(*ORIGIN_COLUMNS, "ingestion_timestamp"))
     good, rejected = files.read(schema)
     bronze.replace(stamp(good, as_of))

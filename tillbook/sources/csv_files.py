@@ -95,25 +95,25 @@ class HeadedCsv:
         whole_lines = self._lines_with("placed", placed, self._widest).where("complete")
         name, text = F.col("column_name"), F.col("text")
         cells = whole_lines.select("fields", F.inline("placed")).select(
-            name, field_text(F.get("fields", "position")).alias("text")
+            name, "position", field_text(F.get("fields", "position")).alias("text")
         )
         declared = self._headers.select(F.explode("names").alias("column_name"))
 
-        filled = F.count(text)
-        narrowest = F.coalesce(
-            *(
-                F.when((filled > 0) & F.bool_and(is_plain_number(text, data_type)), label)
-                for label, data_type in INFERRED_TYPES.items()
-            ),
-            F.lit("string"),
+        fitting = (
+            F.when(F.bool_and(is_plain_number(text, data_type)), label)
+            for label, data_type in INFERRED_TYPES.items()
         )
-        line_count = whole_lines.agg(F.count("*")).scalar()
-        return (
+        columns = checkpointed(
             cells.unionByName(declared, allowMissingColumns=True)
             .groupBy(name)
-            .agg(narrowest.alias("inferred_type"), filled.alias("filled_count"))
-            .withColumn("null_count", line_count - F.col("filled_count"))
+            .agg(
+                F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),
+                F.count(text).alias("filled_count"),
+                F.count_if(F.col("position") == 0).alias("lines_begun"),
+            )
         )
+        line_count = columns.agg(F.sum("lines_begun")).scalar()
+        return columns.withColumn("null_count", line_count - F.col("filled_count")).drop("lines_begun")
 
     def _lines_with(self, name: str, per_header: Column, length: int) -> DataFrame:
         """Each line's `fields`, whether they are `complete`, and an array derived from its header.

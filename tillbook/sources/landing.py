@@ -78,7 +78,9 @@ class LandingFiles:
             rows = reader.load([str(folder)] if folder.exists() else [])
 
         # Spark reports an escaped URI in which, unlike in a form, "+" is not a space.
-        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+        uri = F.col("_metadata.file_path")
+        unescaped = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+        path = F.when(uri.contains("%"), unescaped).otherwise(uri)
         seconds = F.unix_seconds("_metadata.file_modification_time")
         return rows.select(
             "*",
