@@ -52,6 +52,7 @@ def test_each_broken_line_is_kept_as_written_with_its_reason(spark, tmp_path, re
     bad_numbers = [csv_line(1, amount=amount) for amount in amounts]
     bad_numbers += [CSV_HEADER, csv_line(2**63), csv_line(-(2**63) - 1), "1.5,,,,,,,,"]
     miscounted = ["<html>", "1,2,3", csv_line(1) + ",", csv_line(1, amount="12,50"), '1,"open,,,,,,,']
+    miscounted += ["# a remark", '""', " padded ", "a\0b", f"{csv_line(1)}\r{csv_line(2)}", "\\"]
     root = land(tmp_path, {"a.csv": csv_file(*bad_numbers, csv_line(7), *miscounted, ",,,,,,,,")})
 
     good, rejected = read(spark, root)
@@ -60,6 +61,14 @@ def test_each_broken_line_is_kept_as_written_with_its_reason(spark, tmp_path, re
     assert_same_rows(rejected, expected + [("a.csv", line, "field_count") for line in miscounted])
 
 
+def test_stray_quotes_in_text_never_shift_the_numbers_after_them(spark, tmp_path):
+    regions = ['5" nail', 'a"b"c', '"a"b', '"a" ', '"a""b"c"', '"a"b"', '""x', '"a" "b', 'x\ry']
+    lines = [f"{n},,10,100,7,{region},2,3.50,0.25" for n, region in enumerate(regions)]
+    good = by_position(spark, land(tmp_path, {"a.csv": csv_file(*lines)})).good
+    found = good.select("transaction_id", "quantity", "sale_amount", "discount")
+    assert_same_rows(found, [(n, 2, 3.5, 0.25) for n in range(len(regions))])
+
+
 @pytest.mark.parametrize("read", [by_position, by_name])
 def test_marks_blank_lines_and_empty_files_add_nothing(spark, tmp_path, read):
     files = {

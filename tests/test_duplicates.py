@@ -63,7 +63,13 @@ def test_components_of_long_paths_hubs_and_cycles(spark):
     links += [(chance.randrange(-50, 100), chance.randrange(-50, 100)) for _ in range(90)]
     links += [(5000, 5000), (5001, None), (6000, 6001), (6001, 6002), (6002, 6000), (6001, 6000)]
     found = connected_components(frame(spark, "a bigint, b bigint", *links))
-    assert_same_rows(found, components_one_by_one(links))
+    expected = components_one_by_one(links)
+    assert_same_rows(found, [(node, component) for node, component, _ in expected])
+
+    # The same graph as sales: the two ends of a link have a row with the same content.
+    rows = [(end, content) for content, link in enumerate(links) for end in link]
+    sales = frame(spark, "id bigint, content int", *rows)
+    assert_same_rows(duplicates.duplicate_chains(sales, "id", ["content"]), expected)
 
 
 def test_chains_follow_corrections_but_not_nulls(spark, either_join):

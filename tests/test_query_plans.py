@@ -37,6 +37,10 @@ def test_all_checks_of_a_policy_share_one_scan(bronze):
     assert operator_count(run_checks(bronze), "Scan") == 1
 
 
+def test_orphans_are_counted_without_joining_the_sales(spark, data_dir):
+    assert "Join" not in physical_plan(quality.check_references(spark, data_dir))
+
+
 def test_a_range_of_dates_prunes_partitions(spark, warehouse):
     table = warehouse.table("silver")
     write_silver(bronze_frame(spark, sale(1), sale(2, "2024-01-14"), sale(3, None)), table)

@@ -15,8 +15,8 @@ from tillbook.session import checkpointed
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the nodes of an undirected graph, given as a two-column frame of links.
 
-    Returns `node`, `component` (the smallest node connected to it) and `component_size`. Links
-    with a null end or from a node to itself are ignored.
+    Returns `node` and `component`, the smallest node connected to it. Links with a null end or
+    from a node to itself are ignored.
     """
     a, b = F.col("a"), F.col("b")
     edges = links.toDF("a", "b").where(a != b)
@@ -30,9 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     # Every component is now a star around its smallest node.
     leaves = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
-    sizes = leaves.groupBy("component").agg((F.count("*") + 1).alias("component_size"))
-    centres = sizes.select(F.col("component").alias("node"), "component", "component_size")
-    return join_lookup(leaves, sizes, ["component"], lookup_rows=node_count).unionByName(centres)
+    return leaves.union(edges.select("low", "low").distinct())
 
 
 def _take_stock(edges: DataFrame) -> tuple[int, int]:

@@ -127,7 +127,23 @@ def duplicate_chains(rows: DataFrame, key: str, matching: Sequence[str]) -> Data
         .drop("_last")
     )
     links = join_lookup(complete, shared, matching, "inner").select(column(key), "_first")
-    return connected_components(links).toDF(key, "chain_id", "chain_size")
+    chains = checkpointed(_follow_links(checkpointed(links.toDF("id", "first").distinct())))
+    sizes = chains.groupBy("chain_id").agg(F.count("*").alias("chain_size"))
+    return join_salted(chains, sizes, ["chain_id"], sizes, "chain_size").withColumnRenamed("id", key)
+
+
+def _follow_links(links: DataFrame) -> DataFrame:
+    """The `chain_id` of each `id`, given the `first` id of every content that it shares.
+
+    Most ids share one content and simply go where its first id goes. Only those that bridge two
+    contents take part in the repeated passes.
+    """
+    anchors = links.groupBy("id").agg(F.min("first").alias("node"), F.count("*").alias("contents"))
+    bridging = anchors.where(F.col("contents") > 1)
+    bridges = join_salted(links, bridging, ["id"], bridging, "contents", "inner")
+    components = connected_components(bridges.select("first", "node"))
+    placed = join_lookup(anchors, components, ["node"])
+    return placed.select("id", F.coalesce("component", "node").alias("chain_id"))
 
 
 def redelivered_files(files: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import column
+from tillbook.functions.columns import all_of, column
 from tillbook.operators.joins import fits_broadcast, join_lookup, join_on_keys
 from tillbook.session import checkpointed
 
@@ -15,12 +15,12 @@ def flag_orphans(
 ) -> DataFrame:
     """All rows of `facts`, with `flag` true for those without a match.
 
-    A small dimension is broadcast. Against a large one only the facts' distinct keys are joined;
+    A small dimension is broadcast. Against a large one only the facts' distinct keys are compared;
     the unknown ones among them are far fewer, so the rows themselves can mostly stay where they are.
     """
     if fits_broadcast(dimension.count()):
-        members = F.broadcast(_members(dimension, keys).withColumn("_known", F.lit(True)))
-        joined = join_on_keys(facts, members, keys, "left")
+        members = dimension.select(*map(column, keys), F.lit(True).alias("_known")).distinct()
+        joined = join_on_keys(facts, F.broadcast(members), keys, "left")
         return joined.withColumn(flag, F.col("_known").isNull()).drop("_known")
 
     unknown = checkpointed(_unknown_keys(facts, dimension, keys))
@@ -34,15 +34,24 @@ def orphan_rows(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) ->
 
 
 def count_orphans(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row with `orphaned_count`. Rows are counted per key first, so only keys are joined."""
+    """One row with `orphaned_count`. Rows are counted per key first, so only keys are shuffled."""
     unknown = _unknown_keys(facts, dimension, keys)
     return unknown.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("orphaned_count"))
 
 
 def _unknown_keys(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
-    per_key = facts.groupBy(*map(column, keys)).agg(F.count("*").alias("_rows"))
-    return join_on_keys(per_key, _members(dimension, keys), keys, "left_anti")
+    """The facts' keys that the dimension lacks, each with its number of `_rows`.
 
-
-def _members(dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return dimension.select(*map(column, keys)).distinct()
+    Both sides go through one aggregation. Given an anti-join, Spark may move it ahead of the
+    counting and then send every row of a frequent key to the same task.
+    """
+    key = [column(name) for name in keys]
+    used = facts.select(*key, F.lit(False).alias("_known"))
+    listed = dimension.where(all_of(part.isNotNull() for part in key)).select(*key, F.lit(True))
+    return (
+        used.union(listed)
+        .groupBy(*key)
+        .agg(F.count("*").alias("_rows"), F.bool_or("_known").alias("_known"))
+        .where(~F.col("_known"))
+        .drop("_known")
+    )

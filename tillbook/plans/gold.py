@@ -34,6 +34,7 @@ class GateReport:
 
     @property
     def published(self) -> bool:
+        """Whether gold was written."""
         return not self.blocked_by
 
 

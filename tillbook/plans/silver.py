@@ -50,6 +50,7 @@ def validity_conditions(bronze: DataFrame) -> dict[str, Column]:
 
 
 def is_valid(bronze: DataFrame) -> Column:
+    """True for a row that may reach silver; false or null for any other."""
     return all_of(validity_conditions(bronze).values())
 
 

@@ -46,6 +46,7 @@ class Check:
 
 
 def fail_if(condition: Column) -> Column:
+    """FAIL where `condition` is true, and PASS where it is false or null."""
     return F.when(condition, FAIL).otherwise(PASS)
 
 
@@ -122,6 +123,7 @@ class NullRate(Check):
     limit: float = 0.05
 
     def null_counts(self, rows: DataFrame) -> dict[str, Column]:
+        """The number of missing values in each checked column, as aggregates."""
         names = rows.columns if self.columns is None else existing(rows, self.columns)
         return {name: F.count_if(is_missing(rows, name)) for name in names}
 
@@ -177,6 +179,7 @@ class Freshness(Check):
         return self.judge(F.max(instant), clock)
 
     def judge(self, newest: Column, clock: Column) -> dict[str, Column]:
+        """The same three columns for a newest time that is already known."""
         age = hours_between(newest, clock)
         status = status_against(age, self.max_age_hours)
         return {"max_timestamp": newest, "age_hours": age, "status": status}

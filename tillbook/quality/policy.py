@@ -42,6 +42,7 @@ class QualityPolicy:
     critical: frozenset[str] = CRITICAL_CHECKS
 
     def with_check(self, check: Check) -> "QualityPolicy":
+        """This policy with one more check."""
         return replace(self, checks=(*self.checks, check))
 
     @classmethod

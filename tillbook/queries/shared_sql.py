@@ -26,6 +26,7 @@ UNIT_PRICE = """(sign(sale_amount) * sign(quantity)
 
 
 def iso_date(text: str = "sale_date") -> str:
+    """`text` read as exactly yyyy-MM-dd."""
     return (
         f"CASE WHEN regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
         f"AND {text} >= '0001' THEN try_cast({text} AS DATE) END"
@@ -33,6 +34,7 @@ def iso_date(text: str = "sale_date") -> str:
 
 
 def us_date(text: str = "order_date") -> str:
+    """`text` read as exactly MM/dd/yyyy."""
     return (
         f"CASE WHEN regexp_full_match({text}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') "
         f"AND {text} NOT LIKE '%0000' THEN try_strptime({text}, '%m/%d/%Y')::DATE END"
@@ -56,15 +58,18 @@ def silver(source: str = "bronze_sales", from_files: bool = False) -> str:
 
 
 def descending(columns: list[str]) -> str:
+    """A sort order that puts the greatest row first, with null lowest."""
     return ", ".join(f"{name} DESC NULLS LAST" for name in columns)
 
 
 def totals(quantity: str = "total_quantity", average: str = "avg_transaction_value") -> str:
+    """The four measures that every summary has."""
     return f"""sum(sale_amount) AS total_revenue, sum(quantity)::BIGINT AS {quantity},
         count(*) AS transaction_count, sum(sale_amount)::DOUBLE / count(sale_amount) AS {average}"""
 
 
 def daily_totals(sales: str) -> str:
+    """The daily summary of `sales`."""
     return f"""
         SELECT sale_date, {totals()}, max(sale_amount) AS max_transaction_value,
                min(sale_amount) AS min_transaction_value
@@ -72,6 +77,7 @@ def daily_totals(sales: str) -> str:
 
 
 def customer_totals(sales: str) -> str:
+    """The customer summary of `sales`."""
     return f"""
         SELECT customer_id, {totals("total_quantity_purchased")},
                max(sale_date) AS last_purchase_date, min(sale_date) AS first_purchase_date

@@ -28,6 +28,7 @@ class StoragePath:
         return file_system.makeQualified(path).toString().rstrip("/")
 
     def exists(self) -> bool:
+        """Whether there is a file or folder at this path."""
         file_system, path = self._resolve()
         return file_system.exists(path)
 
@@ -39,6 +40,7 @@ class StoragePath:
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
     def make_folder(self) -> None:
+        """Create the folder and its parents, unless they exist."""
         file_system, path = self._resolve()
         file_system.mkdirs(path)
 
@@ -54,6 +56,7 @@ class StoragePath:
             stream.close()
 
     def write_note(self, text: str) -> None:
+        """Write a small text file."""
         file_system, path = self._resolve()
         stream = file_system.create(path, True)
         try:
@@ -62,6 +65,7 @@ class StoragePath:
             stream.close()
 
     def set_modified(self, epoch_seconds: int) -> None:
+        """Set a file's modification time, where the file system allows that."""
         file_system, path = self._resolve()
         file_system.setTimes(path, epoch_seconds * 1000, -1)
 
@@ -80,6 +84,7 @@ class OwnFolder:
         self.location = location
 
     def remove(self) -> None:
+        """Remove the folder with all that was written into it."""
         file_system, path = self.location._resolve()
         file_system.delete(path, True)
 
