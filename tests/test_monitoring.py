@@ -36,7 +36,7 @@ def test_silent_and_unknown_stores_both_appear(spark):
     )
 
 
-def test_each_load_day_is_judged_as_of_its_own_end(spark):
+def test_each_load_day_is_checked_as_of_its_own_end(spark):
     sales = bronze_frame(
         spark,
         sale(1, "2024-01-01", ingestion_timestamp="2024-01-01 23:59"),

@@ -1 +1 @@
-"""Models learned from sales history, for filling gaps and judging new deliveries."""
+"""Models learned from sales history, for filling gaps and screening new deliveries."""

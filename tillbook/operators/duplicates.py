@@ -18,12 +18,7 @@ from tillbook.session import checkpointed
 
 def tag_duplicates(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `duplicate_count`: how many rows share the row's key, itself included."""
-    repeated = (
-        rows.groupBy(*map(column, keys))
-        .agg(F.count("*").alias("duplicate_count"))
-        .where(F.col("duplicate_count") > 1)
-    )
-    tagged = join_salted(rows, repeated, keys, repeated, "duplicate_count", null_matches=True)
+    tagged = _join_repeated_keys(rows, keys, "left")
     return tagged.withColumn("duplicate_count", F.coalesce("duplicate_count", F.lit(1)))
 
 
@@ -84,7 +79,7 @@ def duplicate_conflicts(
     `versions` counts the distinct combinations of those columns; it is 1 for a harmless resend.
     """
     versions = (
-        rows.where(column(key).isNotNull())
+        _join_repeated_keys(rows.where(column(key).isNotNull()), [key], "left_semi")
         .groupBy(column(key), *map(column, compared))
         .agg(
             F.count("*").alias("copies"),
@@ -97,16 +92,12 @@ def duplicate_conflicts(
         return (F.min(value) != F.max(value)) | F.count(value).between(1, F.count("*") - 1)
 
     conflicting = names_where({name: varies(column(name)) for name in compared})
-    return (
-        versions.groupBy(column(key))
-        .agg(
-            F.sum("copies").alias("copies"),
-            F.count("*").alias("versions"),
-            conflicting.alias("conflicting_columns"),
-            F.min("first_loaded").alias("first_loaded"),
-            F.max("last_loaded").alias("last_loaded"),
-        )
-        .where(F.col("copies") > 1)
+    return versions.groupBy(column(key)).agg(
+        F.sum("copies").alias("copies"),
+        F.count("*").alias("versions"),
+        conflicting.alias("conflicting_columns"),
+        F.min("first_loaded").alias("first_loaded"),
+        F.max("last_loaded").alias("last_loaded"),
     )
 
 
@@ -173,6 +164,13 @@ def redelivered_files(files: DataFrame) -> DataFrame:
     )
 
 
+def _join_repeated_keys(rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join the rows to the `duplicate_count` of the keys that occur more than once."""
+    counts = rows.groupBy(*map(column, keys)).agg(F.count("*").alias("duplicate_count"))
+    repeated = counts.where(F.col("duplicate_count") > 1)
+    return join_salted(rows, repeated, keys, repeated, "duplicate_count", how, null_matches=True)
+
+
 def _surplus_percentage(records: Column, unique_keys: Column) -> Column:
     share = ratio((records - unique_keys) * 100, records)
     return F.coalesce(share, F.lit(0.0)).alias("duplicate_percentage")

@@ -76,7 +76,7 @@ class RecordCount(Check):
     expected: int | None = None
     max_variance: float = 0.10
 
-    def judge(self, actual: Column, expected: Column) -> dict[str, Column]:
+    def assess(self, actual: Column, expected: Column) -> dict[str, Column]:
         """The `variance` and `status` of a count. An expected count of 0 or less never fails it."""
         variance = F.when(expected <= 0, 0.0).otherwise(ratio(F.abs(actual - expected), expected))
         failures = [variance > self.max_variance]
@@ -90,7 +90,7 @@ class RecordCount(Check):
         actual = F.count("*")
         limits = {"minimum": self.minimum, "maximum": self.maximum, "expected": self.expected}
         wanted = "".join(f", {name} {limit}" for name, limit in limits.items() if limit is not None)
-        status = self.judge(actual, F.lit(self.expected).cast("long"))["status"]
+        status = self.assess(actual, F.lit(self.expected).cast("long"))["status"]
         return Outcome(actual, status, F.format_string(f"%d rows{wanted}", actual))
 
     def report(self, rows: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ class RecordCount(Check):
             F.count("*").alias("actual_count"),
             F.lit(self.expected).cast("long").alias("expected_count"),
         )
-        return counts.withColumns(self.judge(F.col("actual_count"), F.col("expected_count")))
+        return counts.withColumns(self.assess(F.col("actual_count"), F.col("expected_count")))
 
     def report_by(self, rows: DataFrame, expected: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The same for each key of `rows` or of `expected`, which has one `expected_count` each."""
@@ -107,7 +107,7 @@ class RecordCount(Check):
         wanted = expected.select(*map(column, keys), "expected_count")
         counts = actual.join(wanted, list(keys), "full").dropna(subset=list(keys))
         counts = counts.fillna({"actual_count": 0})
-        return counts.withColumns(self.judge(F.col("actual_count"), F.col("expected_count")))
+        return counts.withColumns(self.assess(F.col("actual_count"), F.col("expected_count")))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -175,10 +175,10 @@ class Freshness(Check):
         """`max_timestamp`, `age_hours` and `status` as aggregates."""
         instant = self._instant(rows)
         if instant is None:
-            return self.judge(F.lit(None).cast("timestamp"), clock) | {"status": F.lit(ERROR)}
-        return self.judge(F.max(instant), clock)
+            return self.assess(F.lit(None).cast("timestamp"), clock) | {"status": F.lit(ERROR)}
+        return self.assess(F.max(instant), clock)
 
-    def judge(self, newest: Column, clock: Column) -> dict[str, Column]:
+    def assess(self, newest: Column, clock: Column) -> dict[str, Column]:
         """The same three columns for a newest time that is already known."""
         age = hours_between(newest, clock)
         status = status_against(age, self.max_age_hours)

@@ -42,7 +42,7 @@ def freshness_by_store(
         feeds.join(known, "store_id", "full")
         .where(F.col("store_id").isNotNull())
         .withColumn("known_store", F.col("known").isNotNull())
-        .withColumns(check.judge(F.col("newest"), F.lit(utc_instant(as_of))))
+        .withColumns(check.assess(F.col("newest"), F.lit(utc_instant(as_of))))
         .drop("newest", "known")
     )
 
