@@ -57,10 +57,14 @@ class StoragePath:
 
     def write_note(self, text: str) -> None:
         """Write a small text file."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Write a small file."""
         file_system, path = self._resolve()
         stream = file_system.create(path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
