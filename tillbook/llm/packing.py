@@ -7,9 +7,10 @@ lengths, so a few thousand pieces pack almost as tightly as all of them would.
 """
 
 import math
+import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -27,8 +28,9 @@ from tillbook.shipping import ship_package
 
 ID_TYPE = np.dtype("<u4")
 
-_BLOCK_BYTES = 32 << 20
-_BYTES_PER_CALL = 1 << 17
+_BLOCK_BYTES = 16 << 20
+_REMEMBERED_BYTES = 16 << 20
+_BYTES_PER_CALL = 1 << 12
 
 # Words, digits, marks and every kind of ASCII white space, to see whether a tokenizer minds context.
 _PROBE = "It's  2 words,\n\n\tthen 34 (more) .\r\n\x0b\x0c Ünï New York "
@@ -72,7 +74,7 @@ def cut_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(pc.binary_length(batch["text"]).to_numpy(), _BLOCK_BYTES):
-                tokens = _tokenise(batch["text"][block], _tokenizer(definition))
+                tokens = _worker_tokenizer(definition).encode(batch["text"][block])
                 yield _pieces(batch["id"][block], tokens, capacity, end_id)
 
     texts = documents.select(
@@ -116,32 +118,52 @@ def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int = 0) -> Dat
     return sequences.select("sequence_id", ids.alias("ids"), F.col("pieces.length").alias("piece_lengths"))
 
 
+class _BlockTokenizer:
+    """Encodes blocks of texts. If the tokenizer drops white space, it sees each word just once.
+
+    The first `_REMEMBERED_BYTES` of distinct words, which hold all common ones, are kept for later
+    blocks too.
+    """
+
+    def __init__(self, definition: str):
+        # A task has one core, for which the library's own threads would only compete.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._words = pa.array(_PROBE.split())
+        self._ids = self._encode_each(self._words)
+        self._by_word = self._encode_each(pa.array([_PROBE])).values == self._ids.values
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        if not self._by_word:
+            return self._encode_each(texts)
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        words = split.values.dictionary_encode()
+        return joined_lists(self._recall(words.dictionary).take(words.indices), split.offsets.to_numpy())
+
+    def _recall(self, words: pa.Array) -> pa.ListArray:
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, self._encode_each(new)])
+        if self._words.nbytes + new.nbytes <= _REMEMBERED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(places)
+
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+        ids, offsets = array("I"), array("i", [0])
+        for block in blocks(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL):
+            strings = texts[block].to_numpy(zero_copy_only=False).tolist()
+            for encoded in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False):
+                ids.fromlist(encoded.ids)
+                offsets.append(len(ids))
+        return list_array(np.asarray(ids), np.asarray(offsets))
+
+
 @lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _tokenise(texts: pa.Array, tokenizer: Tokenizer) -> pa.ListArray:
-    """The ids of each text. If the tokenizer drops white space, each distinct word is encoded once."""
-    whole, *apart = _encode(pa.array([_PROBE, *_PROBE.split()]), tokenizer).to_pylist()
-    if whole != list(chain.from_iterable(apart)):
-        return _encode(texts, tokenizer)
-    split = pc.ascii_split_whitespace(texts)
-    words = split.values.dictionary_encode()
-    return joined_lists(_encode(words.dictionary, tokenizer).take(words.indices), split.offsets.to_numpy())
-
-
-def _encode(texts: pa.Array, tokenizer: Tokenizer) -> pa.ListArray:
-    encoded = []
-    for block in blocks(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL):
-        strings = texts[block].to_numpy(zero_copy_only=False).tolist()
-        ids = [text.ids for text in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-        offsets = offsets_of(np.fromiter(map(len, ids), np.int64))
-        encoded.append(list_array(np.fromiter(chain.from_iterable(ids), np.uint32), offsets))
-    return pa.concat_arrays(encoded)
+def _worker_tokenizer(definition: str) -> _BlockTokenizer:
+    return _BlockTokenizer(definition)
 
 
 def _pieces(doc_ids: pa.Array, tokens: pa.ListArray, capacity: int, end_id: int) -> pa.RecordBatch:
