@@ -4,6 +4,8 @@ import pytest
 
 from tests.inspection import jobs_started_by, operator_count, physical_plan
 from tests.samples import bronze_frame, day, sale
+from tillbook.operators.duplicates import tag_duplicates
+from tillbook.operators.ordered_fill import fill_forward
 from tillbook.plans.silver import silver_sales, write_silver
 from tillbook.quality.suite import run_checks
 from tillbook.queries import cleansing, duplicates, imputation, quality, summaries
@@ -41,6 +43,22 @@ def test_orphans_are_counted_without_joining_the_sales(spark, data_dir):
     assert "Join" not in physical_plan(quality.check_references(spark, data_dir))
 
 
+def test_tagging_reads_the_sales_once_more_after_counting_keys(bronze, either_join):
+    tagged = tag_duplicates(bronze, ["transaction_id"])
+    assert operator_count(tagged, "Scan parquet") == 1
+    slow_steps = "Python", "Arrow", "CartesianProduct", "NestedLoop"
+    assert not any(slow in physical_plan(tagged) for slow in slow_steps)
+
+
+def test_few_repeated_keys_spare_the_sales_a_shuffle(bronze):
+    assert operator_count(tag_duplicates(bronze, ["transaction_id"]), "Exchange") == 0
+
+
+def test_filling_more_columns_takes_no_more_scans(bronze):
+    filled = fill_forward(bronze, ["tax_rate", "region", "discount"], ["ingestion_timestamp"], ["store_id"])
+    assert operator_count(filled, "Scan parquet") == 2
+
+
 def test_a_range_of_dates_prunes_partitions(spark, warehouse):
     table = warehouse.table("silver")
     write_silver(bronze_frame(spark, sale(1), sale(2, "2024-01-14"), sale(3, None)), table)
@@ -54,7 +72,6 @@ def test_a_range_of_dates_prunes_partitions(spark, warehouse):
         cleansing.cleanse_all,
         duplicates.dedup_latest,
         duplicates.duplicate_summary,
-        duplicates.tag_duplicates,
         imputation.fill_mean,
         imputation.fill_mode,
         quality.check_references,

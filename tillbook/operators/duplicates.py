@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.columns import all_of, column, names_where
 from tillbook.functions.numbers import ratio
 from tillbook.operators.components import connected_components
-from tillbook.operators.joins import join_lookup, join_salted
+from tillbook.operators.joins import fits_broadcast, join_lookup, join_on_keys, join_salted
 from tillbook.session import checkpointed
 
 
@@ -142,14 +142,14 @@ def redelivered_files(files: DataFrame) -> DataFrame:
 
     Files are compared by size and SHA-256 digest, so their content is never shuffled.
     """
-    digests = checkpointed(
-        files.where(F.octet_length("file_text") > 0).select(
-            "file_key",
-            "last_modified",
-            F.octet_length("file_text").cast("long").alias("size_bytes"),
-            F.unhex(F.sha2("file_text", 256)).alias("digest"),
-        )
-    )
+    sized = files.withColumn("size_bytes", F.octet_length("file_text").cast("long"))
+    return repeated_digests(sized.withColumn("digest", F.unhex(F.sha2("file_text", 256))))
+
+
+def repeated_digests(files: DataFrame) -> DataFrame:
+    """`redelivered_files`, for files that come with their `size_bytes` and `digest`."""
+    filled = files.where(F.col("size_bytes") > 0)
+    digests = checkpointed(filled.select("file_key", "last_modified", "size_bytes", "digest"))
     content = ["digest", "size_bytes"]
     earliest = F.min(F.struct("last_modified", "file_key"))["file_key"]
     originals = (
@@ -167,7 +167,9 @@ def redelivered_files(files: DataFrame) -> DataFrame:
 def _join_repeated_keys(rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join the rows to the `duplicate_count` of the keys that occur more than once."""
     counts = rows.groupBy(*map(column, keys)).agg(F.count("*").alias("duplicate_count"))
-    repeated = counts.where(F.col("duplicate_count") > 1)
+    repeated = checkpointed(counts.where(F.col("duplicate_count") > 1))
+    if fits_broadcast(repeated.count()):
+        return join_on_keys(rows, F.broadcast(repeated), keys, how, null_matches=True)
     return join_salted(rows, repeated, keys, repeated, "duplicate_count", how, null_matches=True)
 
 

@@ -61,30 +61,38 @@ def _fill_in_order(
     spread = F.when(F.col(SLICE) % 2 == 1, F.spark_partition_id()).otherwise(0)
     in_slice = Window.partitionBy(SLICE, "_spread", *map(column, partition_by))
 
-    joined, filled = sliced.rows.withColumn("_spread", spread), {}
-    for index, name in enumerate(columns):
-        value, carried = present_value(rows, name), f"_carried_{index}"
-        handed_on = _values_across_cuts(sliced, group, value, last_first).toDF(SLICE, carried)
-        # One row per slice, and the number of slices does not depend on the data.
-        joined = joined.join(F.broadcast(handed_on), SLICE, "left")
-
+    values = [present_value(rows, name) for name in columns]
+    # One row per slice, and the number of slices does not depend on the data.
+    handed_on = F.broadcast(_values_across_cuts(sliced, group, values, last_first))
+    joined, filled = sliced.rows.withColumn("_spread", spread).join(handed_on, SLICE, "left"), {}
+    for index, (name, value) in enumerate(zip(columns, values)):
+        carried = F.col(f"_carried_{index}")
         # Missing values sort first at their position, so their frame holds only earlier values.
         so_far = in_slice.orderBy(*onward, value.asc()).rowsBetween(Window.unboundedPreceding, 0)
         filled[name] = F.coalesce(
             F.last(value, ignorenulls=True).over(so_far),
-            F.when(F.col(carried)["group"] == group, F.col(carried)["value"]),
+            F.when(carried["group"] == group, carried["value"]),
         )
     return joined.withColumns(filled).select(*map(column, rows.columns))
 
 
 def _values_across_cuts(
-    sliced: Sliced, group: Column, value: Column, last_first: Sequence[Column]
+    sliced: Sliced, group: Column, values: Sequence[Column], last_first: Sequence[Column]
 ) -> DataFrame:
-    """For each slice, the last present value of all slices before it, and that value's group."""
-    present = sliced.rows.where(value.isNotNull())
-    closing = first_per_key(present, [SLICE], [*last_first, value.desc()])
-    next_closing = F.lead(SLICE, default=sliced.last + 1).over(Window.orderBy(SLICE))
-    return closing.select(
-        F.sequence(F.col(SLICE) + 1, next_closing).alias("reached"),
-        F.struct(group.alias("group"), value.alias("value")).alias("carried"),
-    ).select(F.explode("reached"), "carried")
+    """For each slice and column, the last present value of all slices before it, and its group.
+
+    One scan serves all columns: a row competes once for each column in which it has a value.
+    """
+    present = F.array(*(F.when(value.isNotNull(), index) for index, value in enumerate(values)))
+    own = [F.when(F.col("_column") == index, value) for index, value in enumerate(values)]
+    entries = sliced.rows.withColumn("_column", F.explode(present)).where(F.col("_column").isNotNull())
+    closing = first_per_key(entries, [SLICE, "_column"], [*last_first, *(value.desc() for value in own)])
+
+    next_closing = F.lead(SLICE, default=sliced.last + 1).over(Window.partitionBy("_column").orderBy(SLICE))
+    reaching = closing.withColumn("_reached", F.sequence(F.col(SLICE) + 1, next_closing))
+    carried = (F.when(v.isNotNull(), F.struct(group.alias("group"), v.alias("value"))) for v in own)
+    return (
+        reaching.withColumn(SLICE, F.explode("_reached"))
+        .groupBy(SLICE)
+        .agg(*(F.first(c, ignorenulls=True).alias(f"_carried_{index}") for index, c in enumerate(carried)))
+    )
