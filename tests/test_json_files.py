@@ -43,6 +43,7 @@ def test_other_lines_are_set_aside_with_their_reason(spark, tmp_path):
     bad_values = [f'{{"{name}": {value}}}' for name, values in unfit.items() for value in values]
     bad_json = ['{"quantity": 1', '{"quantity": 1} x', "{}{}", "[{}]", "null", "7", "{'quantity': 1}"]
     bad_json += ['{"quantity": NaN}', '{"quantity": 1},', '{}, "more": 1', '{}, "closed": true}']
+    bad_json += ['{"quantity":1}],"closed":true}', '{"quantity":2}],"x":[0', '{},{}],"values":[{}']
     good, rejected = read_lines(spark, tmp_path, *bad_values, *bad_json)
     assert good.isEmpty()
     expected = [("a.json", line, "bad_value") for line in bad_values]
@@ -54,6 +55,7 @@ def test_a_document_with_any_flaw_gives_no_rows(spark, tmp_path):
     flawed = {
         "cut.json": whole[:-3],
         "trailing.json": whole + "]",
+        "reopened.json": whole + '],"x":[0',
         "object.json": '{"transaction_id": 2}',
         "null.json": '[{"transaction_id": 3}, null]',
         "number.json": '[{"transaction_id": 4}, 5]',

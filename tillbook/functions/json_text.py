@@ -44,7 +44,8 @@ def parse_whole(text: Column, shape: DataType) -> Column:
     """
     envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
     fields = [("values", ArrayType(shape)), ("closed", BooleanType()), ("damage", StringType())]
-    return F.from_json(envelope, StructType([StructField(*f) for f in fields]), _STANDARD_JSON)
+    parsed = F.from_json(envelope, StructType([StructField(*f) for f in fields]), _STANDARD_JSON)
+    return F.when(~text.contains("]") | _leaves_array_open(text), parsed)
 
 
 def is_whole(parsed: Column) -> Column:
@@ -74,6 +75,15 @@ def fits(field: Column, data_type: DataType) -> Column:
     return certain | F.exists(F.array(field), lambda number: _converts_exactly(number, data_type))
 
 
+def _leaves_array_open(text: Column) -> Column:
+    """True unless `text` closes an array that it is put into, and so could forge what follows.
+
+    The next element is the text's own hash, which the text cannot supply itself.
+    """
+    seal = F.xxhash64(text).cast("string")
+    return F.get_json_object(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "$[1]") == seal
+
+
 def _kinds_within(data_type: DataType) -> list[str]:
     """The variant types all of whose values fit `data_type`."""
     if isinstance(data_type, DecimalType):
