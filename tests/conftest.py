@@ -7,6 +7,7 @@ import pytest
 
 from tillbook.operators import joins
 from tillbook.session import build_session, temporary_settings
+from tillbook.sources import folders
 from tillbook.sources.tables import Warehouse
 
 # Every example starts Spark jobs, so there are few of them and each holds many rows.
@@ -69,6 +70,13 @@ def either_join(request):
         request.getfixturevalue("shuffled_joins")
 
 
+@pytest.fixture(params=["arrow", "hadoop"])
+def either_client(request, monkeypatch):
+    """Run a test with folders that Arrow can reach, and again with folders that only Spark can."""
+    if request.param == "hadoop":
+        monkeypatch.setattr(folders, "arrow_uri", lambda folder: None)
+
+
 @pytest.fixture
 def fixed_partitions(spark):
     """Keep Spark from merging small shuffle partitions, so that their sizes can be compared."""

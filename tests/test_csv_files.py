@@ -81,6 +81,16 @@ def test_marks_blank_lines_and_empty_files_add_nothing(spark, tmp_path, read):
     assert rejected.isEmpty()
 
 
+def test_a_blank_first_line_is_the_header_and_costs_no_sale(spark, tmp_path):
+    sales = "\n".join(map(csv_line, range(40)))
+    root = land(tmp_path, {"a.csv": f"\n{sales}", "b.csv": f"\ufeff\r\n\n{CSV_HEADER}\n{csv_line(40)}"})
+    with temporary_settings(spark, TINY_SPLITS | {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        good, rejected = by_position(spark, root)
+        assert values_of(good, "transaction_id") == list(range(41))
+        assert values_of(rejected, "raw_line") == [CSV_HEADER]
+    assert [rows.count() for rows in by_name(spark, root)] == [0, 42]
+
+
 @pytest.mark.parametrize("read", [by_position, by_name])
 def test_a_file_that_is_split_over_tasks_loses_only_its_header(spark, tmp_path, read):
     long_text = "x" * 20_000
@@ -148,3 +158,8 @@ def test_header_names_that_a_table_cannot_tell_apart_are_kept_apart(spark, tmp_p
     schema = schema_from_profile(files.profile(), reserved=("file_key",))
     found = files.read(schema).good.drop("file_key", "last_modified").first().asDict()
     assert found == {"_": 3, "ID": 2, "file_key_": 4, "id_": 1, "unit price.net": 5}
+
+
+def test_any_number_of_columns_can_be_inferred(spark):
+    names = spark.range(10_001).selectExpr("concat('c', id) AS column_name", "'bigint' AS inferred_type")
+    assert len(schema_from_profile(names)) == 10_001

@@ -4,6 +4,7 @@ import pytest
 
 from tests.comparison import assert_same_rows, values_of
 from tests.samples import csv_file, csv_line, frame, land, moment
+from tillbook.sources import folders
 from tillbook.sources.archive import restore_files
 from tillbook.sources.csv_files import read_csv
 from tillbook.sources.datasets import DATASET_SCHEMAS
@@ -27,6 +28,24 @@ def test_prefix_and_endings_match_exactly_at_any_depth(spark, tmp_path):
     assert_selected(spark, LandingFiles(root, "elsewhere/"), [])
 
 
+def test_hidden_files_are_read_once_unless_they_are_to_be_skipped(spark, tmp_path, either_client):
+    hidden = ["_b.csv", "_late/-c d.csv", ".d.csv", "1/.2/e[1].csv", "_metadata.csv", "f._COPYING_/g.csv"]
+    visible = ["a.csv", "_day=1/a.csv", "_x=y.csv", "_metadata/a.csv"]
+    root = land(tmp_path / "[x]", {f"_raw/{key}": ONE_SALE for key in hidden + visible}, "2024-01-08")
+    land(tmp_path / "[x]", {"_raw/_old.csv": ONE_SALE}, "2024-01-01")
+    files = LandingFiles(root, "_raw/", (".csv",), modified_after=moment("2024-01-02"))
+    assert_selected(spark, files, [f"_raw/{key}" for key in hidden + visible])
+    assert set(values_of(read_csv(spark, files).good, "last_modified")) == {moment("2024-01-08")}
+    assert_selected(spark, replace(files, skip_hidden=True), [f"_raw/{key}" for key in visible])
+
+
+def test_wide_and_deep_folders_are_listed_in_small_batches(spark, tmp_path, monkeypatch, either_client):
+    monkeypatch.setattr(folders, "ENTRIES_PER_BATCH", 7)
+    keys = [f"{number}.csv" for number in range(20)] + ["a/" * depth + "x.csv" for depth in range(10)]
+    manifest = LandingFiles(land(tmp_path, dict.fromkeys(keys, ""))).manifest(spark)
+    assert values_of(manifest, "file_key") == sorted(keys)
+
+
 def test_after_excludes_its_instant_and_a_range_includes_both_ends(spark, tmp_path):
     for number, time in enumerate(["00:00:00", "00:00:01", "00:00:01.900", "00:00:02", "00:00:03"]):
         land(tmp_path, {f"{number}.csv": ONE_SALE}, modified=f"2024-01-08 {time}")
@@ -60,10 +79,17 @@ def test_restored_files_equal_the_archive(spark, tmp_path):
         ("b.gz", moment("1999-12-31 23:59:59"), "not compressed"),
     ]
     restore_files(frame(spark, DATASET_SCHEMAS["landing_files"], *files), str(tmp_path))
-    restored = LandingFiles(str(tmp_path)).contents(spark)
+    listed = LandingFiles(str(tmp_path)).manifest(spark).collect()
+    restored = [(key, time, (tmp_path / key).read_bytes()) for key, _, time in listed]
     assert_same_rows(restored, [(key, time, text.encode()) for key, time, text in files])
 
 
+def test_times_are_refused_where_executors_cannot_set_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillbook.sources.archive.arrow_uri", lambda folder: "s3://made-up-bucket")
+    with pytest.raises(ValueError, match="times cannot be set"):
+        restore_files(frame(spark, DATASET_SCHEMAS["landing_files"]), str(tmp_path))
+
+
 def test_a_key_cannot_lead_out_of_the_landing_folder(spark, tmp_path):
     archive = frame(spark, DATASET_SCHEMAS["landing_files"], ("../a", moment("2024-01-01"), "x"))
     with pytest.raises(Exception, match="outside the landing folder"):

@@ -1,8 +1,6 @@
 """Restoring a landing folder from an archive table that holds one row per file."""
 
-import os
 import posixpath
-import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -10,20 +8,25 @@ import pyarrow.fs as arrow_fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.sources.landing import arrow_uri
+from tillbook.shipping import ship_package
+from tillbook.sources.folders import arrow_uri, new_file
 from tillbook.sources.storage import StoragePath
 
 
-def restore_files(archive: DataFrame, root: str) -> None:
-    """Write each row's `file_text` to `root/file_key`, dated `last_modified` in whole seconds.
+def restore_files(archive: DataFrame, root: str, keep_times: bool = True) -> None:
+    """Have executors write each row's `file_text` to `root/file_key`.
 
-    Executors write the files. Each appears under its name only when complete, so a retried task or
-    a stream that watches the folder never meets half a file. Object stores keep their own times.
+    With `keep_times`, files are dated `last_modified` in whole seconds. Executors can do that only
+    on a mounted file system, so any other is refused instead of being given wrong times.
     """
     folder = StoragePath(archive.sparkSession, root)
     folder.make_folder()
     root_uri = arrow_uri(folder)
-    mounted = root_uri.startswith("file:")
+    if root_uri is None:
+        raise ValueError(f"Arrow, which writes the files, cannot reach {root}")
+    if keep_times and not root_uri.startswith("file:"):
+        raise ValueError(f"Modification times cannot be set in {root}; use a mounted folder")
+    ship_package(archive.sparkSession)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = arrow_fs.FileSystem.from_uri(root_uri)
@@ -32,21 +35,9 @@ def restore_files(archive: DataFrame, root: str) -> None:
                 path = posixpath.normpath(f"{base}/{key.as_py()}")
                 if not path.startswith(f"{base}/"):
                     raise ValueError(f"The file key {key} points outside the landing folder")
-                parent = posixpath.dirname(path)
-                partial = f"{parent}/.{uuid.uuid4().hex}"
-                file_system.create_dir(parent)
-                with file_system.open_output_stream(partial, compression=None) as stream:
+                with new_file(file_system, path, modified.as_py() if keep_times else None) as stream:
                     stream.write(text.as_buffer())
-                if mounted:
-                    os.utime(partial, (modified.as_py(), modified.as_py()))
-                file_system.move(partial, path)
-            yield batch.select(["file_key", "modified"])
+            yield batch.select(["file_key"])
 
     files = archive.select("file_key", F.unix_seconds("last_modified").alias("modified"), "file_text")
-    written = files.mapInArrow(write_files, "file_key string, modified long")
-    if mounted:
-        written.count()
-    else:
-        # Arrow cannot set times, so elsewhere they go through Hadoop, one partition at a time.
-        for key, modified in written.toLocalIterator(prefetchPartitions=True):
-            (folder / key).set_modified(modified)
+    files.mapInArrow(write_files, "file_key string").count()

@@ -1,9 +1,13 @@
 """Reading CSV files line by line, so that a broken line costs only itself.
 
-A file's first line that is not blank is its header. Lines end in LF or CRLF, no field spans lines,
-text stays as written, and large files are split across tasks as usual.
+A file's first line is its header, and empty lines are skipped. Lines end in LF or CRLF, no field
+spans lines, text stays as written, and large files are split across tasks as usual.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
@@ -20,19 +24,11 @@ from tillbook.operators.joins import join_lookup
 from tillbook.schema import SALES_SCHEMA
 from tillbook.session import checkpointed
 from tillbook.sources.landing import LandingFiles, Reader
-from tillbook.sources.records import ORIGIN_COLUMNS, Records, dead_letters, without_carriage_return
+from tillbook.sources.records import ORIGIN_COLUMNS, Records, without_carriage_return
 
 # The types that inference chooses from, narrowest first. Text is what remains.
 INFERRED_TYPES = {"bigint": LongType(), "double": DoubleType()}
 
-# More header names than this mean that data lines are being taken for headers.
-MAX_INFERRED_COLUMNS = 10_000
-
-# With a separator and a quote that no line can contain, the CSV source yields whole lines.
-_WHOLE_LINES = {"lineSep": "\n", "sep": "\n\n", "quote": "\n", "escape": "\n"}
-# The parser's default buffers take longer to allocate than a small file takes to read.
-_SMALL_BUFFERS = {"inputBufferSize": 8192, "maxColumns": 2}
-
 
 def read_csv(spark: SparkSession, files: LandingFiles, schema: StructType = SALES_SCHEMA) -> Records:
     """Read files whose fields come in the order of `schema`, whatever their headers say."""
@@ -40,41 +36,41 @@ def read_csv(spark: SparkSession, files: LandingFiles, schema: StructType = SALE
 
 
 def read_lines(
-    spark: SparkSession, files: LandingFiles, reader: Reader, skip_header: bool = True
+    spark: SparkSession, files: LandingFiles, reader: Reader, copies: str | None = None
 ) -> DataFrame:
-    """The `raw_line` and origin of every line that is not blank, as a batch or a stream."""
-    reader = reader.format("csv").schema("raw_line string")
-    lines = files.scan(spark, reader.options(header=skip_header, **_WHOLE_LINES, **_SMALL_BUFFERS))
-    return lines.withColumn("raw_line", without_carriage_return(F.col("raw_line")))
+    """The `raw_line`, origin and `is_header` of every line, as a batch or a stream."""
+    lines = files.scan(spark, reader.format("text").option("lineSep", "\n"), copies)
+    opened_file = F.when(F.col("block_start") == 0, F.xxhash64("file_key"))
+    return lines.select(
+        without_carriage_return(F.col("value")).alias("raw_line"),
+        *ORIGIN_COLUMNS,
+        _starts_run(opened_file).alias("is_header"),
+    )
 
 
 def parse_lines(lines: DataFrame, schema: StructType = SALES_SCHEMA) -> Records:
     """Take fields by position. A line is rejected for its "field_count" or for a "bad_number"."""
     line = F.col("raw_line")
     complete = F.size(split_fields(line)) == len(schema)
-    return _records(lines, line, schema, line_fits(line, schema), complete)
+    return _records(_body(lines), line, schema, line_fits(line, schema), complete)
 
 
 class HeadedCsv:
-    """CSV files that each name their own columns, in any order and number."""
+    """CSV files that each name their own columns, in any order and number.
+
+    A file whose first line is empty names none, so all its lines are rejected.
+    """
 
     def __init__(self, spark: SparkSession, files: LandingFiles):
-        # A file's first block is read by one task, in order, so its lowest row id is the header.
-        opening = read_lines(spark, files, spark.read, skip_header=False).where(
-            F.col("_metadata.file_block_start") == 0
-        )
-        headers = (
-            opening.withColumn("row_id", F.monotonically_increasing_id())
-            .groupBy("file_key")
-            .agg(F.min_by("raw_line", "row_id").alias("header"))
-        )
-        names = F.transform(
-            split_fields(F.col("header")), lambda name: F.coalesce(field_text(name), F.lit(""))
-        )
-        self._headers = checkpointed(headers.select("file_key", names.alias("names")))
+        # Headers, types and values each take a pass, but the files themselves are read only here.
+        lines = checkpointed(read_lines(spark, files, spark.read))
+        header = F.col("raw_line")
+        names = F.transform(split_fields(header), lambda name: F.coalesce(field_text(name), F.lit("")))
+        names = F.when(header != "", names).otherwise(F.array())
+        self._headers = checkpointed(lines.where("is_header").select("file_key", names.alias("names")))
         sizes = F.count("*"), F.coalesce(F.max(F.size("names")), F.lit(0))
         self._file_count, self._widest = self._headers.agg(*sizes).first()
-        self._body = read_lines(spark, files, spark.read)
+        self._body = _body(lines)
 
     def read(self, schema: StructType = SALES_SCHEMA) -> Records:
         """Take the columns of `schema` by name. One that a file lacks is null; others are ignored.
@@ -133,9 +129,7 @@ def schema_from_profile(profile: DataFrame, reserved: tuple[str, ...] = ()) -> S
     Tables ignore case, so a header name that is empty, `reserved`, or differs from another only in
     case gets underscores appended.
     """
-    found = profile.select("column_name", "inferred_type").take(MAX_INFERRED_COLUMNS + 1)
-    if len(found) > MAX_INFERRED_COLUMNS:
-        raise ValueError(f"The headers name more than {MAX_INFERRED_COLUMNS} different columns")
+    found = profile.select("column_name", "inferred_type").collect()
     taken, fields = {"", *reserved}, []
     for header, label in sorted(found):
         name = header
@@ -155,8 +149,28 @@ def _positions_of(wanted: Column) -> Column:
 def _records(
     lines: DataFrame, line: Column, schema: StructType, readable: Column, complete: Column
 ) -> Records:
-    parsed = lines.where(readable).select(parse_line(line, schema).alias("values"), *ORIGIN_COLUMNS)
-    reason = F.when(complete, "bad_number").otherwise("field_count")
-    return Records(
-        parsed.select("values.*", *ORIGIN_COLUMNS), dead_letters(lines.where(~readable), reason)
-    )
+    reason = F.when(~readable, F.when(complete, "bad_number").otherwise("field_count"))
+    return Records.of(lines, reason, parse_line(line, schema))
+
+
+def _body(lines: DataFrame) -> DataFrame:
+    return lines.where(~F.col("is_header") & (F.col("raw_line") != ""))
+
+
+def _starts_run(number: Column) -> Column:
+    """True where `number` is not null and differs from that of the row which the task read before.
+
+    Spark has no line numbers for text, and its own header option takes the first line that is not
+    blank, which may be a sale. Only this number goes to Python; the lines stay in the JVM.
+    """
+
+    @F.arrow_udf("boolean")
+    def differs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last = pa.nulls(1, pa.int64())
+        for numbers in batches:
+            joined = pa.concat_arrays([last, numbers])
+            yield pc.coalesce(pc.not_equal(numbers, joined[:-1]), numbers.is_valid())
+            last = joined[-1:]
+
+    # Marked so, it keeps filters from being moved ahead of it.
+    return differs.asNondeterministic()(number)

@@ -20,7 +20,7 @@ from tillbook.functions.json_text import (
 )
 from tillbook.schema import SALES_SCHEMA
 from tillbook.sources.landing import LandingFiles, Reader
-from tillbook.sources.records import ORIGIN_COLUMNS, Records, dead_letters, without_carriage_return
+from tillbook.sources.records import ORIGIN_COLUMNS, Records, without_carriage_return
 
 
 def read_json_lines(
@@ -30,9 +30,11 @@ def read_json_lines(
     return parse_lines(read_lines(spark, files, spark.read), schema)
 
 
-def read_lines(spark: SparkSession, files: LandingFiles, reader: Reader) -> DataFrame:
+def read_lines(
+    spark: SparkSession, files: LandingFiles, reader: Reader, copies: str | None = None
+) -> DataFrame:
     """The `raw_line` and origin of every line that is not blank, as a batch or a stream."""
-    lines = files.scan(spark, reader.format("text").option("lineSep", "\n"))
+    lines = files.scan(spark, reader.format("text").option("lineSep", "\n"), copies)
     line = without_carriage_return(F.col("value")).alias("raw_line")
     return lines.where(F.col("value").rlike(r"\S")).select(line, *ORIGIN_COLUMNS)
 
@@ -41,8 +43,8 @@ def parse_lines(lines: DataFrame, schema: StructType = SALES_SCHEMA) -> Records:
     """Parse each line as one whole JSON object."""
     parsed = evaluated_once(lines, "parsed", parse_whole(F.col("raw_line"), untyped_record(schema)))
     record = value_of(F.col("parsed"))
-    good, rejected = _sort_out(parsed, is_whole(F.col("parsed")), _all_fit(record, schema))
-    return Records(_typed(good, record, schema), rejected)
+    reason = _reason(is_whole(F.col("parsed")), _all_fit(record, schema))
+    return Records.of(parsed, reason, _typed(record, schema))
 
 
 def read_json_documents(
@@ -60,21 +62,20 @@ def read_json_documents(
     records = value_of(F.col("parsed"))
     well_formed = is_whole(F.col("parsed")) & ~F.exists(records, F.isnull)
     fitting = F.forall(records, lambda record: _all_fit(record, schema))
-    good, rejected = _sort_out(parsed, well_formed, fitting)
-    elements = good.withColumn("record", F.explode(records))
-    return Records(_typed(elements, F.col("record"), schema), rejected)
+    judged = evaluated_once(parsed, "flaw", _reason(well_formed, fitting))
+    # A flawed file goes on as a single row without a record.
+    kept = F.when(F.isnull("flaw"), records).otherwise(F.array(F.lit(None)))
+    elements = judged.withColumn("record", F.explode(kept))
+    return Records.of(elements, F.col("flaw"), _typed(F.col("record"), schema))
 
 
-def _sort_out(parsed: DataFrame, well_formed: Column, fitting: Column) -> tuple[DataFrame, DataFrame]:
-    readable = well_formed & fitting
-    reason = F.when(well_formed, "bad_value").otherwise("bad_json")
-    return parsed.where(readable), dead_letters(parsed.where(~readable), reason)
+def _reason(well_formed: Column, fitting: Column) -> Column:
+    return F.when(~well_formed, "bad_json").when(~fitting, "bad_value")
 
 
 def _all_fit(record: Column, schema: StructType) -> Column:
     return all_of(fits(record[f.name], f.dataType) for f in schema)
 
 
-def _typed(rows: DataFrame, record: Column, schema: StructType) -> DataFrame:
-    values = (typed_value(record[f.name], f.dataType).alias(f.name) for f in schema)
-    return rows.select(*values, *ORIGIN_COLUMNS)
+def _typed(record: Column, schema: StructType) -> Column:
+    return F.struct(*(typed_value(record[f.name], f.dataType).alias(f.name) for f in schema))

@@ -1,25 +1,30 @@
-"""Choosing and listing the files in a landing folder."""
+"""Choosing, listing and scanning the files in a landing folder.
+
+Spark's readers pass over files and folders whose names start with "_" or ".", but senders use such
+names too. Those *hidden* files are copied to names that Spark accepts, and scanned with the rest.
+"""
 
 import re
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from datetime import datetime
-from urllib.parse import quote
 
-import pyarrow as pa
-import pyarrow.fs as arrow_fs
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillbook.functions.columns import all_of, any_of
 from tillbook.functions.dates import utc_instant
+from tillbook.session import scratch_path
+from tillbook.sources.folders import copy_files, list_files
 from tillbook.sources.storage import StoragePath
 
 Reader = DataFrameReader | DataStreamReader
 
-# Hadoop URI schemes that Arrow knows by another name.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# The paths that Spark hides. It spares names like `_a=b`, and folders named like Parquet summaries.
+_HIDDEN = r"/\.|/(?!_(common_)?metadata[^/]*/)_[^/=]*(/|\z)|\._COPYING_(/|\z)"
+
+# A copy's path is its original's time and then its key, made visible by these replacements.
+_ESCAPES = {"~": "~t", "_": "~u", "/.": "/~d"}
 
 
 @dataclass(frozen=True)
@@ -28,7 +33,8 @@ class LandingFiles:
 
     The key must start with `prefix` and, if `endings` are given, end with one of them; case
     matters. Modification times count in whole seconds. `modified_after` excludes its own instant,
-    while `modified_from` and `modified_until` include theirs.
+    while `modified_from` and `modified_until` include theirs. Set `skip_hidden` where hidden names
+    mark uploads in progress; such files are then neither listed nor read.
     """
 
     root: str
@@ -37,66 +43,72 @@ class LandingFiles:
     modified_after: datetime | None = None
     modified_from: datetime | None = None
     modified_until: datetime | None = None
+    skip_hidden: bool = False
+    listing: DataFrame | None = field(default=None, compare=False, repr=False)
 
-    def manifest(self, spark: SparkSession, fan_out_levels: int = 3) -> DataFrame:
-        """`file_key`, `size_bytes` and `last_modified` of each file, without opening any.
+    def listed(self, spark: SparkSession) -> "LandingFiles":
+        """The same choice with the folder listed now, for a job that needs the listing repeatedly."""
+        return replace(self, listing=list_files(self._existing_root(spark), self._subfolder))
 
-        Executors do the listing. They share out the folders of the first `fan_out_levels` levels
-        (year, month and day, by default) and then each walks its own subtrees. Unlike Spark's file
-        sources, this includes empty files.
-        """
-        root = arrow_uri(self._existing_root(spark))
-        entries = spark.range(1, numPartitions=1).select(
-            F.lit(self._subfolder).alias("file_key"),
-            F.lit(None).cast("long").alias("size_bytes"),
-            F.lit(None).cast("long").alias("modified"),
-        )
-        for _ in range(fan_out_levels):
-            entries = entries.mapInArrow(_folder_opener(root, recursive=False), entries.schema)
-            entries = entries.repartition(spark.sparkContext.defaultParallelism, "file_key")
-        entries = entries.mapInArrow(_folder_opener(root, recursive=True), entries.schema)
+    def manifest(self, spark: SparkSession) -> DataFrame:
+        """`file_key`, `size_bytes` and `last_modified` of each file, empty ones too, opening none."""
+        listing = self.listed(spark).listing if self.listing is None else self.listing
         modified = F.timestamp_seconds("modified").alias("last_modified")
-        files = entries.select("file_key", "size_bytes", modified).where(self._in_range())
-        return files.where(any_of(F.col("file_key").endswith(end) for end in self.endings or [""]))
+        files = listing.select("file_key", "size_bytes", modified).where(self._in_range())
+        files = files.where(any_of(F.col("file_key").endswith(end) for end in self.endings or [""]))
+        return files.where(~self._is_hidden()) if self.skip_hidden else files
 
-    def scan(self, spark: SparkSession, reader: Reader) -> DataFrame:
-        """Load the files with a batch or stream `reader`, adding `file_key` and `last_modified`.
+    def scan(self, spark: SparkSession, reader: Reader, copies: str | None = None) -> DataFrame:
+        """Load the files with a batch or stream `reader`.
 
-        Spark applies conditions on file metadata to its listing, so other files are never opened.
-        It treats names that start with "_" or "." as work in progress and skips them.
+        Adds `file_key`, `last_modified` and `block_start`, the byte at which the row's share of its
+        file begins. Spark applies conditions on these to its listing, so other files are never
+        opened. `copies` is a folder that the caller keeps up with `copy_hidden`, as a stream must.
         """
         root = self._existing_root(spark)
         folder = root / self._subfolder
         reader = reader.option("recursiveFileLookup", True)
         if self.endings:
-            literal = (re.sub(r"([\\*?\[\]{},])", r"\\\1", ending) for ending in self.endings)
-            reader = reader.option("pathGlobFilter", "*{" + ",".join(literal) + "}")
+            reader = reader.option("pathGlobFilter", "*{" + ",".join(map(_literal, self.endings)) + "}")
         if isinstance(reader, DataStreamReader):
             # As a pattern, the folder may also come into being after the stream has started.
-            rows = reader.load(str(folder / "*"))
+            parent, _, name = _literal(folder.qualified()).rpartition("/")
+            rows = reader.load(f"{parent}/{{{name}}}")
         else:
-            rows = reader.load([str(folder)] if folder.exists() else [])
-
-        # Spark reports an escaped URI in which, unlike in a form, "+" is not a space.
-        uri = F.col("_metadata.file_path")
-        unescaped = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-        path = F.when(uri.contains("%"), unescaped).otherwise(uri)
-        seconds = F.unix_seconds("_metadata.file_modification_time")
-        return rows.select(
-            "*",
-            F.substr(path, F.lit(len(root.qualified()) + 2)).alias("file_key"),
-            F.timestamp_seconds(seconds).alias("last_modified"),
-        ).where(self._in_range())
-
-    def contents(self, spark: SparkSession) -> DataFrame:
-        """`file_key`, `last_modified` and, as `file_text`, the bytes of each file that has any."""
-        files = self.scan(spark, spark.read.format("binaryFile"))
-        return files.select("file_key", "last_modified", F.col("content").alias("file_text"))
+            rows = reader.load([_literal(str(folder))] if folder.exists() else [])
+        rows = _with_origin(rows, _key_below(root), F.unix_seconds("_metadata.file_modification_time"))
+
+        if copies is None and self.copy_hidden(spark, scratch := scratch_path(spark, "hidden")):
+            copies = scratch
+        if copies is not None:
+            rows = rows.unionByName(_scan_copies(reader, StoragePath(spark, copies)))
+        return rows.where(self._in_range())
+
+    def copy_hidden(self, spark: SparkSession, copies: str) -> int:
+        """Add the hidden files that the folder `copies` lacks to it; returns how many there were."""
+        target = StoragePath(spark, copies)
+        missing = self.manifest(spark).where(self._is_hidden() & (F.col("size_bytes") > 0))
+        if target.child_names():
+            reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+            missing = missing.join(_scan_copies(reader, target), "file_key", "left_anti")
+        if count := missing.count():
+            target.make_folder()
+            path = F.concat(F.unix_seconds("last_modified"), F.lit("/"), "file_key")
+            for plain, escaped in _ESCAPES.items():
+                path = F.replace(path, F.lit(plain), F.lit(escaped))
+            named = missing.withColumn("copy_key", path)
+            dealt = named.repartition(min(count, spark.sparkContext.defaultParallelism))
+            copy_files(dealt, self._existing_root(spark), target)
+        return count
 
     @property
     def _subfolder(self) -> str:
         return self.prefix.rpartition("/")[0]
 
+    def _is_hidden(self) -> Column:
+        below_subfolder = F.substr("file_key", F.lit(self.prefix.rfind("/") + 2))
+        return F.concat(F.lit("/"), below_subfolder).rlike(_HIDDEN)
+
     def _existing_root(self, spark: SparkSession) -> StoragePath:
         root = StoragePath(spark, self.root)
         if not root.exists():
@@ -117,32 +129,31 @@ class LandingFiles:
         return all_of(conditions)
 
 
-def arrow_uri(location: StoragePath) -> str:
-    """The URI under which Arrow, inside a task, finds a location that Spark knows."""
-    scheme, _, rest = location.qualified().partition(":")
-    rest = rest if rest.startswith("//") else f"//{rest}"
-    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
-
-
-def _folder_opener(root_uri: str, recursive: bool) -> Callable:
-    """A task that replaces each folder, an entry without a size, by what it holds."""
-
-    def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            file_system, root = arrow_fs.FileSystem.from_uri(root_uri)
-            yield batch.filter(batch["size_bytes"].is_valid())
-            for key in batch["file_key"].filter(batch["size_bytes"].is_null()).to_pylist():
-                folder = f"{root}/{key}".rstrip("/")
-                selector = arrow_fs.FileSelector(folder, allow_not_found=True, recursive=recursive)
-                entries = [
-                    {
-                        "file_key": entry.path[len(root) + 1 :],
-                        "size_bytes": entry.size if entry.is_file else None,
-                        "modified": entry.mtime_ns // 10**9 if entry.is_file else None,
-                    }
-                    for entry in file_system.get_file_info(selector)
-                    if entry.is_file or not recursive
-                ]
-                yield pa.RecordBatch.from_pylist(entries, batch.schema)
-
-    return open_folders
+def _scan_copies(reader: Reader, copies: StoragePath) -> DataFrame:
+    path = _key_below(copies)
+    for plain, escaped in reversed(_ESCAPES.items()):
+        path = F.replace(path, F.lit(escaped), F.lit(plain))
+    key, seconds = F.regexp_replace(path, r"\A[^/]*/", ""), F.substring_index(path, "/", 1).cast("long")
+    return _with_origin(reader.option("pathGlobFilter", "*").load(_literal(str(copies))), key, seconds)
+
+
+def _with_origin(rows: DataFrame, key: Column, modified_second: Column) -> DataFrame:
+    return rows.select(
+        "*",
+        key.alias("file_key"),
+        F.timestamp_seconds(modified_second).alias("last_modified"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+    )
+
+
+def _key_below(folder: StoragePath) -> Column:
+    # Spark reports an escaped URI in which, unlike in a form, "+" is not a space.
+    uri = F.col("_metadata.file_path")
+    unescaped = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    path = F.when(uri.contains("%"), unescaped).otherwise(uri)
+    return F.substr(path, F.lit(len(folder.qualified()) + 2))
+
+
+def _literal(text: str) -> str:
+    """A file pattern that matches just `text`."""
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", text)

@@ -1,25 +1,60 @@
 """What every file reader returns: the records it could read and the input it could not."""
 
-from typing import NamedTuple
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ORIGIN_COLUMNS = ("file_key", "last_modified")
-
+from tillbook.functions.columns import evaluated_once
 
-class Records(NamedTuple):
-    """`good` has the declared columns and the origin columns; `rejected` is the dead letters."""
-
-    good: DataFrame
-    rejected: DataFrame
+ORIGIN_COLUMNS = ("file_key", "last_modified")
 
 
-def dead_letters(unreadable: DataFrame, reason: Column) -> DataFrame:
-    """The `file_key`, `raw_line` and `reason` of input that could not be read."""
-    letters = unreadable.select("file_key", "raw_line", reason.alias("reason"))
-    # Without rebalancing, every input task would write its few dead letters to a file of its own.
-    return letters.hint("rebalance")
+@dataclass(frozen=True)
+class Records:
+    """Input that has been judged piece by piece. It unpacks to `good` and `rejected`."""
+
+    judged: DataFrame
+
+    @classmethod
+    def of(cls, pieces: DataFrame, reason: Column, values: Column) -> "Records":
+        """Reject the pieces that have a `reason`, and take the struct `values` of all others."""
+        readable = F.col("reason").isNull()
+        return cls(
+            evaluated_once(pieces, "reason", reason).select(
+                F.when(readable, values).alias("values"),
+                F.when(~readable, F.col("raw_line")).alias("raw_line"),
+                "reason",
+                *ORIGIN_COLUMNS,
+            )
+        )
+
+    @property
+    def good(self) -> DataFrame:
+        """The declared columns and the origin columns of each record."""
+        return self.judged.where(F.col("reason").isNull()).select("values.*", *ORIGIN_COLUMNS)
+
+    @property
+    def rejected(self) -> DataFrame:
+        """The dead letters: `file_key`, `raw_line` and `reason` of input that could not be read."""
+        letters = self.judged.where(F.col("reason").isNotNull()).select("file_key", "raw_line", "reason")
+        # Without rebalancing, every input task would write its few dead letters to a file of its own.
+        return letters.hint("rebalance")
+
+    def __iter__(self) -> Iterator[DataFrame]:
+        return iter((self.good, self.rejected))
+
+    @contextmanager
+    def read_once(self) -> Iterator["Records"]:
+        """Serve both outputs from one pass over the files. A lost executor's share is read again."""
+        self.judged.persist(StorageLevel.DISK_ONLY)
+        try:
+            yield self
+        finally:
+            self.judged.unpersist()
 
 
 def without_carriage_return(line: Column) -> Column:

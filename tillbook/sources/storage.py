@@ -1,5 +1,7 @@
 """Small metadata operations on any file system that Spark can read."""
 
+import posixpath
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -27,6 +29,11 @@ class StoragePath:
         file_system, path = self._resolve()
         return file_system.makeQualified(path).toString().rstrip("/")
 
+    def resolved(self) -> str:
+        """The qualified path that this existing one leads to, through any mount table."""
+        file_system, path = self._resolve()
+        return file_system.resolvePath(path).toString().rstrip("/")
+
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
         file_system, path = self._resolve()
@@ -39,6 +46,18 @@ class StoragePath:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def walk(self) -> Iterator[tuple[str, int, int]]:
+        """The qualified path, size and modification second of each file below this folder."""
+        file_system, path = self._resolve()
+        listings = [file_system.listStatusIterator(path)] if file_system.exists(path) else []
+        while listings:
+            if not listings[-1].hasNext():
+                listings.pop()
+            elif (status := listings[-1].next()).isDirectory():
+                listings.append(file_system.listStatusIterator(status.getPath()))
+            else:
+                yield status.getPath().toString(), status.getLen(), status.getModificationTime() // 1000
+
     def make_folder(self) -> None:
         """Create the folder and its parents, unless they exist."""
         file_system, path = self._resolve()
@@ -68,15 +87,31 @@ class StoragePath:
         finally:
             stream.close()
 
-    def set_modified(self, epoch_seconds: int) -> None:
-        """Set a file's modification time, where the file system allows that."""
+    def copy_to(self, target: "StoragePath") -> None:
+        """Copy this file. The copy appears under its name only when it is complete."""
+        partial = StoragePath(self.spark, posixpath.dirname(target.path)) / f".{uuid.uuid4().hex}"
+        file_system, unfinished = partial._resolve()
+        copy = self._java("org.apache.hadoop.fs.FileUtil").copy
+        copy(*self._resolve(), file_system, unfinished, False, file_system.getConf())
+        if not file_system.rename(unfinished, target._resolve()[1]):
+            raise OSError(f"Could not create {target}")
+
+    def sha256(self) -> bytes:
+        """The digest of this file, which may be of any size."""
         file_system, path = self._resolve()
-        file_system.setTimes(path, epoch_seconds * 1000, -1)
+        stream = file_system.open(path)
+        try:
+            return bytes(self._java("org.apache.commons.codec.digest.DigestUtils").sha256(stream))
+        finally:
+            stream.close()
 
     def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
 
 class OwnFolder:
     """A folder that this process creates, which is the only kind that it may remove again."""
