@@ -7,15 +7,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillbook.sources.datasets import DATASET_SCHEMAS
-
 
 def run_sql(data_dir: Path | str, statement: str) -> pa.Table:
     """Run DuckDB SQL with each extract in `data_dir` as a view."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in DATASET_SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return pa.table(connection.sql(statement))
 
 

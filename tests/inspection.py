@@ -45,10 +45,23 @@ def largest_task_share(rows: DataFrame) -> float:
 def files_by_partition(table: Table) -> dict[str, set[str]]:
     found = {}
     for path in table.read().select("_metadata.file_path").distinct().toArrow()[0].to_pylist():
-        found.setdefault(path.split("/")[-2].partition("=")[2], set()).add(path)
+        values = (name.partition("=")[2] for name in path.split("/") if "=" in name)
+        found.setdefault("/".join(values), set()).add(path)
     return found
 
 
+def bytes_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many bytes of files a local session reads during `action`, by Hadoop's own counter."""
+
+    def so_far() -> int:
+        counters = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem").getGlobalStorageStatistics()
+        return counters.get("file").getLong("bytesRead")
+
+    before = so_far()
+    action()
+    return so_far() - before
+
+
 @contextmanager
 def stopped_at(owner: object, method: str) -> Iterator[None]:
     """Expect the enclosed job to stop when it gets to the given method."""

@@ -1,9 +1,10 @@
 import json
+from pathlib import Path
 
 import pytest
 
-from tests.comparison import values_of
-from tests.samples import csv_file, csv_line, land
+from tests.comparison import assert_same_rows, values_of
+from tests.samples import csv_file, csv_line, frame, land
 from tillbook.cli import main
 
 AS_OF = "--as-of=2024-01-16"
@@ -90,3 +91,31 @@ def test_an_inferred_load_reports_its_columns(tillbook, source):
 def test_any_ready_made_query_can_be_stored(tillbook, data_root):
     report = tillbook(f"query --name=check_rules --data-dir={data_root}/sf0.001 --table=violations")
     assert report["rows"] == 3
+
+
+def test_a_source_with_its_own_columns_goes_through_the_same_commands(tillbook, spark, warehouse, tmp_path):
+    schema = (
+        "l_orderkey int, l_linenumber int, l_shipdate string, l_extendedprice double, "
+        "l_quantity double, l_partkey int, o_custkey int, l_returnflag string"
+    )
+    lines = [(n // 4, n % 2, "2024-01-15", 2.5, 1.0, 7, 8, "AR"[n % 2]) for n in range(400)]
+    warehouse.table("sales_bronze").replace(frame(spark, schema, *lines))
+    config = Path(__file__).parents[1] / "config"
+    roles = f"--roles={config}/order_line_roles.toml"
+    assert tillbook(f"transform {roles}")["deduped_records"] == 200
+    (tmp_path / "policy.toml").write_text("data_freshness = false\nnull_percentage = false\n")
+    grouping = "--summaries weekly product --split-products-by l_returnflag"
+    tillbook(f"publish {roles} {grouping} --policy={tmp_path}/policy.toml")
+    products = warehouse.table("sales_gold_product").read()
+    totals = products.select("l_partkey", "l_returnflag", "total_revenue")
+    assert_same_rows(totals, [(7, "A", 250.0), (7, "R", 250.0)])
+
+
+def test_days_are_replaced_and_past_states_and_clustered_copies_stored(tillbook, source, tmp_path):
+    tillbook(f"run --source={source} --summaries daily {AS_OF}")
+    assert tillbook("versions")["rows"] == 100
+    assert tillbook("snapshot --as-of=2024-01-15 --table=before")["rows"] == 0
+    assert tillbook("cluster --table=lookups --files=2")["rows"] == 100
+    again = land(tmp_path / "again", {"b.csv": csv_file(csv_line(500))})
+    tillbook(f"ingest --source={again} --bronze-table=again")
+    assert tillbook("replace-date --delivery-table=again --target-date=2024-01-15")["rows_removed"] == 100

@@ -37,5 +37,5 @@ def test_the_newest_load_can_still_be_repeated_after_the_others_are_folded(spark
 
     assert compact_loads(bronze) == sum(map(len, loads[:3]))
     store_load(bronze, bronze_frame(spark, *loads[3]), "batch-3")
-    assert sorted(files_by_partition(bronze)) == ["batch-2", "batch-3"]
+    assert sorted(files_by_partition(bronze)) == ["batch-3", "settled"]
     assert_same_rows(without_partitions(bronze.read()), sum(loads, []))

@@ -1,3 +1,6 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 from tests import brute_force
@@ -5,10 +8,22 @@ from tests.comparison import assert_same_rows, values_of
 from tests.inspection import files_by_partition, stopped_at
 from tests.samples import bronze_frame, day, messy_sales, sale
 from tillbook.operators.imputation import fill_missing
+from tillbook.operators.summaries import daily_summary
 from tillbook.plans import dead_letters
+from tillbook.plans.etl import replace_sale_date
+from tillbook.plans.gold import gold_tables, write_gold
+from tillbook.plans.key_ranges import KeyRanges
 from tillbook.plans.merge import MergeReport, backfill, merge_delivery, preview_changes
-from tillbook.plans.silver import write_silver
-from tillbook.sources.partitioning import Grain, store_by_date, without_partitions
+from tillbook.plans.silver import silver_sales, write_silver
+from tillbook.sources.partitioning import (
+    Grain,
+    replace_date,
+    replace_loads,
+    store_by_date,
+    without_partitions,
+)
+from tillbook.sources.staging import stage
+from tillbook.sources.storage import work_folder
 
 NO_CHANGE = MergeReport(0, 0, ())
 
@@ -54,6 +69,47 @@ def test_a_merge_that_stopped_changed_nothing_and_can_be_repeated(spark, silver)
     assert_holds(silver, brute_force.silver(stored + delivery))
 
 
+def test_a_merge_opens_only_partitions_that_may_hold_its_transactions(spark, silver, shuffled_joins):
+    stored = [sale(n, f"2024-01-0{1 + n // 700}") for n in range(2800)]
+    write_silver(bronze_frame(spark, *stored), silver)
+    merge_delivery(silver, bronze_frame(spark, sale(5000), sale(701)))
+    replace_date(silver, silver_sales(bronze_frame(spark, sale(6000, "2024-01-09"))), day("2024-01-09"))
+
+    def days_searched(*numbers):
+        with work_folder(spark, "trial") as work:
+            wanted = stage(bronze_frame(spark, *map(sale, numbers)), work / "wanted")
+            paths = KeyRanges(silver).rows_of(wanted, work / "found").inputFiles()
+        return {path.split("/")[-2][-2:] for path in paths if "sale_day=" in path}
+
+    assert days_searched(2800, 9000, None) == set()
+    assert days_searched(699, 5000, 6000) == {"01", "15", "09"}
+
+    # Made up to be unreadable, so that any scan of this partition would fail.
+    for path in files_by_partition(silver)["2024-01-03"]:
+        Path(urlparse(path).path).write_text("not Parquet")
+    assert merge_delivery(silver, bronze_frame(spark, sale(1), sale(2799), sale(7000))).rows_added == 3
+
+
+@pytest.mark.parametrize("grain", Grain)
+def test_silver_and_gold_follow_a_replaced_day_even_after_a_stop(spark, warehouse, silver, grain):
+    stored, delivery = messy_sales(23, count=400, transactions=150), messy_sales(24, 150, transactions=200)
+    bronze, gold = warehouse.table("bronze"), gold_tables(warehouse, ["daily"])
+    replace_loads(bronze, bronze_frame(spark, *stored), grain)
+    write_silver(bronze.read(), silver, grain)
+    write_gold(silver, gold)
+
+    def replace_day():
+        layers = bronze, silver, gold, warehouse.table("log")
+        return replace_sale_date(bronze_frame(spark, *delivery), day("2024-01-15"), *layers)
+
+    with stopped_at(silver, "_save"):
+        replace_day()
+    assert replace_day() != NO_CHANGE and replace_day() == NO_CHANGE
+    kept = [row for row in stored if row["sale_date"] != "2024-01-15"]
+    assert_holds(silver, brute_force.silver(kept + [r for r in delivery if r["sale_date"] == "2024-01-15"]))
+    assert_same_rows(gold["daily"].read(), daily_summary(silver.read()))
+
+
 @pytest.mark.parametrize("grain", Grain)
 def test_a_backfill_renews_its_range_and_leaves_no_transaction_twice(spark, warehouse, silver, grain):
     rows = messy_sales(seed=9, count=500, transactions=250)

@@ -2,6 +2,8 @@
 
 import inspect
 import json
+import math
+import random
 from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
@@ -9,7 +11,7 @@ import pyarrow.parquet as parquet
 import pytest
 
 from tests.comparison import assert_matches_sql, rows_of
-from tests.samples import CSV_HEADER, bronze_frame, day, frame, messy_sales, moment
+from tests.samples import CSV_HEADER, NAN, bronze_frame, day, frame, messy_sales, moment
 from tillbook.queries import duplicates, ingestion, layers
 from tillbook.queries import shared_sql as sql
 from tillbook.queries.catalogue import all_queries
@@ -24,7 +26,7 @@ SQL = {
 
 
 def messy_files():
-    """Made-up landed files in each layout, one of them sent twice and one cut off."""
+    """Made-up landed files in each layout, among them hidden, repeated and cut-off ones."""
     for number, modified in enumerate(["2024-01-01", "2024-01-08", "2024-01-15", "2024-01-16"]):
         records = [{name: row[name] for name in SALES_COLUMNS} for row in messy_sales(number, 40)]
         lines = [["" if value is None else str(value) for value in r.values()] for r in records]
@@ -33,6 +35,10 @@ def messy_files():
         texts = {
             f"raw/{number}/a.csv": till_file,
             f"raw/{number}/again.csv": till_file,
+            f"raw/_{number}/.blank_first.csv": "\n" + "\n".join(map(",".join, lines[:9])),
+            f"raw/{number}/_b.json": json.dumps(records[0], default=float),
+            f"exports/.{number}.json": json.dumps(records[:2], default=float),
+            f"franchise/_{number}.csv": "\n" * (number % 2) + "\n".join(map(",".join, reordered[:3])),
             f"raw/{number}/a.json": "\n".join(json.dumps(r, default=float) for r in records)[:-5],
             f"exports/{number}.json": json.dumps(records, default=float, indent=1),
             f"franchise/{number}.csv": "\n".join(map(",".join, reordered)),
@@ -40,6 +46,20 @@ def messy_files():
         yield from ((key, moment(modified), text) for key, text in texts.items())
 
 
+def messy_order_lines(spark):
+    values = {
+        "l_orderkey bigint": range(40),
+        "l_linenumber int": [None, 1, 2],
+        "l_shipdate timestamp_ntz": [None, *map(moment, ["1996-01-01", "1996-01-01 23:00", "1996-12-31"])],
+        "l_extendedprice double": [None, NAN, math.inf, 0.0, 2.5, 2.5, 7.0, 7.0],
+        "l_quantity double": [None, NAN, math.inf, -1.0, 0.0, 1.0, 1.0, 3.0],
+        "l_partkey bigint": [None, 5, 6],
+        "l_returnflag string": [None, "", "A", "r"],
+    }
+    pick = random.Random(0).choice
+    return frame(spark, ", ".join(values), *(tuple(map(pick, values.values())) for _ in range(900)))
+
+
 @pytest.fixture(scope="module")
 def messy_dir(spark, tmp_path_factory):
     """Extracts in which nearly every row is a tie, a repeat or has a null in its key."""
@@ -54,6 +74,8 @@ def messy_dir(spark, tmp_path_factory):
     tables = {name: frame(spark, DATASET_SCHEMAS[name], *values) for name, values in rows.items()}
     tables["bronze_sales"] = bronze_frame(spark, *messy_sales(21, count=900, transactions=300))
     tables["incoming_sales"] = bronze_frame(spark, *messy_sales(22, count=200, transactions=400))
+    tables["orders"] = frame(spark, "o_orderkey bigint, o_custkey bigint", (1, 10), (2, None), (3, 10))
+    tables["lineitem"] = messy_order_lines(spark)
     for name, table in tables.items():
         parquet.write_table(table.toArrow(), folder / f"{name}.parquet")
     return folder

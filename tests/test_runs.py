@@ -83,6 +83,39 @@ def test_a_daily_run_moves_a_corrected_sale_instead_of_counting_it_twice(job, tm
     assert_same_rows(daily_counts(job), [(day("2024-01-15"), 100), (day("2024-01-16"), 1)])
 
 
+def test_a_sale_returns_to_its_old_day_when_its_correction_is_withdrawn(job, tmp_path):
+    land(tmp_path, {"b.csv": csv_file(csv_line(100, "2024-01-16"))})
+    job.run().raise_if_failed()
+    land(tmp_path, {"b.csv": csv_file(csv_line(200, "2024-01-16"))})
+    replace(job, load_type="incremental", target_date="2024-01-16", run_id="next").run().raise_if_failed()
+    expected = [(day("2024-01-14"), 1), (day("2024-01-15"), 100), (day("2024-01-16"), 1)]
+    assert_same_rows(daily_counts(job), expected)
+
+
+def test_a_nightly_run_takes_late_rows_and_costs_only_what_the_night_brought(job, tmp_path):
+    job.run().raise_if_failed()
+    # Were this old file opened again, its new content would show.
+    land(tmp_path, {"a.csv": csv_file(csv_line(999))}, "2024-01-01")
+    land(tmp_path, {"b.csv": csv_file(csv_line(200, "2023-06-01"))}, "2100-01-01")
+    replace(job, load_type="new_files", run_id="abandoned").run(["ingestion"]).raise_if_failed()
+    land(tmp_path, {"c.csv": csv_file(csv_line(201, "n/a"))}, "2100-01-02")
+    report = replace(job, load_type="new_files", policy=None, run_id="next").run()
+
+    assert report.stages["ingestion"].metrics["files_processed"] == 1
+    assert report.stages["transformation"].metrics["partitions_rewritten"] == ("2023-06-01", "unknown")
+    assert report.stages["publication"].metrics == {"daily": 2}
+    expected = [(None, 1), (day("2023-06-01"), 1), (day("2024-01-14"), 1), (day("2024-01-15"), 100)]
+    assert_same_rows(daily_counts(job), expected)
+
+
+def test_gold_catches_up_with_a_rebuild_that_was_never_published(job, tmp_path):
+    job.run().raise_if_failed()
+    land(tmp_path, {"a.csv": csv_file(*map(csv_line, range(150)))})
+    replace(job, run_id="unpublished").run(["ingestion", "transformation"]).raise_if_failed()
+    replace(job, load_type="new_files", run_id="next").run().raise_if_failed()
+    assert_same_rows(daily_counts(job), [(day("2024-01-15"), 150)])
+
+
 def test_a_run_without_valid_sales_fails_in_validation(job, tmp_path):
     land(tmp_path, {"a.csv": csv_file(csv_line(1, amount="-1.00"))})
     report = job.run()

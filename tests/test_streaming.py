@@ -1,3 +1,4 @@
+import time
 from itertools import pairwise
 
 import pytest
@@ -7,10 +8,12 @@ from tests.comparison import assert_same_rows, values_of
 from tests.inspection import stopped_at
 from tests.samples import bronze_frame, csv_file, csv_line, frame, land, messy_sales, moment, sale
 from tillbook.operators.summaries import daily_summary
+from tillbook.plans.compaction import compact_loads
 from tillbook.plans.gold import gold_tables
 from tillbook.plans.silver import silver_sales
 from tillbook.schema import SALES_COLUMNS
 from tillbook.sources.datasets import DATASET_SCHEMAS
+from tillbook.sources.landing import LandingFiles
 from tillbook.sources.partitioning import Grain, without_partitions
 from tillbook.streaming import bronze, monitors, silver
 from tillbook.streaming.control import StreamControl
@@ -74,6 +77,41 @@ def test_each_file_is_loaded_once_however_old_and_across_a_stop(warehouse, feed,
     assert None not in values_of(loaded.read(), "ingestion_timestamp")
 
 
+def test_streams_that_share_a_table_keep_their_rows_across_a_replay(warehouse, feed, tmp_path):
+    tables = warehouse.table("bronze"), warehouse.table("dead_letters")
+    controls = {"csv": feed.control, "json": StreamControl(str(tmp_path / "other"))}
+
+    def run(file_format):
+        source = LandingFiles(str(tmp_path / "landing"), "raw/")
+        bronze.ingest_files(source, *tables, controls[file_format], file_format).awaitTermination()
+
+    for n, name in enumerate(["raw/_late/a", "raw/b"]):
+        files = {f"{name}.csv": f"\n{csv_line(n)}", f"{name}.json": f'{{"transaction_id": {n + 10}}}'}
+        land(tmp_path / "landing", files)
+        run("csv")
+        run("json")
+    compact_loads(tables[0])
+    feed.forget_last_batch()
+    run("csv")
+    assert values_of(tables[0].read(), "transaction_id") == [0, 1, 10, 11]
+
+
+def test_a_running_stream_picks_up_hidden_files(warehouse, tmp_path):
+    loaded, root = warehouse.table("bronze"), tmp_path / "landing"
+    control = StreamControl(str(tmp_path / "progress"), "200 milliseconds", supply_seconds=0.5)
+    root.mkdir()
+    stream = bronze.ingest_files(LandingFiles(str(root), "raw/"), loaded, loaded.sibling("rest"), control)
+    try:
+        land(tmp_path / "upload", {"a.csv": csv_file(csv_line(1)), ".b.csv": csv_file(csv_line(2))})
+        (tmp_path / "upload").rename(root / "raw")
+        deadline = time.monotonic() + 60
+        while sum(batch.numInputRows for batch in stream.recentProgress) < 4:
+            assert not stream.awaitTermination(1) and time.monotonic() < deadline
+    finally:
+        stream.stop()
+    assert values_of(loaded.read(), "file_key") == ["raw/.b.csv", "raw/a.csv"]
+
+
 def test_json_lines_can_be_streamed_but_documents_cannot(warehouse, feed, tmp_path):
     tables = warehouse.table("bronze"), warehouse.table("dead_letters")
     root = land(tmp_path / "landing", {"a.json": '{"transaction_id": 1}'})
@@ -94,6 +132,15 @@ def test_resends_are_dropped_however_late_and_corrections_pass(warehouse, feed):
     assert_same_rows(without_partitions(output.read()), expected)
 
 
+def test_resends_are_collapsed_in_the_jvm_before_the_shuffle(warehouse, feed, capsys):
+    feed.add(sale(1), sale(1))
+    stream = bronze.drop_resends(feed.sales, warehouse.table("first_sightings"), feed.control)
+    stream.awaitTermination()
+    stream.explain()
+    plan = capsys.readouterr().out
+    assert "partial_min" in plan and "Arrow" not in plan
+
+
 def test_a_stop_between_the_two_writes_of_a_batch_loses_and_doubles_nothing(spark, warehouse, feed):
     accepted, rejected = warehouse.table("accepted"), warehouse.table("rejected")
     products = frame(spark, "product_id bigint", (100,), (100,), (None,))

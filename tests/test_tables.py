@@ -86,6 +86,29 @@ def test_a_write_counts_only_once_it_is_marked_complete(spark, warehouse, table)
     assert values_of(warehouse.table("numbers").read(), "n") == [3, 10, 20]
 
 
+@pytest.mark.parametrize("partition_by", [None, "part"])
+def test_readers_never_find_a_table_emptied_while_it_changes(spark, table, monkeypatch, partition_by):
+    run_statement, seen = spark.sql, []
+
+    def run_and_look(statement):
+        result = run_statement(statement)
+        listed = spark.catalog.tableExists(table.name)
+        seen.append(values_of(spark.table(table.name), "n") if listed else None)
+        return result
+
+    monkeypatch.setattr(spark, "sql", run_and_look)
+    wider = "n bigint, part string, more int"
+    table.replace(frame(spark, wider, (4, "a", 0)), partition_by)
+    assert all(rows in ([1, 2, 3], [4], None) for rows in seen) and seen.count(None) == 1
+
+    seen.clear()
+    table.replace(frame(spark, wider, (5, "a", 0)), partition_by)
+    table.replace(frame(spark, wider, (6, "b", 0)), partition_by)
+    if partition_by:
+        table.replace_partitions(frame(spark, wider, (6, "b", 1)), partition_by)
+    assert all(seen) and seen[-1] == [6]
+
+
 def test_a_table_is_found_again_by_a_catalog_that_never_saw_it(spark, warehouse, table):
     table.replace_partitions(frame(spark, SCHEMA, (10, "a")), "part", ["b"])
     spark.sql(f"DROP TABLE {table.name}")

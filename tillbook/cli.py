@@ -7,6 +7,7 @@ scheduler can chain the commands.
 import json
 import logging
 import time
+import tomllib
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
@@ -17,8 +18,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.dates import optional_date
 from tillbook.operators.imputation import fill_missing
-from tillbook.operators.summaries import DEFAULT_SUMMARIES, SUMMARY_NAMES
-from tillbook.plans import compaction, dead_letters, etl, gold, ingest, merge, silver, validation
+from tillbook.operators.summaries import DEFAULT_SUMMARIES, SUMMARY_NAMES, Roles
+from tillbook.plans import (
+    clustering,
+    compaction,
+    dead_letters,
+    etl,
+    gold,
+    history,
+    ingest,
+    merge,
+    silver,
+    validation,
+)
 from tillbook.plans.runs import new_run_id
 from tillbook.plans.validation import FAILED, SUCCESS
 from tillbook.quality import suite
@@ -27,8 +39,8 @@ from tillbook.quality.policy import QualityPolicy
 from tillbook.queries.catalogue import all_queries
 from tillbook.session import build_session, checkpointed
 from tillbook.sources.landing import LandingFiles
-from tillbook.sources.partitioning import Grain, without_partitions
-from tillbook.sources.tables import DEFAULT_DATABASE, Warehouse
+from tillbook.sources.partitioning import LOAD_ID, Grain, read_by_date, without_partitions
+from tillbook.sources.tables import DEFAULT_DATABASE, Table, Warehouse
 from tillbook.streaming.bronze import ingest_files, landed_sales
 from tillbook.streaming.control import StreamControl
 from tillbook.streaming.monitors import monitor_hourly_quality
@@ -44,6 +56,12 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _roles(path: str) -> Roles:
+    with open(path, "rb") as file:
+        named = tomllib.load(file)
+    return Roles(**{role: tuple(name) if isinstance(name, list) else name for role, name in named.items()})
+
+
 # Every option that a command can take, in argparse's terms.
 _OPTIONS = {
     "source": {"required": True, "help": "the landing folder, or a single file"},
@@ -52,6 +70,7 @@ _OPTIONS = {
     "load-type": {"choices": [*map(str, ingest.LoadType)], "default": "full"},
     "target-date": {"type": optional_date, "help": "the sale date to work on, as YYYY-MM-DD"},
     "skip-redelivered": {"action": "store_true", "help": "leave out files that repeat another"},
+    "skip-hidden": {"action": "store_true", "help": "leave out names that start with _ or ."},
     "modified-after": {"type": datetime.fromisoformat, "help": "where the first run starts"},
     "modified-from": {"type": datetime.fromisoformat, "help": "leave out files older than this"},
     "modified-until": {"type": datetime.fromisoformat, "help": "leave out files newer than this"},
@@ -68,6 +87,10 @@ _OPTIONS = {
     "fail-on-critical": {"action": "store_true", "help": "fail if key columns are too often null"},
     "policy": {"help": "a TOML file that adjusts the standard quality policy"},
     "summaries": {"nargs": "+", "choices": SUMMARY_NAMES, "default": DEFAULT_SUMMARIES},
+    "split-products-by": {"nargs": "+", "default": (), "help": "further keys of the product summary"},
+    "roles": {"type": _roles, "default": Roles(), "help": "a TOML file that names the source's columns"},
+    "lookup-columns": {"nargs": "+", "default": clustering.LOOKUP_COLUMNS},
+    "files": {"type": int, "default": 64, "help": "about how many files to write"},
     "stages": {"nargs": "+", "choices": etl.ALL_STAGES, "default": etl.ALL_STAGES},
     "run-id": {"help": "the id of an earlier run to resume or repeat; the default is a new one"},
     "attempts": {"type": int, "default": 3, "help": "how often to try a stage that breaks"},
@@ -90,6 +113,7 @@ def _run(warehouse: Warehouse, args: Namespace) -> dict:
         fail_on_critical=args.fail_on_critical,
         policy=_policy(warehouse, args),
         summaries=args.summaries,
+        split_products_by=args.split_products_by,
         grain=Grain[args.grain.upper()],
         run_id=args.run_id or new_run_id(),
     )
@@ -118,11 +142,10 @@ def _ingest_inferred(warehouse: Warehouse, args: Namespace) -> dict:
 
 
 def _ingest_new(warehouse: Warehouse, args: Namespace) -> dict:
-    """Append the files that were modified since the last such run to bronze."""
+    """Append the files that were modified since this feed's last load to bronze."""
     report = ingest.ingest_new_files(
         _source(args),
         *etl.load_tables(warehouse, args.bronze_table),
-        warehouse.table(f"{args.bronze_table}_{etl.LOAD_PROGRESS_TABLE}"),
         file_format=args.format,
     )
     return asdict(report)
@@ -141,40 +164,69 @@ def _watch(warehouse: Warehouse, args: Namespace) -> dict:
 
 def _stream(warehouse: Warehouse, args: Namespace) -> dict:
     """Keep silver and gold current as files land."""
+    sales, control = _landed_sales(warehouse, args)
     stream = maintain_gold(
-        landed_sales(warehouse.spark, _source(args), args.format),
+        sales,
         warehouse.table(args.silver_table),
         gold.gold_tables(warehouse, args.summaries),
-        warehouse.table(etl.CHANGE_LOG_TABLE),
-        StreamControl(args.checkpoint, args.interval),
+        etl.change_log_of(warehouse.table(args.silver_table)),
+        control,
     )
     return _run_to_end(stream)
 
 
 def _monitor(warehouse: Warehouse, args: Namespace) -> dict:
     """Keep a table of null rates and rule violations per hour as files land."""
-    sales = landed_sales(warehouse.spark, _source(args), args.format)
-    control = StreamControl(args.checkpoint, args.interval)
+    sales, control = _landed_sales(warehouse, args)
     return _run_to_end(monitor_hourly_quality(sales, warehouse.table(args.table), control))
 
 
 def _transform(warehouse: Warehouse, args: Namespace) -> dict:
     """Build silver from bronze: all of it, or one sale date."""
-    tables = warehouse.table(args.bronze_table), warehouse.table(args.silver_table)
-    return asdict(silver.transform(*tables, args.target_date, Grain[args.grain.upper()]))
+    bronze, table = warehouse.table(args.bronze_table), warehouse.table(args.silver_table)
+    merge.log_rebuild(etl.change_log_of(table), silver.silver_sales(bronze.read(), args.roles))
+    return asdict(silver.transform(bronze, table, args.target_date, Grain[args.grain.upper()], args.roles))
+
+
+def _replace_date(warehouse: Warehouse, args: Namespace) -> dict:
+    """Replace one sale date from a table of raw rows, in bronze, silver and all published gold."""
+    if args.target_date is None:
+        raise ValueError("Name the day to replace with --target-date")
+    delivery = warehouse.table(args.delivery_table).read()
+    bronze, table = warehouse.table(args.bronze_table), warehouse.table(args.silver_table)
+    layers = bronze, table, _published_gold(warehouse), etl.change_log_of(table)
+    return asdict(etl.replace_sale_date(delivery, args.target_date, *layers))
+
+
+def _versions(warehouse: Warehouse, args: Namespace) -> dict:
+    """Store every version of each sale, with the period in which it held."""
+    bronze = warehouse.table(args.bronze_table).read()
+    return {"rows": history.write_versions(bronze, warehouse.table(etl.VERSIONS_TABLE))}
+
+
+def _snapshot(warehouse: Warehouse, args: Namespace) -> dict:
+    """Store the sales as they stood at a past time, from the stored versions."""
+    sales = history.sales_as_of(warehouse.table(etl.VERSIONS_TABLE), args.as_of)
+    return {"rows": warehouse.table(args.table).replace(sales)}
+
+
+def _cluster(warehouse: Warehouse, args: Namespace) -> dict:
+    """Copy silver into files of which lookups by several columns can each skip most."""
+    tables = warehouse.table(args.silver_table), warehouse.table(args.table)
+    return {"rows": clustering.cluster(*tables, args.lookup_columns, args.files)}
 
 
 def _merge(warehouse: Warehouse, args: Namespace) -> dict:
     """Upsert a table of raw rows into silver, logging the changes for `refresh`."""
     delivery = warehouse.table(args.delivery_table).read()
-    change_log = warehouse.table(etl.CHANGE_LOG_TABLE)
+    change_log = etl.change_log_of(warehouse.table(args.silver_table))
     return asdict(merge.merge_delivery(warehouse.table(args.silver_table), delivery, change_log))
 
 
 def _backfill(warehouse: Warehouse, args: Namespace) -> dict:
     """Rebuild a range of sale dates in silver from bronze, logging the changes for `refresh`."""
     tables = warehouse.table(args.bronze_table), warehouse.table(args.silver_table)
-    change_log = warehouse.table(etl.CHANGE_LOG_TABLE)
+    change_log = etl.change_log_of(warehouse.table(args.silver_table))
     return asdict(merge.backfill(*tables, args.first_date, args.last_date, change_log))
 
 
@@ -194,7 +246,7 @@ def _replay(warehouse: Warehouse, args: Namespace) -> dict:
         warehouse.table(etl.INVALID_SALES_TABLE),
         warehouse.table(args.silver_table),
         lambda rows: fill_missing(rows, constants=dict(args.fill)),
-        warehouse.table(etl.CHANGE_LOG_TABLE),
+        etl.change_log_of(warehouse.table(args.silver_table)),
     )
     return asdict(report)
 
@@ -224,25 +276,25 @@ def _publish(warehouse: Warehouse, args: Namespace) -> dict:
         args.run_id or new_run_id(),
         _policy(warehouse, args),
         args.as_of,
+        split_products_by=args.split_products_by,
+        roles=args.roles,
     )
     return {"status": SUCCESS if gate.published else FAILED, **asdict(gate)}
 
 
 def _refresh(warehouse: Warehouse, args: Namespace) -> dict:
     """Bring all published gold tables up to date with the logged changes to silver."""
-    tables = gold.gold_tables(warehouse, SUMMARY_NAMES)
-    published = {name: table for name, table in tables.items() if table.exists()}
-    change_log = warehouse.table(etl.CHANGE_LOG_TABLE)
-    groups = gold.refresh_gold(warehouse.table(args.silver_table), published, change_log)
+    table, published = warehouse.table(args.silver_table), _published_gold(warehouse)
+    groups = gold.refresh_gold(table, published, etl.change_log_of(table), roles=args.roles)
     return {"groups_recomputed": groups}
 
 
 def _compact(warehouse: Warehouse, args: Namespace) -> dict:
     """Rewrite a sales table into few large files, keeping it by date or by load as it is."""
     table, file_bytes = warehouse.table(args.table), args.file_mb * 2**20
-    if grain := Grain.of(table.read()):
-        return {"rows": compaction.compact(table, file_bytes, grain)}
-    return {"rows": compaction.compact_loads(table, file_bytes)}
+    if LOAD_ID in table.partition_columns():
+        return {"rows": compaction.compact_loads(table, file_bytes)}
+    return {"rows": compaction.compact(table, file_bytes, read_by_date(table)[1])}
 
 
 def _superseded(warehouse: Warehouse, args: Namespace) -> dict:
@@ -261,27 +313,34 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "run": (
         _run,
         "source prefix format modified-from modified-until load-type target-date as-of "
-        "fail-on-critical policy summaries grain stages run-id attempts",
+        "fail-on-critical policy summaries split-products-by grain stages run-id attempts skip-hidden",
     ),
     "ingest": (
         _ingest,
         "source prefix format modified-from modified-until load-type target-date as-of "
-        "skip-redelivered bronze-table",
+        "skip-redelivered skip-hidden bronze-table",
     ),
     "ingest-inferred": (_ingest_inferred, "source prefix as-of bronze-table"),
-    "ingest-new": (_ingest_new, "source prefix format modified-after modified-until bronze-table"),
-    "watch": (_watch, "source prefix format checkpoint interval bronze-table"),
-    "stream": (_stream, "source prefix format checkpoint interval silver-table summaries"),
-    "monitor": (_monitor, "source prefix format checkpoint interval table"),
-    "transform": (_transform, "bronze-table silver-table target-date grain"),
+    "ingest-new": (
+        _ingest_new,
+        "source prefix format modified-after modified-until skip-hidden bronze-table",
+    ),
+    "watch": (_watch, "source prefix format modified-after skip-hidden checkpoint interval bronze-table"),
+    "stream": (_stream, "source prefix format skip-hidden checkpoint interval silver-table summaries"),
+    "monitor": (_monitor, "source prefix format skip-hidden checkpoint interval table"),
+    "transform": (_transform, "bronze-table silver-table target-date grain roles"),
+    "replace-date": (_replace_date, "delivery-table bronze-table silver-table target-date"),
+    "versions": (_versions, "bronze-table"),
+    "snapshot": (_snapshot, "as-of table"),
+    "cluster": (_cluster, "silver-table table lookup-columns files"),
     "merge": (_merge, "delivery-table silver-table"),
     "backfill": (_backfill, "bronze-table silver-table first-date last-date"),
     "quarantine": (_quarantine, "bronze-table"),
     "replay": (_replay, "silver-table fill"),
     "validate": (_validate, "silver-table target-date fail-on-critical"),
     "check": (_check, "table policy as-of"),
-    "publish": (_publish, "silver-table summaries policy as-of run-id"),
-    "refresh": (_refresh, "silver-table"),
+    "publish": (_publish, "silver-table summaries split-products-by roles policy as-of run-id"),
+    "refresh": (_refresh, "silver-table roles"),
     "compact": (_compact, "table file-mb"),
     "superseded": (_superseded, "table"),
     "query": (_query, "name data-dir table"),
@@ -325,10 +384,20 @@ def _parser() -> ArgumentParser:
 
 def _source(args: Namespace) -> LandingFiles:
     files = ingest.FileFormat(vars(args).get("format", "csv")).select(args.source)
-    narrowing = ("prefix", "modified_after", "modified_from", "modified_until")
+    narrowing = ("prefix", "modified_after", "modified_from", "modified_until", "skip_hidden")
     return replace(files, **{name: vars(args)[name] for name in narrowing if vars(args).get(name)})
 
 
+def _landed_sales(warehouse: Warehouse, args: Namespace) -> tuple[DataFrame, StreamControl]:
+    control = StreamControl(args.checkpoint, args.interval)
+    return landed_sales(warehouse.spark, _source(args), control, args.format)
+
+
+def _published_gold(warehouse: Warehouse) -> dict[str, Table]:
+    tables = gold.gold_tables(warehouse, SUMMARY_NAMES)
+    return {name: table for name, table in tables.items() if table.exists()}
+
+
 def _policy(warehouse: Warehouse, args: Namespace) -> QualityPolicy:
     return QualityPolicy.from_file(args.policy, warehouse) if args.policy else QualityPolicy()
 

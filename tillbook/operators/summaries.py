@@ -21,13 +21,18 @@ DEFAULT_SUMMARIES = ("daily", "monthly", "product", "customer")
 
 @dataclass(frozen=True)
 class Roles:
-    """Which column plays which part in a sales table."""
+    """Which column plays which part in a sales table.
+
+    `keys` identify a sale. `tie_breakers` rank its rows after date, load time, amount and quantity.
+    """
 
     date: str = "sale_date"
     amount: str = "sale_amount"
     quantity: str = "quantity"
     product: str = "product_id"
     customer: str = "customer_id"
+    keys: tuple[str, ...] = ("transaction_id",)
+    tie_breakers: tuple[str, ...] = ()
 
 
 def daily_summary(sales: DataFrame, roles: Roles = Roles()) -> DataFrame:

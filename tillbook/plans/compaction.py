@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import total
 from tillbook.session import temporary_settings
-from tillbook.sources.partitioning import LOAD_ID, Grain, store_by_date
+from tillbook.sources.partitioning import LOAD_ID, SETTLED, Grain, read_partitions, store_by_date
 from tillbook.sources.tables import Table
 
 TARGET_FILE_BYTES = 256 * 2**20
@@ -18,8 +18,8 @@ def compact(
 ) -> int:
     """Rewrite `table` by sale date with exactly the same rows, and return how many there are.
 
-    The old files stay in use until all new ones are written. The result is laid out for loads by
-    date; a table that still grows by whole loads takes `compact_loads` instead.
+    The old files stay in use until all new ones are written. The result has no loads any more, so a
+    table that still grows by loads takes `compact_loads` instead.
     """
     with _files_of_size(table, target_file_bytes):
         return store_by_date(table, table.read(), grain)
@@ -28,15 +28,22 @@ def compact(
 def compact_loads(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> int:
     """Fold a table's earlier loads into a single one, and return how many rows were rewritten.
 
-    The newest load stays apart, since it is the one that a restarted job may store again.
+    Each feed's newest load stays apart, since it is the one that a restarted job may store again.
+    A table that is also partitioned by sale date stays so.
     """
-    earlier = table.partition_values(LOAD_ID)[:-1]
+    layout, partitions = table.partition_columns(), table.partitions()
+    if LOAD_ID not in layout:
+        raise ValueError(f"Table {table.name} is not partitioned by {LOAD_ID}")
+    loads = sorted({values[-1] for values in partitions} - {SETTLED})
+    newest = {load_id.rpartition("-")[0]: load_id for load_id in loads}.values()
+    earlier = {values for values in partitions if values[-1] not in newest}
     if not earlier:
         return 0
-    rows = table.read().where(F.col(LOAD_ID) <= earlier[-1])
-    folded = Grain.MONTH.arrange(rows.withColumn(LOAD_ID, F.lit(earlier[-1])))
+    rows = read_partitions(table, earlier).withColumn(LOAD_ID, F.lit(SETTLED))
+    grain = Grain.of(rows)
+    folded = grain.arrange(rows) if grain else rows.hint("rebalance")
     with _files_of_size(table, target_file_bytes):
-        return table.replace_partitions(folded.drop(Grain.MONTH.column), LOAD_ID, earlier)
+        return table.replace_partitions(folded, layout, earlier)
 
 
 def partition_inventory(table: Table) -> DataFrame:

@@ -1,16 +1,18 @@
 """The whole run, from landed files to published gold. Stages share nothing but tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date, datetime
 
+from pyspark.sql import DataFrame
+
 from tillbook.functions.dates import optional_date
-from tillbook.operators.summaries import DEFAULT_SUMMARIES
-from tillbook.plans.gold import gold_tables, publish_gold, write_gold
-from tillbook.plans.ingest import FileFormat, LoadType, ingest
-from tillbook.plans.merge import backfill
+from tillbook.operators.summaries import DEFAULT_SUMMARIES, SUMMARY_NAMES
+from tillbook.plans import merge
+from tillbook.plans.gold import gold_tables, publish_gold, refresh_gold
+from tillbook.plans.ingest import FileFormat, LoadType, ingest, load_date
 from tillbook.plans.runs import DataRejected, RunReport, Stage, new_run_id, run_stages
-from tillbook.plans.silver import transform
+from tillbook.plans.silver import silver_sales, transform
 from tillbook.plans.validation import SUCCESS, validate
 from tillbook.quality.checks import FAIL, PASS
 from tillbook.quality.policy import QualityPolicy
@@ -22,8 +24,7 @@ BRONZE_TABLE = "sales_bronze"
 SILVER_TABLE = "sales_silver"
 ACCEPTED_SALES_TABLE = "accepted_sales"
 INVALID_SALES_TABLE = "invalid_sales"
-LOAD_PROGRESS_TABLE = "load_progress"
-CHANGE_LOG_TABLE = "silver_changes"
+VERSIONS_TABLE = "sales_versions"
 QUALITY_LOG_TABLE = "data_quality_metrics"
 RUN_LOG_TABLE = "run_log"
 
@@ -35,12 +36,39 @@ def load_tables(warehouse: Warehouse, bronze: str = BRONZE_TABLE) -> tuple[Table
     return warehouse.table(bronze), warehouse.table(f"{bronze}_unreadable")
 
 
+def change_log_of(silver: Table) -> Table:
+    """The table beside `silver` for the changes that gold has yet to take in."""
+    return silver.sibling("changes")
+
+
+def replace_sale_date(
+    delivery: DataFrame,
+    target_date: date,
+    bronze: Table,
+    silver: Table,
+    gold: Mapping[str, Table],
+    change_log: Table,
+) -> merge.MergeReport:
+    """Replace one day of bronze by the delivery's rows of that day, and carry that through to gold.
+
+    Silver and gold end up as a rebuild from the new bronze would leave them, though only partitions
+    and groups that change are rewritten. After a stop, call it again.
+    """
+    load_date(bronze, delivery, target_date)
+    report = merge.follow_replaced_date(bronze, silver, target_date, change_log)
+    refresh_gold(silver, gold, change_log)
+    return report
+
+
 @dataclass(frozen=True)
 class SalesEtl:
     """One run. Calling `run` again, here or in another process with the same `run_id`, resumes it.
 
-    `target_date` is the day that is validated and, in an incremental load, the only one that is
-    loaded and transformed. With `policy` set to None, gold is written without a gate.
+    A "full" run rebuilds every table. A "new_files" run is the nightly one: it opens only files that
+    have landed since, merges their rows whatever their dates, and recounts the gold groups that they
+    touch. An "incremental" run replaces `target_date`, the day that every run validates. All three
+    leave silver and gold equal to a rebuild from bronze. With `policy` set to None, gold is written
+    without a gate.
     """
 
     warehouse: Warehouse
@@ -52,6 +80,7 @@ class SalesEtl:
     fail_on_critical: bool = False
     policy: QualityPolicy | None = QualityPolicy()
     summaries: Sequence[str] = DEFAULT_SUMMARIES
+    split_products_by: Sequence[str] = ()
     grain: Grain = Grain.DAY
     run_id: str = field(default_factory=new_run_id)
 
@@ -84,11 +113,19 @@ class SalesEtl:
 
     def _transform(self) -> dict:
         bronze, silver = self.warehouse.table(BRONZE_TABLE), self.warehouse.table(SILVER_TABLE)
-        if self.load_type == LoadType.INCREMENTAL and silver.exists():
-            # A backfill also takes a sale that was corrected to this day off its old one.
+        change_log = change_log_of(silver)
+        if self.load_type == LoadType.FULL or not silver.exists():
+            last_write = bronze.last_write()
+            merge.log_rebuild(change_log, silver_sales(bronze.read()))
+            report = transform(bronze, silver, grain=self.grain)
+            merge.note_caught_up(silver, bronze, last_write)
+            return asdict(report)
+
+        changed = merge.MergeReport(0, 0, ())
+        if self.load_type == LoadType.INCREMENTAL:
             day = optional_date(self.target_date)
-            return asdict(backfill(bronze, silver, day, day))
-        return asdict(transform(bronze, silver, grain=self.grain))
+            changed = merge.follow_replaced_date(bronze, silver, day, change_log)
+        return asdict(changed + merge.merge_new_loads(bronze, silver, change_log))
 
     def _validate(self) -> dict:
         silver = self.warehouse.table(SILVER_TABLE)
@@ -108,11 +145,22 @@ class SalesEtl:
 
     def _publish(self) -> dict:
         silver = self.warehouse.table(SILVER_TABLE)
-        gold = gold_tables(self.warehouse, self.summaries)
+        change_log = change_log_of(silver)
+        # The log is emptied afterwards, so summaries that earlier runs published take part too.
+        every = gold_tables(self.warehouse, [*self.summaries, *SUMMARY_NAMES])
+        gold = {name: table for name, table in every.items() if name in self.summaries or table.exists()}
         if self.policy is None:
-            return write_gold(silver, gold)
-        quality_log = self.warehouse.table(QUALITY_LOG_TABLE)
-        gate = publish_gold(silver, gold, quality_log, self.run_id, self.policy, self.as_of)
+            return refresh_gold(silver, gold, change_log, self.split_products_by)
+        gate = publish_gold(
+            silver,
+            gold,
+            self.warehouse.table(QUALITY_LOG_TABLE),
+            self.run_id,
+            self.policy,
+            self.as_of,
+            split_products_by=self.split_products_by,
+            change_log=change_log,
+        )
         if not gate.published:
             raise DataRejected(f"Gold is blocked by {', '.join(gate.blocked_by)}", gate.statuses)
         return dict(gate.statuses)

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import broadcast_if_small, join_lookup, join_on_keys
-from tillbook.operators.summaries import DEFAULT_SUMMARIES, all_summaries, with_calendar
+from tillbook.operators.summaries import DEFAULT_SUMMARIES, Roles, all_summaries, with_calendar
+from tillbook.plans.merge import CHANGE, REBUILT
 from tillbook.plans.upsert import upsert
 from tillbook.quality.checks import ERROR, FAIL
 from tillbook.quality.policy import QualityPolicy
@@ -46,10 +47,16 @@ def gold_tables(
 
 
 def write_gold(
-    silver: Table, gold: Mapping[str, Table], split_products_by: Sequence[str] = ()
+    silver: Table,
+    gold: Mapping[str, Table],
+    split_products_by: Sequence[str] = (),
+    roles: Roles = Roles(),
 ) -> dict[str, int]:
-    """Replace each gold table with its summary of silver. Returns their numbers of rows."""
-    summaries = all_summaries(silver.read(), list(gold), split_products_by=split_products_by)
+    """Replace each gold table with its summary of silver. Returns their numbers of rows.
+
+    Key and grouping columns keep the names that they have in silver.
+    """
+    summaries = all_summaries(silver.read(), list(gold), roles, split_products_by)
     # Rebalancing sizes the files and lets Spark drop the summaries' sort, which tables do not keep.
     return {name: gold[name].replace(rows.hint("rebalance")) for name, rows in summaries.items()}
 
@@ -61,11 +68,16 @@ def publish_gold(
     run_id: str,
     policy: QualityPolicy = QualityPolicy(),
     as_of: datetime | None = None,
+    *,
+    split_products_by: Sequence[str] = (),
+    roles: Roles = Roles(),
+    change_log: Table | None = None,
 ) -> GateReport:
     """Check silver, log the results under `run_id`, and write gold unless a check blocks it.
 
     A critical check blocks if it fails or cannot be run; gold then stays as it was. Other failures
-    and all warnings are only logged.
+    and all warnings are only logged. With a `change_log`, gold is refreshed instead of rebuilt, and
+    the changes of a blocked run wait there for the next one.
     """
     results = run_checks(without_partitions(silver.read()), policy, as_of)
     upsert(quality_log, results.select(F.lit(run_id).alias("run_id"), "*"), ["run_id"])
@@ -78,45 +90,67 @@ def publish_gold(
         statuses={result.check_name: result.status for result in (*logged, *failed)},
         blocked_by=tuple(sorted(result.check_name for result in failed if result.critical)),
     )
-    if report.published:
-        write_gold(silver, gold)
+    if report.published and change_log is not None:
+        refresh_gold(silver, gold, change_log, split_products_by, roles)
+    elif report.published:
+        write_gold(silver, gold, split_products_by, roles)
     return report
 
 
-def refresh_gold(silver: Table, gold: Mapping[str, Table], change_log: Table) -> dict[str, int]:
+def refresh_gold(
+    silver: Table,
+    gold: Mapping[str, Table],
+    change_log: Table,
+    split_products_by: Sequence[str] | None = None,
+    roles: Roles = Roles(),
+) -> dict[str, int]:
     """Recompute the groups that the logged changes to silver touch, then empty the log.
 
     Returns how many groups were recomputed in each table. Groups are recounted rather than
     adjusted, so extremes stay right and a refresh that stopped can be repeated. Pass every gold
-    table that depends on the log; one that does not exist yet is built whole.
+    table that depends on the log. One is built whole if it does not exist yet, if silver was
+    rebuilt, or if `split_products_by` differs from its grouping; by default the grouping stays.
     """
-    recomputed = write_gold(silver, {n: table for n, table in gold.items() if not table.exists()})
-    if change_log.exists() and not change_log.read().isEmpty():
+    whole = {name for name, table in gold.items() if not table.exists()}
+    if "product" in gold.keys() - whole:
+        grouping = _keys_of(gold["product"].read())[1:]
+        split_products_by = grouping if split_products_by is None else list(split_products_by)
+        whole |= {"product"} if split_products_by != grouping else set()
+    logged = change_log.read().agg(F.collect_set(CHANGE)).first()[0] if change_log.exists() else []
+    rebuilt = {name: table for name, table in gold.items() if name in whole or REBUILT in logged}
+
+    recomputed = write_gold(silver, rebuilt, split_products_by or (), roles)
+    if logged:
         changes = change_log.read()
         with work_folder(silver.spark, "refresh") as work:
-            for name in gold.keys() - recomputed.keys():
-                recomputed[name] = _refresh(name, gold[name], silver.read(), changes, work / name)
+            for name in gold.keys() - rebuilt.keys():
+                recomputed[name] = _refresh(name, gold[name], silver.read(), changes, roles, work / name)
         change_log.replace(changes.limit(0))
     return {name: recomputed.get(name, 0) for name in gold}
 
 
+def _keys_of(summary: DataFrame) -> list[str]:
+    return summary.columns[: summary.columns.index("total_revenue")]
+
+
 def _refresh(
-    summary: str, table: Table, sales: DataFrame, changes: DataFrame, work: StoragePath
+    summary: str, table: Table, sales: DataFrame, changes: DataFrame, roles: Roles, work: StoragePath
 ) -> int:
     stored = table.read()
-    keys = stored.columns[: stored.columns.index("total_revenue")]
-    touched, count, _ = stage(with_calendar(changes).select(*keys).distinct(), work)
+    keys = _keys_of(stored)
+    touched, count, _ = stage(with_calendar(changes, roles).select(*keys).distinct(), work)
 
     grain = Grain.of(sales)
     if grain and summary in _SHARED_DATE_PREFIX:
         width = _SHARED_DATE_PREFIX[summary]
-        periods = changes.agg(F.collect_set(grain.partition(changes).substr(1, width))).first()[0]
+        period = grain.partition(changes, roles.date).substr(1, width)
+        periods = changes.agg(F.collect_set(period)).first()[0]
         sales = sales.where(F.col(grain.column).substr(1, width).isin(periods))
     members = join_lookup(
-        with_calendar(sales), touched, keys, "left_semi", null_matches=True, lookup_rows=count
+        with_calendar(sales, roles), touched, keys, "left_semi", null_matches=True, lookup_rows=count
     )
 
-    fresh = all_summaries(members, [summary], split_products_by=keys[1:])[summary]
+    fresh = all_summaries(members, [summary], roles, keys[1:])[summary]
     stale = broadcast_if_small(touched, count)
     untouched = join_on_keys(stored, stale, keys, "left_anti", null_matches=True)
     table.replace(untouched.unionByName(fresh.hint("rebalance")).hint("rebalance"))

@@ -1,5 +1,6 @@
 """Loading landed files into the bronze table, and unreadable input into a dead-letter table."""
 
+import hashlib
 import logging
 import time
 from dataclasses import dataclass, replace
@@ -12,16 +13,18 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import optional_date, utc_instant
 from tillbook.operators.cleansing import on_date
-from tillbook.operators.duplicates import redelivered_files
+from tillbook.operators.duplicates import repeated_digests
 from tillbook.operators.joins import join_lookup, join_on_keys
+from tillbook.plans.upsert import upsert
 from tillbook.session import checkpointed, report_frame
 from tillbook.sources.csv_files import HeadedCsv, read_csv, schema_from_profile
+from tillbook.sources.folders import with_digests
 from tillbook.sources.json_files import read_json_documents, read_json_lines
 from tillbook.sources.landing import LandingFiles
-from tillbook.sources.partitioning import LOAD_ID, Grain, replace_date, store_by_date, store_load
+from tillbook.sources.partitioning import LOAD_ID, Grain, replace_date, replace_loads, store_load
 from tillbook.sources.records import ORIGIN_COLUMNS, Records
 from tillbook.sources.staging import stage
-from tillbook.sources.storage import work_folder
+from tillbook.sources.storage import StoragePath, work_folder
 from tillbook.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -64,21 +67,26 @@ class FileFormat(StrEnum):
 
 
 class LoadType(StrEnum):
-    """Whether a load replaces all of bronze or one sale date."""
+    """Whether a load replaces all of bronze, replaces one sale date, or appends what is new."""
 
     FULL = "full"
     INCREMENTAL = "incremental"
+    NEW_FILES = "new_files"
 
 
 @dataclass(frozen=True)
 class LoadReport:
     """What a load did. The record counts are those of the rows written."""
 
-    SCHEMA = (
+    MEASURES = (
         "files_processed bigint, records_ingested bigint, records_rejected bigint, "
         "total_size_mb decimal(18,2), duration_seconds double, records_per_second double"
     )
 
+    table: str
+    source_path: str
+    load_type: str
+    file_format: str
     files_processed: int
     records_ingested: int
     records_rejected: int
@@ -108,22 +116,59 @@ def ingest(
     """Load the files of `source`. Running a load again leaves both tables as they were.
 
     A full load replaces the rows and columns of both tables. An incremental load replaces only the
-    bronze rows of `target_date`. With `skip_redelivered`, a file that repeats an earlier one byte
-    for byte adds no rows.
+    bronze rows of `target_date`. For a load of new files see `ingest_new_files`. All kinds can take
+    turns on one table. With `skip_redelivered`, a file that repeats an earlier one of the same load
+    byte for byte adds no rows.
     """
-    file_format, day = FileFormat(file_format), optional_date(target_date)
-    incremental = LoadType(load_type) is LoadType.INCREMENTAL
-    if incremental and day is None:
+    file_format, load_type, day = FileFormat(file_format), LoadType(load_type), optional_date(target_date)
+    if load_type is LoadType.INCREMENTAL and day is None:
         raise ValueError("An incremental load needs a target date")
-
-    load = _Load(bronze.spark, file_format.select(source))
-    records = file_format.read(bronze.spark, load.files)
-    good, rejected = _without_redelivered(records, load.files) if skip_redelivered else records
-    if incremental:
-        ingested = load_date(bronze, stamp(good, as_of), day, grain)
-        return load.report(ingested, _add_dead_letters(dead_letters, rejected, day.isoformat()))
-    ingested = store_by_date(bronze, stamp(good, as_of), grain)
-    return load.report(ingested, _replace_dead_letters(dead_letters, rejected))
+    spark, started = bronze.spark, time.monotonic()
+    files = file_format.select(source)
+    feed = _Feed(bronze, files, file_format)
+    if load_type is LoadType.NEW_FILES:
+        files = replace(files, modified_after=feed.processed_until() or files.modified_after)
+
+    files = files.listed(spark)
+    totals = F.count("*"), F.sum("size_bytes"), F.unix_seconds(F.max("last_modified"))
+    file_count, size, newest = files.manifest(spark).agg(*totals).first()
+    newest = datetime.fromtimestamp(newest, UTC) if file_count else None
+    # Files that land after the listing are left for the next run.
+    files = replace(files, modified_until=newest or _EPOCH)
+
+    ingested = rejected = 0
+    if file_count or load_type is not LoadType.NEW_FILES or not bronze.exists():
+        records = file_format.read(spark, files)
+        records = _without_redelivered(records, files) if skip_redelivered else records
+        with records.read_once() as (good, unreadable):
+            if load_type is LoadType.FULL:
+                ingested = replace_loads(bronze, stamp(good, as_of), grain)
+                rejected = replace_loads(dead_letters, unreadable)
+                feed.start_over(newest)
+            elif load_type is LoadType.INCREMENTAL:
+                ingested = load_date(bronze, stamp(good, as_of), day, grain)
+                rejected = _add_dead_letters(dead_letters, unreadable, f"date-{day:%Y%m%d}")
+            else:
+                load_id = feed.load_after(files.modified_after)
+                ingested = store_load(bronze, stamp(good, as_of), load_id, grain)
+                rejected = store_load(dead_letters, unreadable, load_id)
+                feed.advance(newest)
+
+    seconds = time.monotonic() - started
+    report = LoadReport(
+        table=bronze.name,
+        source_path=feed.source_path,
+        load_type=load_type.value,
+        file_format=file_format.value,
+        files_processed=file_count,
+        records_ingested=ingested,
+        records_rejected=rejected,
+        total_size_mb=(Decimal(size or 0) / 2**20).quantize(Decimal("0.01"), ROUND_HALF_EVEN),
+        duration_seconds=seconds,
+        records_per_second=ingested / seconds if seconds else 0.0,
+    )
+    logger.info("%s", report)
+    return report
 
 
 def load_date(
@@ -135,46 +180,32 @@ def load_date(
     """
     with work_folder(bronze.spark, "load") as work:
         rows, count, _ = stage(on_date(delivery, target_date), work / "rows")
-        if count:
-            replace_date(bronze, rows, target_date, grain)
+        if count and bronze.exists():
+            replace_date(bronze, rows, target_date)
+        elif count:
+            replace_loads(bronze, rows, grain)
     return count
 
 
 def ingest_new_files(
-    source: LandingFiles | str,
-    bronze: Table,
-    dead_letters: Table,
-    progress: Table,
-    *,
-    file_format: FileFormat | str = FileFormat.CSV,
-    as_of: datetime | None = None,
+    source: LandingFiles | str, bronze: Table, dead_letters: Table, **options
 ) -> LoadReport:
-    """Append the files modified after the time saved in `progress`, then move that time on.
+    """Append the files modified after the feed's saved time, then move that time on.
+
+    A feed is a folder, prefix, set of endings and format. Each has its own row in `load_progress`
+    and its own loads, so any number can share a table. A feed carries on from its last full load,
+    and otherwise starts from the source's own `modified_after`. `options` are those of `ingest`.
 
-    The first run starts from the source's own `modified_after`. A load is named after the time it
-    starts from, so one that stopped before saving its progress is overwritten, not doubled. While
-    files are still landing, set the source's `modified_until` a little in the past, or a file could
-    arrive later with a time that has already been passed.
+    A load is named after the time it starts from, so one that stopped before saving its progress is
+    overwritten, not doubled. While files are still landing, set the source's `modified_until` a
+    little in the past, or a file could arrive later with a time that has already been passed.
     """
-    spark, file_format = bronze.spark, FileFormat(file_format)
-    files = file_format.select(source)
-    if progress.exists():
-        saved = progress.read().select(F.unix_seconds("processed_until")).first()[0]
-        files = replace(files, modified_after=datetime.fromtimestamp(saved, UTC))
+    return ingest(source, bronze, dead_letters, load_type=LoadType.NEW_FILES, **options)
 
-    load = _Load(spark, files)
-    if load.newest is None and bronze.exists():
-        return load.report(0, 0)
-    # Files that land after the listing are left for the next run.
-    listed = replace(files, modified_until=load.newest or _EPOCH)
-    good, rejected = file_format.read(spark, listed)
-    load_id = f"after-{utc_instant(files.modified_after or _EPOCH):%Y%m%dT%H%M%S}"
-    ingested = store_load(bronze, stamp(good, as_of), load_id)
-    set_aside = store_load(dead_letters, rejected, load_id)
-    if load.newest:
-        mark = {"processed_until": load.newest}
-        progress.replace(report_frame(spark, [mark], "processed_until timestamp"))
-    return load.report(ingested, set_aside)
+
+def load_progress(bronze: Table) -> Table:
+    """The table that holds, for each feed of `bronze`, the newest modification time loaded."""
+    return bronze.sibling("feeds")
 
 
 def ingest_inferring_schema(
@@ -187,19 +218,21 @@ def ingest_inferring_schema(
     files = HeadedCsv(bronze.spark, FileFormat.HEADED_CSV.select(source))
     profile = files.profile()
     schema = schema_from_profile(profile, reserved=(*ORIGIN_COLUMNS, "ingestion_timestamp"))
-    good, rejected = files.read(schema)
-    bronze.replace(stamp(good, as_of))
-    _replace_dead_letters(dead_letters, rejected)
+    with files.read(schema).read_once() as (good, rejected):
+        bronze.replace(stamp(good, as_of))
+        replace_loads(dead_letters, rejected)
     return profile
 
 
 def _without_redelivered(records: Records, files: LandingFiles) -> Records:
-    repeats = redelivered_files(files.contents(records.good.sparkSession))
+    """Only files of the same size can be equal, so no others are read for a digest."""
+    spark = records.judged.sparkSession
+    manifest = files.manifest(spark).where(F.col("size_bytes") > 0)
+    shared_sizes = manifest.groupBy("size_bytes").count().where(F.col("count") > 1)
+    suspects = join_lookup(manifest, shared_sizes, ["size_bytes"], "left_semi")
+    repeats = repeated_digests(with_digests(suspects, StoragePath(spark, files.root)))
     keys = checkpointed(repeats.select("file_key"))
-    count = keys.count()
-    return Records(
-        *(join_lookup(rows, keys, ["file_key"], "left_anti", lookup_rows=count) for rows in records)
-    )
+    return Records(join_lookup(records.judged, keys, ["file_key"], "left_anti"))
 
 
 def _add_dead_letters(dead_letters: Table, rejected: DataFrame, load_id: str) -> int:
@@ -211,24 +244,39 @@ def _add_dead_letters(dead_letters: Table, rejected: DataFrame, load_id: str) ->
     return store_load(dead_letters, rejected, load_id)
 
 
-def _replace_dead_letters(dead_letters: Table, rejected: DataFrame) -> int:
-    return dead_letters.replace(rejected.withColumn(LOAD_ID, F.lit(LoadType.FULL.value)), LOAD_ID)
+class _Feed:
+    """One source of files for one bronze table, and how far it has been loaded."""
+
+    _SCHEMA = "feed string, source_path string, file_format string, processed_until timestamp"
+
+    def __init__(self, bronze: Table, files: LandingFiles, file_format: FileFormat):
+        self.source_path = f"{StoragePath(bronze.spark, files.root).qualified()}/{files.prefix}"
+        identity = repr((self.source_path, sorted(files.endings), file_format.value))
+        self._name = f"files-{hashlib.sha256(identity.encode()).hexdigest()[:16]}"
+        self._file_format, self._progress = file_format, load_progress(bronze)
+
+    def processed_until(self) -> datetime | None:
+        if not self._progress.exists():
+            return None
+        own = self._progress.read().where(F.col("feed") == self._name)
+        saved = own.select(F.unix_seconds("processed_until")).first()
+        return saved and datetime.fromtimestamp(saved[0], UTC)
 
+    def load_after(self, start: datetime | None) -> str:
+        return f"{self._name}-{utc_instant(start):%Y%m%dT%H%M%S}" if start else f"{self._name}-0"
 
-class _Load:
-    """Times a load and takes stock of its files."""
+    def advance(self, newest: datetime | None) -> None:
+        upsert(self._progress, self._mark(newest), ["feed"])
 
-    def __init__(self, spark: SparkSession, files: LandingFiles):
-        self.files = files
-        self._started = time.monotonic()
-        totals = F.count("*"), F.sum("size_bytes"), F.unix_seconds(F.max("last_modified"))
-        self._file_count, self._bytes, newest = files.manifest(spark).agg(*totals).first()
-        self.newest = None if newest is None else datetime.fromtimestamp(newest, UTC)
+    def start_over(self, newest: datetime | None) -> None:
+        """After a full load the other feeds' rows are gone, so their progress goes too."""
+        self._progress.replace(self._mark(newest))
 
-    def report(self, ingested: int, rejected: int) -> LoadReport:
-        seconds = time.monotonic() - self._started
-        megabytes = (Decimal(self._bytes or 0) / 2**20).quantize(Decimal("0.01"), ROUND_HALF_EVEN)
-        speed = ingested / seconds if seconds else 0.0
-        report = LoadReport(self._file_count, ingested, rejected, megabytes, seconds, speed)
-        logger.info("Loaded %s: %s", self.files.root, report)
-        return report
+    def _mark(self, newest: datetime | None) -> DataFrame:
+        mark = {
+            "feed": self._name,
+            "source_path": self.source_path,
+            "file_format": self._file_format.value,
+            "processed_until": newest,
+        }
+        return report_frame(self._progress.spark, [mark] if newest else [], self._SCHEMA)

@@ -1,7 +1,7 @@
-"""Changing stored silver in place: merging a delivery, or rebuilding a range of dates.
+"""Changing stored silver in place: merging new rows, following a replaced day, or rebuilding dates.
 
-Both jobs work out which rows to add and which to remove, and rewrite only the partitions that those
-lie in. Repeating either finds nothing left to change and writes nothing.
+Each job works out which rows to add and which to remove, and rewrites only the partitions that those
+lie in. Repeating one finds nothing left to change and writes nothing.
 """
 
 import logging
@@ -11,18 +11,31 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import broadcast_if_small, fits_broadcast, join_on_keys
+from tillbook.functions.columns import is_true
+from tillbook.operators.cleansing import on_date
+from tillbook.operators.dedup import one_per_transaction
+from tillbook.operators.joins import fits_broadcast, join_on_keys
+from tillbook.plans.key_ranges import KeyRanges
 from tillbook.plans.silver import KEY, cleansed_sales, precedence, silver_sales, write_silver
 from tillbook.schema import BUSINESS_COLUMNS
-from tillbook.sources.partitioning import Grain, partitions_between, read_by_date, without_partitions
-from tillbook.sources.staging import Staged, stage
+from tillbook.session import report_frame
+from tillbook.sources.partitioning import (
+    Grain,
+    partitions_between,
+    read_by_date,
+    read_partitions,
+    without_partitions,
+)
+from tillbook.sources.staging import stage
 from tillbook.sources.storage import StoragePath, work_folder
 from tillbook.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
-# In a change log: 1 for a row that silver gains, -1 for one that it loses.
+# In a change log: 1 for a row that silver gains, -1 for one that it loses, and `REBUILT` in an
+# otherwise empty row where anything may have changed.
 CHANGE = "change"
+REBUILT = 0
 
 
 @dataclass(frozen=True)
@@ -33,6 +46,11 @@ class MergeReport:
     rows_removed: int
     partitions_rewritten: tuple[str, ...]
 
+    def __add__(self, other: "MergeReport") -> "MergeReport":
+        partitions = tuple(sorted({*self.partitions_rewritten, *other.partitions_rewritten}))
+        added, removed = self.rows_added + other.rows_added, self.rows_removed + other.rows_removed
+        return MergeReport(added, removed, partitions)
+
 
 def merge_delivery(
     silver: Table, delivery: DataFrame, change_log: Table | None = None, grain: Grain = Grain.DAY
@@ -46,16 +64,65 @@ def merge_delivery(
     if not silver.exists():
         return MergeReport(write_silver(delivery, silver, grain), 0, ())
 
-    stored, grain = read_by_date(silver)
+    ranges = KeyRanges(silver)
     with work_folder(silver.spark, "merge") as work:
         arrivals = stage(silver_sales(delivery), work / "arrivals")
-        rivals = _rows_of_same_transactions(stored, grain, arrivals, work)
+        rivals = ranges.rows_of(arrivals, work / "rivals")
         contest = _signed(rivals, -1).unionByName(_signed(arrivals.rows, 1))
         # On a full tie the stored row ranks first, so that an exact repeat changes nothing.
-        ranking = Window.partitionBy(KEY).orderBy(*map(F.desc, precedence(stored)), CHANGE)
+        ranking = Window.partitionBy(KEY).orderBy(*map(F.desc, precedence(rivals)), CHANGE)
         ranked = contest.withColumn("_wins", F.row_number().over(ranking) == 1)
         changes = ranked.where(F.col("_wins") == (F.col(CHANGE) == 1)).drop("_wins")
-        return _apply_changes(silver, changes, change_log, work)
+        return _apply_changes(silver, ranges, changes, change_log, work)
+
+
+def merge_new_loads(bronze: Table, silver: Table, change_log: Table | None = None) -> MergeReport:
+    """Merge whatever any feed has added to bronze since silver last caught up, whatever its dates."""
+    mark = _caught_up_mark(silver)
+    saved = mark.exists() and mark.read().where(F.col("bronze") == bronze.name).first()
+    last_write, new = bronze.last_write(), bronze.partitions(saved["last_write"] if saved else "")
+    if silver.exists() and not new:
+        return MergeReport(0, 0, ())
+    report = merge_delivery(silver, read_partitions(bronze, new), change_log)
+    note_caught_up(silver, bronze, last_write)
+    return report
+
+
+def note_caught_up(silver: Table, bronze: Table, last_write: str) -> None:
+    """Record that silver holds everything up to that write of bronze, for `merge_new_loads`."""
+    mark = {"bronze": bronze.name, "last_write": last_write}
+    _caught_up_mark(silver).replace(report_frame(silver.spark, [mark], "bronze string, last_write string"))
+
+
+def log_rebuild(change_log: Table, sales: DataFrame) -> None:
+    """Record that silver is being rewritten with the columns of `sales`, so gold must be too."""
+    schema = _signed(sales, REBUILT).schema.toNullable().toDDL()
+    change_log.replace(report_frame(change_log.spark, [{CHANGE: REBUILT}], schema))
+
+
+def follow_replaced_date(
+    bronze: Table, silver: Table, day: date, change_log: Table | None = None
+) -> MergeReport:
+    """After bronze's rows of `day` were replaced, make silver equal a rebuild from bronze again.
+
+    A sale that the day gains moves there if it outranks the stored one. A sale that the day loses
+    falls back to its best remaining row, on any date, and disappears only if there is none.
+    """
+    ranges = KeyRanges(silver)
+    held = without_partitions(on_date(partitions_between(silver.read(), day, day), day))
+    with work_folder(silver.spark, "replaced_date") as work:
+        delivered = on_date(partitions_between(bronze.read(), day, day), day)
+        arrivals = stage(silver_sales(delivered), work / "arrivals")
+        rivals = ranges.rows_of(arrivals, work / "rivals").where(~is_true(F.col("sale_date") == day))
+        candidates = arrivals.rows.unionByName(rivals)
+
+        lost = join_on_keys(held.select(KEY), arrivals.rows, [KEY], "left_anti", null_matches=True)
+        withdrawn = stage(lost, work / "withdrawn")
+        if withdrawn.row_count:
+            remaining = KeyRanges(bronze).rows_of(withdrawn, work / "remaining")
+            candidates = candidates.unionByName(silver_sales(remaining))
+        fresh = one_per_transaction(candidates, precedence(candidates))
+        return _apply_changes(silver, ranges, _difference(held.unionByName(rivals), fresh), change_log, work)
 
 
 def backfill(
@@ -77,20 +144,12 @@ def backfill(
     # The latest date wins, so earlier rows can neither land in the range nor keep a row out of it.
     relevant = partitions_between(rows, first).where(F.col("sale_date") >= first.isoformat())
 
-    stored, grain = read_by_date(silver)
+    ranges = KeyRanges(silver)
     with work_folder(silver.spark, "backfill") as work:
         fresh = stage(silver_sales(relevant).where(in_range), work / "fresh")
-        inside = without_partitions(partitions_between(stored, first, last).where(in_range))
-        outside = stored.where(~in_range | F.col("sale_date").isNull())
-        stale = inside.unionByName(_rows_of_same_transactions(outside, grain, fresh, work))
-        changes = (
-            _signed(stale, -1)
-            .unionByName(_signed(fresh.rows, 1))
-            .groupBy(*stale.columns)
-            .agg(F.sum(CHANGE).cast("int").alias(CHANGE))
-            .where(F.col(CHANGE) != 0)
-        )
-        return _apply_changes(silver, changes, change_log, work)
+        inside = without_partitions(partitions_between(silver.read(), first, last).where(in_range))
+        stale = inside.unionByName(ranges.rows_of(fresh, work / "rivals").where(~is_true(in_range)))
+        return _apply_changes(silver, ranges, _difference(stale, fresh.rows), change_log, work)
 
 
 def preview_changes(history: DataFrame, delivery: DataFrame) -> DataFrame:
@@ -130,31 +189,23 @@ def preview_changes(history: DataFrame, delivery: DataFrame) -> DataFrame:
     )
 
 
+def _caught_up_mark(silver: Table) -> Table:
+    return silver.sibling("progress")
+
+
 def _signed(rows: DataFrame, sign: int) -> DataFrame:
     return rows.withColumn(CHANGE, F.lit(sign))
 
 
-def _rows_of_same_transactions(
-    stored: DataFrame, grain: Grain, arrivals: Staged, work: StoragePath
-) -> DataFrame:
-    """The stored rows whose transaction occurs in `arrivals`.
-
-    A transaction can lie in any partition, so all are searched, but by the key column alone. Whole
-    rows are then fetched only for the hits, which are few even in a large delivery. Neither side
-    repeats a key, so the joins have no hot spots.
-    """
-    arriving = broadcast_if_small(arrivals.rows.select(KEY), arrivals.row_count)
-    matching = join_on_keys(stored, arriving, [KEY], "left_semi", null_matches=True)
-    hits = stage(
-        matching.select(KEY, grain.column), work / "hits", partitions=F.collect_set(grain.column)
-    )
-    searched = stored.where(F.col(grain.column).isin(list(hits.measures["partitions"])))
-    wanted = broadcast_if_small(hits.rows.select(KEY), hits.row_count)
-    return without_partitions(join_on_keys(searched, wanted, [KEY], "left_semi", null_matches=True))
+def _difference(stale: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The changes that turn `stale` into `fresh`. A row that both have cancels out."""
+    both = _signed(stale, -1).unionByName(_signed(fresh, 1))
+    net = both.groupBy(*stale.columns).agg(F.sum(CHANGE).cast("int").alias(CHANGE))
+    return net.where(F.col(CHANGE) != 0)
 
 
 def _apply_changes(
-    silver: Table, changes: DataFrame, change_log: Table | None, work: StoragePath
+    silver: Table, ranges: KeyRanges, changes: DataFrame, change_log: Table | None, work: StoragePath
 ) -> MergeReport:
     stored, grain = read_by_date(silver)
     changes, count, measures = stage(
@@ -175,6 +226,7 @@ def _apply_changes(
     affected = stored.where(F.col(grain.column).isin(partitions))
     content = _with_changes(affected, changes, grain, report.rows_removed)
     silver.replace_partitions(content, grain.column, partitions)
+    ranges.note_added(changes.where(F.col(CHANGE) > 0))
     logger.info("Changed %s: %s", silver.name, report)
     return report
 

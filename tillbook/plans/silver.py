@@ -1,19 +1,21 @@
 """Silver: the valid bronze rows, one per transaction, with a parsed date and revenue columns."""
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
-from tillbook.functions.columns import all_of
-from tillbook.functions.dates import ISO_DATE, optional_date
-from tillbook.operators.cleansing import has_any_value, on_date, parse_dates
-from tillbook.operators.dedup import one_per_transaction
+from tillbook.functions.columns import all_of, column
+from tillbook.functions.dates import as_day, optional_date
+from tillbook.operators.cleansing import has_any_value, on_date
+from tillbook.operators.dedup import deduplicate, one_per_transaction
 from tillbook.operators.revenue import REVENUE_COLUMNS, with_revenue
-from tillbook.schema import IDENTIFYING_COLUMNS
+from tillbook.operators.summaries import Roles
 from tillbook.sources.partitioning import (
     Grain,
     partitions_between,
@@ -26,9 +28,6 @@ logger = logging.getLogger(__name__)
 
 KEY = "transaction_id"
 
-# Of a transaction's valid rows, the greatest by these columns and then by all others is kept.
-LEADING_PRECEDENCE = ("sale_date", "ingestion_timestamp", "sale_amount", "quantity")
-
 
 @dataclass(frozen=True)
 class TransformReport:
@@ -40,42 +39,52 @@ class TransformReport:
     duplicates_removed: int
 
 
-def validity_conditions(bronze: DataFrame) -> dict[str, Column]:
+def validity_conditions(bronze: DataFrame, roles: Roles = Roles()) -> dict[str, Column]:
     """What a row must satisfy to reach silver, under the names that dead letters are given."""
+
+    def finite(name: str) -> Column:
+        # NaN is greater than infinity to Spark, so this rules out both.
+        floating = isinstance(bronze.schema[name].dataType, (FloatType, DoubleType))
+        return column(name) < math.inf if floating else F.lit(True)
+
     return {
-        "all_missing": has_any_value(bronze, IDENTIFYING_COLUMNS),
-        "quantity": F.col("quantity") >= 0,
-        "sale_amount": F.col("sale_amount") > 0,
+        "all_missing": has_any_value(bronze, (*roles.keys, roles.date, roles.amount)),
+        roles.quantity: (column(roles.quantity) >= 0) & finite(roles.quantity),
+        roles.amount: (column(roles.amount) > 0) & finite(roles.amount),
     }
 
 
-def is_valid(bronze: DataFrame) -> Column:
+def is_valid(bronze: DataFrame, roles: Roles = Roles()) -> Column:
     """True for a row that may reach silver; false or null for any other."""
-    return all_of(validity_conditions(bronze).values())
+    return all_of(validity_conditions(bronze, roles).values())
 
 
-def precedence(sales: DataFrame) -> list[str]:
+def precedence(sales: DataFrame, roles: Roles = Roles()) -> list[str]:
     """The columns that rank a transaction's rows, most significant first; nulls rank lowest."""
-    columns = without_partitions(sales).drop(KEY, *REVENUE_COLUMNS).columns
-    leading = [name for name in LEADING_PRECEDENCE if name in columns]
-    return leading + [name for name in columns if name not in leading]
+    columns = without_partitions(sales).drop(*roles.keys, *REVENUE_COLUMNS).columns
+    leading = (roles.date, "ingestion_timestamp", roles.amount, roles.quantity, *roles.tie_breakers)
+    return [name for name in dict.fromkeys((*leading, *columns)) if name in columns]
 
 
-def cleansed_sales(bronze: DataFrame) -> DataFrame:
-    """The valid rows, repeats included. A `sale_date` that is not strictly ISO becomes null."""
-    valid = without_partitions(bronze).where(is_valid(bronze))
-    return parse_dates(valid, {"sale_date": ISO_DATE})
+def cleansed_sales(bronze: DataFrame, roles: Roles = Roles()) -> DataFrame:
+    """The valid rows, repeats included, dated by day. Text that is not strictly ISO becomes null."""
+    valid = without_partitions(bronze).where(is_valid(bronze, roles))
+    return valid.withColumn(roles.date, as_day(column(roles.date), bronze.schema[roles.date].dataType))
 
 
-def silver_sales(bronze: DataFrame) -> DataFrame:
+def silver_sales(bronze: DataFrame, roles: Roles = Roles()) -> DataFrame:
     """All of silver. The result depends on neither the order of rows nor on exact repeats."""
-    return with_revenue(_latest_sales(bronze))
+    return with_revenue(_latest_sales(bronze, roles), amount=roles.amount, quantity=roles.quantity)
 
 
-def write_silver(bronze: DataFrame, silver: Table, grain: Grain = Grain.DAY) -> int:
+def write_silver(
+    bronze: DataFrame, silver: Table, grain: Grain = Grain.DAY, roles: Roles = Roles()
+) -> int:
     """Replace `silver` with `silver_sales`, partitioned by sale date. Returns the rows written."""
     # The revenue columns are added last, so that they need not be shuffled.
-    return silver.replace(with_revenue(grain.arrange(_latest_sales(bronze))), grain.column)
+    arranged = grain.arrange(_latest_sales(bronze, roles), roles.date)
+    sales = with_revenue(arranged, amount=roles.amount, quantity=roles.quantity)
+    return silver.replace(sales, grain.column)
 
 
 def silver_columns(bronze: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -110,27 +119,28 @@ def transform(
     silver: Table,
     target_date: date | str | None = None,
     grain: Grain = Grain.DAY,
+    roles: Roles = Roles(),
 ) -> TransformReport:
     """Write silver from bronze: all of it, or only `target_date`, leaving other dates untouched.
 
     A one-date run sees only that date's bronze rows, so a transaction that was corrected to another
-    date stays in silver under both. `merge.merge_delivery` and `merge.backfill` move it instead.
+    date stays in silver under both. The jobs in `merge` move it instead.
     """
     rows = bronze.read() if isinstance(bronze, Table) else bronze
     day = optional_date(target_date)
     if day is None:
-        deduped = write_silver(rows, silver, grain)
+        deduped = write_silver(rows, silver, grain, roles)
     else:
-        rows = on_date(partitions_between(rows, day, day), day)
-        replace_date(silver, silver_sales(rows), day, grain)
-        deduped = on_date(partitions_between(silver.read(), day, day), day).count()
+        rows = on_date(partitions_between(rows, day, day), day, roles.date)
+        replace_date(silver, silver_sales(rows, roles), day, grain, roles.date)
+        deduped = on_date(partitions_between(silver.read(), day, day), day, roles.date).count()
 
     # A narrow scan of its own: counters ahead of a shuffle count twice when an executor is lost.
-    total, cleansed = rows.agg(F.count("*"), F.count_if(is_valid(rows))).first()
+    total, cleansed = rows.agg(F.count("*"), F.count_if(is_valid(rows, roles))).first()
     report = TransformReport(total, cleansed, deduped, cleansed - deduped)
     logger.info("Wrote %s: %s", silver.name, report)
     return report
 
 
-def _latest_sales(bronze: DataFrame) -> DataFrame:
-    return one_per_transaction(cleansed_sales(bronze), LEADING_PRECEDENCE)
+def _latest_sales(bronze: DataFrame, roles: Roles) -> DataFrame:
+    return deduplicate(cleansed_sales(bronze, roles), roles.keys, precedence(bronze, roles))

@@ -1,14 +1,15 @@
 """Loading the archived landing files, which each query first restores to a real folder."""
 
 from dataclasses import asdict, replace
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.operators import duplicates
 from tillbook.plans import ingest
-from tillbook.plans.etl import BRONZE_TABLE, LOAD_PROGRESS_TABLE, load_tables
-from tillbook.plans.ingest import FileFormat, LoadReport
+from tillbook.plans.etl import BRONZE_TABLE, load_tables
+from tillbook.plans.ingest import FileFormat, LoadReport, LoadType
 from tillbook.queries import shared_sql as sql
 from tillbook.schema import SALES_COLUMNS
 from tillbook.session import report_frame, scratch_path
@@ -22,28 +23,29 @@ from tillbook.sources.tables import Warehouse
 LOAD_CLOCK = datetime(2024, 1, 16, tzinfo=UTC)
 
 
-def restored_landing(spark: SparkSession, data_dir: str, prefix: str) -> LandingFiles:
+def restored_landing(
+    spark: SparkSession, data_dir: str, prefix: str, keep_times: bool = False
+) -> LandingFiles:
     """Restore all archived files to a new folder, and select those under `prefix`."""
     root = scratch_path(spark, "landing")
-    restore_files(read_dataset(spark, data_dir, "landing_files"), root)
+    restore_files(read_dataset(spark, data_dir, "landing_files"), root, keep_times)
     return LandingFiles(root, prefix)
 
 
 def _full_load(
-    spark: SparkSession, data_dir: str, prefix: str, file_format: FileFormat, **options
+    spark: SparkSession, data_dir: str, prefix: str, file_format: FileFormat, skip_redelivered: bool = False
 ) -> tuple[DataFrame, DataFrame, LoadReport]:
     """Bronze, the dead letters and the report after a full load."""
     bronze, dead_letters = load_tables(Warehouse.scratch(spark))
-    files = restored_landing(spark, data_dir, prefix)
-    report = ingest.ingest(
-        files, bronze, dead_letters, file_format=file_format, as_of=LOAD_CLOCK, **options
-    )
+    files = restored_landing(spark, data_dir, prefix, keep_times=skip_redelivered)
+    options = {"file_format": file_format, "as_of": LOAD_CLOCK, "skip_redelivered": skip_redelivered}
+    report = ingest.ingest(files, bronze, dead_letters, **options)
     return bronze.read(), dead_letters.read(), report
 
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV and JSON files under raw/, with their sizes and modification times."""
-    files = restored_landing(spark, data_dir, "raw/")
+    files = restored_landing(spark, data_dir, "raw/", keep_times=True)
     return replace(files, endings=(".csv", ".json")).manifest(spark)
 
 
@@ -76,7 +78,7 @@ QUARANTINE_CORRUPT_LINES_SQL = f"""
 def ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of the full CSV load: files, records, broken lines, size and speed."""
     _, _, report = _full_load(spark, data_dir, "raw/", FileFormat.CSV)
-    return report_frame(spark, [asdict(report)], LoadReport.SCHEMA)
+    return report_frame(spark, [asdict(report)], LoadReport.MEASURES)
 
 
 def ingest_json_full(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,12 +162,11 @@ INGEST_INFERRED_SCHEMA_SQL = f"""
 
 def ingest_modified_since(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after two runs that load only new files, the first starting from 2024-01-08."""
-    warehouse = Warehouse.scratch(spark)
-    bronze, dead_letters = load_tables(warehouse)
-    files = restored_landing(spark, data_dir, "raw/")
+    bronze, dead_letters = load_tables(Warehouse.scratch(spark))
+    files = restored_landing(spark, data_dir, "raw/", keep_times=True)
     files = replace(files, modified_after=datetime(2024, 1, 8, tzinfo=UTC))
     for _ in range(2):
-        ingest.ingest_new_files(files, bronze, dead_letters, warehouse.table(LOAD_PROGRESS_TABLE))
+        ingest.ingest_new_files(files, bronze, dead_letters)
     return bronze.read().select(*SALES_COLUMNS, "file_key", "last_modified")
 
 
@@ -174,10 +175,40 @@ INGEST_MODIFIED_SINCE_SQL = f"""
     WHERE last_modified > TIMESTAMPTZ '2024-01-08 00:00:00+00'"""
 
 
+def ingest_shared_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One bronze table after a full CSV load and three loads of new JSON and CSV files.
+
+    The files up to 2024-01-08 land before the first two loads, and the rest before the other two.
+    """
+    bronze, dead_letters = load_tables(Warehouse.scratch(spark))
+    files = LandingFiles(scratch_path(spark, "landing"), "raw/")
+    archive = read_dataset(spark, data_dir, "landing_files")
+    early = F.col("last_modified") <= datetime(2024, 1, 8, tzinfo=UTC)
+
+    def load(number: int, file_format: FileFormat, load_type: LoadType = LoadType.NEW_FILES) -> None:
+        clock = LOAD_CLOCK + timedelta(hours=number)
+        ingest.ingest(files, bronze, dead_letters, file_format=file_format, load_type=load_type, as_of=clock)
+
+    restore_files(archive.where(early), files.root)
+    load(1, FileFormat.CSV, LoadType.FULL)
+    load(2, FileFormat.JSON)
+    restore_files(archive.where(~early), files.root)
+    load(3, FileFormat.CSV)
+    load(4, FileFormat.JSON)
+    load_no = F.timestamp_diff("HOUR", F.lit(LOAD_CLOCK), "ingestion_timestamp").cast("int")
+    return bronze.read().select(*SALES_COLUMNS, "file_key", load_no.alias("load_no"))
+
+
+_SECOND_WAVE = "2 * (last_modified > TIMESTAMPTZ '2024-01-08 00:00:00+00')::INT"
+INGEST_SHARED_BRONZE_SQL = f"""
+    SELECT {sql.SALE}, file_key, 1 + {_SECOND_WAVE} AS load_no FROM {sql.TILL_SALES}
+    UNION ALL SELECT {sql.SALE}, file_key, 2 + {_SECOND_WAVE} FROM {_json_sales(_JSON_LINES)} WHERE fits"""
+
+
 def ingest_modified_between(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the CSV files modified in the first week of 2024, both ends included."""
     files = replace(
-        restored_landing(spark, data_dir, "raw/"),
+        restored_landing(spark, data_dir, "raw/", keep_times=True),
         endings=(".csv",),
         modified_from=datetime(2024, 1, 1, tzinfo=UTC),
         modified_until=datetime(2024, 1, 8, tzinfo=UTC),

@@ -1,5 +1,6 @@
 """Building the stored silver and gold tables, and keeping them right as deliveries arrive."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import UTC, date, datetime
 from functools import reduce
@@ -9,13 +10,14 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.imputation import fill_missing
 from tillbook.operators.revenue import REVENUE_COLUMNS
-from tillbook.plans import compaction, dead_letters, etl, gold, merge, silver
+from tillbook.operators.summaries import SUMMARY_NAMES, Roles
+from tillbook.plans import clustering, compaction, dead_letters, etl, gold, history, merge, silver
 from tillbook.queries import shared_sql as sql
 from tillbook.queries.ingestion import LOAD_CLOCK, restored_landing
 from tillbook.schema import BUSINESS_COLUMNS, KEY_COLUMNS, SALES_COLUMNS
 from tillbook.session import report_frame
 from tillbook.sources.datasets import read_dataset
-from tillbook.sources.partitioning import Grain, store_by_load_day, without_partitions
+from tillbook.sources.partitioning import Grain, replace_loads, store_by_load_day, without_partitions
 from tillbook.sources.tables import Table, Warehouse
 
 SILVER_CORE = (*SALES_COLUMNS, "ingestion_timestamp", *REVENUE_COLUMNS)
@@ -147,13 +149,18 @@ def write_gold_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     tables = gold.gold_tables(warehouse)
     gold.write_gold(_stored_silver(warehouse, read_dataset(spark, data_dir, "bronze_sales")), tables)
+    return _stacked(tables, Roles())
 
+
+def _stacked(tables: Mapping[str, Table], roles: Roles, split_products_by: Sequence[str] = ()) -> DataFrame:
     month = F.make_date("year", "month", F.lit(1)).cast("string").substr(1, 7)
+    week = F.when(F.col("year").isNotNull(), F.format_string("%04d-W%02d", "year", "week"))
     layouts = {
-        "daily": (F.col("sale_date"), "total_quantity", "avg_transaction_value"),
+        "daily": (F.col(roles.date), "total_quantity", "avg_transaction_value"),
+        "weekly": (week, "total_quantity", "avg_transaction_value"),
         "monthly": (month, "total_quantity", "avg_transaction_value"),
-        "product": (F.col("product_id"), "total_quantity_sold", "avg_sale_price"),
-        "customer": (F.col("customer_id"), "total_quantity_purchased", "avg_transaction_value"),
+        "product": (F.col(roles.product), "total_quantity_sold", "avg_sale_price"),
+        "customer": (F.col(roles.customer), "total_quantity_purchased", "avg_transaction_value"),
     }
 
     def totals(summary: str) -> DataFrame:
@@ -161,6 +168,7 @@ def write_gold_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
         return tables[summary].read().select(
             F.lit(summary).alias("summary"),
             key.cast("string").alias("group_key"),
+            *(name if summary == "product" else F.lit(None).alias(name) for name in split_products_by),
             "total_revenue",
             F.col(quantity).alias("total_quantity"),
             "transaction_count",
@@ -179,13 +187,57 @@ WRITE_GOLD_SUMMARIES_SQL = f"""
     GROUP BY summary, group_key"""
 
 
+ORDER_LINE_ROLES = Roles(
+    date="l_shipdate",
+    amount="l_extendedprice",
+    quantity="l_quantity",
+    product="l_partkey",
+    customer="o_custkey",
+    keys=("l_orderkey", "l_linenumber"),
+    tie_breakers=("l_partkey", "l_returnflag"),
+)
+
+
+def etl_configured_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All five gold tables, stacked, from order lines: a source with columns and a key of its own."""
+    roles, grouping = ORDER_LINE_ROLES, ["l_returnflag"]
+    lines, orders = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("lineitem", "orders"))
+    sales = lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"), "left").select(
+        *roles.keys, roles.date, roles.amount, roles.quantity, roles.product, roles.customer, *grouping
+    )
+    warehouse = Warehouse.scratch(spark)
+    table, tables = warehouse.table(etl.SILVER_TABLE), gold.gold_tables(warehouse, SUMMARY_NAMES)
+    silver.write_silver(sales, table, Grain.MONTH, roles)
+    gold.write_gold(table, tables, grouping, roles)
+    return _stacked(tables, roles, grouping)
+
+
+ETL_CONFIGURED_COLUMNS_SQL = f"""
+    WITH sales AS (
+        SELECT *, make_timestamp(epoch_us(l_shipdate))::DATE AS day
+        FROM lineitem LEFT JOIN orders ON l_orderkey = o_orderkey
+        WHERE isfinite(l_extendedprice) AND l_extendedprice > 0
+          AND isfinite(l_quantity) AND l_quantity >= 0
+        QUALIFY row_number() OVER (PARTITION BY l_orderkey, l_linenumber ORDER BY
+            {sql.descending(["day", "l_extendedprice", "l_quantity", "l_partkey", "l_returnflag"])}) = 1),
+    keyed AS (
+        SELECT *, unnest(['daily', 'weekly', 'monthly', 'product', 'customer']) AS summary,
+               unnest([day::VARCHAR, printf('%04d-W%02d', year(day), week(day)), strftime(day, '%Y-%m'),
+                       l_partkey::VARCHAR, o_custkey::VARCHAR]) AS group_key
+        FROM sales)
+    SELECT summary, group_key, CASE WHEN summary = 'product' THEN l_returnflag END AS l_returnflag,
+           sum(l_extendedprice) AS total_revenue, sum(l_quantity) AS total_quantity,
+           count(*) AS transaction_count, avg(l_extendedprice) AS avg_amount
+    FROM keyed GROUP BY 1, 2, 3"""
+
+
 def _refreshed_gold(spark: SparkSession, data_dir: str, summary: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     table = _stored_silver(warehouse, read_dataset(spark, data_dir, "bronze_sales"))
     tables = gold.gold_tables(warehouse, [summary])
     gold.write_gold(table, tables)
 
-    change_log = warehouse.table(etl.CHANGE_LOG_TABLE)
+    change_log = etl.change_log_of(table)
     merge.merge_delivery(table, read_dataset(spark, data_dir, "incoming_sales"), change_log)
     gold.refresh_gold(table, tables, change_log)
     return tables[summary].read()
@@ -304,32 +356,70 @@ ETL_END_TO_END_SQL = f"""
 
 
 def etl_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily gold after a full run early on 2024-01-15 and the next night's run for that one date.
+    """Daily gold after a full run early on 2024-01-15 and the next night's run for new files.
 
-    The first run sees the files landed until then. The second reloads the date from all files and
-    moves the sales that were corrected to it.
+    The second run opens only what has landed since, takes its late rows and corrections too, and
+    recounts the days that they touch. Gold then equals that of one run over all files.
     """
     warehouse = Warehouse.scratch(spark)
-    files = restored_landing(spark, data_dir, "raw/")
+    files = restored_landing(spark, data_dir, "raw/", keep_times=True)
     landed_early = replace(files, modified_until=datetime(2024, 1, 15, tzinfo=UTC))
     settings = {"as_of": LOAD_CLOCK, "policy": None, "summaries": ["daily"], "grain": Grain.MONTH}
-    nightly = {"load_type": "incremental", "target_date": "2024-01-15"}
     for job in (
         etl.SalesEtl(warehouse, landed_early, **settings),
-        etl.SalesEtl(warehouse, files, **nightly, **settings),
+        etl.SalesEtl(warehouse, files, load_type="new_files", **settings),
     ):
         job.run(["ingestion", "transformation", "publication"]).raise_if_failed()
     return gold.gold_tables(warehouse, ["daily"])["daily"].read()
 
 
-_LANDED_EARLY = "last_modified <= TIMESTAMPTZ '2024-01-15 00:00:00+00'"
-ETL_DAILY_RUN_SQL = f"""
-    WITH tills AS (FROM {sql.TILL_SALES}),
-    first_load AS (FROM tills WHERE {_LANDED_EARLY}),
-    second_load AS (FROM tills WHERE {_LANDED_EARLY} OR sale_date = '2024-01-15'),
-    reloaded AS (FROM {sql.silver("second_load", from_files=True)} WHERE sale_date = '2024-01-15'),
-    sales AS (
-        FROM reloaded UNION ALL FROM {sql.silver("first_load", from_files=True)} earlier
-        WHERE sale_date IS DISTINCT FROM '2024-01-15' AND NOT EXISTS (
-            FROM reloaded r WHERE r.transaction_id IS NOT DISTINCT FROM earlier.transaction_id))
-    {sql.daily_totals("sales")}"""
+ETL_DAILY_RUN_SQL = sql.daily_totals(sql.silver(sql.TILL_SALES, from_files=True))
+
+
+def etl_replace_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver after the second delivery of 2024-01-15 replaced that day in bronze, silver and gold."""
+    warehouse = Warehouse.scratch(spark)
+    bronze, tables = warehouse.table(etl.BRONZE_TABLE), gold.gold_tables(warehouse, ["daily"])
+    replace_loads(bronze, read_dataset(spark, data_dir, "bronze_sales"), Grain.MONTH)
+    table = _stored_silver(warehouse, bronze.read())
+    gold.write_gold(table, tables)
+
+    delivery = read_dataset(spark, data_dir, "incoming_sales")
+    etl.replace_sale_date(delivery, date(2024, 1, 15), bronze, table, tables, etl.change_log_of(table))
+    return table.read().select(*SILVER_CORE)
+
+
+_REPLACED_BRONZE = """(
+    WITH loaded AS (FROM incoming_sales WHERE sale_date = '2024-01-15')
+    SELECT * FROM bronze_sales ANTI JOIN loaded USING (sale_date) UNION ALL FROM loaded)"""
+ETL_REPLACE_DATE_SQL = f"SELECT {sql.SILVER_CORE} FROM {sql.silver(_REPLACED_BRONZE)}"
+
+
+def silver_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored versions of each silver transaction, with the period in which each held."""
+    versions = Warehouse.scratch(spark).table(etl.VERSIONS_TABLE)
+    history.write_versions(read_dataset(spark, data_dir, "bronze_sales"), versions)
+    return history.read_versions(versions)
+
+
+SILVER_VERSION_HISTORY_SQL = f"""
+    WITH valid AS (FROM {sql.dated()} WHERE {sql.VALID}),
+    as_of AS (
+        SELECT valid.*, valid_from, row({", ".join(BUSINESS_COLUMNS)}) AS content
+        FROM (SELECT DISTINCT transaction_id AS id, ingestion_timestamp AS valid_from FROM valid)
+        JOIN valid ON transaction_id IS NOT DISTINCT FROM id AND ingestion_timestamp <= valid_from
+        QUALIFY row_number() OVER (
+            PARTITION BY id, valid_from ORDER BY {sql.descending(sql.SALE_RANKING)}) = 1),
+    changed AS (
+        FROM as_of QUALIFY content IS DISTINCT FROM
+            lag(content) OVER (PARTITION BY transaction_id ORDER BY valid_from))
+    SELECT {sql.SALE}, (row_number() OVER in_time)::INT AS version_no, valid_from,
+           lead(valid_from) OVER in_time AS valid_to
+    FROM changed WINDOW in_time AS (PARTITION BY transaction_id ORDER BY valid_from)"""
+
+
+def cluster_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver and each row's file, once rewritten for lookups by date, by customer and by product."""
+    table = _stored_silver(Warehouse.scratch(spark), read_dataset(spark, data_dir, "bronze_sales"))
+    clustering.cluster(table, table, files=64)
+    return table.read().select(*SALES_COLUMNS, "ingestion_timestamp", "_metadata.file_name")

@@ -8,6 +8,8 @@ SILVER_CORE = f"{SALE}, ingestion_timestamp, net_revenue, unit_price"
 KEY_COLUMNS = "transaction_id, sale_date, sale_amount, customer_id, product_id"
 REGIONS = "('North', 'South', 'East', 'West')"
 VALID = "sale_amount > 0 AND quantity >= 0"
+SALE_RANKING = ["sale_date", "ingestion_timestamp", "sale_amount", "quantity", "customer_id"]
+SALE_RANKING += ["product_id", "store_id", "region", "discount"]
 BOTH_DELIVERIES = "(FROM bronze_sales UNION ALL FROM incoming_sales)"
 
 TAX_RATE = "(CASE WHEN NOT isnan(tax_rate) THEN tax_rate END)"
@@ -48,9 +50,7 @@ def dated(source: str = "bronze_sales") -> str:
 
 def silver(source: str = "bronze_sales", from_files: bool = False) -> str:
     """The silver rows of `source`. Rows from files have no order date, tax rate or note."""
-    ranking = ["sale_date", "ingestion_timestamp", "sale_amount", "quantity", "customer_id"]
-    ranking += ["product_id", "store_id", "region", "discount"]
-    ranking += [] if from_files else ["order_date", "tax_rate", "note"]
+    ranking = SALE_RANKING + ([] if from_files else ["order_date", "tax_rate", "note"])
     return f"""(
         SELECT *, (sale_amount * quantity)::DECIMAL(38,2) AS net_revenue, {UNIT_PRICE} AS unit_price
         FROM {dated(source)} WHERE {VALID}

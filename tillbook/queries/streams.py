@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillbook.plans import etl
 from tillbook.plans.gold import gold_tables
-from tillbook.plans.silver import KEY, LEADING_PRECEDENCE
 from tillbook.queries import shared_sql as sql
 from tillbook.queries.layers import SILVER_CORE
 from tillbook.schema import SALES_COLUMNS, SALES_SCHEMA
@@ -69,12 +68,12 @@ STREAM_SILVER_UPSERT_SQL = f"SELECT {sql.SILVER_CORE} FROM {sql.silver()}"
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue, kept current from the stream; a corrected sale leaves its old day."""
     warehouse = Warehouse.scratch(spark)
-    latest, change_log = warehouse.table(etl.SILVER_TABLE), warehouse.table(etl.CHANGE_LOG_TABLE)
-    gold = gold_tables(warehouse, ["daily"])
+    latest, gold = warehouse.table(etl.SILVER_TABLE), gold_tables(warehouse, ["daily"])
+    needed = "transaction_id", "sale_date", "ingestion_timestamp", "sale_amount", "quantity"
     replay_loads(
-        read_dataset(spark, data_dir, "bronze_sales").select(KEY, *LEADING_PRECEDENCE),
+        read_dataset(spark, data_dir, "bronze_sales").select(*needed),
         lambda sales, control: silver.maintain_gold(
-            sales, latest, gold, change_log, control, Grain.MONTH
+            sales, latest, gold, etl.change_log_of(latest), control, Grain.MONTH
         ),
     )
     return gold["daily"].read().drop("max_transaction_value", "min_transaction_value")

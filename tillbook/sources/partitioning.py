@@ -1,23 +1,32 @@
-"""Storing sales in one partition per sale day or month."""
+"""Storing sales in one partition per sale day or month.
 
+Bronze is split once more, by load. Every loader can then add to it without rewriting anything, a
+repeated load replaces itself, and a job for one date still reads only that date's partitions.
+"""
+
+from collections.abc import Collection
 from datetime import date
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import is_true
+from tillbook.functions.columns import column, is_true
 from tillbook.functions.dates import as_day, utc_day
 from tillbook.operators.cleansing import falls_on
 from tillbook.session import shuffle_partitions
-from tillbook.sources.tables import Table
+from tillbook.sources.tables import Partition, Table
 
 # The partition of rows whose sale date is missing or unreadable.
 UNDATED = "unknown"
 
 # The partition column of tables that grow by whole loads, each of which can be repeated.
+# A feed names its loads "<feed>-<sequence>", with a sequence that sorts in order of time.
 LOAD_ID = "load_id"
 
+# The load of rows that belong to no feed, or that their feed will never store again.
+SETTLED = "settled"
+
 # With fewer shuffle partitions than this, dates collide in some tasks while others stay idle.
 _MIN_SHUFFLE_SHARES = 256
 
@@ -41,19 +50,19 @@ class Grain(Enum):
         """The partition that holds `day`."""
         return day.isoformat()[: self.width]
 
-    def partition(self, sales: DataFrame) -> Column:
-        """The partition of each row, whether its `sale_date` is parsed or still text."""
-        day = as_day(F.col("sale_date"), sales.schema["sale_date"].dataType)
+    def partition(self, sales: DataFrame, date_column: str = "sale_date") -> Column:
+        """The partition of each row, whether its date is parsed or still text."""
+        day = as_day(column(date_column), sales.schema[date_column].dataType)
         return F.coalesce(day.cast("string").substr(1, self.width), F.lit(UNDATED))
 
-    def arrange(self, sales: DataFrame) -> DataFrame:
+    def arrange(self, sales: DataFrame, date_column: str = "sale_date") -> DataFrame:
         """Add the partition column and cluster by it, ready to be written.
 
         Rebalancing packs small partitions into shared tasks and splits large ones over many, so
         files come out evenly sized even if one day holds much of the table.
         """
         shares = max(shuffle_partitions(sales.sparkSession), _MIN_SHUFFLE_SHARES)
-        labelled = sales.withColumn(self.column, self.partition(sales))
+        labelled = sales.withColumn(self.column, self.partition(sales, date_column))
         return labelled.hint("rebalance", shares, self.column)
 
 
@@ -84,26 +93,56 @@ def read_by_date(table: Table) -> tuple[DataFrame, Grain]:
     return stored, grain
 
 
-def replace_date(table: Table, sales: DataFrame, day: date, grain: Grain = Grain.DAY) -> None:
+def read_partitions(table: Table, partitions: Collection[Partition]) -> DataFrame:
+    """The rows of just those partitions."""
+    values = F.concat_ws("/", *table.partition_columns())
+    return table.read().where(values.isin(["/".join(partition) for partition in partitions]))
+
+
+def replace_date(
+    table: Table, sales: DataFrame, day: date, grain: Grain = Grain.DAY, date_column: str = "sale_date"
+) -> None:
     """Make `sales`, which all fall on `day`, the table's only rows of that day.
 
-    Only the partition that holds the day is rewritten. `grain` applies if the table is new.
+    Only the partitions that can hold the day are rewritten, and their other rows stay with their
+    loads. `grain` applies if the table is new.
     """
+    sales = without_partitions(sales)
     if not table.exists():
-        store_by_date(table, sales, grain)
+        table.replace(grain.arrange(sales, date_column), grain.column)
         return
-    stored, grain = read_by_date(table)
-    other_days = partitions_between(stored, day, day).where(~is_true(falls_on(stored, day)))
-    content = without_partitions(other_days).unionByName(without_partitions(sales))
-    table.replace_partitions(grain.arrange(content), grain.column, [grain.label(day)])
+    (stored, grain), layout = read_by_date(table), table.partition_columns()
+    if LOAD_ID in layout:
+        sales = sales.withColumn(LOAD_ID, F.lit(SETTLED))
+    on_day = is_true(falls_on(stored, day, date_column))
+    content = partitions_between(stored, day, day).where(~on_day).drop(grain.column).unionByName(sales)
+    replaced = [values for values in table.partitions() if values[0] == grain.label(day)]
+    table.replace_partitions(grain.arrange(content, date_column), layout, replaced)
+
 
+def store_load(table: Table, rows: DataFrame, load_id: str, grain: Grain | None = None) -> int:
+    """Append `rows` as one load. Storing the same load again replaces it instead of doubling it.
 
-def store_load(table: Table, rows: DataFrame, load_id: str) -> int:
-    """Append `rows` as one load. Storing the same load again replaces it instead of doubling it."""
-    return table.replace_partitions(rows.withColumn(LOAD_ID, F.lit(load_id)), LOAD_ID, [load_id])
+    A new table is also partitioned by sale date if `grain` is given.
+    """
+    grain = Grain.of(table.read()) if table.exists() else grain
+    earlier_attempt = [values for values in table.partitions() if values[-1] == load_id]
+    return table.replace_partitions(*_as_load(rows, load_id, grain), earlier_attempt)
+
+
+def replace_loads(table: Table, rows: DataFrame, grain: Grain | None = None) -> int:
+    """Replace `table` with `rows`, laid out so that further loads can be appended."""
+    return table.replace(*_as_load(without_partitions(rows), SETTLED, grain))
 
 
 def store_by_load_day(table: Table, sales: DataFrame) -> int:
     """Replace `table` with past sales, laid out as one load per UTC day of their load time."""
     loads = sales.withColumn(LOAD_ID, utc_day(F.col("ingestion_timestamp")).cast("string"))
     return table.replace(loads.hint("rebalance", LOAD_ID), LOAD_ID)
+
+
+def _as_load(rows: DataFrame, load_id: str, grain: Grain | None) -> tuple[DataFrame, list[str]]:
+    """The rows with their partition columns, and the names of those."""
+    if grain is None:
+        return rows.withColumn(LOAD_ID, F.lit(load_id)), [LOAD_ID]
+    return grain.arrange(rows).withColumn(LOAD_ID, F.lit(load_id)), [grain.column, LOAD_ID]

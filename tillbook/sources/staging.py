@@ -1,5 +1,6 @@
 """Writing rows to a folder and measuring them on the way, without a second pass."""
 
+from collections.abc import Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -17,7 +18,7 @@ class Staged(NamedTuple):
 
 
 def write_parquet(
-    rows: DataFrame, location: StoragePath, partition_by: str | None = None, **measures: Column
+    rows: DataFrame, location: StoragePath, partition_by: Sequence[str] = (), **measures: Column
 ) -> dict[str, Any]:
     """Add `rows` to a folder. Returns their number as "rows", and each aggregate in `measures`.
 
@@ -26,7 +27,7 @@ def write_parquet(
     observation = Observation()
     named = (measure.alias(name) for name, measure in {"rows": F.count("*"), **measures}.items())
     measured = rows.observe(observation, *named)
-    measured.write.parquet(str(location), mode="append", partitionBy=partition_by)
+    measured.write.parquet(str(location), mode="append", partitionBy=list(partition_by) or None)
     return observation.get
 
 

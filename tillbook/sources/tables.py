@@ -9,8 +9,9 @@ have one writer at a time.
 import json
 import re
 import uuid
-from collections.abc import Collection
-from dataclasses import asdict, dataclass
+import zlib
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from tillbook.sources.storage import OwnFolder, StoragePath
 
 DEFAULT_DATABASE = "retail"
 
+Partition = tuple[str, ...]
+
 # Saved in a folder after its data, so that its presence marks the folder as complete.
 _ENTRY_FILE = "_table.json"
 
@@ -57,20 +60,37 @@ class Warehouse:
 class _CatalogEntry:
     """What the catalog should say about a table. Sessions without a metastore restore it from here.
 
-    `partitions` maps each partition value to its folder. Folders are relative to the table's own.
+    `partitions` maps each partition's values to its folder. Folders are relative to the table's own.
     """
 
     folder: str
     columns: str
-    partition_by: str | None
-    partitions: dict[str, str]
+    partition_by: tuple[str, ...]
+    partitions: dict[Partition, str]
+
+    @classmethod
+    def from_json(cls, text: str) -> "_CatalogEntry":
+        saved = json.loads(text)
+        partitions = {_values_in(place): place for place in saved["partitions"].values()}
+        return cls(saved["folder"], saved["columns"], _as_tuple(saved["partition_by"]), partitions)
+
+    def to_json(self) -> str:
+        partitions = {place.partition("/")[2]: place for place in self.partitions.values()}
+        return json.dumps(vars(self) | {"partitions": partitions})
 
     def data_folders(self) -> set[str]:
         return set(self.partitions.values()) if self.partition_by else {self.folder}
 
+    def layout(self) -> str:
+        """A short name for the columns and partitioning, which the catalog cannot change in place."""
+        return f"Layout {zlib.crc32(repr((self.columns, self.partition_by)).encode()):08x}"
+
 
 class Table:
-    """One named table. Partitioned tables have a single text partition column without nulls."""
+    """One named table. Partition columns hold text that is neither null nor empty.
+
+    Where there is just one partition column, it and its values may be given without a tuple.
+    """
 
     def __init__(self, database: str, table: str, home: StoragePath):
         self.spark = home.spark
@@ -90,38 +110,41 @@ class Table:
             raise MissingTableError(f"Table {self.name} does not exist; run the job that writes it")
         return self.spark.table(self._identifier)
 
-    def replace(self, rows: DataFrame, partition_by: str | None = None) -> int:
+    def sibling(self, suffix: str) -> "Table":
+        """The table beside this one whose name goes on with `suffix`."""
+        database, _, table = self.name.partition(".")
+        return Table(database, f"{table}_{suffix}", StoragePath(self.spark, f"{self._home}_{suffix}"))
+
+    def replace(self, rows: DataFrame, partition_by: str | Sequence[str] | None = None) -> int:
         """Replace the table's rows and columns, and return the number of rows written."""
         self._refuse_managed_table()
-        earlier = self._saved_entry()
+        earlier, partition_by = self._saved_entry(), _as_tuple(partition_by)
         folder, partitions, count = self._write_new_folder(rows, partition_by)
         entry = _CatalogEntry(folder, rows.schema.toNullable().toDDL(), partition_by, partitions)
-        self._save(entry)
-        self._register(entry)
-        self._tidy_up(entry, earlier)
+        self._commit(entry, earlier)
         return count
 
     def replace_partitions(
-        self, rows: DataFrame, partition_by: str, partitions: Collection[str] = ()
+        self,
+        rows: DataFrame,
+        partition_by: str | Sequence[str],
+        partitions: Collection[str | Partition] = (),
     ) -> int:
         """Replace the partitions that occur in `rows`, and leave any other of `partitions` empty.
 
         The rest of the table is not touched. A missing table is created.
         """
-        earlier = self._current_entry()
+        earlier, partition_by = self._current_entry(), _as_tuple(partition_by)
         if earlier is None:
             self._refuse_foreign_table()
             return self.replace(rows, partition_by)
         if earlier.partition_by != partition_by:
-            raise ValueError(f"Table {self.name} is not partitioned by {partition_by}")
+            raise ValueError(f"Table {self.name} is not partitioned by {', '.join(partition_by)}")
 
         folder, written, count = self._write_new_folder(self._conformed(rows), partition_by)
-        changed = {*partitions, *written}
-        kept = {value: place for value, place in earlier.partitions.items() if value not in changed}
-        entry = _CatalogEntry(folder, earlier.columns, partition_by, kept | written)
-        self._save(entry)
-        self._repoint_partitions(entry, dropped=earlier.partitions.keys() & changed, added=written)
-        self._tidy_up(entry, earlier)
+        emptied = set(map(_as_tuple, partitions))
+        kept = {values: place for values, place in earlier.partitions.items() if values not in emptied}
+        self._commit(_CatalogEntry(folder, earlier.columns, partition_by, kept | written), earlier)
         return count
 
     def append(self, rows: DataFrame) -> int:
@@ -136,28 +159,47 @@ class Table:
         self.spark.catalog.refreshTable(self._identifier)
         return count
 
-    def partition_values(self, partition_by: str) -> list[str]:
-        """The values of the table's partition column in ascending order, without reading rows."""
+    def partition_columns(self) -> tuple[str, ...]:
+        """The columns that the table is partitioned by; none if it has not been written."""
+        entry = self._saved_entry()
+        return entry.partition_by if entry else ()
+
+    def partitions(self, written_after: str = "") -> list[Partition]:
+        """The values of each partition, or of those newer than some `last_write`, in ascending order."""
+        entry = self._saved_entry()
+        places = entry.partitions.items() if entry else ()
+        return sorted(values for values, place in places if place.partition("/")[0] > written_after)
+
+    def last_write(self) -> str:
+        """A name for the table's newest write that sorts after those of all earlier ones."""
         entry = self._saved_entry()
-        if entry is None or entry.partition_by != partition_by:
-            raise ValueError(f"Table {self.name} is not partitioned by {partition_by}")
-        return sorted(entry.partitions)
+        return entry.folder if entry else ""
 
     def superseded_folders(self) -> list[str]:
         """The folders whose files the table no longer uses, for a retention policy to expire."""
         entry = self._saved_entry()
         if entry is None:
             return []
-        stored = []
-        for folder in filter(lambda name: name < entry.folder, self._folder_names()):
-            parts = [name for name in (self._home / folder).child_names() if "=" in name]
-            stored += [f"{folder}/{name}" for name in parts] or [folder]
-        return [str(self._home / folder) for folder in sorted({*stored} - entry.data_folders())]
+        older = (name for name in self._folder_names() if name < entry.folder)
+        stored = {place for name in older for place in self._leaf_folders(name)}
+        return [str(self._home / folder) for folder in sorted(stored - entry.data_folders())]
+
+    def _commit(self, entry: _CatalogEntry, earlier: _CatalogEntry | None) -> None:
+        self._save(entry)
+        self._register(entry, earlier)
+        self._tidy_up(entry, earlier)
+
+    def _partition_folders(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in (self._home / folder).child_names() if "=" in name]
+
+    def _leaf_folders(self, folder: str) -> list[str]:
+        parts = self._partition_folders(folder)
+        return [leaf for part in parts for leaf in self._leaf_folders(part)] or [folder]
 
     def _write_new_folder(
-        self, rows: DataFrame, partition_by: str | None
-    ) -> tuple[str, dict[str, str], int]:
-        """The folder's name, the folder of each partition value in it, and its number of rows."""
+        self, rows: DataFrame, partition_by: tuple[str, ...]
+    ) -> tuple[str, dict[Partition, str], int]:
+        """The folder's name, the folder of each partition in it, and its number of rows."""
         number = max((int(name[:8]) for name in self._folder_names()), default=0) + 1
         # Tasks of a failed write may still be running, so its name is never used again.
         name = f"{number:08d}-{uuid.uuid4().hex[:8]}"
@@ -168,9 +210,10 @@ class Table:
             folder.remove()
             raise
         self._written_here[name] = folder
-        parts = (child for child in folder.location.child_names() if "=" in child)
-        values = {unquote(part.partition("=")[2]): f"{name}/{part}" for part in parts}
-        return name, values, count
+        places = [name] if partition_by else []
+        for _ in partition_by:
+            places = [part for place in places for part in self._partition_folders(place)]
+        return name, {_values_in(place): place for place in places}, count
 
     def _tidy_up(self, entry: _CatalogEntry, earlier: _CatalogEntry | None) -> None:
         """Remove what this object wrote and has since replaced twice, as a stream keeps doing.
@@ -192,13 +235,13 @@ class Table:
         return [name for name in self._home.child_names() if re.fullmatch(r"\d{8}-\w+", name)]
 
     def _save(self, entry: _CatalogEntry) -> None:
-        (self._home / entry.folder / _ENTRY_FILE).write_note(json.dumps(asdict(entry)))
+        (self._home / entry.folder / _ENTRY_FILE).write_note(entry.to_json())
 
     def _saved_entry(self) -> _CatalogEntry | None:
         """The entry of the newest complete write. One that was cut off does not count."""
         for folder in reversed(self._folder_names()):
             try:
-                return _CatalogEntry(**json.loads((self._home / folder / _ENTRY_FILE).read_note()))
+                return _CatalogEntry.from_json((self._home / folder / _ENTRY_FILE).read_note())
             except json.JSONDecodeError:
                 continue
         return None
@@ -206,44 +249,73 @@ class Table:
     def _current_entry(self) -> _CatalogEntry | None:
         """The saved entry, registered again if the catalog has forgotten it or fallen behind."""
         entry = self._saved_entry()
-        if entry is not None:
-            listed = self._in_catalog() and self.spark.catalog.getTable(self._identifier)
-            if not listed or listed.description != self._description(entry):
-                self._refuse_managed_table()
-                self._register(entry)
+        if entry is not None and self._listed_description() != self._description(entry):
+            self._refuse_managed_table()
+            self._register(entry)
         return entry
 
-    def _register(self, entry: _CatalogEntry) -> None:
-        home = self._home.qualified()
-        layout = f"PARTITIONED BY ({quoted(entry.partition_by)})" if entry.partition_by else ""
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION {_text(home.rpartition('/')[0])}"
-        )
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._identifier}")
-        self.spark.sql(
-            f"CREATE TABLE {self._identifier} ({entry.columns}) USING parquet {layout} "
-            f"LOCATION {_text(f'{home}/{entry.folder}')}"
-        )
-        self._repoint_partitions(entry, dropped=(), added=entry.partitions)
+    def _register(self, entry: _CatalogEntry, earlier: _CatalogEntry | None = None) -> None:
+        """Bring the catalog in line with `entry`, so that no reader ever finds the table emptied.
+
+        A table whose layout stays is changed in place. Any other is put together under another name
+        and then renamed, so for a moment readers get an error, but never a wrong answer.
+        """
+        listed, home, sql = self._listed_description(), self._home.qualified(), self.spark.sql
+        name, location = self._identifier, _text(f"{home}/{entry.folder}")
+        if listed is None or not listed.startswith(entry.layout()):
+            parent = _text(home.rpartition("/")[0])
+            sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION {parent}")
+            draft = f"{self._database}.draft_{uuid.uuid4().hex}"
+            columns = ", ".join(map(quoted, entry.partition_by))
+            sql(
+                f"CREATE TABLE {draft} ({entry.columns}) USING parquet "
+                + (f"PARTITIONED BY ({columns}) " if columns else "")
+                + f"LOCATION {location} COMMENT {_text(self._description(entry))}"
+            )
+            self._repoint_partitions(draft, entry, {})
+            if listed is not None:
+                sql(f"DROP TABLE {name}")
+            sql(f"ALTER TABLE {draft} RENAME TO {name}")
+            return
+
+        if not entry.partition_by:
+            sql(f"ALTER TABLE {name} SET LOCATION {location}")
+        elif earlier and listed == self._description(earlier):
+            self._repoint_partitions(name, entry, earlier.partitions)
+        else:
+            shown = sql(f"SHOW PARTITIONS {name}").collect()
+            self._repoint_partitions(name, entry, {_values_in(row[0]): None for row in shown})
+        # Set last, so that a catalog which was left half updated is recognised.
+        sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('comment' = {_text(self._description(entry))})")
 
     def _repoint_partitions(
-        self, entry: _CatalogEntry, dropped: Collection[str], added: Collection[str]
+        self, name: str, entry: _CatalogEntry, listed: Mapping[Partition, str | None]
     ) -> None:
-        home, alter = self._home.qualified(), f"ALTER TABLE {self._identifier}"
-
-        def spec(value: str) -> str:
-            return f"PARTITION ({quoted(entry.partition_by)} = {_text(value)})"
-
-        if dropped:
+        """Add, then move and only then drop partitions, starting from the `listed` folders."""
+        home, alter = self._home.qualified(), f"ALTER TABLE {name}"
+
+        def spec(values: Partition) -> str:
+            pairs = (f"{quoted(by)} = {_text(value)}" for by, value in zip(entry.partition_by, values))
+            return f"PARTITION ({', '.join(pairs)})"
+
+        def location(values: Partition) -> str:
+            return f"LOCATION {_text(f'{home}/{entry.partitions[values]}')}"
+
+        if added := entry.partitions.keys() - listed.keys():
+            self.spark.sql(f"{alter} ADD {' '.join(f'{spec(v)} {location(v)}' for v in added)}")
+        for values in entry.partitions.keys() & listed.keys():
+            if listed[values] != entry.partitions[values]:
+                self.spark.sql(f"{alter} {spec(values)} SET {location(values)}")
+        if dropped := listed.keys() - entry.partitions.keys():
             self.spark.sql(f"{alter} DROP IF EXISTS {', '.join(map(spec, dropped))}")
-        if added:
-            places = (f"{spec(v)} LOCATION {_text(f'{home}/{entry.partitions[v]}')}" for v in added)
-            self.spark.sql(f"{alter} ADD {' '.join(places)}")
-        # Set last, so that a catalog which was left half updated is recognised.
-        self.spark.sql(f"{alter} SET TBLPROPERTIES ('comment' = {_text(self._description(entry))})")
 
     def _description(self, entry: _CatalogEntry) -> str:
-        return f"Last written to {self._home / entry.folder}"
+        return f"{entry.layout()}, last written to {self._home / entry.folder}"
+
+    def _listed_description(self) -> str | None:
+        if not self._in_catalog():
+            return None
+        return self.spark.catalog.getTable(self._identifier).description or ""
 
     def _in_catalog(self) -> bool:
         return self.spark.catalog.tableExists(self._identifier)
@@ -258,6 +330,15 @@ class Table:
             raise ValueError(f"Table {self.name} is not stored under {self._home}")
 
 
+def _as_tuple(names: str | Sequence[str] | None) -> tuple[str, ...]:
+    return (names,) if isinstance(names, str) else tuple(names or ())
+
+
+def _values_in(path: str) -> Partition:
+    """The values in a path such as `a=1/b=2`."""
+    return tuple(unquote(name.partition("=")[2]) for name in path.split("/") if "=" in name)
+
+
 def _text(value: str) -> str:
     """`value` as a SQL string literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -3,10 +3,11 @@
 Each batch is stored as one load, so a batch that is replayed after a stop replaces itself.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.operators.orphans import flag_orphans
@@ -15,8 +16,9 @@ from tillbook.plans.ingest import FileFormat, stamp
 from tillbook.schema import SALES_COLUMNS
 from tillbook.sources import csv_files, json_files
 from tillbook.sources.landing import LandingFiles
-from tillbook.sources.partitioning import store_load
+from tillbook.sources.partitioning import Grain, store_load
 from tillbook.sources.records import Records
+from tillbook.sources.storage import StoragePath
 from tillbook.sources.tables import Table
 from tillbook.streaming.control import LARGE_STATE, StreamControl
 
@@ -30,11 +32,14 @@ _LINE_FORMATS = {FileFormat.CSV: csv_files, FileFormat.JSON: json_files}
 
 
 def landed_sales(
-    spark: SparkSession, source: LandingFiles | str, file_format: FileFormat | str = FileFormat.CSV
-) -> DataFrame:
-    """The readable records of each new file as a stamped stream, for any of the streaming jobs."""
-    lines, parse = _line_stream(spark, source, FileFormat(file_format))
-    return stamp(parse(lines).good)
+    spark: SparkSession,
+    source: LandingFiles | str,
+    control: StreamControl,
+    file_format: FileFormat | str = FileFormat.CSV,
+) -> tuple[DataFrame, StreamControl]:
+    """The readable records of each new file as a stamped stream, and the control to start it with."""
+    lines, parse, control = _line_stream(spark, source, FileFormat(file_format), control)
+    return stamp(parse(lines).good), control
 
 
 def ingest_files(
@@ -45,12 +50,12 @@ def ingest_files(
     file_format: FileFormat | str = FileFormat.CSV,
 ) -> StreamingQuery:
     """Watch a landing folder and append each new CSV or JSON-lines file to bronze exactly once."""
-    lines, parse = _line_stream(bronze.spark, source, FileFormat(file_format))
+    lines, parse, control = _line_stream(bronze.spark, source, FileFormat(file_format), control)
 
     def store(batch: DataFrame, load_id: str) -> None:
-        good, rejected = parse(batch)
-        store_load(bronze, stamp(good), load_id)
-        store_load(dead_letters, rejected, load_id)
+        with parse(batch).read_once() as (good, rejected):
+            store_load(bronze, stamp(good), load_id, Grain.MONTH)
+            store_load(dead_letters, rejected, load_id)
 
     return control.start(lines, store)
 
@@ -63,18 +68,18 @@ def drop_resends(
     A resend may come at any time, so there is no watermark: the state has one entry per distinct
     record, kept on disk and spread over the shuffle partitions.
     """
-
     # A stream's `dropDuplicates` shuffles every row, so all copies of a record that is resent over
-    # and over would reach one task. Neighbouring copies are therefore collapsed where they are read.
-    def collapse_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grouped = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from grouped.aggregate([]).to_batches()
-
-    records = sales.select(*columns)
+    # and over would reach one task. An aggregate collapses them where they are read. The clock is
+    # that of the batch, so only a record of no earlier batch was first and last seen at one time.
+    sightings = (
+        sales.withColumn("_seen", F.current_timestamp())
+        .groupBy(*columns)
+        .agg(F.min("_seen").alias("_first_seen"), F.max("_seen").alias("_last_seen"))
+    )
     return control.start(
-        records.mapInArrow(collapse_copies, records.schema).dropDuplicates(),
+        sightings.where(F.col("_first_seen") == F.col("_last_seen")).select(*columns),
         lambda batch, load_id: store_load(output, batch, load_id),
+        output_mode="update",
         settings=LARGE_STATE,
     )
 
@@ -100,11 +105,14 @@ def route_dead_letters(
 
 
 def _line_stream(
-    spark: SparkSession, source: LandingFiles | str, file_format: FileFormat
-) -> tuple[DataFrame, Callable[[DataFrame], Records]]:
-    """The lines of each new file, and the function that parses them."""
+    spark: SparkSession, source: LandingFiles | str, file_format: FileFormat, control: StreamControl
+) -> tuple[DataFrame, Callable[[DataFrame], Records], StreamControl]:
+    """The lines of each new file, their parser, and a control that brings in hidden files too."""
     if file_format not in _LINE_FORMATS:
         raise ValueError(f"{file_format} files cannot be read as a stream")
-    module = _LINE_FORMATS[file_format]
+    module, files = _LINE_FORMATS[file_format], file_format.select(source)
+    copies = StoragePath(spark, control.checkpoint) / "hidden_files"
+    copies.make_folder()
     reader = spark.readStream.options(maxFileAge=_ANY_AGE, maxFilesPerTrigger=FILES_PER_BATCH)
-    return module.read_lines(spark, file_format.select(source), reader), module.parse_lines
+    supplied = replace(control, supply=lambda: files.copy_hidden(spark, str(copies)))
+    return module.read_lines(spark, files, reader, str(copies)), module.parse_lines, supplied

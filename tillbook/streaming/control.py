@@ -1,5 +1,9 @@
 """How the streaming jobs are started."""
 
+import logging
+import threading
+import time
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -8,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.session import temporary_settings
 
+logger = logging.getLogger(__name__)
+
 # For state that grows with the data: keep it on disk instead of on the executors' heaps.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -28,10 +34,14 @@ class StreamControl:
 
     `checkpoint` must be on shared storage and belongs to one job and its output tables for good.
     Without an `interval` such as "1 minute", the stream processes what is there and then stops.
+    `supply` prepares input for the stream. It runs before the start and, while a stream with an
+    interval is active, every `supply_seconds`.
     """
 
     checkpoint: str
     interval: str | None = None
+    supply: Callable[[], object] | None = None
+    supply_seconds: float = 60.0
 
     def start(
         self,
@@ -42,15 +52,35 @@ class StreamControl:
     ) -> StreamingQuery:
         """Hand each batch to `store_batch` with a load id, which is the same if it is replayed.
 
-        `settings` apply to this stream alone.
+        The id names the checkpoint's own stream, so streams that share a table never meet each
+        other's loads. `settings` apply to this stream alone.
         """
+
+        def store(batch: DataFrame, number: int) -> None:
+            stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            store_batch(batch, f"stream-{uuid.UUID(stream_id).hex}-{number:010d}")
+
+        if self.supply:
+            self.supply()
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
-            .foreachBatch(lambda batch, number: store_batch(batch, f"batch-{number:010d}"))
+            .foreachBatch(store)
         )
         # A stream copies the session's settings as it starts.
         with temporary_settings(stream.sparkSession, settings or {}):
-            return writer.start()
+            query = writer.start()
+        if self.supply and self.interval:
+            threading.Thread(target=self._keep_supplying, args=[query], daemon=True).start()
+        return query
+
+    def _keep_supplying(self, query: StreamingQuery) -> None:
+        time.sleep(self.supply_seconds)
+        while query.isActive:
+            try:
+                self.supply()
+            except Exception:
+                logger.exception("Could not prepare input for stream %s; trying again", query.id)
+            time.sleep(self.supply_seconds)
