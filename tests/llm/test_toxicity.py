@@ -27,12 +27,14 @@ def model(spark):
     labels += [(0, 0), (1, 0), (2, None), (None, 1), (3, 7), (600, 0), (601, 0), (999, 1)]
     documents = samples.documents(spark, [*rows, rows[0], (600, None), (601, ""), (None, "no id")])
     labels = spark.createDataFrame(labels, "doc_id long, toxic int")
-    return train_toxicity(*map(samples.with_clashing_columns, (documents, labels)), settings=ToxicitySettings(steps=120))
+    tables = map(samples.with_clashing_columns, (documents, labels))
+    return train_toxicity(*tables, settings=ToxicitySettings(steps=120))
 
 
 def test_gradients_match_finite_differences():
     chance = np.random.default_rng(0)
-    weights = {name: chance.normal(size=w.shape) for name, w in recurrent.initial_weights(3, 2, chance).items()}
+    shaped = recurrent.initial_weights(3, 2, chance)
+    weights = {name: chance.normal(size=values.shape) for name, values in shaped.items()}
     inputs, by_logit = chance.normal(size=(5, 4, 3)), chance.normal(size=4)
     gradients, by_inputs = recurrent.forward(weights, inputs)[1](by_logit)
     for values, gradient in [*((weights[name], gradients[name]) for name in weights), (inputs, by_inputs)]:
@@ -81,7 +83,7 @@ def test_the_query_is_right_on_held_out_documents(spark, data_root):
     labels = dict(zip(table["doc_id"].to_pylist(), table["toxic"].to_pylist()))
     scored = queries.toxicity_scores(spark, str(data_root / "sf0.1")).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in scored)
-    outcomes = [(labels[row.doc_id], row.predicted) for row in scored if row.held_out and row.doc_id in labels]
+    outcomes = [(labels.get(row.doc_id), row.predicted) for row in scored if row.held_out]
     caught = outcomes.count((1, 1))
     assert caught >= 0.9 * (caught + outcomes.count((1, 0)))
     assert caught >= 0.9 * (caught + outcomes.count((0, 1)))

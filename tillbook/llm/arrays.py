@@ -1,9 +1,10 @@
 """NumPy and Arrow helpers for the work that a task does on one block of rows."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # The multipliers of the SplitMix64 finaliser.
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -31,6 +32,12 @@ def blocks(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         first = stop
 
 
+def text_blocks(batches: Iterable[pa.RecordBatch], name: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches into `blocks` by the bytes in their column `name`, which has no nulls."""
+    for batch in batches:
+        yield from (batch[block] for block in blocks(pc.binary_length(batch[name]).to_numpy(), limit))
+
+
 def changes(*columns: np.ndarray) -> np.ndarray:
     """True for the first row, and for each row that differs from the one before it."""
     changed = np.zeros(len(columns[0]), bool)

@@ -4,7 +4,8 @@ Inputs are arrays of steps by sequences by features. Inside, sequences run along
 keeps each gate contiguous, and the two directions are stacked so that one call advances both.
 """
 
-from collections.abc import Callable, Mapping
+from collections import defaultdict
+from collections.abc import Callable
 
 import numpy as np
 
@@ -97,18 +98,16 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 class Adam:
-    """The optimiser of Kingma and Ba (2015). It changes `weights` in place."""
+    """The optimiser of Kingma and Ba (2015)."""
 
-    def __init__(self, weights: Weights):
-        self._weights, self._steps = weights, 0
-        self._means = {name: np.zeros_like(values) for name, values in weights.items()}
-        self._squares = {name: np.zeros_like(values) for name, values in weights.items()}
+    def __init__(self):
+        self._steps, self._means, self._squares = 0, defaultdict(float), defaultdict(float)
 
-    def step(self, gradients: Mapping[str, np.ndarray], rate: float) -> None:
-        """Move each weight that has a gradient."""
+    def step(self, weights: Weights, gradients: Weights, rate: float) -> None:
+        """Move, in place, each of `weights` that has a gradient."""
         self._steps += 1
         for name, gradient in gradients.items():
             self._means[name] += 0.1 * (gradient - self._means[name])
             self._squares[name] += 0.01 * (gradient**2 - self._squares[name])
             spread = np.sqrt(self._squares[name] / (1 - 0.99**self._steps)) + 1e-8
-            self._weights[name] -= rate / (1 - 0.9**self._steps) * self._means[name] / spread
+            weights[name] -= rate / (1 - 0.9**self._steps) * self._means[name] / spread

@@ -1,18 +1,19 @@
 """Scoring toxicity with a bidirectional recurrent network over all overlapping windows of a text.
 
-The network reads three things of each word: a learned vector for the word, the mean learned vector
-of its character n-grams, and how much likelier the word is in toxic than in clean training texts.
-A text scores as high as its worst window, so one insult is not diluted by pages of harmless prose.
+The network reads each word twice over: as a whole, and as its character n-grams. Both give a learned
+vector, and a measure of how much likelier they are in toxic than in clean training texts. A text
+scores as high as its worst window, so one insult is not diluted by pages of harmless prose.
 
-Labels belong to whole texts. Spark counts words by label and picks a few windows of each sampled
+Labels belong to whole texts. Spark tallies words by label and picks a few windows of each sampled
 text; the network then learns from the window that it finds worst in each.
 """
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -20,23 +21,16 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import column
 from tillbook.llm import recurrent
-from tillbook.llm.arrays import binary_array, blocks, byte_words, flat_bytes, list_array, offsets_of, ranges
+from tillbook.llm.arrays import list_array, offsets_of, ranges, text_blocks
 from tillbook.llm.corpus import Fields, map_texts, stored
+from tillbook.llm.words import Lexicon, Tally, Words, grams_of, tally_grams, tally_words
 from tillbook.shipping import ship_package
 from tillbook.sources.storage import work_folder
 
-_GRAM_BYTES = 4
-_GRAM_BITS = 15
-_GRAMS_PER_PASS = 1 << 18
 _WINDOWS_PER_PASS = 384
-
-# A word's odds are shrunk as if it had been seen in so many more texts of the usual mix.
-_PRIOR_TEXTS = 4.0
-_LEAST_TEXTS_FOR_ODDS = 2
+_TRAINING_BLOCK_BYTES = 2 << 20
 _LEAST_TEXTS_FOR_VECTOR = 8
-
-# Each byte with ASCII letters in lower case, and ASCII other than letters and digits as a space.
-_FOLDED = np.array([ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(128)] + [*range(128, 256)], np.uint8)
+_GRAM_VECTORS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -44,7 +38,8 @@ class ToxicitySettings:
     """The network's shape and how it is trained.
 
     Training uses a random sample of at most `texts_per_label` toxic and as many clean texts, and
-    `windows_per_text` windows of each. The model knows the sample's `max_words` commonest words.
+    `windows_per_text` windows of each. The model knows the sample's `max_terms` commonest words and
+    as many n-grams. `input_noise` keeps it from relying on fine differences between their tallies.
     """
 
     window: int = 32
@@ -53,65 +48,15 @@ class ToxicitySettings:
     vector_size: int = 6
     texts_per_label: int = 15_000
     windows_per_text: int = 3
-    max_words: int = 200_000
+    max_terms: int = 200_000
     steps: int = 300
     batch_size: int = 96
     learning_rate: float = 0.02
     vector_rate: float = 1.0
+    input_noise: float = 0.2
     seed: int = 0
 
 
-class _Words(NamedTuple):
-    """Texts as `indices` into their `distinct` words, with each text's `offsets` among them."""
-
-    distinct: pa.Array
-    indices: np.ndarray
-    offsets: np.ndarray
-
-    def windows(self, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Where each window starts and stops, and how many each text has: at least one."""
-        counts = 1 + np.maximum(-((settings.window - np.diff(self.offsets)) // settings.stride), 0)
-        starts = np.repeat(self.offsets[:-1], counts) + ranges(0, counts) * settings.stride
-        return starts, np.minimum(starts + settings.window, np.repeat(self.offsets[1:], counts)), counts
-
-    def spelled(self, starts: np.ndarray, stops: np.ndarray, width: int) -> np.ndarray:
-        """The words of windows, steps by windows. Short ones are filled up with `len(distinct)`."""
-        places = starts + np.arange(width)[:, None]
-        filled = np.full(places.shape, len(self.distinct))
-        filled[places < stops] = self.indices[places[places < stops]]
-        return filled
-
-
-@dataclass(frozen=True)
-class Lexicon:
-    """In how many sampled `texts`, and how many `toxic` ones, each of `words` occurs.
-
-    Words are ordered commonest first, and the counts end with a 0 that stands for all other words.
-    """
-
-    words: pa.Array
-    texts: np.ndarray
-    toxic: np.ndarray
-    toxic_share: float
-
-    def entries(self, words: pa.Array) -> np.ndarray:
-        """The place of each word's counts."""
-        return pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
-
-    def log_odds(self, entries: np.ndarray, own_labels: np.ndarray | None = None) -> np.ndarray:
-        """How much each word raises the log odds that its text is toxic.
-
-        For words of sampled texts pass `own_labels`. The text is then left out of the counts, so
-        that the network learns to trust them only as far as they hold for new texts.
-        """
-        texts, toxic = self.texts[entries], self.toxic[entries]
-        if own_labels is not None:
-            texts, toxic = np.maximum(texts - 1, 0), np.maximum(toxic - own_labels, 0)
-        share = self.toxic_share
-        odds = (toxic / share + _PRIOR_TEXTS) / ((texts - toxic) / (1 - share) + _PRIOR_TEXTS)
-        return np.where(texts >= _LEAST_TEXTS_FOR_ODDS, np.log(odds), 0).astype(np.float32)
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
     """A trained network. It can be pickled, and its size is bounded by its settings."""
@@ -126,29 +71,26 @@ class ToxicityModel:
 
     def score_block(self, texts: pa.Array) -> pa.Array:
         """The scores of texts given as UTF-8 bytes."""
-        words = _split(texts)
-        entries = self.lexicon.entries(words.distinct)
-        inputs = self.word_inputs(words.distinct, entries)
-        inputs[:-1, -1] = self.lexicon.log_odds(entries)
-        starts, stops, counts = words.windows(self.settings)
+        words, window = Words.of(texts), self.settings.window
+        vectors = self.vectors(words.distinct, self.lexicon.entries(words.distinct))
+        inputs = _with_filler(np.hstack([vectors, self.lexicon.evidence(words.distinct)]))
+        starts, stops, counts = words.windows(window, self.settings.stride)
         logits = np.empty(len(starts))
         for first in range(0, len(starts), _WINDOWS_PER_PASS):
             part = slice(first, first + _WINDOWS_PER_PASS)
-            spelled = words.spelled(starts[part], stops[part], self.settings.window)
+            spelled = words.spelled(starts[part], stops[part], window)
             logits[part], _ = recurrent.forward(self.weights, inputs.take(spelled, axis=0))
         worst = np.maximum.reduceat(logits, offsets_of(counts)[:-1])
         return pa.array(np.where(np.diff(words.offsets) > 0, recurrent.sigmoid(worst), 0.0))
 
-    def word_inputs(self, words: pa.Array, entries: np.ndarray) -> np.ndarray:
-        """A row per word and one for filling: word vector, character vector and room for its odds."""
-        size = self.settings.vector_size
-        inputs = np.zeros((len(words) + 1, 2 * size + 1), np.float32)
-        inputs[:-1, :size] = self.weights["words"].take(entries, axis=0, mode="clip")
-        for part in blocks(pc.binary_length(words).to_numpy(), _GRAMS_PER_PASS):
-            grams, counts = _grams(words[part])
-            sums = np.add.reduceat(self.weights["grams"].take(grams, axis=0), offsets_of(counts)[:-1])
-            inputs[part, size:-1] = sums / np.sqrt(counts)[:, None]
-        return inputs
+    def vectors(self, words: pa.Array, entries: np.ndarray) -> np.ndarray:
+        """A row per word: its own vector, then that of its n-grams. Rare words share the last one."""
+        own = self.weights["words"].take(entries, axis=0, mode="clip")
+        spelled = np.empty_like(own)
+        for part, grams, counts in grams_of(words):
+            each = self.weights["grams"].take(grams & _GRAM_VECTORS - 1, axis=0)
+            spelled[part] = np.add.reduceat(each, offsets_of(counts)[:-1]) / np.sqrt(counts)[:, None]
+        return np.hstack([own, spelled])
 
 
 def train_toxicity(
@@ -167,18 +109,25 @@ def train_toxicity(
     if not 0 < settings.stride <= settings.window:
         raise ValueError("stride must be from 1 to the window's length")
     ship_package(documents.sparkSession)
+    own_id, label = column(fields.id).alias("id"), column(label_column).try_cast("double")
+    texts = documents.select(own_id, F.make_valid_utf8(fields.content()).alias("text"))
+    labelled = labels.where(label.isin(0, 1)).groupBy(own_id).agg(F.max(label).cast("int").alias("label"))
+    labelled = labelled.join(texts.select("id"), "id", "left_semi")
+    by_label = {name: F.count_if(F.col("label") == value) for value, name in enumerate(Tally._fields)}
+    population = Tally(*labelled.agg(*by_label.values()).first())
+
     with work_folder(documents.sparkSession, "toxicity") as folder:
-        sample = _sample(documents, labels, label_column, settings, fields)
-        sample, count, measures = stored(sample, "sample", folder, toxic=F.sum("label"), all=F.sum("stands_for"), all_toxic=F.sum(F.col("label") * F.col("stands_for")))
-        if not 0 < (measures["toxic"] or 0) < count:
-            return _untrained(Lexicon(pa.array([], pa.large_string()), np.zeros(1), np.zeros(1), 0.5), settings, -math.inf)
-        lexicon = _count_words(sample, measures["toxic"] / count, settings)
-        examples = _pick_windows(sample, lexicon, settings)
-
-    model = _untrained(lexicon, settings)
+        sample = stored(_sample(texts, labelled, population, settings), "sample", folder, **by_label)
+        totals = Tally(*map(sample.measures.get, Tally._fields))
+        model = _untrained(_lexicon(sample.rows, totals, settings.max_terms), settings)
+        if not all(totals):
+            model.weights["output_bias"] -= math.inf
+            return model
+        examples = _pick_windows(sample.rows, model.lexicon, settings)
+
     _fit(model, examples)
     # Training shows both labels equally often; this restores their real odds.
-    model.weights["output_bias"] += math.log(measures["all_toxic"] / (measures["all"] - measures["all_toxic"]))
+    model.weights["output_bias"] += math.log(population.flagged / population.clean)
     return model
 
 
@@ -190,151 +139,129 @@ def drop_toxic(
 
 
 def _sample(
-    documents: DataFrame, labels: DataFrame, label_column: str, settings: ToxicitySettings, fields: Fields
+    texts: DataFrame, labelled: DataFrame, population: Tally, settings: ToxicitySettings
 ) -> DataFrame:
-    """Distinct texts with a `tag`, their `label`, and how many labelled ids each `stands_for`."""
-    texts = documents.select(column(fields.id).alias("id"), F.make_valid_utf8(fields.content()).alias("text"))
-    label = column(label_column).try_cast("double")
-    labelled = (
-        labels.where(label.isin(0, 1))
-        .groupBy(column(fields.id).alias("id"))
-        .agg(F.max(label).cast("int").alias("label"))
-        .join(texts.select("id"), "id", "left_semi")
-    )
-    totals, most = dict(labelled.groupBy("label").count().collect()), settings.texts_per_label
-    clean, toxic = (
-        labelled.where(F.col("label") == value)
-        .orderBy(F.xxhash64("id", F.lit(settings.seed)), "id")
-        .limit(most)
-        .withColumn("stands_for", F.lit(max(totals.get(value, 0) / most, 1.0)))
-        for value in (0, 1)
-    )
+    """The `tag`, `text` and `label` of the distinct texts of up to `texts_per_label` ids per label."""
+    most, sides = settings.texts_per_label, []
+    for value, count in enumerate(population):
+        draw = F.pmod(F.xxhash64("id", F.lit(settings.seed)), F.lit(max(count, 1)))
+        # The filter on the draw spares every task from sending its own first `most` rows.
+        drawn = labelled.where((F.col("label") == value) & (draw < 2 * most))
+        sides.append(drawn.orderBy(draw, "id").limit(most))
     return (
-        texts.join(F.broadcast(clean.union(toxic)), "id")
+        texts.join(F.broadcast(sides[0].union(sides[1])), "id")
         .groupBy(F.xxhash64("text").alias("tag"))
-        .agg(F.first("text").alias("text"), F.max("label").alias("label"), F.max("stands_for").alias("stands_for"))
+        .agg(F.first("text").alias("text"), F.max("label").alias("label"))
     )
 
 
-def _count_words(sample: DataFrame, toxic_share: float, settings: ToxicitySettings) -> Lexicon:
-    def count(batches):
-        for batch in _in_blocks(batches):
-            words, size = _split(batch["text"]), len(batch)
-            owners = np.repeat(np.arange(size), np.diff(words.offsets))
-            found, owners = np.divmod(pc.unique(words.indices.astype(np.int64) * size + owners).to_numpy(), size)
-            toxic = found[batch["label"].to_numpy()[owners] == 1]
-            counts = [np.bincount(side, minlength=len(words.distinct)) for side in (found, toxic)]
-            yield pa.record_batch([words.distinct.cast(pa.string()), *counts], ["word", "texts", "toxic"])
-
-    counts = (
-        sample.mapInArrow(count, "word string, texts long, toxic long")
-        .groupBy("word")
-        .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-        .where(F.col("texts") >= _LEAST_TEXTS_FOR_ODDS)
-        .orderBy(F.desc("texts"), "word")
-        .limit(settings.max_words)
-        .toArrow()
-    )
-    texts, toxic = (np.append(counts[name].to_numpy(), 0).astype(np.int32) for name in ("texts", "toxic"))
-    return Lexicon(counts["word"].combine_chunks().cast(pa.large_string()), texts, toxic, toxic_share)
+def _lexicon(sample: DataFrame, totals: Tally, max_terms: int) -> Lexicon:
+    def commonest(tally: Callable, term_type: str) -> tuple[pa.Array, Tally]:
+        def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in text_blocks(batches, "text", _TRAINING_BLOCK_BYTES):
+                terms, counts = tally(Words.of(block["text"]), block["label"].to_numpy())
+                yield pa.record_batch({"term": terms, **counts._asdict()})
+
+        texts = F.col("clean") + F.col("flagged")
+        found = (
+            sample.mapInArrow(in_blocks, f"term {term_type}, clean long, flagged long")
+            .groupBy("term")
+            .agg(*(F.sum(name).alias(name) for name in Tally._fields))
+            .where(texts > 1)
+            .orderBy(texts.desc(), "term")
+            .limit(max_terms)
+            .toArrow()
+        )
+        counts = (np.append(found[name].to_numpy(), 0).astype(np.int32) for name in Tally._fields)
+        return found["term"].combine_chunks(), Tally(*counts)
+
+    words, word_tally = commonest(tally_words, "string")
+    grams, gram_tally = commonest(tally_grams, "long")
+    return Lexicon(words, word_tally, pd.Index(grams.to_numpy()), gram_tally, totals)
 
 
 def _pick_windows(sample: DataFrame, lexicon: Lexicon, settings: ToxicitySettings) -> pa.Table:
-    """Each sampled text's `label` and those `windows` of it that hold its most suspect words."""
-
-    def pick(batches):
-        for batch in _in_blocks(batches):
-            words = _split(batch["text"])
-            labels = np.repeat(batch["label"].to_numpy(), np.diff(words.offsets))
-            odds = np.append(lexicon.log_odds(lexicon.entries(words.distinct)[words.indices], labels), 0)
-            starts, stops, counts = words.windows(settings)
-            suspicion = np.maximum.reduceat(odds, np.column_stack([starts, stops]).ravel())[::2]
-            order = np.lexsort((-suspicion, np.repeat(np.arange(len(batch)), counts)))
-            taken = np.minimum(counts, settings.windows_per_text)
-            chosen = order[ranges(offsets_of(counts)[:-1], taken)]
-            sizes = stops[chosen] - starts[chosen]
-            spelled = words.distinct.take(words.indices[ranges(starts[chosen], sizes)]).cast(pa.string())
-            windows = list_array(pc.binary_join(list_array(spelled, offsets_of(sizes)), " "), offsets_of(taken))
-            yield pa.record_batch([batch["tag"], batch["label"], windows], ["tag", "label", "windows"])
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, "text", _TRAINING_BLOCK_BYTES):
+            windows = _suspect_windows(block["text"], block["label"].to_numpy(), lexicon, settings)
+            yield pa.record_batch({"tag": block["tag"], "label": block["label"], "windows": windows})
 
     return sample.mapInArrow(pick, "tag long, label int, windows array<string>").toArrow().sort_by("tag")
 
 
-def _untrained(lexicon: Lexicon, settings: ToxicitySettings, bias: float = 0.0) -> ToxicityModel:
-    size = settings.vector_size
-    weights = recurrent.initial_weights(2 * size + 1, settings.hidden, np.random.default_rng(settings.seed))
-    weights["output_bias"] += bias
-    # The last word vector is shared by all rare words.
-    weights["words"] = np.zeros((np.sum(lexicon.texts >= _LEAST_TEXTS_FOR_VECTOR) + 1, size), np.float32)
-    weights["grams"] = np.zeros((1 << _GRAM_BITS, size), np.float32)
+def _suspect_windows(
+    texts: pa.Array, labels: np.ndarray, lexicon: Lexicon, settings: ToxicitySettings
+) -> pa.ListArray:
+    """The windows of each sampled text that hold the words with most evidence against them."""
+    words = Words.of(texts)
+    evidence = np.stack([lexicon.evidence(words.distinct, own).sum(axis=1) for own in (0, 1)])
+    per_word = np.append(evidence[labels[words.owners()], words.indices], 0)
+    starts, stops, counts = words.windows(settings.window, settings.stride)
+    suspicion = np.maximum.reduceat(per_word, np.column_stack([starts, stops]).ravel())[::2]
+
+    order = np.lexsort((-suspicion, np.repeat(np.arange(len(texts)), counts)))
+    taken = np.minimum(counts, settings.windows_per_text)
+    chosen = order[ranges(offsets_of(counts)[:-1], taken)]
+    sizes = stops[chosen] - starts[chosen]
+    spelled = words.distinct.take(words.indices[ranges(starts[chosen], sizes)]).cast(pa.string())
+    return list_array(pc.binary_join(list_array(spelled, offsets_of(sizes)), " "), offsets_of(taken))
+
+
+def _untrained(lexicon: Lexicon, settings: ToxicitySettings) -> ToxicityModel:
+    size, random = settings.vector_size, np.random.default_rng(settings.seed)
+    weights = recurrent.initial_weights(2 * size + 2, settings.hidden, random)
+    common_words = np.count_nonzero(sum(lexicon.word_tally) >= _LEAST_TEXTS_FOR_VECTOR)
+    weights["words"] = np.zeros((common_words + 1, size), np.float32)
+    weights["grams"] = np.zeros((_GRAM_VECTORS, size), np.float32)
     return ToxicityModel(settings, lexicon, weights)
 
 
 def _fit(model: ToxicityModel, examples: pa.Table) -> None:
     """Minimise the cross-entropy of each text's worst window, on batches with both labels alike."""
-    settings, weights, size = model.settings, model.weights, model.settings.vector_size
-    bags = examples["windows"].combine_chunks()
-    words, firsts, labels = _split(bags.values), bags.offsets.to_numpy(), examples["label"].to_numpy()
-    entries = np.append(model.lexicon.entries(words.distinct), len(model.lexicon.words))
+    settings, weights = model.settings, model.weights
+    bags, labels = examples["windows"].combine_chunks(), examples["label"].to_numpy()
+    words, firsts = Words.of(bags.values), bags.offsets.to_numpy()
+    entries = model.lexicon.entries(words.distinct)
+    evidence = np.stack([_with_filler(model.lexicon.evidence(words.distinct, own)) for own in (0, 1)])
     by_label = [np.flatnonzero(labels == value) for value in (0, 1)]
-    optimiser, random = recurrent.Adam(weights), np.random.default_rng(settings.seed)
+    choices = np.arange(settings.windows_per_text)[:, None]
+    optimiser, random = recurrent.Adam(), np.random.default_rng(settings.seed)
 
     for step in range(settings.steps):
         texts = np.concatenate([random.choice(side, settings.batch_size // 2) for side in by_label])
-        choices = np.arange(settings.windows_per_text)[:, None]
         windows = np.minimum(firsts[texts] + choices, firsts[texts + 1] - 1).ravel()
         spelled = words.spelled(words.offsets[windows], words.offsets[windows + 1], settings.window)
-        used, places = np.unique(np.append(spelled, len(words.distinct)), return_inverse=True)
-        used, places = used[:-1], places[:-1].reshape(spelled.shape)
+        used, places = np.unique(spelled, return_inverse=True)
+        used = used[used < len(words.distinct)]
         spellings = words.distinct.take(used)
-        inputs = model.word_inputs(spellings, entries[used])[places]
-        inputs[..., -1] = model.lexicon.log_odds(entries[spelled], np.tile(labels[texts], len(choices)))
+        vectors = _with_filler(model.vectors(spellings, entries[used]))
+        inputs = np.dstack([vectors[places], evidence[np.tile(labels[texts], len(choices)), spelled]])
 
         logits, _ = recurrent.forward(weights, inputs)
         worst = logits.reshape(len(choices), -1).argmax(axis=0) * len(texts) + np.arange(len(texts))
-        logits, backward = recurrent.forward(weights, inputs[:, worst])
+        noise = settings.input_noise * random.standard_normal(inputs[:, worst].shape, np.float32)
+        logits, backward = recurrent.forward(weights, inputs[:, worst] + noise)
         errors = (recurrent.sigmoid(logits) - labels[texts]) / len(texts)
         gradients, by_input = backward(errors.astype(np.float32))
+
         remaining = 1 - step / settings.steps
-        optimiser.step(gradients, settings.learning_rate * remaining)
-
-        # Vectors take plain gradient steps. Adaptive ones would let rare words memorise their texts.
-        moves = np.zeros((len(used) + 1, inputs.shape[-1]), np.float32)
-        np.add.at(moves, places[:, worst], -settings.vector_rate * remaining * by_input)
-        np.add.at(weights["words"], np.minimum(entries[used], len(weights["words"]) - 1), moves[:-1, :size])
-        grams, counts = _grams(spellings)
-        per_gram = moves[:-1, size:-1] / np.sqrt(counts, dtype=np.float32)[:, None]
-        np.add.at(weights["grams"], grams, np.repeat(per_gram, counts, axis=0))
-
-
-def _in_blocks(batches):
-    for batch in batches:
-        for block in blocks(pc.binary_length(batch["text"]).to_numpy(), 4 << 20):
-            yield batch[block]
-
-
-def _split(texts: pa.Array) -> _Words:
-    """Lower-case words, parted by ASCII, Latin-1 and general punctuation and white space."""
-    data, offsets = flat_bytes(texts)
-    folded = _FOLDED[data]
-    leads = np.flatnonzero(data[:-1] >= 0xC2)
-    latin = leads[data[leads] == 0xC2]
-    general = leads[(data[leads] == 0xE2) & (data[leads + 1] == 0x80)]
-    folded.put(np.concatenate([latin, latin + 1, general, general + 1, general + 2]), ord(" "), mode="clip")
-
-    split = pc.ascii_split_whitespace(binary_array(folded, offsets).view(pa.large_string()))
-    words = split.values.dictionary_encode()
-    lowered = pc.utf8_lower(words.dictionary).dictionary_encode()
-    indices = lowered.indices.to_numpy()[words.indices.to_numpy()]
-    real = (pc.binary_length(lowered.dictionary).to_numpy() > 0)[indices]
-    return _Words(lowered.dictionary, indices[real], offsets_of(real)[split.offsets.to_numpy()])
-
-
-def _grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed n-grams of words with a space at both ends, and how many each word has."""
-    data, offsets = flat_bytes(words)
-    spaced = np.insert(data, np.repeat(offsets, _GRAM_BYTES - 1), ord(" "))
-    counts = np.maximum(np.diff(offsets) + 3 - _GRAM_BYTES, 1)
-    starts = offsets[:-1] + (_GRAM_BYTES - 1) * np.arange(1, len(words) + 1) - 1
-    grams = byte_words(spaced, _GRAM_BYTES)[ranges(starts, counts)]
-    return grams * np.uint32(0x9E3779B1) >> np.uint32(32 - _GRAM_BITS), counts
+        optimiser.step(weights, gradients, settings.learning_rate * remaining)
+        moves = np.zeros_like(vectors)
+        np.add.at(moves, places[:, worst], -settings.vector_rate * remaining * by_input[..., :-2])
+        _move_vectors(weights, spellings, entries[used], moves[:-1])
+
+
+def _move_vectors(
+    weights: recurrent.Weights, words: pa.Array, entries: np.ndarray, moves: np.ndarray
+) -> None:
+    """Vectors take plain gradient steps. Adaptive ones would let rare words memorise their texts."""
+    own, spelled = np.hsplit(moves, 2)
+    np.add.at(weights["words"], np.minimum(entries, len(weights["words"]) - 1), own)
+    for part, grams, counts in grams_of(words):
+        per_gram = spelled[part] / np.sqrt(counts, dtype=np.float32)[:, None]
+        np.add.at(weights["grams"], grams & _GRAM_VECTORS - 1, np.repeat(per_gram, counts, axis=0))
+
+
+def _with_filler(rows: np.ndarray) -> np.ndarray:
+    """Add the row of zeros that short windows are filled up with."""
+    return np.pad(rows, ((0, 1), (0, 0)))
