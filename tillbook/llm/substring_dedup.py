@@ -42,14 +42,14 @@ MAX_HOT_ANCHORS = 1_000_000
 _BLOCK_BYTES = 16 << 20
 _SLICE_BYTES = 1 << 16
 _WINDOWS_PER_SORT = 1 << 16
-_LEAST_BUCKET_WINDOWS = 1 << 16
+_LEAST_TASK_WINDOWS = 1 << 16
 _PADDING = bytes(DIGIT_BYTES)
 
 # `windows` consecutive windows of the document (`id`, `tag`), from its byte `start` on.
 _RUN = np.dtype([("id", "i8"), ("tag", "i8"), ("start", "i4"), ("windows", "i4"), ("anchor", "u8")])
 
 # A parcel holds one block's runs for one bucket. Runs without text are known to be repeats.
-_PARCEL = pa.schema({"bucket": pa.int64(), "runs": pa.binary(), "text": pa.binary()})
+_PARCEL = pa.schema({"bucket": pa.int32(), "runs": pa.binary(), "text": pa.binary()})
 
 
 def remove_repeats(documents: DataFrame, window: int = 100, fields: Fields = Fields()) -> DataFrame:
@@ -89,8 +89,8 @@ def repeated_spans(
     ship_package(spark)
     texts = documents.select(*fields.key(), fields.content().cast("binary").alias("text"))
     total = texts.agg(F.sum(F.length("text"))).first()[0] or 1
-    for_all_tasks = min(4 * shuffle_partitions(spark), total // _LEAST_BUCKET_WINDOWS)
-    buckets = max(math.ceil(total / bucket_windows), for_all_tasks)
+    tasks = min(shuffle_partitions(spark), math.ceil(total / _LEAST_TASK_WINDOWS))
+    buckets = tasks * math.ceil(total / tasks / bucket_windows)
     hot_anchors = spark.sparkContext.broadcast(_hot_anchors(texts, window, total / buckets / 2))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,9 +100,10 @@ def repeated_spans(
     def sort_bucket(parcels: pa.Table) -> pa.Table:
         return _sort_bucket(parcels, window)
 
-    parcels = texts.mapInArrow(deal, "bucket long, runs binary, text binary")
-    spans = parcels.groupBy("bucket").applyInArrow(sort_bucket, "id long, tag long, start int, end int")
-    return _merge_spans(spans)
+    parcels = texts.mapInArrow(deal, "bucket int, runs binary, text binary")
+    # Dealt in turn and not by hash, every task gets the same number of buckets.
+    by_bucket = parcels.repartitionById(tasks, F.col("bucket")).groupBy("bucket")
+    return _merge_spans(by_bucket.applyInArrow(sort_bucket, "id long, tag long, start int, end int"))
 
 
 def _hot_anchors(texts: DataFrame, window: int, most_windows: float) -> np.ndarray:
@@ -276,7 +277,7 @@ def _deal(runs: _Runs, hot_anchors: np.ndarray, buckets: int) -> Iterator[pa.Rec
 
 def _parcels(runs: _Runs, buckets: int, with_text: bool = True) -> Iterator[pa.RecordBatch]:
     """One row per bucket. An anchor's upper half picks the bucket, so only the lower half is sent."""
-    compress = zstandard.ZstdCompressor(level=1).compress
+    compress = zstandard.ZstdCompressor(level=4).compress
     addresses = (runs.table["anchor"] >> np.uint64(32)).astype(np.int64) % buckets
     order = np.argsort(addresses, kind="stable")
     runs, addresses = runs[order], addresses[order]
