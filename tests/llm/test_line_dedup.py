@@ -52,8 +52,15 @@ def test_one_edit_anywhere_in_a_very_long_line_is_found(spark):
     assert {row.doc_id for row in result if row.text} == {0, 4}
 
 
+def test_long_lines_of_one_character_take_linear_time(spark):
+    rules = ["-" * 200_000, "-" * 200_001, "-" * 199_999 + "=", "-" * 200_003]
+    result = remove_repeated_lines(samples.documents(spark, enumerate(rules))).collect()
+    assert {row.doc_id for row in result if row.text} == {0, 3}
+
+
 def test_very_common_lines_and_templates(spark, shuffled_joins):
-    rows = [(n, f"All rights are reserved here.\nThis is the page called {chr(0x4E00 + n)}") for n in range(900)]
+    template = "All rights are reserved here.\nThis is the page called {}"
+    rows = [(number, template.format(chr(0x4E00 + number))) for number in range(900)]
     result = remove_repeated_lines(samples.documents(spark, rows)).collect()
     assert [(row.doc_id, row.text) for row in result if row.text] == rows[:1]
 

@@ -9,19 +9,18 @@ And lines within k edits agree on one of k + 1 segments, which leaves out the va
 have a partner: all those of a line that shares no segment, and those that cut into the shared one.
 """
 
-from collections import Counter
 from collections.abc import Iterator
+from itertools import combinations
 from os.path import commonprefix
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import column, evaluated_once
-from tillbook.llm.arrays import blocks, changes, offsets_of, ranges, scrambled
+from tillbook.llm.arrays import blocks, changes, offsets_of, ranges, scrambled, text_blocks
 from tillbook.llm.corpus import KEY, Fields, free_name, stored, with_findings
 from tillbook.operators.joins import broadcast_if_small, join_salted
 from tillbook.shipping import ship_package
@@ -142,9 +141,8 @@ def _near_repeats(lines: DataFrame, distinct: DataFrame, max_edits: int, folder:
     suspects = stored(suspects, "suspect_lines", folder).rows
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in blocks(pc.binary_length(batch["line"]).to_numpy(), _VARIANTS_PER_BATCH):
-                yield from _variant_batches(batch[block], max_edits)
+        for block in text_blocks(batches, "line", _VARIANTS_PER_BATCH):
+            yield from _variant_batches(block, max_edits)
 
     @F.arrow_udf("boolean")
     def close(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
@@ -222,9 +220,8 @@ def _variant_batches(suspects: pa.RecordBatch, max_edits: int) -> Iterator[pa.Re
 def _pair_with_earlier(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join equal variants, which arrive sorted by place, to one earlier line each.
 
-    A gap that both lines have is a replacement and any other gap an insertion or deletion, so the
-    gaps tell which earlier line is close enough. Only the first line with the same gaps is
-    remembered, which bounds memory by a line's length however many lines share the variant.
+    Only the first line with each set of gaps is remembered, which bounds memory by a line's length
+    however many lines share the variant.
     """
     current, earliest = None, {}
     for batch in filter(len, batches):
@@ -235,14 +232,25 @@ def _pair_with_earlier(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         pairs = set()
         for variant, *rest in zip(*(values.to_numpy().tolist() for values in accompanied.columns)):
             place = tuple(rest[: len(_PLACE)])
-            gaps = tuple(gap for gap in rest[len(_PLACE) :] if gap >= 0)
+            gaps = [gap for gap in rest[len(_PLACE) :] if gap >= 0]
             if variant != current:
                 current, earliest = variant, {}
-            for other_gaps, other in earliest.items():
-                if other != place and (Counter(gaps) | Counter(other_gaps)).total() <= max_edits:
-                    pairs.add((place, other))
-                    break
-            earliest.setdefault(gaps, place)
+            if (partner := _earliest_within(earliest, place, gaps, max_edits)) < place:
+                pairs.add((place, partner))
         if pairs:
             place_type = pa.struct(batch.select(_PLACE).schema)
             yield pa.record_batch([pa.array(side, place_type) for side in zip(*pairs)], ["later", "earlier"])
+
+
+def _earliest_within(earliest: dict, place: tuple, gaps: list[int], max_edits: int) -> tuple:
+    """Add a line to those of its variant, and return the first place among the ones close to it.
+
+    A gap that two lines share is one replacement, and any other gap an insertion or a deletion. So
+    `earliest` files a line under each subset of its gaps and the number of gaps besides.
+    """
+    partner = place
+    for shared in (subset for size in range(len(gaps) + 1) for subset in combinations(gaps, size)):
+        earliest.setdefault((shared, len(gaps) - len(shared)), place)
+        for besides in range(max_edits - len(gaps) + 1):
+            partner = min(partner, earliest.get((shared, besides), place))
+    return partner
