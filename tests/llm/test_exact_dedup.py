@@ -58,7 +58,8 @@ def test_the_directory_doubles_until_no_bucket_is_overfull(spark, location):
     assert max(page.bytes for page in pages) <= 3200
     assert max(page.rows for page in pages) < 60
 
-    later = samples.with_clashing_columns(samples.documents(spark, [(1, rows[1][1].replace("k", "K")), (2, "new")]))
+    later = samples.documents(spark, [(1, rows[1][1].replace("k", "K")), (2, "new")])
+    later = samples.with_clashing_columns(later)
     assert [row.text for row in TextIndex(location).unseen(later).collect()] == ["new"]
 
 

@@ -32,7 +32,7 @@ def test_probing_finds_exactly_the_codes_within_the_radius(length):
     bits = chance.random((3000, length)) < chance.random((3000, 1))
     index = MultiIndex(bits)
     for query, radius in zip(bits, range(length + 2)):
-        assert index.within(query, radius).tolist() == np.flatnonzero((bits != query).sum(1) <= radius).tolist()
+        assert np.array_equal(index.within(query, radius), np.flatnonzero((bits != query).sum(1) <= radius))
 
 
 def test_the_query_recalls_nine_tenths(spark, data_root):
@@ -60,7 +60,8 @@ def test_odd_rows(spark):
     rows = [*usable, (None, [1.0, 1.0]), *enumerate(unusable, 4)]
     frame = samples.with_clashing_columns(spark.createDataFrame(rows, SCHEMA))
     root = math.sqrt(2)
-    expected = [(1, 1, 2, root), (1, 2, 3, root), (2, 1, 1, root), (2, 2, 3, 2.0), (3, 1, 1, root), (3, 2, 2, 2.0)]
+    expected = [(1, 1, 2, root), (2, 1, 1, root), (3, 1, 1, root)]
+    expected += [(1, 2, 3, root), (2, 2, 3, 2.0), (3, 2, 2, 2.0)]
     assert_same_rows(nearest_neighbours(frame, frame), expected)
 
 

@@ -44,7 +44,8 @@ def test_random_tokens_rarely_fail(encoding, length):
 
 
 def test_each_test_catches_its_own_kind_of_order():
-    battery = run_battery(["0f00ff0f0ff0f00f0fff000f", "08192a3b4c5d6e7f" * 2, "00112233445566778899aabbccddeeff"])
+    few_symbols, rising = "0f00ff0f0ff0f00f0fff000f", "00112233445566778899aabbccddeeff"
+    battery = run_battery([few_symbols, "08192a3b4c5d6e7f" * 2, rising])
     assert battery.symbol_uniformity[0] < 1e-6 and min(battery.symbol_uniformity[1:]) > 0.5
     assert battery.runs[1] < 1e-6 and battery.serial_correlation[2] < 1e-5
 
@@ -72,7 +73,8 @@ def test_patterns_in_odd_rows(spark):
     result = find_secrets(documents).collect()
     assert len(result) == len(rows)
     for row in result:
-        assert [span[:3] for span in row.secrets if span.kind != "random"] == brute_force.pattern_spans(row.text)
+        matched = [span[:3] for span in row.secrets if span.kind != "random"]
+        assert matched == brute_force.pattern_spans(row.text)
     samples.assert_clashing_columns_kept(result)
 
 

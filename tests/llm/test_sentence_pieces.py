@@ -35,7 +35,7 @@ def unigram_model(scores: dict[str, float]) -> bytes:
         return bytes([number << 3 | 2, len(content)]) + content
 
     unknown = field(1, field(1, b"<unk>") + b"\x18\x02")
-    pieces = (field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", s)) for text, s in scores.items())
+    pieces = (field(1, field(1, text.encode()) + struct.pack("<Bf", 0x15, s)) for text, s in scores.items())
     return b"".join([unknown, *pieces, field(2, b"\x18\x01")])
 
 
@@ -58,7 +58,8 @@ def test_a_unigram_model_takes_the_likeliest_path():
     chance = random.Random(0)
     pieces = {"▁", "a", "b", "▁a", "▁ba"} | {"".join(chance.choices("ab", k=2 + n % 4)) for n in range(30)}
     scores = {piece: -chance.randrange(17, 200) / 16 for piece in sorted(pieces)}
-    model, library = PieceModel(unigram_model(scores)), SentencePieceProcessor(model_proto=unigram_model(scores))
+    content = unigram_model(scores)
+    model, library = PieceModel(content), SentencePieceProcessor(model_proto=content)
     texts = ["".join(chance.choices(alphabet, k=n)) for n in range(150) for alphabet in ("aabb  ?", "ab")]
     for ids, expected in zip(encoded(texts, model), library.encode(texts)):
         assert sum(map(library.get_score, ids)) == sum(map(library.get_score, expected))
@@ -68,7 +69,8 @@ def test_a_unigram_model_takes_the_likeliest_path():
 def test_any_ids_decode_as_in_the_library(model, library):
     chance = random.Random(0)
     lists = [[chance.randrange(chance.choice([3, 300, 32_000])) for _ in range(n % 9)] for n in range(3000)]
-    assert decode_block(pa.array(lists, pa.list_(pa.int32())), model).to_pylist() == list(map(library.decode, lists))
+    texts = decode_block(pa.array(lists, pa.list_(pa.int32())), model)
+    assert texts.to_pylist() == [library.decode(ids) for ids in lists]
 
 
 def test_ids_that_are_missing_or_out_of_range(model, library):

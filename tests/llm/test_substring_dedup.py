@@ -73,8 +73,8 @@ def test_no_documents(no_documents):
 
 
 def test_the_query_digests_what_remains(spark, data_dir, given_rows):
-    expected = {
-        (number, len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for (number, text), (kept, spans) in brute_force.without_repeats(given_rows, 100).items()
-    }
+    expected = set()
+    for (number, text), (kept, spans) in brute_force.without_repeats(given_rows, 100).items():
+        size = len(text.encode())
+        expected.add((number, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
     assert {tuple(row[:5]) for row in queries.repeated_passages(spark, data_dir).collect()} == expected

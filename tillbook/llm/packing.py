@@ -22,7 +22,15 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from tillbook.functions.columns import column
-from tillbook.llm.arrays import binary_array, blocks, joined_lists, list_array, offsets_of, ranges
+from tillbook.llm.arrays import (
+    binary_array,
+    blocks,
+    joined_lists,
+    list_array,
+    offsets_of,
+    ranges,
+    text_blocks,
+)
 from tillbook.llm.corpus import Fields, stored
 from tillbook.shipping import ship_package
 
@@ -72,10 +80,8 @@ def cut_pieces(
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in blocks(pc.binary_length(batch["text"]).to_numpy(), _BLOCK_BYTES):
-                tokens = _worker_tokenizer(definition).encode(batch["text"][block])
-                yield _pieces(batch["id"][block], tokens, capacity, end_id)
+        for block in text_blocks(batches, "text", _BLOCK_BYTES):
+            yield _pieces(block["id"], _worker_tokenizer(definition).encode(block["text"]), capacity, end_id)
 
     texts = documents.select(
         column(fields.id).cast("long").alias("id"), F.make_valid_utf8(fields.content()).alias("text")

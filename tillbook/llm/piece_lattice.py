@@ -38,7 +38,9 @@ def segment(words: pa.Array, model: PieceModel) -> pa.ListArray:
     return list_array(ids, np.append(0, np.cumsum(counts)[closes_word]))
 
 
-def _occurrences(data: np.ndarray, characters: np.ndarray, model: PieceModel) -> tuple[np.ndarray, np.ndarray]:
+def _occurrences(
+    data: np.ndarray, characters: np.ndarray, model: PieceModel
+) -> tuple[np.ndarray, np.ndarray]:
     """The first character and the id of every occurrence of every piece.
 
     The suffixes that start with a piece form a range of the suffix array, which two binary searches

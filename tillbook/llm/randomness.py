@@ -97,5 +97,5 @@ def _chi_squared_tail(statistic: np.ndarray, freedom: np.ndarray) -> np.ndarray:
     """Exact for up to two degrees of freedom, and by Wilson and Hilferty's approximation above."""
     spread = 2 / (9 * np.maximum(freedom, 1))
     deviations = (np.cbrt(statistic / np.maximum(freedom, 1)) - 1 + spread) / np.sqrt(spread)
-    tail = _erfc(np.where(freedom == 1, np.sqrt(np.abs(statistic)), deviations) / math.sqrt(2))
-    return np.select([freedom == 0, freedom == 1, freedom == 2], [1.0, tail, np.exp(-statistic / 2)], tail / 2)
+    exact = [1.0, _normal_tails(np.sqrt(np.abs(statistic))), np.exp(-statistic / 2)]
+    return np.choose(np.minimum(freedom, 3), [*exact, _erfc(deviations / math.sqrt(2)) / 2])

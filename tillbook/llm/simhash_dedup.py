@@ -33,6 +33,7 @@ SAMPLES_PER_SHARD = 32
 _LEAST_SHARD_SIZE = 2048
 _FINGERPRINTS_PER_ROUTING = 1 << 20
 _BYTES_PER_PASS = 1 << 18
+_SHARD_ROWS = "tree long, shard long, residents array<long>, visitors array<long>"
 
 
 def simhash(text: Column, shingle_words: int = 4) -> Column:
@@ -103,7 +104,7 @@ def close_links(
         ends = spanning_links(residents, visitors, metrics[key[0].as_py()], max_distance)
         return pa.table([end.view(np.int64) for end in ends], ["first", "second"])
 
-    dealt = fingerprints.mapInArrow(deal, "tree long, shard long, residents array<long>, visitors array<long>")
+    dealt = fingerprints.mapInArrow(deal, _SHARD_ROWS)
     return dealt.groupBy("tree", "shard").applyInArrow(search, "first long, second long")
 
 
