@@ -4,9 +4,10 @@ Two lines are within k edits of each other only if deleting at most k characters
 them equal. Lines therefore emit hashes of those variants, equal variants meet in a shuffle, and the
 edit distance of the lines behind them is verified on the text.
 
-A line has about length ** k variants, so two exact reductions come first. Equal lines act as one.
-And lines within k edits agree on one of k + 1 segments, which leaves out the variants that cannot
-have a partner: all those of a line that shares no segment, and those that cut into the shared one.
+A line has about length ** k variants, so two reductions come first that lose no pair. Equal lines,
+known by a 128-bit digest, act as one. And lines within k edits agree on one of k + 1 segments, which
+leaves out the variants that cannot have a partner: all those of a line that shares no segment, and
+those that cut into the shared one.
 """
 
 from collections.abc import Iterator
