@@ -100,7 +100,7 @@ def test_a_running_stream_picks_up_hidden_files(warehouse, tmp_path):
     loaded, root = warehouse.table("bronze"), tmp_path / "landing"
     control = StreamControl(str(tmp_path / "progress"), "200 milliseconds", supply_seconds=0.5)
     root.mkdir()
-    stream = bronze.ingest_files(LandingFiles(str(root), "raw/"), loaded, loaded.sibling("rest"), control)
+    stream = bronze.ingest_files(LandingFiles(str(root), "raw/"), loaded, warehouse.table("rest"), control)
     try:
         land(tmp_path / "upload", {"a.csv": csv_file(csv_line(1)), ".b.csv": csv_file(csv_line(2))})
         (tmp_path / "upload").rename(root / "raw")

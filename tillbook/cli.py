@@ -218,16 +218,14 @@ def _cluster(warehouse: Warehouse, args: Namespace) -> dict:
 
 def _merge(warehouse: Warehouse, args: Namespace) -> dict:
     """Upsert a table of raw rows into silver, logging the changes for `refresh`."""
-    delivery = warehouse.table(args.delivery_table).read()
-    change_log = etl.change_log_of(warehouse.table(args.silver_table))
-    return asdict(merge.merge_delivery(warehouse.table(args.silver_table), delivery, change_log))
+    table, delivery = warehouse.table(args.silver_table), warehouse.table(args.delivery_table).read()
+    return asdict(merge.merge_delivery(table, delivery, etl.change_log_of(table)))
 
 
 def _backfill(warehouse: Warehouse, args: Namespace) -> dict:
     """Rebuild a range of sale dates in silver from bronze, logging the changes for `refresh`."""
-    tables = warehouse.table(args.bronze_table), warehouse.table(args.silver_table)
-    change_log = etl.change_log_of(warehouse.table(args.silver_table))
-    return asdict(merge.backfill(*tables, args.first_date, args.last_date, change_log))
+    bronze, table = warehouse.table(args.bronze_table), warehouse.table(args.silver_table)
+    return asdict(merge.backfill(bronze, table, args.first_date, args.last_date, etl.change_log_of(table)))
 
 
 def _quarantine(warehouse: Warehouse, args: Namespace) -> dict:
@@ -269,8 +267,9 @@ def _check(warehouse: Warehouse, args: Namespace) -> dict:
 
 def _publish(warehouse: Warehouse, args: Namespace) -> dict:
     """Write the gold summaries, unless silver fails a critical check."""
+    table = warehouse.table(args.silver_table)
     gate = gold.publish_gold(
-        warehouse.table(args.silver_table),
+        table,
         gold.gold_tables(warehouse, args.summaries),
         warehouse.table(etl.QUALITY_LOG_TABLE),
         args.run_id or new_run_id(),
@@ -279,6 +278,9 @@ def _publish(warehouse: Warehouse, args: Namespace) -> dict:
         split_products_by=args.split_products_by,
         roles=args.roles,
     )
+    change_log = etl.change_log_of(table)
+    if gate.published and change_log.exists() and _published_gold(warehouse).keys() <= set(args.summaries):
+        change_log.replace(change_log.read().limit(0))
     return {"status": SUCCESS if gate.published else FAILED, **asdict(gate)}
 
 

@@ -37,8 +37,8 @@ def load_tables(warehouse: Warehouse, bronze: str = BRONZE_TABLE) -> tuple[Table
 
 
 def change_log_of(silver: Table) -> Table:
-    """The table beside `silver` for the changes that gold has yet to take in."""
-    return silver.sibling("changes")
+    """The table of the changes to `silver` that gold has yet to take in."""
+    return silver.side_table("changes")
 
 
 def replace_sale_date(

@@ -205,7 +205,7 @@ def ingest_new_files(
 
 def load_progress(bronze: Table) -> Table:
     """The table that holds, for each feed of `bronze`, the newest modification time loaded."""
-    return bronze.sibling("feeds")
+    return bronze.side_table("feeds")
 
 
 def ingest_inferring_schema(

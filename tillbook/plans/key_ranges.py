@@ -25,7 +25,7 @@ class KeyRanges:
     """
 
     def __init__(self, table: Table):
-        self._table, self._ranges = table, table.sibling("key_ranges")
+        self._table, self._ranges = table, table.side_table("key_ranges")
         stored, self._grain = read_by_date(table)
         known = self._ranges.exists() and self._ranges.read().agg(F.max("as_of_write")).first()[0]
         unknown = table.partitions(written_after=known or "")

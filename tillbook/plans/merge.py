@@ -190,7 +190,7 @@ def preview_changes(history: DataFrame, delivery: DataFrame) -> DataFrame:
 
 
 def _caught_up_mark(silver: Table) -> Table:
-    return silver.sibling("progress")
+    return silver.side_table("progress")
 
 
 def _signed(rows: DataFrame, sign: int) -> DataFrame:

@@ -110,10 +110,10 @@ class Table:
             raise MissingTableError(f"Table {self.name} does not exist; run the job that writes it")
         return self.spark.table(self._identifier)
 
-    def sibling(self, suffix: str) -> "Table":
-        """The table beside this one whose name goes on with `suffix`."""
+    def side_table(self, purpose: str) -> "Table":
+        """A table of notes on this one. It lies in this one's folder, and so never outlives it."""
         database, _, table = self.name.partition(".")
-        return Table(database, f"{table}_{suffix}", StoragePath(self.spark, f"{self._home}_{suffix}"))
+        return Table(database, f"{table}__{purpose}", self._home / purpose)
 
     def replace(self, rows: DataFrame, partition_by: str | Sequence[str] | None = None) -> int:
         """Replace the table's rows and columns, and return the number of rows written."""
