@@ -166,14 +166,24 @@ def _grow_directory(keys: DataFrame, depth: int, capacity: float, folder: Storag
 
 def _look_up(keyed: DataFrame, directory: DataFrame, depth: int) -> DataFrame:
     slotted = keyed.withColumn("slot", F.shiftrightunsigned("key", 64 - depth))
-    return slotted.join(F.broadcast(directory.select("slot", "bucket")), "slot", "left").drop("slot")
+    return slotted.join(F.broadcast(directory), "slot", "left").drop("slot")
 
 
 def _chained(addressed: DataFrame) -> DataFrame:
-    """Send rows to the owners of their buckets, which number the distinct texts of each key."""
-    chain = Window.partitionBy("overflow", "bucket", "page", "key").orderBy("text")
-    in_link = Window.partitionBy("overflow", "bucket", "page", "key", "text").orderBy(F.desc("id"))
-    owned = addressed.repartition("bucket", "page").withColumn("place", F.row_number().over(in_link))
+    """Send rows to the owners of their buckets, which number the distinct texts of each key.
+
+    The tasks share the keys out in equal ranges, and each owns the buckets that begin in its range.
+    Overflow pages go to the tasks that follow it.
+    """
+    tasks = shuffle_partitions(addressed.sparkSession)
+    beginning = F.col("bucket") / F.pow(F.lit(2), "local_depth") - 1
+    owner = ((F.floor(beginning * tasks) + F.col("page")) % tasks).cast("int")
+    owned = addressed.withColumn("owner", owner).repartitionById(tasks, F.col("owner"))
+
+    same_key = ["overflow", "owner", "bucket", "page", "key"]
+    chain = Window.partitionBy(*same_key).orderBy("text")
+    in_link = Window.partitionBy(*same_key, "text").orderBy(F.desc("id"))
+    owned = owned.withColumn("place", F.row_number().over(in_link))
     head_text = F.when(F.col("place") == 1, F.col("text"))
     return owned.withColumn("link", F.dense_rank().over(chain)).select(
         "bucket",
