@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import packing, secret_scan, sentence_pieces
-from tillbook.llm.corpus import Fields
+from tillbook.llm.corpus import Fields, stored
 from tillbook.llm.exact_dedup import exact_duplicates
 from tillbook.llm.line_dedup import remove_repeated_lines
 from tillbook.llm.nearest_neighbours import nearest_neighbours
@@ -101,6 +101,8 @@ def curve_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.octet_length(text).cast("long") + 8).alias("size"),
         F.crc32(text).alias("text_crc32"),
     )
+    # Stored, so that the passes over these few columns need not read the texts again.
+    described = stored(described, "described").rows
     placed = assign_shards(described, ["source", "lang", "size"], SHARDS, then_by=["text_crc32", "doc_id"])
     return placed.select(
         "doc_id",
@@ -155,7 +157,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(spans, ",")
 
     matched = F.filter("secrets", lambda secret: secret["kind"] != "random")
     return secret_scan.find_secrets(_texts(spark, data_dir)).select(

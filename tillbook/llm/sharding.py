@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import column
@@ -124,16 +124,19 @@ def _running_totals(
     """Add each weight's sum over all earlier rows, and measure its total, under the weight's name.
 
     Rows are stored in ranges, and only one sum per range passes between them. A serial number
-    breaks ties, so that even equal rows are spread over ranges.
+    breaks ties, so that even equal rows are spread over ranges. It is stored first, or a retried
+    task could number its rows otherwise and send some of them to a different range.
     """
     serial, part, carried = (free_name(rows, name) for name in ("serial", "part", "carried"))
     keys = [*map(column, order), F.col(serial)]
     tasks = shuffle_partitions(rows.sparkSession)
-    ranged = rows.withColumn(serial, F.monotonically_increasing_id()).repartitionByRange(*keys)
     sums = {name: F.sum(weight) for name, weight in weights.items()}
-    staged = stored(ranged.withColumn(part, F.spark_partition_id()), "ranges", folder, **sums)
+    with work_folder(rows.sparkSession, "sharding") as work:
+        numbered = stored(rows.withColumn(serial, F.monotonically_increasing_id()), "numbered", work).rows
+        ranged = numbered.repartitionByRange(*keys).withColumn(part, F.spark_partition_id())
+        staged = stored(ranged, "ranges", folder, **sums)
 
-    def earlier(weight: Column, window: Window) -> Column:
+    def earlier(weight: Column, window: WindowSpec) -> Column:
         return F.coalesce(F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
     per_range = staged.rows.groupBy(part).agg(*(total.alias(name) for name, total in sums.items()))
