@@ -55,7 +55,9 @@ def test_after_excludes_its_instant_and_a_range_includes_both_ends(spark, tmp_pa
     assert_selected(spark, within, ["1.csv", "2.csv"])
 
 
-def test_files_outside_the_time_range_are_never_opened(spark, tmp_path):
+@pytest.mark.parametrize("named_files", [0, 10])
+def test_files_outside_the_time_range_are_never_opened(spark, tmp_path, monkeypatch, named_files):
+    monkeypatch.setattr("tillbook.sources.landing.MAX_NAMED_FILES", named_files)
     # Made up to be unreadable: the ending promises gzip, which the content is not.
     land(tmp_path, {"old.gz": "plain text"}, modified="2024-01-01")
     root = land(tmp_path, {"new.csv": ONE_SALE}, modified="2024-01-09")

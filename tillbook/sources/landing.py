@@ -14,12 +14,15 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tillbook.functions.columns import all_of, any_of
 from tillbook.functions.dates import utc_instant
-from tillbook.session import scratch_path
+from tillbook.session import listing_settings, scratch_path, temporary_settings
 from tillbook.sources.folders import copy_files, list_files
 from tillbook.sources.storage import StoragePath
 
 Reader = DataFrameReader | DataStreamReader
 
+# Up to so many files are given to Spark by name. For more, it lists and filters the folder itself.
+MAX_NAMED_FILES = 50_000
+
 # The paths that Spark hides. It spares names like `_a=b`, and folders named like Parquet summaries.
 _HIDDEN = r"/\.|/(?!_(common_)?metadata[^/]*/)_[^/=]*(/|\z)|\._COPYING_(/|\z)"
 
@@ -65,6 +68,8 @@ class LandingFiles:
         file begins. Spark applies conditions on these to its listing, so other files are never
         opened. `copies` is a folder that the caller keeps up with `copy_hidden`, as a stream must.
         """
+        if self.listing is None and copies is None:
+            return self.listed(spark).scan(spark, reader)
         root = self._existing_root(spark)
         folder = root / self._subfolder
         reader = reader.option("recursiveFileLookup", True)
@@ -74,6 +79,9 @@ class LandingFiles:
             # As a pattern, the folder may also come into being after the stream has started.
             parent, _, name = _literal(folder.qualified()).rpartition("/")
             rows = reader.load(f"{parent}/{{{name}}}")
+        elif (keys := self._few_recent_keys(spark)) is not None:
+            with temporary_settings(spark, listing_settings(spark)):
+                rows = reader.load([_literal(str(root / key)) for key in keys])
         else:
             rows = reader.load([_literal(str(folder))] if folder.exists() else [])
         rows = _with_origin(rows, _key_below(root), F.unix_seconds("_metadata.file_modification_time"))
@@ -105,6 +113,13 @@ class LandingFiles:
     def _subfolder(self) -> str:
         return self.prefix.rpartition("/")[0]
 
+    def _few_recent_keys(self, spark: SparkSession) -> list[str] | None:
+        """The visible files of a short span of time, which spare Spark listing all older ones again."""
+        if not (self.modified_after or self.modified_from):
+            return None
+        visible = self.manifest(spark).where(~self._is_hidden()).select("file_key")
+        return [key for (key,) in visible.collect()] if visible.count() <= MAX_NAMED_FILES else None
+
     def _is_hidden(self) -> Column:
         below_subfolder = F.substr("file_key", F.lit(self.prefix.rfind("/") + 2))
         return F.concat(F.lit("/"), below_subfolder).rlike(_HIDDEN)
