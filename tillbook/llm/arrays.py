@@ -33,9 +33,15 @@ def blocks(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch], name: str, limit: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches into `blocks` by the bytes in their column `name`, which has no nulls."""
+    """Cut batches into `blocks` by the bytes in their column `name`, which has no nulls.
+
+    A worker outlives its tasks, so what the allocators hold on to is given back after each block.
+    """
     for batch in batches:
-        yield from (batch[block] for block in blocks(pc.binary_length(batch[name]).to_numpy(), limit))
+        for block in blocks(pc.binary_length(batch[name]).to_numpy(), limit):
+            yield batch[block]
+            pa.default_memory_pool().release_unused()
+            pa.system_memory_pool().release_unused()
 
 
 def changes(*columns: np.ndarray) -> np.ndarray:

@@ -4,12 +4,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import column
-from tillbook.llm.arrays import blocks
+from tillbook.llm.arrays import text_blocks
 from tillbook.session import scratch_path, temporary_settings
 from tillbook.shipping import ship_package
 from tillbook.sources.staging import Staged, stage
@@ -83,7 +82,7 @@ def map_texts(
 
     @F.arrow_udf(result_type)
     def in_blocks(texts: pa.Array) -> pa.Array:
-        sizes = pc.binary_length(texts).to_numpy()
-        return pa.concat_arrays([compute(texts[block]) for block in blocks(sizes, block_bytes)])
+        blocks = text_blocks([pa.record_batch({"text": texts})], "text", block_bytes)
+        return pa.concat_arrays([compute(block["text"]) for block in blocks])
 
     return in_blocks(F.coalesce(text, F.lit("")).cast("binary"))

@@ -30,6 +30,7 @@ from tillbook.llm.arrays import (
     offsets_of,
     ranges,
     scrambled,
+    text_blocks,
 )
 from tillbook.llm.corpus import KEY, Fields, stored, with_findings
 from tillbook.llm.suffixes import DIGIT_BYTES, sort_suffixes
@@ -88,6 +89,7 @@ def repeated_spans(
     spark = documents.sparkSession
     ship_package(spark)
     texts = documents.select(*fields.key(), fields.content().cast("binary").alias("text"))
+    texts = texts.where(F.length("text") >= window)
     total = texts.agg(F.sum(F.length("text"))).first()[0] or 1
     tasks = min(shuffle_partitions(spark), math.ceil(total / _LEAST_TASK_WINDOWS))
     buckets = tasks * math.ceil(total / tasks / bucket_windows)
@@ -212,11 +214,7 @@ class _Runs:
 
 
 def _runs_by_block(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[_Runs]:
-    for batch in batches:
-        sizes = np.diff(flat_bytes(batch["text"])[1])
-        for block in blocks(sizes, _BLOCK_BYTES):
-            if sizes[block].max() >= window:
-                yield _cut_runs(batch[block], window)
+    return (_cut_runs(block, window) for block in text_blocks(batches, "text", _BLOCK_BYTES))
 
 
 def _cut_runs(documents: pa.RecordBatch, window: int) -> _Runs:

@@ -9,7 +9,16 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillbook.llm.arrays import binary_array, blocks, byte_words, flat_bytes, offsets_of, ranges, scrambled
+from tillbook.llm.arrays import (
+    binary_array,
+    blocks,
+    byte_words,
+    changes,
+    flat_bytes,
+    offsets_of,
+    ranges,
+    scrambled,
+)
 
 _GRAM_BYTES = (4, 6)
 _BYTES_PER_PASS = 1 << 16
@@ -146,7 +155,9 @@ def tally_grams(words: Words, labels: np.ndarray) -> tuple[np.ndarray, Tally]:
 
 
 def _once_per_text(terms: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = pc.unique(owners << 32 | terms).to_numpy()
+    # Sorting takes a tenth of the memory that a hash table would.
+    pairs = np.sort(owners << 32 | terms)
+    pairs = pairs[changes(pairs)]
     return pairs & 0xFFFFFFFF, pairs >> 32
 
 
