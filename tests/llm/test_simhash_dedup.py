@@ -46,13 +46,24 @@ def test_the_trees_lose_no_link(monkeypatch, max_distance):
     monkeypatch.setattr(vantage_trees, "_LEAF_PAIRS", 500)
     points, links = clustered_fingerprints(3000), []
     for metric in vantage_trees.covering_metrics(max_distance):
-        for _, residents, visitors in vantage_trees.ShardTree.fit(points[::10], metric, 32).route(points):
-            ends = vantage_trees.spanning_links(residents, visitors, metric, max_distance)
+        tree = vantage_trees.VantageTree(points[::10], 32, metric, max_distance)
+        for _, residents, visitors in tree.route(points):
+            ends = tree.spanning_links(residents, visitors)
             assert len(ends[0]) < len(residents) + len(visitors)
             links += zip(*(end.tolist() for end in ends))
     assert brute_force.components(points.tolist(), links) == true_components(points, max_distance)
 
 
+def test_fingerprints_alike_on_a_trees_bits_are_still_spread():
+    metric = vantage_trees.covering_metrics(4)[0]
+    points = np.unique(clustered_fingerprints(2000) & ~metric.mask)
+    tree = vantage_trees.VantageTree(points[::10], 32, metric, 4)
+    shards = [shard[1:] for shard in tree.route(points)]
+    assert max(len(residents) for residents, _ in shards) < len(points) / 4
+    links = np.hstack([tree.spanning_links(*shard) for shard in shards]).T.tolist()
+    assert brute_force.components(points.tolist(), links) == true_components(points, 4)
+
+
 def test_a_dense_cluster_gives_few_links_across_shards(spark):
     ball = [1 << a | 1 << b for a in range(64) for b in range(a + 1)]
     points = np.union1d(clustered_fingerprints(2000), np.array(ball, np.uint64))

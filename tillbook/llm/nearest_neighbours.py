@@ -14,7 +14,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import column
@@ -163,11 +163,12 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return rows.where(F.col("id").isNotNull() & finite & ((least != 0) | (greatest != 0)) & whole)
 
 
-def _dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int):
+def _dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int) -> GroupedData:
     """Rows grouped by shard and block: in one of `parts` on their own side, and in all on the other."""
     rows = rows.select(
         F.pmod(F.hash("id"), F.lit(parts)).alias(own),
         F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(other),
+        # New names for Spark, since queries and vectors often come from one table.
         F.col("id").alias("id"),
         F.col("vector").alias("vector"),
     )

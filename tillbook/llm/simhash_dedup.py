@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import column
 from tillbook.llm.corpus import KEY, Fields, free_name, map_texts, stored
-from tillbook.llm.vantage_trees import ShardTree, covering_metrics, spanning_links
+from tillbook.llm.vantage_trees import VantageTree, covering_metrics
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import join_salted
 from tillbook.session import shuffle_partitions
@@ -92,7 +92,7 @@ def close_links(
     drawn = fingerprints.sample(min(1.0, SAMPLES_PER_SHARD * shards / max(count, 1)), seed=0)
     sample = _unsigned(drawn.toArrow()[0]) if shards > 1 else np.empty(0, np.uint64)
     metrics = covering_metrics(max_distance)
-    trees = [ShardTree.fit(sample, metric, SAMPLES_PER_SHARD) for metric in metrics]
+    trees = [VantageTree(sample, SAMPLES_PER_SHARD, metric, max_distance) for metric in metrics]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for points in _gathered(batches):
@@ -101,7 +101,7 @@ def close_links(
 
     def search(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
         residents, visitors = (_unsigned(pc.list_flatten(shard[side])) for side in ("residents", "visitors"))
-        ends = spanning_links(residents, visitors, metrics[key[0].as_py()], max_distance)
+        ends = trees[key[0].as_py()].spanning_links(residents, visitors)
         return pa.table([end.view(np.int64) for end in ends], ["first", "second"])
 
     dealt = fingerprints.mapInArrow(deal, _SHARD_ROWS)
@@ -168,7 +168,7 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         yield np.concatenate(held)
 
 
-def _shard_rows(number: int, tree: ShardTree, points: np.ndarray) -> pa.RecordBatch:
+def _shard_rows(number: int, tree: VantageTree, points: np.ndarray) -> pa.RecordBatch:
     shards, *sides = zip(*tree.route(points))
     lists = [pa.array([part.view(np.int64) for part in side], pa.list_(pa.int64())) for side in sides]
     names = ["tree", "shard", "residents", "visitors"]

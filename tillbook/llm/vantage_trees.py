@@ -6,7 +6,6 @@ the node's boundary only if both lie within r of it.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -22,9 +21,17 @@ class Metric(NamedTuple):
     mask: np.uint64
     reach: int
 
-    def distances(self, points: np.ndarray, vantage: np.uint64) -> np.ndarray:
-        """How far each of `points` is from `vantage`."""
-        return np.bitwise_count((points ^ vantage) & self.mask).view(np.int8)
+
+class _Split(NamedTuple):
+    """A node's boundary: the sphere of `radius` around `vantage`."""
+
+    metric: Metric
+    vantage: np.uint64
+    radius: int
+
+    def beyond(self, points: np.ndarray) -> np.ndarray:
+        """How far outside the sphere each point is; 0 or less inside it."""
+        return np.bitwise_count((points ^ self.vantage) & self.metric.mask).view(np.int8) - self.radius
 
 
 def covering_metrics(max_distance: int) -> list[Metric]:
@@ -38,90 +45,77 @@ def covering_metrics(max_distance: int) -> list[Metric]:
     return [Metric(mask, 1) for mask in masks[:-1]] + [Metric(masks[-1], max_distance % 2)]
 
 
-@dataclass(frozen=True)
-class ShardTree:
-    """The upper levels of a tree, whose leaves are shards.
+class VantageTree:
+    """A tree that finds the pairs within `max_distance` bits that are in the reach of `metric`.
 
-    `splits` has the vantage point and radius of each inner node. The root is node 1, and node n has
-    the children 2n (within the radius) and 2n + 1.
+    Its upper levels are fitted to `sample`, with `leaf_size` of those fingerprints per leaf at most,
+    and the leaves are shards. The root is node 1, and node n has the children 2n, inside its
+    boundary, and 2n + 1. The lower levels are built within each shard.
     """
 
-    metric: Metric
-    splits: dict[int, tuple[np.uint64, int]]
-
-    @classmethod
-    def fit(cls, sample: np.ndarray, metric: Metric, leaf_size: int) -> "ShardTree":
-        """Split `sample` until each leaf holds `leaf_size` of its fingerprints at most."""
-        splits, pending, random = {}, [(1, sample)], np.random.default_rng(0)
+    def __init__(self, sample: np.ndarray, leaf_size: int, metric: Metric, max_distance: int):
+        # Fingerprints that are all alike on the metric's bits are parted by all bits together.
+        self._metrics, self._max_distance = (metric, Metric(_ALL_BITS, max_distance)), max_distance
+        self._splits: dict[int, _Split] = {}
+        pending, random = [(1, sample)], np.random.default_rng(0)
         while pending:
             node, points = pending.pop()
-            if len(points) > leaf_size and node < 2**61 and (split := _split(points, metric, random)):
-                splits[node] = vantage, radius = split
-                inside = metric.distances(points, vantage) <= radius
+            if len(points) > leaf_size and node < 2**61:
+                self._splits[node] = split = self._split(points, random)
+                inside = split.beyond(points) <= 0
                 pending += [(2 * node, points[inside]), (2 * node + 1, points[~inside])]
-        return cls(metric, splits)
 
     def route(self, points: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Each shard's number, its residents, and the visitors that may have a neighbour in it.
 
         A pair needs to meet only once, so where their paths part only the inner one crosses over.
         """
-        pending, reach = [(1, points, points[:0])], self.metric.reach
+        pending = [(1, points, points[:0])]
         while pending:
             node, residents, visitors = pending.pop()
             if not len(residents) + len(visitors):
                 continue
-            if node not in self.splits:
+            if node not in self._splits:
                 yield node, residents, visitors
                 continue
-            vantage, radius = self.splits[node]
-            own, other = (self.metric.distances(side, vantage) - radius for side in (residents, visitors))
+            split = self._splits[node]
+            own, other, reach = split.beyond(residents), split.beyond(visitors), split.metric.reach
             outward = np.concatenate([visitors[other > -reach], residents[(own <= 0) & (own > -reach)]])
             pending.append((2 * node, residents[own <= 0], visitors[other <= reach]))
             pending.append((2 * node + 1, residents[own > 0], outward))
 
+    def spanning_links(self, residents: np.ndarray, visitors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Links that connect the same fingerprints as all close pairs in a shard, one each at most.
 
-def spanning_links(
-    residents: np.ndarray, visitors: np.ndarray, metric: Metric, max_distance: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect the same fingerprints as all close pairs in a shard, one each at most.
-
-    The tree continues inside the shard. Queries descend it together, and leave out each branch
-    that the triangle inequality rules out or that is connected already.
-    """
-    points = np.concatenate([residents, visitors])
-    forest, random = _Forest(len(points)), np.random.default_rng(0)
-    whole = Metric(_ALL_BITS, max_distance)
-    pending = [(np.arange(len(residents)), np.arange(len(points)), metric)]
-    while pending:
-        members, queries, metric = pending.pop()
-        if len(members) * len(queries) <= _LEAF_PAIRS or len(members) == 1:
-            close = np.bitwise_count(points[members, None] ^ points[queries]) <= max_distance
-            rows, columns = np.divmod(np.flatnonzero(close), max(len(queries), 1))
-            forest.join(members[rows], queries[columns])
-        elif np.ptp(forest.roots(np.concatenate([members, queries]))) == 0:
-            continue
-        elif split := _split(points[members], metric, random):
-            vantage, radius = split
-            own, other = (metric.distances(points[side], vantage) - radius for side in (members, queries))
-            pending.append((members[own <= 0], queries[other <= metric.reach], metric))
-            pending.append((members[own > 0], queries[other > -metric.reach], metric))
-        else:
-            # The members are alike on these bits. They are distinct, so all bits together part them.
-            pending.append((members, queries, whole))
-    roots = points[forest.roots(np.arange(len(points)))]
-    return points[roots != points], roots[roots != points]
-
-
-def _split(points: np.ndarray, metric: Metric, random: np.random.Generator) -> tuple[np.uint64, int] | None:
-    """The vantage point and radius that halve `points` best of a few; none if they are all alike."""
-    trials = []
-    for vantage in points[random.integers(len(points), size=_VANTAGE_TRIALS)]:
-        inside = np.cumsum(np.bincount(metric.distances(points, vantage)))
-        imbalance = np.abs(2 * inside - len(points))
-        trials.append((imbalance.min(), vantage, int(imbalance.argmin())))
-    imbalance, vantage, radius = min(trials)
-    return (vantage, radius) if imbalance < len(points) else None
+        Queries descend the shard's tree together, and leave out each branch that the triangle
+        inequality rules out or that is connected already.
+        """
+        points = np.concatenate([residents, visitors])
+        forest, random = _Forest(len(points)), np.random.default_rng(0)
+        pending = [(np.arange(len(residents)), np.arange(len(points)))]
+        while pending:
+            members, queries = pending.pop()
+            if len(members) * len(queries) <= _LEAF_PAIRS or len(members) == 1:
+                close = np.bitwise_count(points[members, None] ^ points[queries]) <= self._max_distance
+                rows, columns = np.divmod(np.flatnonzero(close), max(len(queries), 1))
+                forest.join(members[rows], queries[columns])
+            elif np.ptp(forest.roots(np.concatenate([members, queries]))):
+                split = self._split(points[members], random)
+                own, other = split.beyond(points[members]), split.beyond(points[queries])
+                pending.append((members[own <= 0], queries[other <= split.metric.reach]))
+                pending.append((members[own > 0], queries[other > -split.metric.reach]))
+        roots = points[forest.roots(np.arange(len(points)))]
+        return points[roots != points], roots[roots != points]
+
+    def _split(self, points: np.ndarray, random: np.random.Generator) -> _Split:
+        """Of a few boundaries, the one that best halves two or more distinct points."""
+        metric = next(metric for metric in self._metrics if np.ptp(points & metric.mask))
+        trials = []
+        for vantage in points[random.integers(len(points), size=_VANTAGE_TRIALS)]:
+            inside = np.cumsum(np.bincount(_Split(metric, vantage, 0).beyond(points)))
+            imbalance = np.abs(2 * inside - len(points))
+            trials.append((imbalance.min(), _Split(metric, vantage, int(imbalance.argmin()))))
+        return min(trials)[1]
 
 
 class _Forest:
