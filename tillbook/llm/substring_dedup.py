@@ -94,6 +94,9 @@ def repeated_spans(
     tasks = min(shuffle_partitions(spark), math.ceil(total / _LEAST_TASK_WINDOWS))
     buckets = tasks * math.ceil(total / tasks / bucket_windows)
     hot_anchors = spark.sparkContext.broadcast(_hot_anchors(texts, window, total / buckets / 2))
+    if len(hot_anchors.value):
+        # Which hot windows travel on depends on the order of rows, and a retried task must agree.
+        texts = texts.sortWithinPartitions(*KEY)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for runs in _runs_by_block(batches, window):
