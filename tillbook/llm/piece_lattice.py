@@ -19,7 +19,7 @@ def segment(words: pa.Array, model: PieceModel) -> pa.ListArray:
     """The ids of each normalised word, all found in one lattice over their concatenation."""
     data, offsets = flat_bytes(words)
     data = np.insert(data, offsets[1:], _SEPARATOR)
-    characters = np.flatnonzero(data & 0xC0 != 0x80)
+    characters = np.flatnonzero((data & 0xC0) != 0x80)
     lattice = _Lattice(*_occurrences(data, characters, model), len(characters), model)
     starts, ids = lattice.best_path()
 
@@ -79,10 +79,10 @@ class _Lattice:
 
         longest_first = np.argsort(-model.lengths, kind="stable").astype(np.int32)
         id_bits = model.size.bit_length()
-        edges = (starts + model.lengths[ids]) << id_bits | np.argsort(longest_first)[ids]
+        edges = ((starts + model.lengths[ids]) << id_bits) | np.argsort(longest_first)[ids]
         edges.sort()
         ends = edges >> id_bits
-        self.ids = longest_first[edges & (1 << id_bits) - 1]
+        self.ids = longest_first[edges & ((1 << id_bits) - 1)]
         self.starts = ends - model.lengths[self.ids]
         self.first = offsets_of(np.bincount(ends))
 
@@ -139,4 +139,5 @@ class _Lattice:
         for end, first, low, high in zip(ends.tolist(), self.first[ends].tolist(), offsets, offsets[1:]):
             totals = [best[start] + weights[shift + last[start]] for start, shift in options[low:high]]
             top = max(totals)
-            best[end], last[end] = 0.0 if self.is_joint[end] else top, first + totals.index(top)
+            best[end] = 0.0 if self.is_joint[end] else top
+            last[end] = first + totals.index(top)

@@ -87,7 +87,7 @@ def hilbert_index(coordinates: Sequence[np.ndarray], bits: int) -> np.ndarray:
     for bit in range(bits - 1, 0, -1):
         lower = (1 << bit) - 1
         for axis in axes:
-            reflect = (axis >> bit & 1) * lower
+            reflect = ((axis >> bit) & 1) * lower
             exchange = (axes[0] ^ axis) & (lower ^ reflect)
             axes[0] ^= reflect | exchange
             axis ^= exchange
@@ -96,7 +96,7 @@ def hilbert_index(coordinates: Sequence[np.ndarray], bits: int) -> np.ndarray:
     index = np.zeros_like(axes[0])
     for bit in reversed(range(bits)):
         for axis in axes:
-            index = index << 1 | (index ^ axis >> bit) & 1
+            index = (index << 1) | ((index ^ (axis >> bit)) & 1)
     return index
 
 
