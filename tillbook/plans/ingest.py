@@ -16,7 +16,7 @@ from tillbook.operators.cleansing import on_date
 from tillbook.operators.duplicates import repeated_digests
 from tillbook.operators.joins import join_lookup, join_on_keys
 from tillbook.plans.upsert import upsert
-from tillbook.session import checkpointed, report_frame
+from tillbook.session import checkpointed
 from tillbook.sources.csv_files import HeadedCsv, read_csv, schema_from_profile
 from tillbook.sources.folders import with_digests
 from tillbook.sources.json_files import read_json_documents, read_json_lines
@@ -29,8 +29,6 @@ from tillbook.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
-_EPOCH = datetime.fromtimestamp(0, UTC)
-
 
 class FileFormat(StrEnum):
     """The kinds of landed file."""
@@ -124,21 +122,18 @@ def ingest(
     if load_type is LoadType.INCREMENTAL and day is None:
         raise ValueError("An incremental load needs a target date")
     spark, started = bronze.spark, time.monotonic()
-    files = file_format.select(source)
-    feed = _Feed(bronze, files, file_format)
-    if load_type is LoadType.NEW_FILES:
-        files = replace(files, modified_after=feed.processed_until() or files.modified_after)
+    feed = _Feed(bronze, file_format.select(source).listed(spark), file_format)
+    files = feed.resume() if load_type is LoadType.NEW_FILES else feed.files
 
-    files = files.listed(spark)
     totals = F.count("*"), F.sum("size_bytes"), F.unix_seconds(F.max("last_modified"))
     file_count, size, newest = files.manifest(spark).agg(*totals).first()
-    newest = datetime.fromtimestamp(newest, UTC) if file_count else None
+    newest = datetime.fromtimestamp(newest or 0, UTC)
     # Files that land after the listing are left for the next run.
-    files = replace(files, modified_until=newest or _EPOCH)
+    files = replace(files, modified_until=newest)
 
     ingested = rejected = 0
     if file_count or load_type is not LoadType.NEW_FILES or not bronze.exists():
-        records = file_format.read(spark, files)
+        records = feed.without_loaded(file_format.read(spark, files))
         records = _without_redelivered(records, files) if skip_redelivered else records
         with records.read_once() as (good, unreadable):
             if load_type is LoadType.FULL:
@@ -149,9 +144,8 @@ def ingest(
                 ingested = load_date(bronze, stamp(good, as_of), day, grain)
                 rejected = _add_dead_letters(dead_letters, unreadable, f"date-{day:%Y%m%d}")
             else:
-                load_id = feed.load_after(files.modified_after)
-                ingested = store_load(bronze, stamp(good, as_of), load_id, grain)
-                rejected = store_load(dead_letters, unreadable, load_id)
+                ingested = store_load(bronze, stamp(good, as_of), feed.next_load(), grain)
+                rejected = store_load(dead_letters, unreadable, feed.next_load())
                 feed.advance(newest)
 
     seconds = time.monotonic() - started
@@ -192,19 +186,19 @@ def ingest_new_files(
 ) -> LoadReport:
     """Append the files modified after the feed's saved time, then move that time on.
 
-    A feed is a folder, prefix, set of endings and format. Each has its own row in `load_progress`
+    A feed is a folder, prefix, set of endings and format. Each has its own `load_progress`
     and its own loads, so any number can share a table. A feed carries on from its last full load,
     and otherwise starts from the source's own `modified_after`. `options` are those of `ingest`.
 
-    A load is named after the time it starts from, so one that stopped before saving its progress is
-    overwritten, not doubled. While files are still landing, set the source's `modified_until` a
-    little in the past, or a file could arrive later with a time that has already been passed.
+    Loads are numbered by that progress, so one that stopped before saving it is overwritten, not
+    doubled. A file that lands later within the saved second is still found. If files can arrive
+    with older times than that, keep the source's `modified_until` far enough in the past.
     """
     return ingest(source, bronze, dead_letters, load_type=LoadType.NEW_FILES, **options)
 
 
 def load_progress(bronze: Table) -> Table:
-    """The table that holds, for each feed of `bronze`, the newest modification time loaded."""
+    """The table that holds, per feed of `bronze`, the newest time loaded and the files that had it."""
     return bronze.side_table("feeds")
 
 
@@ -231,8 +225,11 @@ def _without_redelivered(records: Records, files: LandingFiles) -> Records:
     shared_sizes = manifest.groupBy("size_bytes").count().where(F.col("count") > 1)
     suspects = join_lookup(manifest, shared_sizes, ["size_bytes"], "left_semi")
     repeats = repeated_digests(with_digests(suspects, StoragePath(spark, files.root)))
-    keys = checkpointed(repeats.select("file_key"))
-    return Records(join_lookup(records.judged, keys, ["file_key"], "left_anti"))
+    return _without_files(records, checkpointed(repeats.select(*ORIGIN_COLUMNS)))
+
+
+def _without_files(records: Records, origins: DataFrame) -> Records:
+    return Records(join_lookup(records.judged, origins, ORIGIN_COLUMNS, "left_anti"))
 
 
 def _add_dead_letters(dead_letters: Table, rejected: DataFrame, load_id: str) -> int:
@@ -245,38 +242,48 @@ def _add_dead_letters(dead_letters: Table, rejected: DataFrame, load_id: str) ->
 
 
 class _Feed:
-    """One source of files for one bronze table, and how far it has been loaded."""
-
-    _SCHEMA = "feed string, source_path string, file_format string, processed_until timestamp"
+    """One source of listed `files` for one bronze table, and how far it has been loaded."""
 
     def __init__(self, bronze: Table, files: LandingFiles, file_format: FileFormat):
+        self.files = files
         self.source_path = f"{StoragePath(bronze.spark, files.root).qualified()}/{files.prefix}"
         identity = repr((self.source_path, sorted(files.endings), file_format.value))
         self._name = f"files-{hashlib.sha256(identity.encode()).hexdigest()[:16]}"
-        self._file_format, self._progress = file_format, load_progress(bronze)
-
-    def processed_until(self) -> datetime | None:
-        if not self._progress.exists():
-            return None
-        own = self._progress.read().where(F.col("feed") == self._name)
-        saved = own.select(F.unix_seconds("processed_until")).first()
-        return saved and datetime.fromtimestamp(saved[0], UTC)
-
-    def load_after(self, start: datetime | None) -> str:
-        return f"{self._name}-{utc_instant(start):%Y%m%dT%H%M%S}" if start else f"{self._name}-0"
-
-    def advance(self, newest: datetime | None) -> None:
-        upsert(self._progress, self._mark(newest), ["feed"])
-
-    def start_over(self, newest: datetime | None) -> None:
+        self._progress, self._loads, self._last_files = load_progress(bronze), 0, None
+
+    def resume(self) -> LandingFiles:
+        """Take up the saved progress, and return the files that it does not cover."""
+        own = self._progress.read().where(F.col("feed") == self._name) if self._progress.exists() else None
+        saved = own and own.select("loads", F.unix_seconds("processed_until")).first()
+        if not saved:
+            return self.files
+        self._loads, second = saved
+        self._last_files = own.select("file_key", F.col("processed_until").alias("last_modified"))
+        loaded = own.select("file_key", F.lit(second).alias("modified"))
+        listing = self.files.listing.join(loaded, ["file_key", "modified"], "left_anti")
+        start = datetime.fromtimestamp(second, UTC)
+        return replace(self.files, modified_after=None, modified_from=start, listing=listing)
+
+    def without_loaded(self, records: Records) -> Records:
+        """A scan by time alone meets the files of the saved second again."""
+        return records if self._last_files is None else _without_files(records, self._last_files)
+
+    def next_load(self) -> str:
+        return f"{self._name}-{self._loads:010d}"
+
+    def advance(self, newest: datetime) -> None:
+        upsert(self._progress, self._marks(newest), ["feed"])
+
+    def start_over(self, newest: datetime) -> None:
         """After a full load the other feeds' rows are gone, so their progress goes too."""
-        self._progress.replace(self._mark(newest))
-
-    def _mark(self, newest: datetime | None) -> DataFrame:
-        mark = {
-            "feed": self._name,
-            "source_path": self.source_path,
-            "file_format": self._file_format.value,
-            "processed_until": newest,
-        }
-        return report_frame(self._progress.spark, [mark] if newest else [], self._SCHEMA)
+        self._progress.replace(self._marks(newest).hint("rebalance"))
+
+    def _marks(self, newest: datetime) -> DataFrame:
+        last_files = self.files.manifest(self._progress.spark).where(F.col("last_modified") == newest)
+        return last_files.select(
+            F.lit(self._name).alias("feed"),
+            F.lit(self.source_path).alias("source_path"),
+            F.lit(self._loads + 1).alias("loads"),
+            F.col("last_modified").alias("processed_until"),
+            "file_key",
+        )
