@@ -72,7 +72,7 @@ def with_findings(documents: DataFrame, findings: DataFrame, name: str, fields:
 
 
 def map_texts(
-    compute: Callable[[pa.Array], pa.Array], text: Column, result_type: str, block_bytes: int = 8 << 20
+    compute: Callable[[pa.Array], pa.Array], text: Column, result_type: str, block_bytes: int = 4 << 20
 ) -> Column:
     """Apply `compute`, which gives a value per text, to blocks of whole texts of bounded size.
 

@@ -36,7 +36,7 @@ from tillbook.shipping import ship_package
 
 ID_TYPE = np.dtype("<u4")
 
-_BLOCK_BYTES = 16 << 20
+_BLOCK_BYTES = 4 << 20
 _REMEMBERED_BYTES = 16 << 20
 _BYTES_PER_CALL = 1 << 12
 
@@ -149,7 +149,10 @@ class _BlockTokenizer:
         return joined_lists(self._recall(words.dictionary).take(words.indices), split.offsets.to_numpy())
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # Looked up in this direction, only the block's own words fill a hash table.
+        found = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         ids = pa.concat_arrays([self._ids, self._encode_each(new)])

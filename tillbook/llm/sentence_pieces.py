@@ -17,7 +17,7 @@ from tillbook.llm.piece_lattice import segment
 from tillbook.llm.piece_model import PieceModel
 from tillbook.shipping import ship_package
 
-_BLOCK_BYTES = 16 << 20
+_BLOCK_BYTES = 8 << 20
 _LATTICE_BYTES = 1 << 18
 _IDS_PER_PASS = 1 << 19
 

@@ -28,7 +28,7 @@ from tillbook.shipping import ship_package
 from tillbook.sources.storage import work_folder
 
 _WINDOWS_PER_PASS = 384
-_TRAINING_BLOCK_BYTES = 2 << 20
+_TRAINING_BLOCK_BYTES = 1 << 20
 _LEAST_TEXTS_FOR_VECTOR = 8
 _GRAM_VECTORS = 1 << 16
 
@@ -88,7 +88,7 @@ class ToxicityModel:
         own = self.weights["words"].take(entries, axis=0, mode="clip")
         spelled = np.empty_like(own)
         for part, grams, counts in grams_of(words):
-            each = self.weights["grams"].take(grams & _GRAM_VECTORS - 1, axis=0)
+            each = self.weights["grams"].take(grams & (_GRAM_VECTORS - 1), axis=0)
             spelled[part] = np.add.reduceat(each, offsets_of(counts)[:-1]) / np.sqrt(counts)[:, None]
         return np.hstack([own, spelled])
 
@@ -259,7 +259,7 @@ def _move_vectors(
     np.add.at(weights["words"], np.minimum(entries, len(weights["words"]) - 1), own)
     for part, grams, counts in grams_of(words):
         per_gram = spelled[part] / np.sqrt(counts, dtype=np.float32)[:, None]
-        np.add.at(weights["grams"], grams & _GRAM_VECTORS - 1, np.repeat(per_gram, counts, axis=0))
+        np.add.at(weights["grams"], grams & (_GRAM_VECTORS - 1), np.repeat(per_gram, counts, axis=0))
 
 
 def _with_filler(rows: np.ndarray) -> np.ndarray:
