@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm import samples
 from tillbook.llm import queries, recurrent
 from tillbook.llm.toxicity import ToxicitySettings, drop_toxic, train_toxicity
+from tillbook.llm.words import WORD_BYTES, Words
 
 # Insults made up for the test.
 INSULTS = ["grobnitz", "snarfwit", "Ölkopf"]
@@ -74,6 +75,20 @@ def test_without_both_labels_nothing_is_toxic(spark, odd_documents, labels):
     assert untrained.score_block(pa.array(["grobnitz", ""])).to_pylist() == [0, 0]
 
 
+@pytest.mark.parametrize("texts", [["x" * 2_000_000, "a" + "語" * 500_000], ["", "..."]])
+def test_training_on_texts_of_one_huge_word_or_none(spark, texts):
+    labels = spark.createDataFrame([(0, 0), (1, 1)], "doc_id long, toxic int")
+    documents = samples.documents(spark, enumerate(texts))
+    trained = train_toxicity(documents, labels, settings=ToxicitySettings(steps=50))
+    assert all(0 <= score <= 1 for score in trained.score_block(pa.array(texts)).to_pylist())
+
+
+def test_a_long_word_is_cut_up_without_losing_anything():
+    words = Words.of(pa.array(["a" + "語é" * 100]))
+    parts = words.distinct.take(words.indices).to_pylist()
+    assert "".join(parts) == "a" + "語é" * 100 and max(len(part.encode()) for part in parts) < WORD_BYTES + 4
+
+
 def test_no_documents(no_documents, model):
     assert drop_toxic(no_documents, model).count() == 0
 

@@ -20,6 +20,8 @@ from tillbook.llm.arrays import (
     scrambled,
 )
 
+WORD_BYTES = 48
+
 _GRAM_BYTES = (4, 6)
 _BYTES_PER_PASS = 1 << 16
 
@@ -40,7 +42,10 @@ class Words(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Words":
-        """Lower-case words, parted by ASCII, Latin-1 and general punctuation and white space."""
+        """Lower-case words, parted by ASCII, Latin-1 and general punctuation and white space.
+
+        An unbroken stretch of over `WORD_BYTES` bytes is several words, which bounds a window's size.
+        """
         data, offsets = flat_bytes(texts)
         folded = _FOLDED[data]
         leads = np.flatnonzero(data[:-1] >= 0xC2)
@@ -49,11 +54,11 @@ class Words(NamedTuple):
         folded[np.concatenate([latin, latin + 1, general, general + 1, general + 2])] = ord(" ")
 
         split = pc.ascii_split_whitespace(binary_array(folded, offsets).view(pa.large_string()))
-        words = split.values.dictionary_encode()
+        parts, firsts = _cut_to_length(split.values)
+        words = parts.dictionary_encode()
         lowered = pc.utf8_lower(words.dictionary).dictionary_encode()
         indices = lowered.indices.to_numpy()[words.indices.to_numpy()]
-        real = (pc.binary_length(lowered.dictionary).to_numpy() > 0)[indices]
-        return cls(lowered.dictionary, indices[real], offsets_of(real)[split.offsets.to_numpy()])
+        return cls(lowered.dictionary, indices, firsts[split.offsets.to_numpy()])
 
     def owners(self) -> np.ndarray:
         """The text of each of `indices`."""
@@ -146,7 +151,7 @@ def tally_words(words: Words, labels: np.ndarray) -> tuple[pa.Array, Tally]:
 def tally_grams(words: Words, labels: np.ndarray) -> tuple[np.ndarray, Tally]:
     """The hashed n-grams that occur in labelled texts, and their tally."""
     parts = [(grams, counts) for _, grams, counts in grams_of(words.distinct)]
-    grams, counts = map(np.concatenate, zip(*parts))
+    grams, counts = map(np.concatenate, zip(np.empty((2, 0), np.int64), *parts))
     numbers, distinct = pd.factorize(grams)
     found, owners = _once_per_text(words.indices, words.owners())
     each = numbers[ranges(offsets_of(counts)[found], counts[found])]
@@ -154,6 +159,16 @@ def tally_grams(words: Words, labels: np.ndarray) -> tuple[np.ndarray, Tally]:
     return distinct, _tally(found, labels[owners], len(distinct))
 
 
+def _cut_to_length(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words' parts, cut between characters, and where each word's begin. An empty word has none."""
+    data, offsets = flat_bytes(words)
+    counts = -(-np.diff(offsets) // WORD_BYTES)
+    starts = np.repeat(offsets[:-1], counts) + ranges(0, counts) * WORD_BYTES
+    while (inside_character := (data[starts] & 0xC0) == 0x80).any():
+        starts -= inside_character
+    return binary_array(data, np.append(starts, len(data))).view(pa.large_string()), offsets_of(counts)
+
+
 def _once_per_text(terms: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     # Sorting takes a tenth of the memory that a hash table would.
     pairs = np.sort(owners << 32 | terms)
