@@ -24,6 +24,12 @@ def library() -> SentencePieceProcessor:
     return SentencePieceProcessor(model_file=queries.tokenizer_file(queries.PIECE_MODEL))
 
 
+@pytest.fixture(params=[1 << 18, 64])
+def either_lattice(request, monkeypatch):
+    """Run a test with words that fit a lattice, and again with longer ones that must be cut."""
+    monkeypatch.setattr("tillbook.llm.piece_lattice._LATTICE_BYTES", request.param)
+
+
 def encoded(texts: list[str], model: PieceModel) -> list[list[int]]:
     return encode_block(pa.array(texts, pa.string()).cast(pa.binary()), model).to_pylist()
 
@@ -54,7 +60,13 @@ def test_pieces_run_together_get_the_librarys_ids(model, library):
     assert encoded(texts, model) == library.encode(texts)
 
 
-def test_a_unigram_model_takes_the_likeliest_path():
+def test_very_long_words_get_the_librarys_ids(model, library, either_lattice):
+    texts = [unit * 700 for unit in (" ", "a", "ab", "-", "語🙂", "the")] + ["short"]
+    texts.append(samples.prose(0, 500).replace(" ", ""))
+    assert encoded(texts, model) == library.encode(texts)
+
+
+def test_a_unigram_model_takes_the_likeliest_path(either_lattice):
     chance = random.Random(0)
     pieces = {"▁", "a", "b", "▁a", "▁ba"} | {"".join(chance.choices("ab", k=2 + n % 4)) for n in range(30)}
     scores = {piece: -chance.randrange(17, 200) / 16 for piece in sorted(pieces)}

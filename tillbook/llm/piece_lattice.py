@@ -1,27 +1,63 @@
 """The lattice of all piece occurrences in a text, found with a suffix array, and its best path."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
-from tillbook.llm.arrays import changes, flat_bytes, list_array, offsets_of, ranges
+from tillbook.llm.arrays import (
+    binary_array,
+    blocks,
+    changes,
+    flat_bytes,
+    joined_lists,
+    list_array,
+    offsets_of,
+    ranges,
+)
 from tillbook.llm.piece_model import PieceModel
 from tillbook.llm.suffixes import DIGIT_BYTES, sort_suffixes
 
 # A byte that UTF-8 never uses. It sorts after all others, and no piece can reach across it.
 _SEPARATOR = 0xFF
 
+_LATTICE_BYTES = 1 << 18
 _LOCKSTEP_LENGTH = 64
-_POSITIONS_PER_PASS = 1 << 14
-_SUFFIXES_PER_SEARCH = 1 << 19
+_POSITIONS_PER_PASS = 1 << 12
 
 
 def segment(words: pa.Array, model: PieceModel) -> pa.ListArray:
-    """The ids of each normalised word, all found in one lattice over their concatenation."""
+    """The ids of each normalised word, from lattices of bounded size over their concatenation."""
+    data, offsets = flat_bytes(words)
+    long = np.flatnonzero(np.diff(offsets) > _LATTICE_BYTES)
+    cuts = [cut for word in long for cut in _safe_cuts(data, offsets[word], offsets[word + 1], model)]
+    borders = np.sort(np.append(offsets, np.array(cuts, np.int64)))
+    parts = binary_array(data, borders)
+    ids = [_segment_together(parts[block], model) for block in blocks(np.diff(borders), _LATTICE_BYTES)]
+    return joined_lists(pa.concat_arrays(ids), np.searchsorted(borders, offsets))
+
+
+def _safe_cuts(data: np.ndarray, start: int, end: int, model: PieceModel) -> Iterator[int]:
+    """Places in a very long word at which its best path is sure to have a border."""
+    size = _LATTICE_BYTES
+    while end - start > size:
+        characters = _character_starts(data[start : start + size])
+        whole_characters = data[start : start + characters[-1]]
+        certain = _Lattice(whole_characters, characters[:-1], model).certain_position()
+        start, size = start + characters[certain], _LATTICE_BYTES if certain else 2 * size
+        if certain:
+            yield start
+
+
+def _character_starts(data: np.ndarray) -> np.ndarray:
+    return np.flatnonzero((data & 0xC0) != 0x80)
+
+
+def _segment_together(words: pa.Array, model: PieceModel) -> pa.ListArray:
     data, offsets = flat_bytes(words)
     data = np.insert(data, offsets[1:], _SEPARATOR)
-    characters = np.flatnonzero((data & 0xC0) != 0x80)
-    lattice = _Lattice(*_occurrences(data, characters, model), len(characters), model)
-    starts, ids = lattice.best_path()
+    characters = _character_starts(data)
+    starts, ids = _Lattice(data, characters, model).best_path()
 
     first_bytes = characters[starts]
     closes_word = data[first_bytes] == _SEPARATOR
@@ -51,26 +87,22 @@ def _occurrences(
     suffix_array, _ = sort_suffixes(padded, characters, depth)
     prefixes = np.ndarray((len(data),), f"S{depth}", padded, strides=(1,))
     greatest = np.strings.ljust(model.spellings, depth, bytes([_SEPARATOR]))
-
-    starts, ids = [], []
-    for first in range(0, len(suffix_array), _SUFFIXES_PER_SEARCH):
-        suffixes = suffix_array[first : first + _SUFFIXES_PER_SEARCH]
-        in_order = prefixes[characters[suffixes]]
-        lows = np.searchsorted(in_order, model.spellings)
-        counts = np.searchsorted(in_order, greatest, "right") - lows
-        starts.append(suffixes[ranges(lows, counts)])
-        ids.append(np.repeat(model.spelling_ids, counts))
-    return np.concatenate(starts), np.concatenate(ids)
+    in_order = prefixes[characters[suffix_array]]
+    lows = np.searchsorted(in_order, model.spellings)
+    counts = np.searchsorted(in_order, greatest, "right") - lows
+    return suffix_array[ranges(lows, counts)], np.repeat(model.spelling_ids, counts)
 
 
 class _Lattice:
     """Edges between character positions, sorted by where they end and then by where they start.
 
     The edges that end at position p are those from `first[p]` up to `first[p + 1]`. A *joint* is a
-    position that no edge passes over, so the stretches between joints are independent.
+    position that no edge passes over, so the stretches between joints are independent. Once the
+    edges are relaxed, `last[p]` is the edge by which the best path to p arrives.
     """
 
-    def __init__(self, starts: np.ndarray, ids: np.ndarray, length: int, model: PieceModel):
+    def __init__(self, data: np.ndarray, characters: np.ndarray, model: PieceModel):
+        (starts, ids), length = _occurrences(data, characters, model), len(characters)
         known = np.zeros(length, bool)
         known[starts[model.lengths[ids] == 1]] = True
         # A character that is no piece gets an unknown edge, and another one leads into position 0.
@@ -91,9 +123,32 @@ class _Lattice:
         self.model = model
         self.best = np.zeros(length + 1)
         self.last = self.first[:-1].copy()
+        self._relax()
 
     def best_path(self) -> tuple[np.ndarray, np.ndarray]:
-        """Relax all edges; returns the start and id of each edge on the path of greatest weight."""
+        """The start and id of each edge on the path of greatest weight."""
+        on_path, ends = np.zeros(len(self.last), bool), np.flatnonzero(self.is_joint)[1:]
+        while len(ends):
+            on_path[ends] = True
+            ends = self.starts[self.last[ends]]
+            ends = ends[~self.is_joint[ends]]
+        return self.starts[self.last[on_path]], self.ids[self.last[on_path]]
+
+    def certain_position(self) -> int:
+        """A late position that the best path goes through however the text may go on; else 0.
+
+        That path touches one of the last positions, so it shares the point where all theirs meet.
+        """
+        ends = set(range(len(self.last))[-self.model.lengths.max() :])
+        while max(ends) > 0:
+            latest = max(ends)
+            joins_next = self.ids[self.last[latest]] == self.model.unknown and not len(self.model.byte_ids)
+            if len(ends) == 1 and not joins_next:
+                return latest
+            ends = (ends - {latest}) | {self.starts[self.last[latest]]}
+        return 0
+
+    def _relax(self) -> None:
         joints = np.flatnonzero(self.is_joint)
         long = np.diff(joints) > _LOCKSTEP_LENGTH
         self._relax_in_lockstep(joints[:-1][~long] + 1)
@@ -101,13 +156,6 @@ class _Lattice:
         for first in range(0, len(positions), _POSITIONS_PER_PASS):
             self._relax_in_turn(positions[first : first + _POSITIONS_PER_PASS])
 
-        on_path, ends = np.zeros(len(self.last), bool), joints[1:]
-        while len(ends):
-            on_path[ends] = True
-            ends = self.starts[self.last[ends]]
-            ends = ends[~self.is_joint[ends]]
-        return self.starts[self.last[on_path]], self.ids[self.last[on_path]]
-
     def _arriving(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         counts = self.first[positions + 1] - self.first[positions]
         return ranges(self.first[positions], counts), counts

@@ -18,7 +18,6 @@ from tillbook.llm.piece_model import PieceModel
 from tillbook.shipping import ship_package
 
 _BLOCK_BYTES = 8 << 20
-_LATTICE_BYTES = 1 << 18
 _IDS_PER_PASS = 1 << 19
 
 # Python escapes each byte that is not UTF-8 as one of these, and SentencePiece writes U+FFFD for it.
@@ -73,8 +72,7 @@ def encode_block(texts: pa.Array, model: PieceModel) -> pa.ListArray:
     borders = np.flatnonzero(opens)
 
     words = binary_array(data, borders).dictionary_encode()
-    sizes = pc.binary_length(words.dictionary).to_numpy()
-    ids = pa.concat_arrays([segment(words.dictionary[part], model) for part in blocks(sizes, _LATTICE_BYTES)])
+    ids = segment(words.dictionary, model)
     return joined_lists(ids.take(words.indices), np.searchsorted(borders, offsets))
 
 
