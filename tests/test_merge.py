@@ -69,7 +69,10 @@ def test_a_merge_that_stopped_changed_nothing_and_can_be_repeated(spark, silver)
     assert_holds(silver, brute_force.silver(stored + delivery))
 
 
-def test_a_merge_opens_only_partitions_that_may_hold_its_transactions(spark, silver, shuffled_joins):
+def test_a_merge_opens_only_partitions_that_may_hold_its_transactions(
+    spark, silver, shuffled_joins, monkeypatch
+):
+    monkeypatch.setattr("tillbook.plans.key_ranges.MAX_ADDITIONS", 2)
     stored = [sale(n, f"2024-01-0{1 + n // 700}") for n in range(2800)]
     write_silver(bronze_frame(spark, *stored), silver)
     merge_delivery(silver, bronze_frame(spark, sale(5000), sale(701)))

@@ -114,9 +114,9 @@ def ingest(
     """Load the files of `source`. Running a load again leaves both tables as they were.
 
     A full load replaces the rows and columns of both tables. An incremental load replaces only the
-    bronze rows of `target_date`. For a load of new files see `ingest_new_files`. All kinds can take
-    turns on one table. With `skip_redelivered`, a file that repeats an earlier one of the same load
-    byte for byte adds no rows.
+    bronze rows of `target_date`, whichever feed brought them. For a load of new files see
+    `ingest_new_files`. All kinds can take turns on one table. With `skip_redelivered`, a file that
+    repeats an earlier one of the same load byte for byte adds no rows.
     """
     file_format, load_type, day = FileFormat(file_format), LoadType(load_type), optional_date(target_date)
     if load_type is LoadType.INCREMENTAL and day is None:
@@ -253,9 +253,11 @@ class _Feed:
 
     def resume(self) -> LandingFiles:
         """Take up the saved progress, and return the files that it does not cover."""
-        own = self._progress.read().where(F.col("feed") == self._name) if self._progress.exists() else None
-        saved = own and own.select("loads", F.unix_seconds("processed_until")).first()
-        if not saved:
+        if not self._progress.exists():
+            return self.files
+        own = self._progress.read().where(F.col("feed") == self._name)
+        saved = own.select("loads", F.unix_seconds("processed_until")).first()
+        if saved is None:
             return self.files
         self._loads, second = saved
         self._last_files = own.select("file_key", F.col("processed_until").alias("last_modified"))

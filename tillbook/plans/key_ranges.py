@@ -16,23 +16,32 @@ from tillbook.sources.staging import Staged, stage
 from tillbook.sources.storage import StoragePath
 from tillbook.sources.tables import Table
 
+# Every merge adds a small file of ranges. After so many, they are folded into one set again.
+MAX_ADDITIONS = 100
+
 
 class KeyRanges:
     """The id ranges of a table that is partitioned by sale date.
 
-    Ranges are only ever added, as one that is out of date merely costs a search. Each notes the
+    Ranges only ever grow, as one that is out of date merely costs a search. Each notes the
     table's last write, so partitions that any other job has written since are found and added.
     """
 
     def __init__(self, table: Table):
         self._table, self._ranges = table, table.side_table("key_ranges")
         stored, self._grain = read_by_date(table)
-        known = self._ranges.exists() and self._ranges.read().agg(F.max("as_of_write")).first()[0]
-        unknown = table.partitions(written_after=known or "")
+        writes = []
+        if self._ranges.exists():
+            writes = self._ranges.read().agg(F.collect_set("as_of_write")).first()[0]
+        unknown = table.partitions(written_after=max(writes, default=""))
         if unknown == table.partitions():
             self._ranges.replace(self._ranges_of(stored))
-        elif unknown:
+            return
+        if unknown:
             self._ranges.append(self._ranges_of(read_partitions(table, unknown)))
+        if len(writes) > MAX_ADDITIONS:
+            ends = self._ranges.read().withColumn(KEY, F.explode(F.array("least", "greatest")))
+            self._ranges.replace(self._ranges_of(ends))
 
     def rows_of(self, wanted: Staged, work: StoragePath) -> DataFrame:
         """The stored rows of the transactions in `wanted`, which names each of them once.
