@@ -23,7 +23,8 @@ from tillbook.llm.line_dedup import remove_repeated_lines
 from tillbook.llm.secret_scan import redact_secrets
 from tillbook.llm.simhash_dedup import drop_near_duplicates
 from tillbook.llm.toxicity import drop_toxic
-from tillbook.session import build_session
+from tillbook.session import build_session, scratch_path
+from tillbook.sources.storage import OwnFolder, StoragePath
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,10 +67,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's documents through all stages, and return the packed pieces."""
-    docs = queries.read_table(spark, sf_dir, "documents")
+    """Take the folder's documents through all stages, and return the packed pieces.
+
+    A stage's stored result is given up once the next one is complete.
+    """
+    docs, previous = queries.read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name).rows
+        folder = OwnFolder(StoragePath(spark, scratch_path(spark, "corpus")))
+        docs = stored(stage(spark, docs, sf_dir), name, folder.location).rows
+        if previous:
+            previous.remove()
+        previous = folder
     return docs
 
 
