@@ -128,8 +128,9 @@ def exact_duplicates(
 
     Returns one row per input row: its id, `keep_id`, `group_size`, `kept` and `text_sha256` of the
     normalised text. Other columns are ignored. A null text is empty. Exactly one row of a group is
-    kept, even if rows repeat, and a null id loses to any other. The index stays in `index_path`,
-    by default in shared scratch space.
+    kept, even if rows repeat, and a null id loses to any other. Texts of any length are compared
+    whole, and an empty table gives no rows. The index stays in `index_path`, by default in shared
+    scratch space.
     """
     spark = documents.sparkSession
     index = TextIndex(StoragePath(spark, index_path or scratch_path(spark, "text_index")))

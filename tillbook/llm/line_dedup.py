@@ -49,6 +49,8 @@ def remove_repeated_lines(
 
     Returns every row, with the remaining lines as its text and `removed_lines`, their numbers from 0.
     A column of that name is replaced, and all others are kept. Null and empty texts stay as they are.
+    Lines of any length are compared whole. Rows equal in id and text are one document and get the
+    same result, rows without an id come last, and an empty table stays empty.
     """
     removed = repeated_lines(documents, max_edits, min_near_length, fields)
     rows = with_findings(documents, removed, "removed_lines", fields)

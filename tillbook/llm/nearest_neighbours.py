@@ -120,7 +120,8 @@ def nearest_neighbours(
 
     A row takes no part if its id or vector is null, if the vector is all zero or holds a null or
     non-finite value, or if its length is not the commonest among `vectors`. Rows that share an id
-    count once, with the least of their vectors. Other columns are ignored.
+    count once, with the least of their vectors. Other columns are ignored. Without usable vectors or
+    queries, the result is empty.
     """
     spark = vectors.sparkSession
     vectors, queries = (_usable(rows, id_column, vector_column) for rows in (vectors, queries))

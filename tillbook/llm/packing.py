@@ -74,7 +74,8 @@ def cut_pieces(
     Returns per piece: the document's id, `start` (its tokens before the piece), `length`,
     `doc_tokens` and `ids`, as little-endian unsigned 32-bit numbers. A null or empty text is the end
     id alone. Each row is a document, whether its id is null, repeated or neither. Other columns are
-    ignored. `tokenizer_path` is a file of the `tokenizers` library, which executors need not see.
+    ignored. No text is truncated, and an empty table gives no pieces. `tokenizer_path` is a file of
+    the `tokenizers` library, which executors need not see.
     """
     ship_package(documents.sparkSession)
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
@@ -95,8 +96,8 @@ def pack(pieces: DataFrame, capacity: int, group_size: int = 4096, seed: int = 0
 
     Pieces are drawn into groups of about `group_size` by their position in the input, so equal rows
     are spread too. The draw is stored, and a retried task packs its group the same way again.
-    Sequence ids are unique but not consecutive. Columns named like the results are replaced, and all
-    others are kept.
+    It also orders pieces of equal length. Sequence ids are unique but not consecutive. Columns named
+    like the results are replaced, and all others are kept.
     """
     pieces = pieces.drop("sequence_id", "offset")
     draw = F.xxhash64(F.lit(seed), F.monotonically_increasing_id()).alias("draw")

@@ -26,7 +26,11 @@ _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDCFF), "\N{REPLACEMENT CHARACTER}")
 
 
 def encode(text: Column, model: PieceModel) -> Column:
-    """The piece ids of each whole text, without start or end ids. Null and empty texts have none."""
+    """The piece ids of each whole text of any length, without start or end ids.
+
+    Null and empty texts have none. The ids depend on the text alone, so repeated rows get the same
+    ones, no other column matters, and an empty table stays empty.
+    """
     return map_texts(lambda texts: encode_block(texts, model), text, "array<int>", _BLOCK_BYTES)
 
 

@@ -35,7 +35,8 @@ def assign_shards(
     of an equal share; null and negative weights count as 0. With fewer rows than shards, some stay
     empty. Dimensions may have any ordered atomic type. Each gets 2 ** `bits` levels, with null
     lowest. Rows of one cell are ordered by `then_by`, and any that still tie get neighbouring
-    slots. Columns named like the results are replaced, and all others are kept.
+    slots, as repeated rows do. Columns named like the results are replaced, and all others are kept.
+    An empty table stays empty.
     """
     if shards < 1 or not 0 < bits * len(dimensions) < 64:
         raise ValueError("There must be a shard and a dimension, and under 64 bits in all dimensions")

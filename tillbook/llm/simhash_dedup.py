@@ -57,7 +57,8 @@ def near_duplicates(
 
     Returns one row per input row: its id, `fingerprint` and `component_id`, the smallest id in its
     group. Null ids are passed over, so only a group without any id has a null `component_id`. Texts
-    without words have fingerprint 0 and link like any other. Other columns are ignored.
+    without words have fingerprint 0 and link like any other, and so do repeated rows. Every shingle
+    of a long text counts. Other columns are ignored, and an empty table gives no rows.
     """
     grouped = _grouped(documents, shingle_words, max_distance, fields)
     return grouped.select(F.col("given_id").alias(fields.id), "fingerprint", "component_id")

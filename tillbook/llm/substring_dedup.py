@@ -58,7 +58,9 @@ def remove_repeats(documents: DataFrame, window: int = 100, fields: Fields = Fie
 
     Returns each row with `removed_spans` (see `repeated_spans`), `kept_bytes` (the rest of its UTF-8
     bytes) and those bytes as its text, where U+FFFD stands for a character cut in two. Columns with
-    those names are replaced, and all others are kept. A null text has no bytes and stays null.
+    those names are replaced, and all others are kept. A null text has no bytes and stays null. Texts
+    of any length are searched whole. Rows equal in id and text are one document and get the same
+    result, rows without an id come last, and an empty table stays empty.
     """
     found = stored(repeated_spans(documents, window, fields), "repeated_spans").rows
     rows = with_findings(documents, found, "removed_spans", fields)

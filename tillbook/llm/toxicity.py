@@ -66,7 +66,11 @@ class ToxicityModel:
     weights: recurrent.Weights
 
     def score(self, text: Column) -> Column:
-        """The chance, from 0 to 1, that each whole text is toxic; 0 if it is null or has no words."""
+        """The chance, from 0 to 1, that each text is toxic; 0 if it is null or has no words.
+
+        All windows of a text count, however long it is. The score depends on the text alone, so
+        repeated rows get the same one, no other column matters, and an empty table stays empty.
+        """
         return map_texts(self.score_block, F.make_valid_utf8(text), "double")
 
     def score_block(self, texts: pa.Array) -> pa.Array:
