@@ -203,9 +203,9 @@ def test_late_rows_still_count_in_their_hour(warehouse, feed):
     assert_same_rows(
         metrics.read(),
         [
-            (moment("2024-01-15 10:00"), 2, 0.5, 0, "FAIL"),
-            (moment("2024-01-15 11:00"), 2, 0.0, 2, "WARNING"),
-            (moment("2024-01-15 23:00"), 1, 0.0, 0, "PASS"),
+            (moment("2024-01-15 10:00"), 2, 0.5, 0, "FAIL", "2024-01"),
+            (moment("2024-01-15 11:00"), 2, 0.0, 2, "WARNING", "2024-01"),
+            (moment("2024-01-15 23:00"), 1, 0.0, 0, "PASS", "2024-01"),
         ],
     )
 

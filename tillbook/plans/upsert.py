@@ -1,22 +1,54 @@
-"""Keyed updates of small result tables, such as quality metrics."""
+"""Keyed updates of result tables, such as quality metrics."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.sources.partitioning import Grain
+from tillbook.sources.staging import stage
+from tillbook.sources.storage import work_folder
 from tillbook.sources.tables import Table
 
+# The partition column of tables that `upsert_by_month` keeps.
+MONTH = "month"
+
 
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     """Replace all stored rows of each key that occurs in `rows`, and keep the others.
 
-    The table is rewritten whole and swapped in at once, which suits tables with a few rows per run,
-    hour or store and day. Sales themselves go through `merge`.
+    The table is rewritten whole and swapped in at once, which suits tables with a few rows per run or
+    feed. Those that grow by the hour take `upsert_by_month`, and sales themselves go through `merge`.
     """
     if table.exists():
-        both = table.read().withColumn("_new", F.lit(False))
-        both = both.unionByName(rows.withColumn("_new", F.lit(True)))
-        newest = F.max("_new").over(Window.partitionBy(*keys))
-        rows = both.withColumn("_keep", F.col("_new") == newest).where("_keep").drop("_new", "_keep")
+        rows = _overlaid(table.read(), rows, keys)
     table.replace(rows.hint("rebalance"))
+
+
+def upsert_by_month(table: Table, rows: DataFrame, keys: Sequence[str], time_key: str) -> None:
+    """Like `upsert`, for a table partitioned by the UTC `MONTH` of `time_key`, one of the `keys`.
+
+    Only the months that occur in `rows` are read and rewritten, so the cost does not grow with the
+    table's history. A table that is not partitioned yet is rewritten whole, once.
+    """
+
+    def dated(undated: DataFrame) -> DataFrame:
+        return undated.withColumn(MONTH, Grain.MONTH.partition(undated, time_key))
+
+    if not table.partition_columns():
+        if table.exists():
+            rows = _overlaid(table.read(), rows, keys)
+        table.replace(dated(rows).hint("rebalance", MONTH), MONTH)
+        return
+
+    with work_folder(table.spark, "upsert") as work:
+        new = stage(dated(rows), work / "rows", months=F.collect_set(MONTH))
+        if new.row_count:
+            touched = table.read().where(F.col(MONTH).isin(list(new.measures["months"])))
+            table.replace_partitions(_overlaid(touched, new.rows, keys).hint("rebalance", MONTH), MONTH)
+
+
+def _overlaid(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    both = stored.withColumn("_new", F.lit(False)).unionByName(rows.withColumn("_new", F.lit(True)))
+    newest = F.max("_new").over(Window.partitionBy(*keys))
+    return both.withColumn("_keep", F.col("_new") == newest).where("_keep").drop("_new", "_keep")

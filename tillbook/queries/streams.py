@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.plans import etl
 from tillbook.plans.gold import gold_tables
+from tillbook.plans.upsert import MONTH
 from tillbook.queries import shared_sql as sql
 from tillbook.queries.layers import SILVER_CORE
 from tillbook.schema import SALES_COLUMNS, SALES_SCHEMA
@@ -89,7 +90,7 @@ def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
         read_dataset(spark, data_dir, "bronze_sales"),
         lambda sales, control: monitors.monitor_hourly_quality(sales, metrics, control),
     )
-    return metrics.read()
+    return metrics.read().drop(MONTH)
 
 
 STREAM_QUALITY_WINDOWS_SQL = f"""

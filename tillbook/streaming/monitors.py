@@ -1,7 +1,8 @@
 """Streams that watch the health of the sales feed.
 
 They use no watermark, so no row is ever dropped as late. Their state stays small all the same: a
-few counters per hour, or per store and day, however many sales there are.
+few counters per hour, or per store and day, however many sales there are. Their tables are partitioned
+by a further column, `month`, and a batch rewrites only the months that it changes.
 """
 
 from datetime import timedelta
@@ -12,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.columns import is_true
 from tillbook.functions.dates import utc_hour
-from tillbook.plans.upsert import upsert
+from tillbook.plans.upsert import upsert_by_month
 from tillbook.quality.checks import FAIL, PASS, WARNING, BusinessRules, NullRate
 from tillbook.quality.policy import KEYS_FILLED, SALES_RULES
 from tillbook.sources.tables import Table
@@ -35,7 +36,7 @@ def monitor_hourly_quality(
         rules.metric.alias("rule_violations"),
         status.alias("status"),
     )
-    return _keep_current(hours, ["window_start"], metrics, control)
+    return _keep_current(hours, [], "window_start", metrics, control)
 
 
 def track_feed_activity(
@@ -61,7 +62,7 @@ def track_feed_activity(
             F.count("*").alias("record_count"),
         )
     )
-    return _keep_current(slots, ["store_id", "slot_start"], activity, control)
+    return _keep_current(slots, ["store_id"], "slot_start", activity, control)
 
 
 def feed_runs(activity: DataFrame, max_gap: timedelta = timedelta(hours=24)) -> DataFrame:
@@ -85,10 +86,14 @@ def feed_runs(activity: DataFrame, max_gap: timedelta = timedelta(hours=24)) ->
 
 
 def _keep_current(
-    totals: DataFrame, keys: list[str], table: Table, control: StreamControl
+    totals: DataFrame, groups: list[str], period: str, table: Table, control: StreamControl
 ) -> StreamingQuery:
-    """After each batch, store the running totals that it changed."""
-    return control.start(totals, lambda batch, _: upsert(table, batch, keys), "update", SMALL_STATE)
+    """After each batch, store the running totals that it changed, by `groups` and `period`."""
+
+    def store(batch: DataFrame, _load_id: str) -> None:
+        upsert_by_month(table, batch, [*groups, period], period)
+
+    return control.start(totals, store, "update", SMALL_STATE)
 
 
 def _micros(span: timedelta) -> int:
