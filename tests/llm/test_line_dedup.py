@@ -4,8 +4,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.inspection import largest_task_share
 from tests.llm import brute_force, samples
-from tillbook.llm import queries
+from tillbook.llm import line_dedup, queries
 from tillbook.llm.line_dedup import remove_repeated_lines, within_edits
 from tillbook.session import temporary_settings
 
@@ -65,6 +66,24 @@ def test_very_common_lines_and_templates(spark, shuffled_joins):
     assert [(row.doc_id, row.text) for row in result if row.text] == rows[:1]
 
 
+def test_a_beginning_that_all_lines_share_is_spread_over_tasks(
+    spark, shuffled_joins, fixed_partitions, monkeypatch
+):
+    shares, shared_segments = [], line_dedup._shared_segments
+
+    def measured(*arguments):
+        segments = shared_segments(*arguments)
+        shares.append(largest_task_share(segments))
+        return segments
+
+    monkeypatch.setattr(line_dedup, "_shared_segments", measured)
+    rows = [(number, f"You are reading the page called {number:04d} {number:04d}") for number in range(900)]
+    rows.append((900, rows[0][1] + "!"))
+    result = remove_repeated_lines(samples.documents(spark, rows)).collect()
+    assert [row.doc_id for row in result if not row.text] == [900]
+    assert shares[0] < 0.4
+
+
 def test_odd_rows(odd_documents):
     result = remove_repeated_lines(odd_documents).collect()
     assert_like_brute_force(result, samples.odd_rows(), 1, 16)

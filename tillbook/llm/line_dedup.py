@@ -128,14 +128,22 @@ def _segments(max_edits: int) -> Column:
     return F.array(*found)
 
 
+def _shared_segments(distinct: DataFrame, folder: StoragePath) -> DataFrame:
+    """The segments that occur in several distinct lines, each with the place of its line.
+
+    All lines of one template share a segment, so frequent segments are spread over tasks.
+    """
+    keys = distinct.select(F.explode(F.array_distinct("segments.key")).alias("key"))
+    shared = stored(keys.groupBy("key").count().where(F.col("count") > 1), "shared", folder).rows
+    segments = distinct.select(*_PLACE, F.inline("segments"))
+    return join_salted(segments, shared.select("key"), ["key"], shared, "count", "left_semi")
+
+
 def _near_repeats(lines: DataFrame, distinct: DataFrame, max_edits: int, folder: StoragePath) -> DataFrame:
     """The digests of the lines that first occur after some other line within `max_edits`."""
     ship_package(lines.sparkSession)
-    keys = distinct.select(F.explode(F.array_distinct("segments.key")).alias("key"))
-    shared = keys.groupBy("key").count().where(F.col("count") > 1)
     suspects = (
-        distinct.select(*_PLACE, F.inline("segments"))
-        .join(shared, "key", "left_semi")
+        _shared_segments(distinct, folder)
         .groupBy(*_PLACE)
         .agg(F.max("start").alias("intact_start"), F.min("end").alias("intact_end"))
     )
