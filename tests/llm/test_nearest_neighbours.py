@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,13 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows
 from tests.llm import samples
 from tillbook.llm import queries
-from tillbook.llm.nearest_neighbours import MultiIndex, SearchSettings, nearest_neighbours
+from tillbook.llm.nearest_neighbours import (
+    Coder,
+    MultiIndex,
+    SearchSettings,
+    nearest_neighbours,
+    neighbour_radius,
+)
 
 SCHEMA = "vec_id long, embedding array<float>"
 
@@ -54,6 +61,40 @@ def test_shards_blocks_and_a_vector_that_fills_a_third_of_the_table(spark):
     assert sorted(row.vec_id for row in found if row.query_id == 0) == list(range(3, 33, 3))
 
 
+def test_the_radius_is_that_of_brute_force_and_narrows_as_the_table_grows(spark):
+    matrix = np.random.default_rng(0).normal(size=(20_000, 16))
+    coder, radii = Coder.fit(matrix[:500], 128), []
+    for table in (matrix[:500], matrix):
+        bits, flips = coder.encode(table), []
+        for probe in range(50):
+            nearest = np.argsort(np.linalg.norm(table - table[probe], axis=1))[1:11]
+            flips += (bits[nearest] != bits[probe]).sum(axis=1).tolist()
+        frame = spark.createDataFrame(pa.table({"vector": table.tolist()})).repartition(3)
+        radii.append(neighbour_radius(frame, table[:50], coder, 10, 0.9))
+        assert radii[-1] == np.quantile(flips, 0.9, method="higher")
+    assert radii[1] < radii[0]
+
+
+def test_a_query_far_from_every_cluster_still_gets_its_neighbours(spark):
+    chance = np.random.default_rng(0)
+    centres = chance.normal(size=(40, 32))
+    matrix = np.repeat(centres, 30, axis=0) + 0.05 * chance.normal(size=(1200, 32))
+    matrix[0] = centres[7] + 0.6 * chance.normal(size=32)
+    vectors = dict(enumerate(matrix.astype(np.float32).tolist()))
+    frame = spark.createDataFrame(list(vectors.items()), SCHEMA)
+    asked = frame.where(F.col("vec_id") % 100 == 0)
+    found = nearest_neighbours(frame, asked, 10, SearchSettings(shard_size=300)).collect()
+    assert recall(found, vectors, [0]) >= 0.9
+    assert recall(found, vectors, range(0, 1200, 100)) >= 0.9
+
+
+def test_an_id_that_fills_most_of_the_table_counts_once(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 3.0]), *((7, [1.0, 1.0 + extra]) for extra in range(3000))]
+    frame = spark.createDataFrame(rows, SCHEMA)
+    found = nearest_neighbours(frame, frame.where(F.col("vec_id") == 7))
+    assert_same_rows(found, [(7, 1, 1, 1.0), (7, 2, 2, 2.0)])
+
+
 def test_odd_rows(spark):
     usable = [(1, [1.0, 0.0]), (2, [0.0, 1.0]), (2, [0.0, 1.0]), (3, [0.0, -1.0]), (3, [9.0, 9.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 2.0, 3.0]]

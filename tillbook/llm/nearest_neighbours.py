@@ -5,9 +5,13 @@ Vectors become binary codes through learned rotations (Gong and Lazebnik, "Itera
 radius must be close in some substring, so probing the tables finds every such code (Norouzi et al.,
 "Fast Search in Hamming Space with Multi-Index Hashing", 2012). What is found is ranked by its true
 distance. Spark pairs each shard of the index with each block of queries.
+
+The radius is measured against brute force over the whole table, so it narrows as the table grows
+denser. Only the queries that find too little within it are searched again, with a widening radius.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -19,11 +23,15 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import column
 from tillbook.llm.arrays import changes, groups_of, offsets_of, ranges
+from tillbook.llm.corpus import stored
 from tillbook.session import report_frame, shuffle_partitions
 from tillbook.shipping import ship_package
+from tillbook.sources.staging import Staged
+from tillbook.sources.storage import work_folder
 
 _ROTATION_PASSES = 20
 _CALIBRATION_QUERIES = 300
+_VECTORS_PER_PASS = 4096
 _LEAST_SHARD_SIZE = 2048
 _NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 
@@ -32,9 +40,9 @@ _NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 class SearchSettings:
     """How to search. Only `bits`, `recall` and `sample_size` bear on what is found.
 
-    The codes are learned from `sample_size` vectors at most, and the Hamming radius is the one that
-    holds the share `recall` of true neighbours among those. Neighbours are no farther apart in the
-    whole table than in a sample of it. A task holds `shard_size` vectors and `block_size` queries.
+    The codes are learned from `sample_size` vectors at most. A few hundred of those are compared with
+    every vector, and the Hamming radius is the one that holds the share `recall` of their true
+    neighbours. A task holds `shard_size` vectors and `block_size` queries.
     """
 
     bits: int = 128
@@ -46,29 +54,22 @@ class SearchSettings:
 
 @dataclass(frozen=True)
 class Coder:
-    """A learned map from vectors to bits, and the Hamming radius in which neighbours lie."""
+    """A learned map from vectors to bits."""
 
     centre: np.ndarray
     projection: np.ndarray
-    radius: int = 0
 
     @classmethod
-    def fit(cls, sample: np.ndarray, neighbours: int, settings: SearchSettings) -> "Coder":
+    def fit(cls, sample: np.ndarray, bits: int) -> "Coder":
         """Learn from the rows of `sample`. Codes longer than the vectors take several rotations."""
         sample, random = np.unique(sample, axis=0), np.random.default_rng(0)
         centre = np.median(sample, axis=0)
         directions = sample - centre
         directions /= np.maximum(np.abs(directions).max(axis=1, keepdims=True), np.finfo(float).tiny)
-        axes = np.linalg.eigh(directions.T @ directions).eigenvectors[:, -settings.bits :]
-        turns = math.ceil(settings.bits / axes.shape[1])
+        axes = np.linalg.eigh(directions.T @ directions).eigenvectors[:, -bits:]
+        turns = math.ceil(bits / axes.shape[1])
         rotations = [_quantising_rotation(directions @ axes, random) for _ in range(turns)]
-        projection = (axes @ np.hstack(rotations))[:, : settings.bits]
-
-        bits, spread = cls(centre, projection).encode(sample), []
-        for probe in random.permutation(len(sample))[:_CALIBRATION_QUERIES]:
-            nearest = np.argsort(_distances(sample, sample[probe]))[1 : neighbours + 1]
-            spread += (bits[nearest] != bits[probe]).sum(axis=1).tolist()
-        return cls(centre, projection, int(np.quantile(spread or [0], settings.recall, method="higher")))
+        return cls(centre, (axes @ np.hstack(rotations))[:, :bits])
 
     def encode(self, vectors: np.ndarray) -> np.ndarray:
         """A row of booleans per vector."""
@@ -129,30 +130,92 @@ def nearest_neighbours(
     commonest = lengths.orderBy(F.desc("count"), "length").first()
     if commonest is None:
         return report_frame(spark, [], _NEIGHBOURS)
-    length, count = commonest
-    vectors, queries = (rows.where(F.size("vector") == length) for rows in (vectors, queries))
+    ship_package(spark)
+
+    with work_folder(spark, "neighbours") as folder:
+        indexed = stored(_one_per_id(vectors, commonest["length"]), "vectors", folder)
+        asked = stored(_one_per_id(queries, commonest["length"]), "queries", folder)
+        sample = _sample(indexed, settings.sample_size)
+        coder = Coder.fit(sample, settings.bits)
+        radius = neighbour_radius(indexed.rows, sample[:_CALIBRATION_QUERIES], coder, k, settings.recall)
+
+        found = stored(_search(indexed, asked, _Probe(coder, radius, k), settings), "found", folder).rows
+        answered = found.where(F.col("rank") == k).select("query_id")
+        unanswered = asked.rows.join(answered.toDF("id"), "id", "left_anti")
+        unanswered = stored(unanswered, "unanswered", folder)
+        if unanswered.row_count:
+            farther = _search(indexed, unanswered, _Probe(coder, radius, k, widen=True), settings)
+            found = found.join(answered, "query_id", "left_semi").unionByName(farther)
+        return stored(found, "neighbours").rows
+
+
+def neighbour_radius(vectors: DataFrame, probes: np.ndarray, coder: Coder, k: int, recall: float) -> int:
+    """The Hamming radius that holds the share `recall` of the true `k` nearest of each of `probes`.
+
+    Each probe is compared with the `vector` of every row. Vectors with its own code, such as its
+    copies, are found at any radius and do not count. `k` numbers per probe are collected.
+    """
+    centred, codes = probes - coder.centre, _packed(coder.encode(probes))
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), _VECTORS_PER_PASS):
+                others = _matrix(batch.slice(first, _VECTORS_PER_PASS))
+                words = zip(codes, _packed(coder.encode(others)))
+                flips = sum(np.bitwise_count(own[:, None] ^ other).astype(np.int32) for own, other in words)
+                others = others - coder.centre
+                # The squared distance, less a term that is the same for all vectors of a probe.
+                order = np.where(flips > 0, np.square(others).sum(axis=1) - 2 * centred @ others.T, np.inf)
+                best = np.argpartition(order, min(k, len(others)) - 1, axis=1)[:, :k]
+                at = np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
+                yield pa.record_batch({"probe": at[0], "order": order[at], "flips": flips[at]})
+
+    pairs = vectors.select("vector").mapInArrow(nearest, "probe long, order double, flips int")
+    rank = F.row_number().over(Window.partitionBy("probe").orderBy("order", "flips"))
+    ranked = pairs.where(F.col("flips") > 0).withColumn("rank", rank)
+    flips = ranked.where(F.col("rank") <= k).toArrow()["flips"].to_pylist()
+    return int(np.quantile(flips or [0], recall, method="higher"))
 
-    # The filter spares every task from sending its own first `sample_size` rows.
-    draw = F.pmod(F.xxhash64("id"), F.lit(count))
-    sample = vectors.where(draw < 2 * settings.sample_size).orderBy(draw, "id").limit(settings.sample_size)
-    sample = sample.toArrow() or vectors.limit(settings.sample_size).toArrow()
-    coder = Coder.fit(_matrix(sample), k, settings)
 
-    for_all_tasks = min(shuffle_partitions(spark), count // _LEAST_SHARD_SIZE)
-    shards = max(math.ceil(count / settings.shard_size), for_all_tasks)
-    query_blocks = max(1, math.ceil(queries.count() / settings.block_size))
+@dataclass(frozen=True)
+class _Probe:
+    """A search for the `k` nearest within `radius`, or with `widen`, as far beyond as that takes."""
+
+    coder: Coder
+    radius: int
+    k: int
+    widen: bool = False
+
+
+def _search(vectors: Staged, queries: Staged, probe: _Probe, settings: SearchSettings) -> DataFrame:
+    """Probe every shard with every block of queries, and rank what each query finds."""
+    tasks, count = shuffle_partitions(vectors.rows.sparkSession), vectors.row_count
+    shards = max(math.ceil(count / settings.shard_size), min(tasks, count // _LEAST_SHARD_SIZE))
+    query_blocks = max(1, math.ceil(queries.row_count / settings.block_size))
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_shard(shard, block, coder, k)
+        return _search_shard(shard, block, probe)
 
-    ship_package(spark)
     found = (
-        _dealt(vectors, "shard", shards, "block", query_blocks)
-        .cogroup(_dealt(queries, "block", query_blocks, "shard", shards))
+        _dealt(vectors.rows, "shard", shards, "block", query_blocks)
+        .cogroup(_dealt(queries.rows, "block", query_blocks, "shard", shards))
         .applyInArrow(search, "query_id long, vec_id long, score double")
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= probe.k)
+
+
+def _one_per_id(rows: DataFrame, length: int) -> DataFrame:
+    """The least vector of that length for each id. Shards are dealt by id, so no id can overfill one."""
+    return rows.where(F.size("vector") == length).groupBy("id").agg(F.min("vector").alias("vector"))
+
+
+def _sample(vectors: Staged, size: int) -> np.ndarray:
+    """Up to `size` of the vectors, and at least one, in random order."""
+    draw = F.pmod(F.xxhash64("id"), F.lit(vectors.row_count))
+    # The filter spares every task from sending its own first `size` rows.
+    drawn = vectors.rows.where(draw < 2 * size).orderBy(draw, "id").limit(size)
+    return _matrix(drawn.toArrow() or vectors.rows.limit(size).toArrow())
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -169,39 +232,37 @@ def _dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int) -> Gr
     rows = rows.select(
         F.pmod(F.hash("id"), F.lit(parts)).alias(own),
         F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(other),
-        # New names for Spark, since queries and vectors often come from one table.
-        F.col("id").alias("id"),
-        F.col("vector").alias("vector"),
+        "id",
+        "vector",
     )
     return rows.groupBy("shard", "block")
 
 
-def _search_shard(shard: pa.Table, block: pa.Table, coder: Coder, k: int) -> pa.Table:
+def _search_shard(shard: pa.Table, block: pa.Table, probe: _Probe) -> pa.Table:
     results = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(shard) and len(block):
-        ids, vectors = _distinct_rows(shard, most_copies=k + 1)
-        query_ids, queries = _distinct_rows(block, most_copies=len(block))
-        index = MultiIndex(coder.encode(vectors))
-        for query_id, query, bits in zip(query_ids, queries, coder.encode(queries)):
-            radius, step = coder.radius, 1
-            while len(found := index.within(bits, radius)) < min(k + 1, len(ids)):
+        ids, vectors = _contenders(shard, most_copies=probe.k + 1)
+        index, queries = MultiIndex(probe.coder.encode(vectors)), _matrix(block)
+        enough = min(probe.k + 1, len(ids)) if probe.widen else 0
+        for query_id, query, bits in zip(block["id"].to_numpy(), queries, probe.coder.encode(queries)):
+            radius, step = probe.radius, 1
+            while len(found := index.within(bits, radius)) < enough:
                 radius, step = radius + step, 2 * step
             found = found[ids[found] != query_id]
-            scores = _distances(vectors[found], query)
-            best = np.lexsort((ids[found], scores))[:k]
-            results.append((np.full(len(best), query_id), ids[found[best]], scores[best]))
+            if len(found):
+                scores = _distances(vectors[found], query)
+                best = np.lexsort((ids[found], scores))[: probe.k]
+                results.append((np.full(len(best), query_id), ids[found[best]], scores[best]))
     return pa.table([np.concatenate(parts) for parts in zip(*results)], ["query_id", "vec_id", "score"])
 
 
-def _distinct_rows(rows: pa.Table, most_copies: int) -> tuple[np.ndarray, np.ndarray]:
-    """One row per id, and of equal vectors the `most_copies` smallest ids: no others can win a tie."""
-    ids, vectors = rows["id"].to_numpy(), _matrix(rows)
+def _contenders(shard: pa.Table, most_copies: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and vectors, with the `most_copies` smallest ids of equal vectors: no others can win a tie."""
+    ids, vectors = shard["id"].to_numpy(), _matrix(shard)
     ranks = np.unique(vectors, axis=0, return_inverse=True)[1]
-    kept = np.lexsort((ranks, ids))
-    kept = kept[changes(ids[kept])]
-    kept = kept[np.argsort(ranks[kept], kind="stable")]
-    firsts, sizes = groups_of(changes(ranks[kept]))
-    kept = kept[ranges(firsts, np.minimum(sizes, most_copies))]
+    order = np.lexsort((ids, ranks))
+    firsts, sizes = groups_of(changes(ranks[order]))
+    kept = order[ranges(firsts, np.minimum(sizes, most_copies))]
     return ids[kept], vectors[kept]
 
 
@@ -227,7 +288,7 @@ def _packed(bits: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(words.view(np.uint64).T)
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
+def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return pc.list_flatten(rows["vector"]).to_numpy().astype(np.float64).reshape(len(rows), -1)
 
 
