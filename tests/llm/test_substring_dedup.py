@@ -1,5 +1,6 @@
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -61,6 +62,20 @@ def test_a_passage_in_most_documents_is_spread_and_still_found(spark):
     assert {row.id: [tuple(span) for span in row.removed_spans] for row in found} == expected
 
 
+def test_a_row_repeated_very_often_is_sorted_once_per_task(spark, monkeypatch):
+    sizes, merge_spans = [], substring_dedup._merge_spans
+
+    def measured(spans):
+        sizes.append(spans.count())
+        return merge_spans(spans)
+
+    monkeypatch.setattr(substring_dedup, "_merge_spans", measured)
+    text = samples.prose(0, 30)
+    result = remove_repeats(samples.documents(spark, [(1, text)] + [(2, text)] * 6000)).collect()
+    assert Counter((row.doc_id, row.text) for row in result) == {(1, text): 1, (2, ""): 6000}
+    assert sizes[0] <= 3 * len(text.encode())
+
+
 def test_odd_rows(odd_documents):
     result = remove_repeats(odd_documents.withColumn("kept_bytes", F.lit(0))).collect()
     assert_like_brute_force(result, samples.odd_rows(), 100)

@@ -98,10 +98,11 @@ def repeated_spans(
     hot_anchors = spark.sparkContext.broadcast(_hot_anchors(texts, window, total / buckets / 2))
     if len(hot_anchors.value):
         # Which hot windows travel on depends on the order of rows, and a retried task must agree.
+        # The order also brings repeated rows together.
         texts = texts.sortWithinPartitions(*KEY)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for runs in _runs_by_block(batches, window):
+        for runs in _runs_by_block(_without_repeated_rows(batches), window):
             yield from _deal(runs, hot_anchors.value, buckets)
 
     def sort_bucket(parcels: pa.Table) -> pa.Table:
@@ -218,6 +219,13 @@ class _Runs:
         return _Runs(table, self.positions[owners] + skipped, self.data, self.window)
 
 
+def _without_repeated_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Leave out rows equal to the one before. None of them is earlier, so all would travel on."""
+    for batch in filter(len, batches):
+        differs = changes(*(batch[name].to_numpy() for name in KEY))
+        yield batch if differs.all() else batch.filter(differs)
+
+
 def _runs_by_block(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[_Runs]:
     return (_cut_runs(block, window) for block in text_blocks(batches, "text", _BLOCK_BYTES))
 
