@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.columns import column, evaluated_once
 from tillbook.llm.arrays import blocks, changes, offsets_of, ranges, scrambled, text_blocks
 from tillbook.llm.corpus import KEY, Fields, free_name, stored, with_findings
-from tillbook.operators.joins import broadcast_if_small, join_salted
+from tillbook.operators.joins import join_lookup, join_salted
 from tillbook.shipping import ship_package
 from tillbook.sources.storage import StoragePath, work_folder
 
@@ -148,7 +148,7 @@ def _near_repeats(lines: DataFrame, distinct: DataFrame, max_edits: int, folder:
         .agg(F.max("start").alias("intact_start"), F.min("end").alias("intact_end"))
     )
     suspects, count, _ = stored(suspects, "suspects", folder)
-    suspects = lines.join(broadcast_if_small(suspects, count), _PLACE).dropDuplicates(_PLACE)
+    suspects = join_lookup(lines, suspects, _PLACE, "inner", lookup_rows=count).dropDuplicates(_PLACE)
     suspects = stored(suspects, "suspect_lines", folder).rows
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
