@@ -83,6 +83,13 @@ def test_training_on_texts_of_one_huge_word_or_none(spark, texts):
     assert all(0 <= score <= 1 for score in trained.score_block(pa.array(texts)).to_pylist())
 
 
+def test_an_id_with_very_many_texts_does_not_enlarge_the_sample(spark):
+    rows = [(min(number, 9), samples.prose(number, 8)) for number in range(300)]
+    labels = spark.createDataFrame([(number, number % 2) for number in range(10)], "doc_id long, toxic int")
+    settings = ToxicitySettings(texts_per_label=5, steps=1)
+    assert train_toxicity(samples.documents(spark, rows), labels, settings=settings).lexicon.totals == (5, 5)
+
+
 def test_a_long_word_is_cut_up_without_losing_anything():
     words = Words.of(pa.array(["a" + "語é" * 100]))
     parts = words.distinct.take(words.indices).to_pylist()

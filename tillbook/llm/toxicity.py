@@ -106,9 +106,10 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from the texts of `documents` whose id has a label of 0 or 1 in `labels`.
 
-    Only the text is an input. Rows with a null id or any other label are ignored. Equal texts count
-    once, and an id or text with both labels is toxic. If there are not both toxic and clean texts,
-    nothing can be learned and the model scores every text 0.
+    Only the text is an input. Rows with a null id or any other label are ignored. An id with several
+    texts lends its label to the least of them, which keeps the sample within its bound. Equal texts
+    count once, and an id or text with both labels is toxic. If there are not both toxic and clean
+    texts, nothing can be learned and the model scores every text 0.
     """
     if not 0 < settings.stride <= settings.window:
         raise ValueError("stride must be from 1 to the window's length")
@@ -116,7 +117,7 @@ def train_toxicity(
     own_id, label = column(fields.id).alias("id"), column(label_column).try_cast("double")
     texts = documents.select(own_id, F.make_valid_utf8(fields.content()).alias("text"))
     labelled = labels.where(label.isin(0, 1)).groupBy(own_id).agg(F.max(label).cast("int").alias("label"))
-    labelled = labelled.join(texts.select("id"), "id", "left_semi")
+    labelled = labelled.join(texts.select("id").distinct(), "id", "left_semi")
     by_label = {name: F.count_if(F.col("label") == value) for value, name in enumerate(Tally._fields)}
     population = Tally(*labelled.agg(*by_label.values()).first())
 
@@ -145,7 +146,7 @@ def drop_toxic(
 def _sample(
     texts: DataFrame, labelled: DataFrame, population: Tally, settings: ToxicitySettings
 ) -> DataFrame:
-    """The `tag`, `text` and `label` of the distinct texts of up to `texts_per_label` ids per label."""
+    """The `tag`, `text` and `label` of up to `texts_per_label` distinct texts per label, drawn by id."""
     most, sides = settings.texts_per_label, []
     for value, count in enumerate(population):
         draw = F.pmod(F.xxhash64("id", F.lit(settings.seed)), F.lit(max(count, 1)))
@@ -154,6 +155,8 @@ def _sample(
         sides.append(drawn.orderBy(draw, "id").limit(most))
     return (
         texts.join(F.broadcast(sides[0].union(sides[1])), "id")
+        .groupBy("id", "label")
+        .agg(F.min("text").alias("text"))
         .groupBy(F.xxhash64("text").alias("tag"))
         .agg(F.first("text").alias("text"), F.max("label").alias("label"))
     )
