@@ -107,7 +107,7 @@ def train_toxicity(
     """Learn from the texts of `documents` whose id has a label of 0 or 1 in `labels`.
 
     Only the text is an input. Rows with a null id or any other label are ignored. An id with several
-    texts lends its label to the least of them, which keeps the sample within its bound. Equal texts
+    texts lends its label to just one of them, which keeps the sample within its bound. Equal texts
     count once, and an id or text with both labels is toxic. If there are not both toxic and clean
     texts, nothing can be learned and the model scores every text 0.
     """
@@ -153,11 +153,13 @@ def _sample(
         # The filter on the draw spares every task from sending its own first `most` rows.
         drawn = labelled.where((F.col("label") == value) & (draw < 2 * most))
         sides.append(drawn.orderBy(draw, "id").limit(most))
+    # An id's text is chosen by its hash, so that texts are sorted and shuffled only once.
+    tagged = texts.withColumn("tag", F.xxhash64("text"))
+    candidates = tagged.join(F.broadcast(sides[0].union(sides[1])), "id")
+    chosen = candidates.groupBy("id", "label").agg(F.min("tag").alias("tag"))
     return (
-        texts.join(F.broadcast(sides[0].union(sides[1])), "id")
-        .groupBy("id", "label")
-        .agg(F.min("text").alias("text"))
-        .groupBy(F.xxhash64("text").alias("tag"))
+        tagged.join(F.broadcast(chosen), ["id", "tag"])
+        .groupBy("tag")
         .agg(F.first("text").alias("text"), F.max("label").alias("label"))
     )
 
