@@ -78,6 +78,13 @@ def test_patterns_in_odd_rows(spark):
     samples.assert_clashing_columns_kept(result)
 
 
+def test_an_assignment_spans_its_name_but_is_judged_by_its_value(spark, tmp_path):
+    text = "🙂 Token = '0123456789abcdef' password=elevenchars"
+    samples.documents(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    digest = hashlib.sha256(b"assign:2:27,hex:11:27").hexdigest()
+    assert queries.secret_spans(spark, str(tmp_path)).first()[:5] == (1, 1, 0, 1, digest)
+
+
 def test_redaction_changes_nothing_but_secrets(spark):
     plain = [(1, None), (2, ""), (None, "plain"), (None, "plain")]
     rows = [*plain, (3, PATTERN_CASES[1]), (4, "é " + random_tokens("base62", 40, 1)[0])]
