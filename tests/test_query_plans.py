@@ -35,6 +35,12 @@ def test_the_daily_summary_reads_only_the_columns_that_can_change_it(spark, data
     assert not any(name in plan for name in ("note", "region", "customer_id"))
 
 
+def test_the_category_report_shuffles_no_customers_once_they_are_copied_to_each_level(spark, data_dir):
+    plan = physical_plan(summaries.category_region_report(spark, data_dir))
+    (shuffle,) = (line for line in plan.splitlines() if "partitioning(" in line and "grouping_id" in line)
+    assert "customer_id" not in shuffle
+
+
 def test_all_checks_of_a_policy_share_one_scan(bronze):
     assert operator_count(run_checks(bronze), "Scan") == 1
 

@@ -2,7 +2,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from tillbook.session import shared_folder, temporary_settings
+from tillbook.session import fit_tasks, shared_folder, task_sizes, temporary_settings
 
 
 def cluster_session(checkpoint_dir):
@@ -28,3 +28,18 @@ def test_temporary_settings_are_undone_even_after_an_error(spark):
         assert [spark.conf.get(key) for key in settings] == ["3", "3"]
         raise KeyError
     assert [spark.conf.get(key, None) for key in settings] == ["8", None]
+
+
+@pytest.mark.parametrize(
+    "megabytes, before, after",
+    [
+        (16, ["128MB", "4m", "67108864b", "1"], ["128MB", "4m", "67108864b", "1"]),
+        (4000, ["128MB", "4m", "67108864b", "200"], ["16777216", "524288", "33554432", "500"]),
+        (4000, ["1m", "64k", "16k", "900"], ["1m", "64k", "16k", "900"]),
+    ],
+)
+def test_a_large_input_gets_more_tasks_and_never_larger_ones(spark, megabytes, before, after):
+    keys = [*task_sizes(), "spark.sql.shuffle.partitions"]
+    with temporary_settings(spark, dict(zip(keys, before))):
+        fit_tasks(spark, megabytes * 2**20)
+        assert [spark.conf.get(key) for key in keys] == after

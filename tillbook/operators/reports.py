@@ -30,14 +30,30 @@ def category_region_report(sales: DataFrame, products: DataFrame, stores: DataFr
         "customer_id",
     ).agg(F.sum("sale_amount").alias("revenue"), F.count("*").alias("transactions"))
 
-    levels = F.lit(["category_region", "category", "region", "total"])
+    # A distinct count would hold and shuffle all four copies. Instead, each level counts a customer's
+    # first row in each of its groups. No customer has more rows than the report itself.
+    customer = Window.partitionBy("customer_id")
+    in_order = per_customer.withColumns(
+        {f"previous_{name}": F.lag(name).over(customer.orderBy(name)) for name in ("category", "region")}
+    )
+    is_first = {
+        "category_region": F.lit(True),
+        "category": ~F.col("previous_category").eqNullSafe(F.col("category")),
+        "region": ~F.col("previous_region").eqNullSafe(F.col("region")),
+        "total": F.col("previous_category").isNull(),
+    }
+    known = F.col("customer_id").isNotNull()
+    marks = {f"first_in_{name}": known & first for name, first in is_first.items()}
+
+    level = F.grouping_id().cast("int")
     return (
-        per_customer.cube("category", "region")
+        in_order.withColumns(marks)
+        .cube("category", "region")
         .agg(
-            F.get(levels, F.grouping_id().cast("int")).alias("level"),
+            F.get(F.lit(list(is_first)), level).alias("level"),
             total(F.col("revenue"), money).alias("total_revenue"),
             F.sum("transactions").alias("transaction_count"),
-            F.count_distinct("customer_id").alias("customers"),
+            F.get(F.array(*map(F.count_if, marks)), level).alias("customers"),
         )
         .select("level", "category", "region", "total_revenue", "transaction_count", "customers")
     )

@@ -1,5 +1,7 @@
 """The Spark session and the shared scratch space that jobs work in."""
 
+import math
+import re
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
@@ -17,6 +19,10 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+# How much of a file one task reads. Sorted or grouped, sales take some fifteen times their size in
+# Parquet, so Spark's own 128 MB would come to gigabytes.
+SPLIT_BYTES = 16 * 2**20
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -26,7 +32,7 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
-    for key, value in listing_settings(spark).items():
+    for key, value in (listing_settings(spark) | task_sizes()).items():
         spark.conf.set(key, spark.conf.get(key, value))
     return spark
 
@@ -36,6 +42,30 @@ def listing_settings(spark: SparkSession) -> dict[str, str]:
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark))}
 
 
+def task_sizes() -> dict[str, str]:
+    """Settings that bound what a task reads. It takes as many small files as with Spark's own."""
+    return {
+        "spark.sql.files.maxPartitionBytes": str(SPLIT_BYTES),
+        "spark.sql.files.openCostInBytes": str(SPLIT_BYTES // 32),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(2 * SPLIT_BYTES),
+    }
+
+
+def fit_tasks(spark: SparkSession, input_bytes: int) -> None:
+    """Have the session meet a large input with more tasks rather than with larger ones.
+
+    Sizes are only lowered and shuffle partitions only added. The settings stay, since Spark reads
+    them when a query runs, not when it is built. An input that fits one task changes nothing.
+    """
+    if input_bytes <= SPLIT_BYTES:
+        return
+    for key, size in task_sizes().items():
+        spark.conf.set(key, min(spark.conf.get(key), size, key=_bytes_in))
+    # Shuffled rows take about four times their size in Parquet.
+    needed = math.ceil(2 * input_bytes / SPLIT_BYTES)
+    spark.conf.set("spark.sql.shuffle.partitions", str(max(shuffle_partitions(spark), needed)))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
 
@@ -87,3 +117,9 @@ def report_frame(spark: SparkSession, records: Iterable[Mapping], schema: str) -
     struct = StructType.fromDDL(schema)
     table = pa.Table.from_pylist(list(records), to_arrow_schema(struct))
     return spark.createDataFrame(table, struct)
+
+
+def _bytes_in(size: str) -> int:
+    """The bytes in a size setting such as "16m" or "1024b"."""
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)

@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.session import fit_tasks
+from tillbook.sources.storage import StoragePath
+
 _LOADED_SALES = (
     "transaction_id bigint, sale_date string, customer_id bigint, product_id bigint, "
     "store_id bigint, region string, quantity bigint, sale_amount decimal(12,2), "
@@ -26,5 +29,8 @@ DATASET_SCHEMAS = {
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `data_dir/name.parquet` with its declared schema."""
-    return spark.read.schema(DATASET_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read `data_dir/name.parquet` with its declared schema, and fit the session's tasks to its size."""
+    path = f"{data_dir}/{name}.parquet"
+    rows = spark.read.schema(DATASET_SCHEMAS[name]).parquet(path)
+    fit_tasks(spark, StoragePath(spark, path).total_bytes())
+    return rows

@@ -39,6 +39,12 @@ class StoragePath:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def total_bytes(self) -> int:
+        """The size of all files at or below this path, which may be a pattern."""
+        file_system, path = self._resolve()
+        matches = file_system.globStatus(path) or []
+        return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
+
     def child_names(self) -> list[str]:
         """The sorted names in a folder with few entries; none if the folder is missing."""
         file_system, path = self._resolve()
