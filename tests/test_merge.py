@@ -59,6 +59,24 @@ def test_a_moved_sale_empties_its_old_partition_and_touches_no_other(spark, silv
     assert all(after[label] == before[label] for label in ("2024-01-11", "2024-01-12"))
 
 
+def test_new_sales_are_staged_once_and_still_counted_and_logged(spark, warehouse, silver, monkeypatch):
+    stored, log, staged = [sale(1), sale(2), sale(None)], warehouse.table("log"), []
+    new = [sale(n, "2024-01-16") for n in range(5000, 5100)]
+    delivery = [sale(1, quantity=2), sale(2), sale(None, "2024-01-01"), *new]
+    write_silver(bronze_frame(spark, *stored), silver)
+
+    def noting_stage(*arguments, **measures):
+        staged.append(stage(*arguments, **measures))
+        return staged[-1]
+
+    monkeypatch.setattr("tillbook.plans.merge.stage", noting_stage)
+    report = merge_delivery(silver, bronze_frame(spark, *delivery), log)
+    assert sum(step.row_count >= len(new) for step in staged) == 1
+    assert report == MergeReport(101, 1, ("2024-01-15", "2024-01-16"))
+    assert values_of(log.read(), "change") == [-1] + [1] * 101
+    assert_holds(silver, brute_force.silver(stored + delivery))
+
+
 def test_a_merge_that_stopped_changed_nothing_and_can_be_repeated(spark, silver):
     stored, delivery = messy_sales(seed=7, count=60), messy_sales(seed=8, count=60)
     write_silver(bronze_frame(spark, *stored), silver)

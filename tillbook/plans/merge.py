@@ -67,13 +67,19 @@ def merge_delivery(
     ranges = KeyRanges(silver)
     with work_folder(silver.spark, "merge") as work:
         arrivals = stage(silver_sales(delivery), work / "arrivals")
-        rivals = ranges.rows_of(arrivals, work / "rivals")
-        contest = _signed(rivals, -1).unionByName(_signed(arrivals.rows, 1))
+        rivals, rival_count, _ = stage(ranges.rows_of(arrivals, work / "suspects"), work / "rivals")
+        challengers, inserts = arrivals.rows, None
+        if fits_broadcast(rival_count):
+            # Most arrivals are new sales, which need be neither ranked nor staged a second time.
+            known = F.broadcast(rivals.select(KEY))
+            challengers = join_on_keys(arrivals.rows, known, [KEY], "left_semi", null_matches=True)
+            inserts = join_on_keys(arrivals.rows, known, [KEY], "left_anti", null_matches=True)
+        contest = _signed(rivals, -1).unionByName(_signed(challengers, 1))
         # On a full tie the stored row ranks first, so that an exact repeat changes nothing.
         ranking = Window.partitionBy(KEY).orderBy(*map(F.desc, precedence(rivals)), CHANGE)
         ranked = contest.withColumn("_wins", F.row_number().over(ranking) == 1)
         changes = ranked.where(F.col("_wins") == (F.col(CHANGE) == 1)).drop("_wins")
-        return _apply_changes(silver, ranges, changes, change_log, work)
+        return _apply_changes(silver, ranges, changes, change_log, work, inserts)
 
 
 def merge_new_loads(bronze: Table, silver: Table, change_log: Table | None = None) -> MergeReport:
@@ -205,8 +211,14 @@ def _difference(stale: DataFrame, fresh: DataFrame) -> DataFrame:
 
 
 def _apply_changes(
-    silver: Table, ranges: KeyRanges, changes: DataFrame, change_log: Table | None, work: StoragePath
+    silver: Table,
+    ranges: KeyRanges,
+    changes: DataFrame,
+    change_log: Table | None,
+    work: StoragePath,
+    inserts: DataFrame | None = None,
 ) -> MergeReport:
+    """Apply signed `changes`, and add `inserts`: rows of new transactions that are already staged."""
     stored, grain = read_by_date(silver)
     changes, count, measures = stage(
         changes,
@@ -215,6 +227,12 @@ def _apply_changes(
         partitions=F.collect_set(grain.partition(changes)),
     )
     added, partitions = measures["added"], sorted(measures["partitions"])
+    if inserts is not None:
+        days = inserts.groupBy("sale_date").count()
+        inserted, places = days.agg(F.sum("count"), F.collect_set(grain.partition(days))).first()
+        if inserted:
+            changes = changes.unionByName(_signed(inserts, 1))
+            count, added, partitions = count + inserted, added + inserted, sorted({*partitions, *places})
     report = MergeReport(added, count - added, tuple(partitions))
     if not count:
         return report
