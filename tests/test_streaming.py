@@ -141,6 +141,13 @@ def test_resends_are_collapsed_in_the_jvm_before_the_shuffle(warehouse, feed, ca
     assert "partial_min" in plan and "Arrow" not in plan
 
 
+def test_a_stream_that_stops_after_each_run_leaves_no_state_log_to_replay(warehouse, feed):
+    feed.add(sale(1), sale(2))
+    bronze.drop_resends(feed.sales, warehouse.table("first_sightings"), feed.control).awaitTermination()
+    saved = {path.suffix for path in (feed.progress / "state").rglob("*")}
+    assert ".sst" in saved and ".changelog" not in saved
+
+
 def test_a_stop_between_the_two_writes_of_a_batch_loses_and_doubles_nothing(spark, warehouse, feed):
     accepted, rejected = warehouse.table("accepted"), warehouse.table("rejected")
     products = frame(spark, "product_id bigint", (100,), (100,), (None,))

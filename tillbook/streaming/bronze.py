@@ -20,7 +20,7 @@ from tillbook.sources.partitioning import Grain, store_load
 from tillbook.sources.records import Records
 from tillbook.sources.storage import StoragePath
 from tillbook.sources.tables import Table
-from tillbook.streaming.control import LARGE_STATE, StreamControl
+from tillbook.streaming.control import StreamControl
 
 # By default Spark ignores a new file that is dated a week before the newest one it has seen.
 _ANY_AGE = "365000d"
@@ -80,7 +80,7 @@ def drop_resends(
         sightings.where(F.col("_first_seen") == F.col("_last_seen")).select(*columns),
         lambda batch, load_id: store_load(output, batch, load_id),
         output_mode="update",
-        settings=LARGE_STATE,
+        settings=control.large_state(),
     )
 
 

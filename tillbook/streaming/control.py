@@ -19,11 +19,12 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the stored keys would cost one more lookup for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+LOG_STATE_CHANGES = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
 # For a few counters: every state partition saves a file per batch, so there should be few of them.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
 
@@ -43,6 +44,15 @@ class StreamControl:
     supply: Callable[[], object] | None = None
     supply_seconds: float = 60.0
 
+    def large_state(self) -> dict[str, str]:
+        """`LARGE_STATE`, saved in the way that suits how this stream runs.
+
+        A stream that stays up logs each batch's changes and takes snapshots in the background. One
+        that stops after every run would insert the logged entries again, one by one, at each start,
+        so it saves the state's own new files with each batch.
+        """
+        return LARGE_STATE | {LOG_STATE_CHANGES: "true" if self.interval else "false"}
+
     def start(
         self,
         stream: DataFrame,
