@@ -28,7 +28,8 @@ LOAD_ID = "load_id"
 SETTLED = "settled"
 
 # With fewer shuffle partitions than this, dates collide in some tasks while others stay idle.
-_MIN_SHUFFLE_SHARES = 256
+# With any more, Spark holds and sorts a task's rows in memory instead of passing them straight on.
+_MIN_SHUFFLE_SHARES = 200
 
 
 class Grain(Enum):
