@@ -1,5 +1,7 @@
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from tillbook.session import temporary_settings
 from tillbook.sources.staging import write_parquet
 from tillbook.sources.storage import StoragePath
 
@@ -15,3 +17,12 @@ def test_a_partitioned_write_passes_rows_on_without_holding_them_all(spark, tmp_
     labelled = rows.withColumn("half", (F.col("id") % 2).cast("string"))
     found = write_parquet(labelled, StoragePath(spark, str(target)), ["half"], begun=F.max("files_begun"))
     assert found == {"rows": 3_000_000, "begun": 2}
+
+
+def test_times_are_stored_as_numbers_in_a_session_that_names_no_format(spark, tmp_path):
+    setting = "spark.sql.parquet.outputTimestampType"
+    with temporary_settings(spark, {setting: "INT96"}):
+        spark.conf.unset(setting)
+        write_parquet(spark.sql("SELECT TIMESTAMP '2024-01-15' AS at"), StoragePath(spark, str(tmp_path)))
+    (path,) = tmp_path.glob("*.parquet")
+    assert pq.read_metadata(path).schema.column(0).physical_type == "INT64"

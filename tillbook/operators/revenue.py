@@ -1,6 +1,8 @@
 """Per-sale revenue columns."""
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType
 
@@ -9,6 +11,9 @@ from tillbook.functions.numbers import ratio, widened
 
 REVENUE_COLUMNS = ("net_revenue", "unit_price")
 
+# Twice a number of so many digits still fits a long.
+_LONG_DIGITS = 18
+
 
 def with_revenue(
     sales: DataFrame,
@@ -41,6 +46,16 @@ def with_revenue(
         money = sales.schema[amount].dataType
         same_scale = isinstance(money, DecimalType) and money.scale == price_scale
         if same_scale and isinstance(sales.schema[quantity].dataType, IntegralType):
+            if money.precision <= _LONG_DIGITS:
+                unit_price = _price_in_cents(column(amount), column(quantity), money)
             # Dividing by a whole number cannot add digits, so the price fits the amount's type.
             unit_price = unit_price.cast(money)
     return sales.withColumns({"net_revenue": net_revenue, "unit_price": unit_price})
+
+
+def _price_in_cents(amount: Column, quantity: Column, money: DecimalType) -> Column:
+    """The rounded price worked out in whole cents, which spares a division to 39 decimal places."""
+    cents = (amount * F.lit(Decimal(10**money.scale))).cast("long")
+    half_cents = F.call_function("div", 2 * cents, F.nullif(quantity, F.lit(0)))
+    rounded = half_cents - F.call_function("div", half_cents, F.lit(2))
+    return rounded.cast(DecimalType(money.precision)) * F.lit(Decimal(1).scaleb(-money.scale))

@@ -6,13 +6,16 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillbook.session import temporary_settings
+from tillbook.session import SESSION_DEFAULTS, temporary_settings
 from tillbook.sources.storage import StoragePath
 
 # Rows come clustered, so a task meets few partitions. With a file open for each it need not hold and
 # sort its rows first. Spark still sorts what is left in a task that meets more.
 _UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
+# Unless told otherwise Spark writes times as twelve bytes, which are slower to encode than a number.
+_TIME_FORMAT = "spark.sql.parquet.outputTimestampType"
+
 
 class Staged(NamedTuple):
     """An intermediate result as read back, its number of rows, and any further measures."""
@@ -32,7 +35,9 @@ def write_parquet(
     observation = Observation()
     named = (measure.alias(name) for name, measure in {"rows": F.count("*"), **measures}.items())
     measured = rows.observe(observation, *named)
-    with temporary_settings(rows.sparkSession, _UNSORTED_WRITE if partition_by else {}):
+    spark = rows.sparkSession
+    times = {_TIME_FORMAT: spark.conf.get(_TIME_FORMAT, SESSION_DEFAULTS[_TIME_FORMAT])}
+    with temporary_settings(spark, times | (_UNSORTED_WRITE if partition_by else {})):
         measured.write.parquet(str(location), mode="append", partitionBy=list(partition_by) or None)
     return observation.get
 
