@@ -33,3 +33,9 @@ def test_no_task_counts_much_of_a_large_extract(spark, large_extract):
     assert largest_task_share(spark.read.parquet(*summary.inputFiles())) < 0.25
     unique_keys = dict(summary.select("key_name", "unique_keys").collect())
     assert unique_keys == {"transaction": SALES, "customer_date": 1, "whole_row": SALES}
+
+
+def test_no_task_ranks_much_of_a_large_extract(spark, large_extract):
+    kept = duplicates.dedup_any(spark, large_extract)
+    assert largest_task_share(kept) < 0.25
+    assert kept.count() == SALES
