@@ -26,6 +26,18 @@ def operator_count(rows: DataFrame, operator: str) -> int:
     return sum(line.lstrip(" :+-*").startswith(f"{operator} ") for line in tree.splitlines())
 
 
+def steps_of_reading_tasks(rows: DataFrame) -> set[str]:
+    """Run the query, and name the steps that came between a scan and its shuffle."""
+    rows.collect()
+    found, since_shuffle = set(), []
+    for line in physical_plan(rows).partition("== Initial Plan ==")[0].splitlines():
+        step = line.lstrip(" :+-*").partition(" ")[0]
+        since_shuffle = [] if step == "Exchange" else [*since_shuffle, step]
+        if step == "Scan":
+            found.update(since_shuffle)
+    return found
+
+
 def jobs_started_by(spark: SparkSession, action: Callable[[], object]) -> int:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)

@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, MapType, StructType, VariantType
 
 
 def quoted(name: str) -> str:
@@ -65,3 +65,16 @@ def evaluated_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     generator alone.
     """
     return rows.withColumn(name, F.explode(F.array(costly)))
+
+
+def sortable(rows: DataFrame, name: str) -> Column:
+    """The column, or its JSON text if Spark cannot order its type."""
+    return column(name) if _has_order(rows.schema[name].dataType) else F.to_json(column(name))
+
+
+def _has_order(data_type: DataType) -> bool:
+    if isinstance(data_type, ArrayType):
+        return _has_order(data_type.elementType)
+    if isinstance(data_type, StructType):
+        return all(_has_order(field.dataType) for field in data_type)
+    return not isinstance(data_type, (MapType, VariantType))

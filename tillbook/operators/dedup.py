@@ -4,9 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
-from tillbook.functions.columns import column
+from tillbook.functions.columns import column, sortable
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
@@ -37,7 +36,7 @@ def deduplicate(
     rest = [name for name in rows.columns if name not in leading and name not in keys]
     if not leading and not rest:
         return rows.distinct()
-    precedence = [_sortable(rows, name) for name in (*leading, *rest)]
+    precedence = [sortable(rows, name) for name in (*leading, *rest)]
     return first_per_key(rows, keys, [c.desc() if keep == "latest" else c.asc() for c in precedence])
 
 
@@ -59,16 +58,3 @@ def current_members(dimension: DataFrame, key: str, attribute: str) -> DataFrame
     """`key` and its newest `attribute`, from an extract with one row per version of a member."""
     versions = dimension.where(column(key).isNotNull()).select(key, "updated_at", attribute)
     return deduplicate(versions, [key], "updated_at").drop("updated_at")
-
-
-def _sortable(rows: DataFrame, name: str) -> Column:
-    """The column, or its JSON text if Spark cannot order its type."""
-    return column(name) if _has_order(rows.schema[name].dataType) else F.to_json(column(name))
-
-
-def _has_order(data_type: DataType) -> bool:
-    if isinstance(data_type, ArrayType):
-        return _has_order(data_type.elementType)
-    if isinstance(data_type, StructType):
-        return all(_has_order(field.dataType) for field in data_type)
-    return not isinstance(data_type, (MapType, VariantType))

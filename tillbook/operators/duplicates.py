@@ -1,6 +1,6 @@
 """Measuring and explaining duplicates without removing them.
 
-Throughout, null equals null, and rows are counted before they are shuffled.
+Throughout, null equals null, and the rows of a frequent key are counted before they are shuffled.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,6 +13,7 @@ from tillbook.functions.columns import all_of, column, names_where
 from tillbook.functions.numbers import ratio
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import fits_broadcast, join_lookup, join_on_keys, join_salted
+from tillbook.operators.per_key import reduce_per_key
 from tillbook.session import checkpointed
 
 
@@ -24,7 +25,7 @@ def tag_duplicates(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def duplicate_summary(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row that says how many keys repeat and how many rows are surplus."""
-    copies = rows.groupBy(*map(column, keys)).agg(F.count("*").alias("_copies"))
+    copies = _count_per_key(rows, keys, "_copies")
     records, unique_keys = F.coalesce(F.sum("_copies"), F.lit(0)), F.count("*")
     return copies.agg(
         records.alias("total_records"),
@@ -164,9 +165,16 @@ def repeated_digests(files: DataFrame) -> DataFrame:
     )
 
 
+def _count_per_key(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Each key, with its number of rows in the column `name`."""
+    key_columns = [column(key) for key in dict.fromkeys(keys)]
+    ones = rows.select(*key_columns, F.lit(1).cast("long").alias(name))
+    return reduce_per_key(ones, keys, lambda part: part.groupBy(*key_columns).agg(F.sum(name).alias(name)))
+
+
 def _join_repeated_keys(rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join the rows to the `duplicate_count` of the keys that occur more than once."""
-    counts = rows.groupBy(*map(column, keys)).agg(F.count("*").alias("duplicate_count"))
+    counts = _count_per_key(rows, keys, "duplicate_count")
     repeated = checkpointed(counts.where(F.col("duplicate_count") > 1))
     if fits_broadcast(repeated.count()):
         return join_on_keys(rows, F.broadcast(repeated), keys, how, null_matches=True)

@@ -51,18 +51,23 @@ def task_sizes() -> dict[str, str]:
     }
 
 
+def tasks_for(input_bytes: int) -> int:
+    """How many tasks a shuffle of that much Parquet needs; one if a single task reads it all."""
+    # Shuffled rows take about four times their size in Parquet.
+    return math.ceil(2 * input_bytes / SPLIT_BYTES) if input_bytes > SPLIT_BYTES else 1
+
+
 def fit_tasks(spark: SparkSession, input_bytes: int) -> None:
     """Have the session meet a large input with more tasks rather than with larger ones.
 
     Sizes are only lowered and shuffle partitions only added. The settings stay, since Spark reads
     them when a query runs, not when it is built. An input that fits one task changes nothing.
     """
-    if input_bytes <= SPLIT_BYTES:
+    needed = tasks_for(input_bytes)
+    if needed == 1:
         return
     for key, size in task_sizes().items():
         spark.conf.set(key, min(spark.conf.get(key), size, key=_bytes_in))
-    # Shuffled rows take about four times their size in Parquet.
-    needed = math.ceil(2 * input_bytes / SPLIT_BYTES)
     spark.conf.set("spark.sql.shuffle.partitions", str(max(shuffle_partitions(spark), needed)))
 
 
