@@ -6,7 +6,7 @@ import pytest
 from tests.comparison import assert_same_rows
 from tests.inspection import jobs_started_by, largest_task_share, steps_of_reading_tasks
 from tests.samples import NAN, bronze_frame, frame, messy_sales, sale
-from tillbook.operators import duplicates
+from tillbook.operators import dedup, duplicates
 from tillbook.operators.per_key import reduce_per_key
 from tillbook.session import temporary_settings
 
@@ -69,3 +69,19 @@ def test_a_large_table_may_have_keys_of_any_name_and_type(spark, as_large_file,
     names = ["north"] * 99 + ["NORTH", *map(str, range(900))]
     rows = as_large_file(frame(spark, "name string", *zip(names))).selectExpr(f"{key} AS `the.key`")
     assert_same_rows(duplicates.duplicate_summary(rows, ["the.key"]), [(1000, 901, 1, 99, 9.9)])
+
+
+@pytest.mark.parametrize("columns", ["*", "transaction_id"])
+def test_rare_keys_are_not_ranked_where_they_are_read(spark, as_large_file, columns):
+    sales = as_large_file(bronze_frame(spark, *map(sale, range(2000)), sale(0)))
+    kept = dedup.one_per_transaction(sales.select(columns))
+    assert {"Scan"} <= steps_of_reading_tasks(kept) <= PASSING_STEPS
+    assert largest_task_share(kept) < 0.25
+    assert kept.count() == 2000
+
+
+@pytest.mark.parametrize("keys", [["transaction_id"], ["customer_id", "tax_rate"]])
+@pytest.mark.parametrize("keep", ["latest", "earliest"])
+def test_a_large_table_keeps_the_same_rows_as_a_small_one(skewed_sales, as_large_file, keys, keep):
+    kept = dedup.deduplicate(as_large_file(skewed_sales), keys, "ingestion_timestamp", keep)
+    assert_same_rows(kept, dedup.deduplicate(skewed_sales, keys, "ingestion_timestamp", keep))

@@ -6,16 +6,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import column, sortable
+from tillbook.operators.per_key import reduce_per_key
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
+def first_per_key(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column], few_keys: bool = False
+) -> DataFrame:
     """The first row of each key in the given order. Null keys form a group like any other.
 
-    Spark applies a rank-1 filter on both sides of the shuffle, so each input task sends at most
-    one row per key and a frequent key cannot swamp a reducer.
+    A large table is sorted only after the shuffle, in tasks of bounded size. A frequent key is also
+    ranked before it, so each input task sends one of its rows and it cannot swamp a reducer. With
+    `few_keys`, all keys are taken for frequent without counting them.
     """
     rank = F.row_number().over(Window.partitionBy(*map(column, keys)).orderBy(*order_by))
-    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+
+    def firsts(rivals: DataFrame) -> DataFrame:
+        return rivals.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+
+    return firsts(rows) if few_keys else reduce_per_key(rows, keys, firsts)
 
 
 def deduplicate(
@@ -35,7 +43,7 @@ def deduplicate(
     leading = [name for name in named if name in rows.columns]
     rest = [name for name in rows.columns if name not in leading and name not in keys]
     if not leading and not rest:
-        return rows.distinct()
+        return reduce_per_key(rows, rows.columns, lambda part: part.distinct())
     precedence = [sortable(rows, name) for name in (*leading, *rest)]
     return first_per_key(rows, keys, [c.desc() if keep == "latest" else c.asc() for c in precedence])
 

@@ -86,7 +86,8 @@ def _values_across_cuts(
     present = F.array(*(F.when(value.isNotNull(), index) for index, value in enumerate(values)))
     own = [F.when(F.col("_column") == index, value) for index, value in enumerate(values)]
     entries = sliced.rows.withColumn("_column", F.explode(present)).where(F.col("_column").isNotNull())
-    closing = first_per_key(entries, [SLICE, "_column"], [*last_first, *(value.desc() for value in own)])
+    order = [*last_first, *(value.desc() for value in own)]
+    closing = first_per_key(entries, [SLICE, "_column"], order, few_keys=True)
 
     next_closing = F.lead(SLICE, default=sliced.last + 1).over(Window.partitionBy("_column").orderBy(SLICE))
     reaching = closing.withColumn("_reached", F.sequence(F.col(SLICE) + 1, next_closing))

@@ -119,14 +119,16 @@ def follow_replaced_date(
     with work_folder(silver.spark, "replaced_date") as work:
         delivered = on_date(partitions_between(bronze.read(), day, day), day)
         arrivals = stage(silver_sales(delivered), work / "arrivals")
-        rivals = ranges.rows_of(arrivals, work / "rivals").where(~is_true(F.col("sale_date") == day))
+        # Deduplication may read its input several times, so what a search finds is stored first.
+        elsewhere = ranges.rows_of(arrivals, work / "suspects").where(~is_true(F.col("sale_date") == day))
+        rivals = stage(elsewhere, work / "rivals").rows
         candidates = arrivals.rows.unionByName(rivals)
 
         lost = join_on_keys(held.select(KEY), arrivals.rows, [KEY], "left_anti", null_matches=True)
         withdrawn = stage(lost, work / "withdrawn")
         if withdrawn.row_count:
-            remaining = KeyRanges(bronze).rows_of(withdrawn, work / "remaining")
-            candidates = candidates.unionByName(silver_sales(remaining))
+            remaining = stage(KeyRanges(bronze).rows_of(withdrawn, work / "sought"), work / "remaining")
+            candidates = candidates.unionByName(silver_sales(remaining.rows))
         fresh = one_per_transaction(candidates, precedence(candidates))
         return _apply_changes(silver, ranges, _difference(held.unionByName(rivals), fresh), change_log, work)
 
