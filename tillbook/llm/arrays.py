@@ -32,12 +32,26 @@ def blocks(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         first = stop
 
 
+def joined_batches(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Put small batches together, until one more like the last would take them over `limit` bytes."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size + batch.nbytes > limit:
+            held = pa.Table.from_batches(held).combine_chunks().to_batches()
+            yield from held
+            held, size = [], 0
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch], name: str, limit: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches into `blocks` by the bytes in their column `name`, which has no nulls.
+    """Turn batches of any size into `blocks` by the bytes in their column `name`, which has no nulls.
 
     A worker outlives its tasks, so what the allocators hold on to is given back after each block.
     """
-    for batch in batches:
+    for batch in joined_batches(batches, limit):
         for block in blocks(pc.binary_length(batch[name]).to_numpy(), limit):
             yield batch[block]
             pa.default_memory_pool().release_unused()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import column
 from tillbook.llm.arrays import text_blocks
-from tillbook.session import scratch_path, temporary_settings
+from tillbook.session import fit_batches, scratch_path, temporary_settings
 from tillbook.shipping import ship_package
 from tillbook.sources.staging import Staged, stage
 from tillbook.sources.storage import StoragePath
@@ -78,7 +78,9 @@ def map_texts(
 
     It receives the texts as UTF-8 bytes, with null as empty.
     """
-    ship_package(SparkSession.active())
+    spark = SparkSession.active()
+    ship_package(spark)
+    fit_batches(spark, block_bytes)
 
     @F.arrow_udf(result_type)
     def in_blocks(texts: pa.Array) -> pa.Array:

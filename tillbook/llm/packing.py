@@ -18,7 +18,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from tillbook.functions.columns import column
@@ -32,6 +31,7 @@ from tillbook.llm.arrays import (
     text_blocks,
 )
 from tillbook.llm.corpus import Fields, stored
+from tillbook.session import fit_batches
 from tillbook.shipping import ship_package
 
 ID_TYPE = np.dtype("<u4")
@@ -78,6 +78,7 @@ def cut_pieces(
     the `tokenizers` library, which executors need not see.
     """
     ship_package(documents.sparkSession)
+    fit_batches(documents.sparkSession, _BLOCK_BYTES)
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +98,8 @@ def pack(pieces: DataFrame, capacity: int, group_size: int = 4096, seed: int = 0
     Pieces are drawn into groups of about `group_size` by their position in the input, so equal rows
     are spread too. The draw is stored, and a retried task packs its group the same way again.
     It also orders pieces of equal length. Sequence ids are unique but not consecutive. Columns named
-    like the results are replaced, and all others are kept.
+    like the results are replaced, and all others are kept. A group holds only lengths and draws; the
+    pieces themselves stream past their places in a join, so their size does not add to it.
     """
     pieces = pieces.drop("sequence_id", "offset")
     draw = F.xxhash64(F.lit(seed), F.monotonically_increasing_id()).alias("draw")
@@ -109,11 +111,12 @@ def pack(pieces: DataFrame, capacity: int, group_size: int = 4096, seed: int = 0
         tree = TournamentTree(len(members), capacity)
         bins, offsets = np.array([tree.place(length) for length in members["length"].to_pylist()]).T
         sequence_ids = bins * groups + key[0].as_py()
-        return pa.table({"piece": members["piece"], "sequence_id": sequence_ids, "offset": offsets})
+        return pa.table({"draw": members["draw"], "sequence_id": sequence_ids, "offset": offsets})
 
-    schema = StructType([drawn.rows.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
-    grouped = drawn.rows.withColumn("group", F.pmod("draw", F.lit(groups))).groupBy("group")
-    return grouped.applyInArrow(pack_group, schema).select("piece.*", "sequence_id", "offset")
+    lengths = drawn.rows.select("length", "draw", F.pmod("draw", F.lit(groups)).alias("group"))
+    places = lengths.groupBy("group").applyInArrow(pack_group, "draw long, sequence_id long, offset long")
+    # XXH64 maps different longs to different hashes, so a draw names exactly one piece.
+    return drawn.rows.join(places.hint("shuffle_hash"), "draw").select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int = 0) -> DataFrame:

@@ -24,10 +24,12 @@ from tillbook.llm import recurrent
 from tillbook.llm.arrays import list_array, offsets_of, ranges, text_blocks
 from tillbook.llm.corpus import Fields, map_texts, stored
 from tillbook.llm.words import Lexicon, Tally, Words, grams_of, tally_grams, tally_words
+from tillbook.session import fit_batches
 from tillbook.shipping import ship_package
 from tillbook.sources.storage import work_folder
 
 _WINDOWS_PER_PASS = 384
+_BLOCK_BYTES = 4 << 20
 _TRAINING_BLOCK_BYTES = 1 << 20
 _LEAST_TEXTS_FOR_VECTOR = 8
 _GRAM_VECTORS = 1 << 16
@@ -71,7 +73,7 @@ class ToxicityModel:
         All windows of a text count, however long it is. The score depends on the text alone, so
         repeated rows get the same one, no other column matters, and an empty table stays empty.
         """
-        return map_texts(self.score_block, F.make_valid_utf8(text), "double")
+        return map_texts(self.score_block, F.make_valid_utf8(text), "double", _BLOCK_BYTES)
 
     def score_block(self, texts: pa.Array) -> pa.Array:
         """The scores of texts given as UTF-8 bytes."""
@@ -114,6 +116,7 @@ def train_toxicity(
     if not 0 < settings.stride <= settings.window:
         raise ValueError("stride must be from 1 to the window's length")
     ship_package(documents.sparkSession)
+    fit_batches(documents.sparkSession, _BLOCK_BYTES)
     own_id, label = column(fields.id).alias("id"), column(label_column).try_cast("double")
     texts = documents.select(own_id, F.make_valid_utf8(fields.content()).alias("text"))
     labelled = labels.where(label.isin(0, 1)).groupBy(own_id).agg(F.max(label).cast("int").alias("label"))

@@ -71,6 +71,18 @@ def fit_tasks(spark: SparkSession, input_bytes: int) -> None:
     spark.conf.set("spark.sql.shuffle.partitions", str(max(shuffle_partitions(spark), needed)))
 
 
+def fit_batches(spark: SparkSession, block_bytes: int) -> None:
+    """Have the session send Python about one block of rows at a time, however long they are.
+
+    The executor and its worker each hold copies of a batch outside the heap, where Spark neither
+    counts nor spills them. As with `fit_tasks`, the size is only lowered and the setting stays.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    # The row that reaches the size still goes in whole, so some room is left for it.
+    size = str(block_bytes - block_bytes // 16)
+    spark.conf.set(key, min(spark.conf.get(key), size, key=_bytes_in))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
 
